@@ -14,6 +14,8 @@ SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# Slots count from before any real time, because integer division rounds towards zero.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
@@ -31,6 +33,11 @@ def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     return whole_periods(start, end, MICROSECOND) / (unit / MICROSECOND)
 
 
+def epoch_micros(time: Column | str) -> Column:
+    """A time as microseconds since 1970."""
+    return whole_periods(F.expr(_EPOCH), time, MICROSECOND)
+
+
 def time_slot(time: Column | str, width: timedelta) -> Column:
     """The number of the fixed-width slot that holds a time."""
     return whole_periods(F.expr(_ORIGIN), time, width)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from convolytics.operators import stages
 from convolytics.operators.cleaning import clean_log
-from convolytics.operators.sessions import summarise_sessions
-from convolytics.operators.stages import build_stages
+from convolytics.operators.sessions import session_inputs, summarise_sessions
 from convolytics.operators.updates import diff_tables, touched_history
 from convolytics.schemas import PAIR, SESSION_KEY, SESSIONS, STAGE_CONVERSATIONS, STAGE_KEY
 from convolytics.sources.keyed_table import KeyedTable
@@ -36,7 +36,7 @@ class DerivedTable:
 
     def build(self, log: DataFrame) -> None:
         """Derive the whole table from a log in which redelivered rows count once."""
-        self.table.replace(self.derive(log.distinct()))
+        self.table.replace(self.derive(log))
 
     def refresh(self, log: DataFrame, updates: DataFrame) -> DataFrame:
         """Redo the pairs that ``updates`` to ``log`` touch, and return the rows that changed."""
@@ -48,8 +48,9 @@ def session_table(spark: SparkSession, path: str) -> DerivedTable:
     """Sessions with their rows, purchases and revenue in cents."""
 
     def derive(log: DataFrame) -> DataFrame:
-        sessions = summarise_sessions(clean_log(log)).select(*_SESSION_COLUMNS)
-        return sessions.withColumn("total_revenue", F.round("total_revenue", 2))
+        sessions = summarise_sessions(session_inputs(clean_log(log)).distinct())
+        in_cents = sessions.withColumn("total_revenue", F.round("total_revenue", 2))
+        return in_cents.select(*_SESSION_COLUMNS)
 
     schema = StructType([SESSIONS[name] for name in _SESSION_COLUMNS])
     return DerivedTable(KeyedTable(spark, path, schema, SESSION_KEY), derive)
@@ -57,7 +58,11 @@ def session_table(spark: SparkSession, path: str) -> DerivedTable:
 
 def stage_table(spark: SparkSession, path: str) -> DerivedTable:
     """Lifecycle stages with their bounds and text."""
-    return DerivedTable(KeyedTable(spark, path, STAGE_CONVERSATIONS, STAGE_KEY), build_stages)
+
+    def derive(log: DataFrame) -> DataFrame:
+        return stages.stage_texts(stages.label_stages(log, keep_copies=False))
+
+    return DerivedTable(KeyedTable(spark, path, STAGE_CONVERSATIONS, STAGE_KEY), derive)
 
 
 def embedding_work(stage_changes: DataFrame) -> DataFrame:

@@ -47,9 +47,8 @@ def run(
     the log itself.
     """
     timed, untimed = split_by_time(read_either_layout(spark, log_path))
-    if features_path is None:
-        pairs = stages.known_pairs(timed)
-    else:
+    pairs = None
+    if features_path is not None:
         pairs = read_csv(spark, features_path, CONVERSATION_FEATURES).select(*PAIR).distinct()
     write_csv(stages.stage_texts(stages.label_stages(timed, pairs)), output_path)
     report = StageReport(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from convolytics.functions import messages
 from convolytics.functions.times import DAY, elapsed, latest_time
 from convolytics.learning import models
-from convolytics.operators.engagement import distinct_messages
+from convolytics.operators.engagement import timeline
 from convolytics.operators.joins import broadcast_if_small
 from convolytics.schemas import PAIR
 from convolytics.sources.workspace import materialize
@@ -81,7 +81,8 @@ def predict_churn(
     cutoff = latest_time(clean, "datetime") - F.lit(horizon * DAY)
     chars = F.col("chars")
     days = materialize(
-        distinct_messages(clean, chars=F.length("fan_message"), bought=messages.is_purchase())
+        timeline(clean, chars=F.length("fan_message"), bought=messages.is_purchase())
+        .distinct()
         .groupBy(*PAIR, F.floor(elapsed("datetime", cutoff, DAY)).alias("age"))
         .agg(
             F.count(chars).alias("messages"),
@@ -118,12 +119,12 @@ def predict_early_value(clean: DataFrame, model_path: str) -> DataFrame:
     )
     now, start, month = latest_time(spans, "end"), F.col("start"), F.lit(FIRST_MONTH)
     starts = spans.where(start + month <= now).select(*PAIR, start)
-    timeline = distinct_messages(
+    rows = timeline(
         clean,
         revenue=messages.or_zero("revenue"),
         bought=messages.is_purchase(),
         offer=messages.is_offer(),
-    )
+    ).distinct()
 
     early, age = F.col("datetime") <= start + F.lit(FIRST_WEEK), elapsed(start, "datetime", DAY)
     amounts = {
@@ -137,7 +138,7 @@ def predict_early_value(clean: DataFrame, model_path: str) -> DataFrame:
     }
     logs = {f"log_{name}": F.log1p(name) for name in amounts}
     examples = materialize(
-        timeline.join(broadcast_if_small(starts), PAIR)
+        rows.join(broadcast_if_small(starts), PAIR)
         .where(F.col("datetime") <= start + month)
         .groupBy(*PAIR, (start + month + month > now).alias("is_test"))
         .agg(

@@ -6,47 +6,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convolytics.functions import messages
-from convolytics.functions.times import SECOND, elapsed, time_slot
-from convolytics.operators.ordering import BLOCK, TIME_BLOCK, with_previous
-from convolytics.operators.sessions import SESSION_GAP, summarise_sessions
+from convolytics.functions.times import SECOND, elapsed, latest_time, time_slot
+from convolytics.operators.ordering import with_previous
+from convolytics.operators.sessions import JOIN_SLOT, SESSION_GAP, summarise_sessions
 from convolytics.schemas import PAIR
+from convolytics.sources.workspace import materialize
 
 
-def distinct_messages(clean: DataFrame, **columns: Column) -> DataFrame:
-    """One narrow row per message: its id, pair and time, and the given columns."""
+def timeline(clean: DataFrame, **columns: Column) -> DataFrame:
+    """Each row's id, pair and time, and of the rest only the given columns."""
     extras = [value.alias(name) for name, value in columns.items()]
-    return clean.select("msg_id", *PAIR, "datetime", *extras).distinct()
-
-
-def message_texts(clean: DataFrame) -> DataFrame:
-    """The merged ``message`` per ``msg_id``, to join on after the ordering was done without it."""
-    texts = clean.select("msg_id", messages.merged_message().alias("message"))
-    return texts.dropDuplicates(["msg_id"])
+    return clean.select("msg_id", *PAIR, "datetime", *extras)
 
 
 def purchase_context(clean: DataFrame, depth: int = 3, gap: timedelta = SESSION_GAP) -> DataFrame:
     """The up to ``depth`` messages directly before every purchase in its session."""
-    timeline = distinct_messages(clean, bought=messages.is_purchase())
-    purchases = with_previous(timeline, F.struct("msg_id", "datetime"), depth).where("bought")
-    steps = purchases.select(
+    rows = timeline(clean, message=messages.merged_message(), bought=messages.is_purchase())
+    preceded = with_previous(rows, F.struct("msg_id", "datetime", "message"), depth)
+    steps = preceded.where("bought").select(
         F.col("msg_id").alias("purchase_msg_id"),
         *PAIR,
         F.array_prepend("previous.datetime", F.col("datetime")).alias("times"),
-        F.posexplode("previous.msg_id").alias("step", "msg_id"),
+        F.posexplode("previous").alias("step", "earlier"),
     )
     times, step = F.col("times"), F.col("step")
     unbroken = F.forall(F.sequence(F.lit(0), step), lambda i: times[i] <= times[i + 1] + F.lit(gap))
-    return (
-        steps.where(unbroken)
-        .join(message_texts(clean), "msg_id")
-        .select(
-            "purchase_msg_id",
-            (step + 1).alias("steps_back"),
-            *PAIR,
-            "msg_id",
-            elapsed(times[step + 1], times[0], SECOND).alias("seconds_before"),
-            "message",
-        )
+    return steps.where(unbroken).select(
+        "purchase_msg_id",
+        (step + 1).alias("steps_back"),
+        *PAIR,
+        "earlier.msg_id",
+        elapsed("earlier.datetime", times[0], SECOND).alias("seconds_before"),
+        "earlier.message",
     )
 
 
@@ -56,7 +47,7 @@ def warning_signals(clean: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     An answer is a fan message directly after a chatter message in the same session. Only sessions
     in which the fan wrote count, and a pair needs two of them.
     """
-    timeline = distinct_messages(
+    rows = timeline(
         clean, chars=F.length("fan_message"), prompts=F.col("chatter_message").isNotNull()
     )
     previous, chars = F.col("previous")[0], F.col("chars")
@@ -69,7 +60,7 @@ def warning_signals(clean: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
         # Summed exactly, so that equally fast sessions compare as equal.
         "answer_seconds": (F.sum, F.when(answers, wait.cast("decimal(18,6)"))),
     }
-    preceded = with_previous(timeline, F.struct("datetime", "prompts"))
+    preceded = with_previous(rows, F.struct("datetime", "prompts"))
     sessions = summarise_sessions(preceded, gap, measures).where(F.col("messages") > 0)
     is_recent = F.col("session_start") == F.max("session_start").over(Window.partitionBy(*PAIR))
 
@@ -100,32 +91,34 @@ def warning_signals(clean: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
 def answered_prompts(clean: DataFrame, patience: timedelta = SESSION_GAP) -> DataFrame:
     """Every chatter message's pair and time, and whether the fan wrote within ``patience`` after.
 
-    Blocks are no wider than the patience, so it is enough to know the fan's last message in the
-    prompt's block and their first one after it.
+    Time slots are no wider than the patience, so it is enough to know the fan's last message in
+    the prompt's slot and their first one after it.
     """
-    blocked = clean.withColumn(BLOCK, time_slot("datetime", min(patience, TIME_BLOCK)))
+    slotted = clean.withColumn("slot", time_slot("datetime", min(patience, JOIN_SLOT)))
     time = F.col("datetime")
     fan_time = F.when(F.col("fan_message").isNotNull(), time)
-    later_blocks = (
-        Window.partitionBy(*PAIR).orderBy(F.desc(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
+    later_slots = (
+        Window.partitionBy(*PAIR).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
     )
     fan_activity = (
-        blocked.groupBy(*PAIR, BLOCK)
+        slotted.groupBy(*PAIR, "slot")
         .agg(F.min(fan_time).alias("first"), F.max(fan_time).alias("last"))
-        .withColumn("next", F.min("first").over(later_blocks))
+        .withColumn("next", F.min("first").over(later_slots))
     )
     answered = (F.col("last") > time) | (F.col("next") <= time + F.lit(patience))
-    prompts = blocked.where(F.col("chatter_message").isNotNull())
-    return prompts.join(fan_activity, [*PAIR, BLOCK]).select(
+    prompts = slotted.where(F.col("chatter_message").isNotNull())
+    return prompts.join(fan_activity, [*PAIR, "slot"]).select(
         *PAIR, "datetime", answered.eqNullSafe(True).alias("answered")
     )
 
 
-def best_hours(prompts: DataFrame) -> DataFrame:
-    """The hour of day at which each fan answers most reliably; ties go to the better tried one."""
-    per_hour = prompts.groupBy(*PAIR, F.hour("datetime").alias("hour")).agg(
+def _per_hour(prompts: DataFrame, *periods: Column) -> DataFrame:
+    return prompts.groupBy(*PAIR, *periods, F.hour("datetime").alias("hour")).agg(
         F.count("*").alias("prompts"), F.count_if("answered").alias("answers")
     )
+
+
+def _best_of(per_hour: DataFrame) -> DataFrame:
     rate = F.col("answers") / F.col("prompts")
     best = F.max(F.struct(rate.alias("rate"), "prompts", (-F.col("hour")).alias("earliness")))
     return per_hour.groupBy(*PAIR).agg(
@@ -134,3 +127,35 @@ def best_hours(prompts: DataFrame) -> DataFrame:
         best["rate"].alias("response_rate"),
         (F.sum("answers") / F.sum("prompts")).alias("overall_response_rate"),
     )
+
+
+def best_hours(clean: DataFrame) -> DataFrame:
+    """The hour of day at which each fan answers most reliably; ties go to the better tried one."""
+    return _best_of(_per_hour(answered_prompts(clean)))
+
+
+def backtest_hours(clean: DataFrame, test_period: timedelta = timedelta(days=30)) -> DataFrame:
+    """Per account, whether hours picked from earlier prompts were answered better afterwards."""
+    is_later = F.col("datetime") > latest_time(clean, "datetime") - F.lit(test_period)
+    per_hour = materialize(_per_hour(answered_prompts(clean), is_later.alias("is_later")))
+    picked = _best_of(per_hour.where(~F.col("is_later"))).select(*PAIR, "best_hour")
+    on_time = F.col("hour") == F.col("best_hour")
+
+    def total(column: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+    def rate(condition: Column) -> Column:
+        return F.try_divide(total("answers", condition), total("prompts", condition))
+
+    return (
+        per_hour.where("is_later")
+        .join(picked, PAIR)
+        .groupBy("model_name")
+        .agg(
+            total("prompts", on_time).alias("best_hour_prompts"),
+            total("prompts", ~on_time).alias("other_prompts"),
+            rate(on_time).alias("best_hour_rate"),
+            rate(~on_time).alias("other_rate"),
+            (F.try_divide(rate(on_time), rate(~on_time)) - 1).alias("lift"),
+        )
+    )

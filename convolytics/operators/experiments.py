@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convolytics.functions import messages
@@ -13,6 +13,9 @@ from convolytics.schemas import PAIR
 
 EXPERIMENT_LENGTH = timedelta(days=28)
 
+_METRICS = ["revenue", "purchases", "converted", "churned"]
+_CRITICAL_Z = 1.96
+
 
 def assign_arms(labels: DataFrame, salt: str | None = None) -> DataFrame:
     """Put each cluster member in control arm ``A`` or test arm ``B``.
@@ -70,3 +73,29 @@ def readout(outcomes: DataFrame) -> DataFrame:
         F.try_divide(F.sum("price_sum"), F.sum("price_count")).alias("avg_price_per_purchase"),
         F.avg("hours_to_purchase").alias("avg_hours_to_purchase"),
     )
+
+
+def effects(outcomes: DataFrame) -> DataFrame:
+    """Per cluster and metric, the test arm's lift over control and Welch's statistic for it.
+
+    ``is_significant`` applies the two-sided 5% level of the normal distribution to each row alone.
+    """
+    value = F.col("value")
+
+    def of_arm(arm: str) -> tuple[Column, Column]:
+        values = F.when(F.col("arm") == arm, value)
+        return F.avg(values), F.try_divide(F.var_samp(values), F.count(values))
+
+    (control, control_noise), (test, test_noise) = of_arm("A"), of_arm("B")
+    z_score = F.try_divide(test - control, F.sqrt(control_noise + test_noise))
+    return (
+        outcomes.unpivot(["cluster_id", "arm"], _METRICS, "metric", "value")
+        .groupBy("cluster_id", "metric")
+        .agg(
+            control.alias("control_mean"),
+            test.alias("test_mean"),
+            F.try_divide(test - control, control).alias("lift"),
+            z_score.alias("z_score"),
+            (F.abs(z_score) > _CRITICAL_Z).eqNullSafe(True).alias("is_significant"),
+        )
+    )

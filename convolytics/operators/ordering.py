@@ -1,128 +1,131 @@
-"""Ordered work on groups of any size.
+"""Ordered work on groups of any size: lags, running totals, joined texts, ranks and quantiles.
 
-``Window.partitionBy(pair)`` would hand a pair's whole history to one task, and one pair can hold a
-third of the log. So rows are first dealt into *blocks*: consecutive stretches of the group's order,
-such as one hour. Windows run inside a block, and only a few summary rows per block ever meet the
+Windows run inside the blocks of ``operators.blocks``, and only a few rows per block ever meet the
 rest of their group.
 """
 
-import math
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from convolytics.functions.times import HOUR, time_slot
-from convolytics.schemas import PAIR
+from convolytics.operators.blocks import BLOCK, is_split, with_blocks, without_copies
+from convolytics.schemas import PAIR, TIMELINE
 from convolytics.sources.tables import small_table
 from convolytics.sources.workspace import materialize
 
-BLOCK = "_block"
-TIME_BLOCK = HOUR
-
-_COPIES_PER_BATCH = 10_000
-_MAX_ARRIVAL_BLOCKS = 16_384
 # monotonically_increasing_id keeps the partition in the bits above a row's index within it.
 _INDEX_BITS = 33
 
 
-def with_time_block(rows: DataFrame) -> DataFrame:
-    """Add a block number that rises with ``datetime``."""
-    return rows.withColumn(BLOCK, time_slot("datetime", TIME_BLOCK))
-
-
-def with_arrival_block(rows: DataFrame) -> DataFrame:
-    """Add a block number that rises with ``msg_id``, cut so that all blocks are about equally full.
-
-    A message delivered so often that it fills several blocks shows up as a repeated cut. Its copies
-    are identical, so they can be dealt to blocks of their own in any order.
-    """
-    spark = rows.sparkSession
-    count = min(8 * spark.sparkContext.defaultParallelism, _MAX_ARRIVAL_BLOCKS)
-    cuts = rows.approxQuantile("msg_id", [i / count for i in range(1, count)], 0.25 / count)
-    splits = [-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="msg_id", outputCol=BLOCK).transform(rows)
-    blocked = bucketed.withColumn(BLOCK, F.col(BLOCK).cast("long") * (count + 1))
-
-    floods = [int(cut) for cut, times in Counter(cuts).items() if times > 1 and abs(cut) < 2**53]
-    if not floods:
-        return blocked
-    is_flood = F.col("msg_id").isin(floods)
-    copies = repeat_rows(count_copies(blocked.where(is_flood)), F.col("copies"))
-    dealt = copies.withColumn(BLOCK, F.col(BLOCK) - 1 - F.col("copy_no") % count)
-    return blocked.where(~is_flood).unionByName(dealt.drop("copies", "copy_no"))
-
-
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Collapse identical rows into one with their number in ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-
-
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Repeat each row, numbering it in ``copy_no``. Long runs are produced by many tasks."""
-    starts = F.sequence(F.lit(0), times - 1, F.lit(_COPIES_PER_BATCH))
-    batches = rows.where(times > 0).withColumn("_first", F.explode(starts))
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    numbers = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_BATCH, times) - 1)
-    return batches.repartition(tasks).withColumn("copy_no", F.explode(numbers)).drop("_first")
-
-
-def with_previous(messages: DataFrame, value: Column, depth: int = 1) -> DataFrame:
+def with_previous(
+    messages: DataFrame, value: Column, depth: int = 1, keep_copies: bool = False
+) -> DataFrame:
     """Add ``previous``: the value on each of the pair's last ``depth`` rows, nearest first.
 
-    Rows are ordered by ``datetime``, then ``msg_id``, and must be free of copies. Only a block's
-    first rows look beyond it, and only at the last rows of earlier blocks, so those edges alone go
-    through the window over the whole pair.
+    Rows are ordered by time, then id. Redelivered copies are dropped unless ``keep_copies`` is set.
+    Only a block's first rows look beyond it, and only at the last rows of earlier blocks, so those
+    edges alone go through a window over the whole pair.
     """
-    blocked = messages if BLOCK in messages.columns else with_time_block(messages)
-    in_block = Window.partitionBy(*PAIR, BLOCK).orderBy("datetime", "msg_id")
-    in_pair = Window.partitionBy(*PAIR).orderBy("datetime", "msg_id")
+    in_block = Window.partitionBy(*PAIR, BLOCK).orderBy(*TIMELINE)
+    in_pair = Window.partitionBy(*PAIR).orderBy(BLOCK, "_position")
 
-    def look_back(window):
-        return F.array(*[F.lag("_value", step).over(window) for step in range(1, depth + 1)])
+    def look_back(window: WindowSpec) -> Column:
+        return F.array(*[F.lag(value, step).over(window) for step in range(1, depth + 1)])
 
-    marked = blocked.withColumn("_value", value).withColumns(
+    blocked = with_blocks(messages, PAIR, TIMELINE, keep_copies)
+    marked = (blocked if keep_copies else without_copies(blocked)).withColumns(
         {
             "previous": look_back(in_block),
-            "_opens": F.row_number().over(in_block) <= depth,
+            "_position": F.row_number().over(in_block),
             "_closes": F.lead("msg_id", depth).over(in_block).isNull(),
         }
     )
-    opens, closes = F.col("_opens"), F.col("_closes")
-    edges = marked.where(opens | closes).withColumn("previous", look_back(in_pair))
-    whole = marked.where(~opens).unionByName(edges.where(opens))
-    return whole.drop("_value", "_opens", "_closes", BLOCK)
+    opens = F.col("_position") <= depth
+    edges = marked.where(is_split() & (opens | F.col("_closes")))
+    mended = edges.withColumn("previous", look_back(in_pair)).where(opens)
+    whole = marked.where(~(is_split() & opens)).unionByName(mended)
+    return whole.select(*messages.columns, "previous")
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column
+    blocked: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column
+) -> DataFrame:
+    """Add ``before``, the sum of ``amount`` over the group's earlier rows, and its ``total``."""
+    group, block = Window.partitionBy(*keys), Window.partitionBy(*keys, BLOCK)
+    earlier = (Window.unboundedPreceding, -1)
+    offsets = (
+        blocked.where(is_split())
+        .groupBy(*keys, BLOCK)
+        .agg(F.sum(amount).alias("_size"))
+        .select(
+            *keys,
+            BLOCK,
+            F.sum("_size").over(group.orderBy(BLOCK).rowsBetween(*earlier)).alias("_offset"),
+            F.sum("_size").over(group).alias("_total"),
+        )
+    )
+    in_block = F.sum(amount).over(block.orderBy(*order).rowsBetween(*earlier))
+    return blocked.join(offsets, [*keys, BLOCK], "left").select(
+        *blocked.drop(BLOCK).columns,
+        (F.zeroifnull("_offset") + F.zeroifnull(in_block)).alias("before"),
+        F.coalesce("_total", F.sum(amount).over(block)).alias("total"),
+    )
+
+
+def _joined_in_order(text: str, order: Sequence[str], separator: str) -> Column:
+    ordered = F.sort_array(F.collect_list(F.struct(*order, text)))
+    return F.array_join(ordered[text], separator).alias(text)
+
+
+def join_texts(
+    blocked: DataFrame, keys: Sequence[str], order: Sequence[str], separator: str
 ) -> DataFrame:
-    """Add ``before``, the sum of ``amount`` over the group's earlier rows, and its ``total``.
+    """Each group's non-null ``text`` values joined in order, and its ``row_count``.
 
-    ``rows`` must carry a block number that rises with ``order``.
+    Rows are sorted and joined block by block on many tasks. Only the last concatenation happens in
+    one place, as a single output row demands; ``cut_texts`` avoids even that.
     """
-    group = Window.partitionBy(*keys)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    sizes = rows.groupBy(*keys, BLOCK).agg(F.sum(amount).alias("_size"))
-    through_block = F.sum("_size").over(group.orderBy(BLOCK).rowsBetween(*so_far))
-    offsets = sizes.select(
-        *keys,
-        BLOCK,
-        (through_block - F.col("_size")).alias("_offset"),
-        F.sum("_size").over(group).alias("total"),
+    return (
+        blocked.groupBy(*keys, BLOCK)
+        .agg(_joined_in_order("text", order, separator), F.count("*").alias("row_count"))
+        .groupBy(*keys)
+        .agg(_joined_in_order("text", [BLOCK], separator), F.sum("row_count").alias("row_count"))
     )
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(*so_far)
-    before = F.col("_offset") + F.sum(amount).over(in_block) - amount
-    return rows.join(offsets, [*keys, BLOCK]).withColumn("before", before).drop("_offset", BLOCK)
 
 
-def joined_in_order(text: str, order: Sequence[str], separator: str) -> Column:
-    """Aggregate: the texts of a bounded group, joined in the given order."""
-    ordered = F.sort_array(F.collect_list(F.struct(*order, text)))
-    return F.array_join(ordered[text], separator)
+def cut_texts(
+    blocked: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    separator: str,
+    width_for: Callable[[Column], Column],
+) -> DataFrame:
+    """The text that ``join_texts`` would give, in pieces numbered from 0 in ``piece``.
+
+    ``width_for`` turns the whole text's length into that of its pieces. A running total gives each
+    row its place in the text, the row is sliced where pieces end, and each piece is assembled from
+    its own slices. The whole never exists, so it can be of any length.
+    """
+    spaced_length = F.length("text") + len(separator)
+    length = F.col("total") - len(separator)
+    start, end, width, piece = F.col("before"), F.col("_end"), F.col("_width"), F.col("piece")
+    spans = with_running_total(blocked, keys, order, spaced_length).withColumns(
+        {"_end": F.least(start + spaced_length, length), "_width": width_for(length)}
+    )
+    last_piece = F.floor(F.greatest(end - 1, F.lit(0)) / width)
+    overlapped = F.sequence(F.least(F.floor(start / width), last_piece), last_piece)
+    cut_from, cut_to = F.greatest(start, piece * width), F.least(end, (piece + 1) * width)
+    sliced = F.concat("text", F.lit(separator)).substr(
+        (cut_from - start + 1).cast("int"), (cut_to - cut_from).cast("int")
+    )
+    return (
+        spans.withColumn("piece", F.explode(overlapped))
+        .withColumns({"text": sliced, "piece": piece.cast("int")})
+        .groupBy(*keys, "piece")
+        .agg(_joined_in_order("text", ["before"], ""))
+    )
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -154,11 +157,9 @@ def exact_quantiles(
 ) -> DataFrame:
     """Linearly interpolated quantiles per group, from a ``count`` for each distinct value.
 
-    Spark's ``percentile`` keeps all of a group's values in one task. This ranks them in blocks on a
-    logarithmic scale instead.
+    Spark's ``percentile`` keeps all of a group's values in one task; this ranks them in blocks.
     """
-    block = F.floor(F.signum(value) * F.log1p(F.abs(value)) * 256)
-    ranked = with_running_total(counts.withColumn(BLOCK, block), keys, [value], F.col("count"))
+    ranked = with_running_total(with_blocks(counts, keys, [value]), keys, [value], F.col("count"))
 
     def value_at(rank: Column) -> Column:
         holds = (F.col("before") <= rank) & (rank < F.col("before") + F.col("count"))

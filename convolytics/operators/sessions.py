@@ -19,6 +19,9 @@ from convolytics.schemas import CONVERSATION_FEATURES, PAIR, SESSION_KEY
 
 SESSION_GAP = timedelta(hours=4)
 ACTIVE_WINDOW = timedelta(days=2)
+TRIAL_GAPS = tuple(hours * HOUR for hours in (0.5, 1, 2, 4, 8, 24))
+# Rows are joined to facts about their time on pair and slot; narrower slots spread a pair further.
+JOIN_SLOT = HOUR
 
 # An output column's aggregate and its per-row input. The aggregate is also used to combine partial
 # results, so it must be one like sum, min or max.
@@ -36,6 +39,12 @@ def standard_measures() -> Measures:
     }
 
 
+def session_inputs(clean: DataFrame) -> DataFrame:
+    """Just what the standard measures need, to shuffle in place of rows with their texts."""
+    wordless = F.when(F.col("fan_message").isNotNull(), "").alias("fan_message")
+    return clean.select("msg_id", *PAIR, "datetime", wordless, "purchased", "revenue")
+
+
 def slot_spans(
     clean: DataFrame, gap: timedelta = SESSION_GAP, measures: Measures | None = None
 ) -> DataFrame:
@@ -92,14 +101,14 @@ def number_sessions(sessions: DataFrame) -> DataFrame:
 def attach_sessions(rows: DataFrame, sessions: DataFrame, gap: timedelta) -> DataFrame:
     """Give each clean row the columns of its session; rows of sessions not listed are dropped.
 
-    A block no wider than the gap holds at most one of a pair's sessions, which turns the range join
-    into an equi-join that spreads a busy pair over all its blocks.
+    A slot no wider than the gap holds at most one of a pair's sessions, which turns the range join
+    into an equi-join that spreads a busy pair over all its slots.
     """
-    width = min(gap, ordering.TIME_BLOCK)
+    width = min(gap, JOIN_SLOT)
     covered = F.sequence(time_slot("session_start", width), time_slot("session_end", width))
-    blocks = sessions.withColumn(ordering.BLOCK, F.explode(covered))
-    blocked = rows.withColumn(ordering.BLOCK, time_slot("datetime", width))
-    return blocked.join(blocks, [*PAIR, ordering.BLOCK])
+    slots = sessions.withColumn("_slot", F.explode(covered))
+    slotted = rows.withColumn("_slot", time_slot("datetime", width))
+    return slotted.join(slots, [*PAIR, "_slot"]).drop("_slot")
 
 
 def conversation_features(
@@ -142,25 +151,19 @@ def conversation_features(
     return features.select(*CONVERSATION_FEATURES.names)
 
 
-def with_gaps(counted: DataFrame) -> DataFrame:
-    """Expand messages that carry their number of ``copies``, adding ``gap_seconds``.
-
-    That is the time since the pair's previous row: null on its first, and 0 on every further copy.
-    """
-    firsts = ordering.with_previous(counted, F.col("datetime"))
-    firsts = firsts.withColumn("gap_seconds", elapsed(F.col("previous")[0], "datetime", SECOND))
-    repeats = ordering.repeat_rows(counted, F.col("copies") - 1)
-    firsts = firsts.drop("previous", "copies")
-    return firsts.unionByName(repeats.withColumn("gap_seconds", F.lit(0.0)).select(firsts.columns))
+def with_gaps(clean: DataFrame) -> DataFrame:
+    """Each row's id, pair, time and ``gap_seconds`` since the pair's previous row, if it has one."""
+    timeline = clean.select("msg_id", *PAIR, "datetime")
+    preceded = ordering.with_previous(timeline, F.col("datetime"), keep_copies=True)
+    gap = elapsed(F.col("previous")[0], "datetime", SECOND)
+    return preceded.select(*timeline.columns, gap.alias("gap_seconds"))
 
 
 def sessionize(clean: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Tag every clean row with its gap, whether it starts a session, and its conversation id."""
-    sessions = summarise_sessions(clean, gap).select(*SESSION_KEY, "session_end")
-    counted = ordering.count_copies(clean.select("msg_id", *PAIR, "datetime"))
-    tagged = attach_sessions(counted, number_sessions(sessions), gap)
+    sessions = number_sessions(summarise_sessions(clean, gap).select(*SESSION_KEY, "session_end"))
     starts = F.coalesce(F.col("gap_seconds") > gap.total_seconds(), F.lit(True))
-    return with_gaps(tagged).select(
+    return attach_sessions(with_gaps(clean), sessions, gap).select(
         "msg_id",
         *PAIR,
         "datetime",
@@ -185,6 +188,28 @@ def purchasing_messages(clean: DataFrame, gap: timedelta = SESSION_GAP) -> DataF
     )
 
 
+def gap_sensitivity(clean: DataFrame, gaps: Sequence[timedelta] = TRIAL_GAPS) -> DataFrame:
+    """How many sessions there would be, and how long, under each of several gaps.
+
+    One set of slots as wide as the shortest gap serves them all: each pause between two slots
+    either starts a session or adds to one's length.
+    """
+    spans = slot_spans(clean, min(gaps))
+    earlier_end = F.lag("session_end").over(Window.partitionBy(*PAIR).orderBy("session_start"))
+    trials = spans.select(
+        "row_count",
+        elapsed("session_start", "session_end", HOUR).alias("hours"),
+        elapsed(earlier_end, "session_start", HOUR).alias("pause"),
+    ).withColumn("gap_hours", F.explode(F.lit(sorted({gap / HOUR for gap in gaps}))))
+    bridged = F.when(F.col("pause") <= F.col("gap_hours"), F.col("pause"))
+    session_count = F.count_if(bridged.isNull())
+    return trials.groupBy("gap_hours").agg(
+        session_count.alias("session_count"),
+        (F.sum("row_count") / session_count).alias("avg_rows"),
+        (F.sum(F.col("hours") + F.zeroifnull(bridged)) / session_count).alias("avg_hours"),
+    )
+
+
 def label_collisions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Pair labels that stand for several pairs, and what grouping by label would do to sessions."""
     labelled = sessions.withColumn("fan_model_id", messages.pair_label())

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from convolytics.functions.text import STOP_WORDS, is_content_word, words
 from convolytics.operators.joins import broadcast_if_small
-from convolytics.operators.ordering import count_copies, top_rows
+from convolytics.operators.ordering import top_rows
 from convolytics.operators.sessions import SESSION_GAP, with_gaps
-from convolytics.schemas import PAIR
 from convolytics.sources.workspace import materialize
 
 _GAP_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -37,7 +36,7 @@ def audience_counts(clean: DataFrame, precision: int = 13) -> DataFrame:
 def gap_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quantiles of the pauses between a pair's messages, off by at most ``1/accuracy`` in rank."""
     gap = F.col("gap_seconds")
-    gaps = with_gaps(count_copies(clean.select("msg_id", *PAIR, "datetime"))).where(gap.isNotNull())
+    gaps = with_gaps(clean).where(gap.isNotNull())
     estimates = F.percentile_approx(gap, list(_GAP_QUANTILES.values()), accuracy)
     return gaps.groupBy("model_name").agg(
         F.count("*").alias("gap_count"),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from convolytics.functions import messages
 from convolytics.functions.times import MICROSECOND
-from convolytics.operators.ordering import BLOCK, joined_in_order, with_time_block
-from convolytics.schemas import PAIR, STAGE_CONVERSATIONS, STAGE_KEY
+from convolytics.operators.blocks import BLOCK, with_blocks, without_copies
+from convolytics.operators.ordering import cut_texts, join_texts
+from convolytics.schemas import PAIR, STAGE_CONVERSATIONS, STAGE_KEY, TIMELINE
 
 
 def has_two_sides(columns: list[str]) -> bool:
@@ -19,21 +20,22 @@ def has_two_sides(columns: list[str]) -> bool:
     return {"fan_message", "chatter_message"} <= set(columns)
 
 
-def known_pairs(log: DataFrame) -> DataFrame:
-    """The pairs worth staging: those with a clean row or, in the older layout, a real fan id."""
-    if has_two_sides(log.columns):
-        counts = messages.is_clean()
-    else:
-        counts = messages.is_placeable() & ~messages.is_junk_fan()
-    return log.where(counts).select(*PAIR).distinct()
+def _makes_pair_known(log: DataFrame) -> Column:
+    return messages.is_clean() if has_two_sides(log.columns) else ~messages.is_junk_fan()
 
 
-def label_stages(log: DataFrame, pairs: DataFrame, is_sale: Column | None = None) -> DataFrame:
-    """The timed rows of the given pairs, with ``stage`` and its ``start_time`` and ``end_time``.
+def label_stages(
+    log: DataFrame,
+    pairs: DataFrame | None = None,
+    is_sale: Column | None = None,
+    keep_copies: bool = True,
+) -> DataFrame:
+    """The timed rows of some pairs, with ``stage`` and its ``start_time`` and ``end_time``.
 
-    ``pairs`` has one row per pair, and its further columns are passed on to the rows. A pair's
-    milestones are handed to each of its time blocks, so that the join with the messages is on pair
-    and block and never sends a busy pair to one task.
+    ``pairs`` has one row per pair, and its further columns are passed on to the rows. By default
+    all pairs with a clean row are taken or, in the older layout, all with a real fan id. A pair's
+    milestones are handed to each of its blocks, so that the join with the messages is on pair and
+    block and never sends a busy pair to one task.
     """
     time = F.col("datetime")
     sale_time = F.when(messages.is_offer() if is_sale is None else is_sale, time)
@@ -42,17 +44,22 @@ def label_stages(log: DataFrame, pairs: DataFrame, is_sale: Column | None = None
         "_last": (F.max, time),
         "_first_sale": (F.min, sale_time),
         "_last_sale": (F.max, sale_time),
+        "_wanted": (F.max, _makes_pair_known(log) if pairs is None else F.lit(True)),
     }
-    rows = with_time_block(log.where(messages.is_placeable()))
+    rows = with_blocks(log.where(messages.is_placeable()), PAIR, TIMELINE, keep_copies)
     whole_pair = Window.partitionBy(*PAIR)
     blocks = (
         rows.groupBy(*PAIR, BLOCK)
         .agg(*[pick(value).alias(name) for name, (pick, value) in extremes.items()])
         .withColumns({name: pick(name).over(whole_pair) for name, (pick, _) in extremes.items()})
-        .join(pairs, PAIR)
+        .where("_wanted")
     )
+    if pairs is not None:
+        blocks = blocks.join(pairs, PAIR)
+    if not keep_copies:
+        rows = without_copies(rows)
 
-    first, last, first_sale, last_sale = map(F.col, extremes)
+    first, last, first_sale, last_sale, _ = map(F.col, extremes)
 
     def by_stage(acquisition, monetization, nurture) -> Column:
         later = F.when(time > last_sale, nurture).when(time > first_sale, monetization)
@@ -69,40 +76,21 @@ def label_stages(log: DataFrame, pairs: DataFrame, is_sale: Column | None = None
     return labelled.drop(*extremes)
 
 
-def stage_passages(labelled: DataFrame) -> DataFrame:
-    """The text of each stage in passages of one time block, for stages too long for one row."""
+def _with_text(labelled: DataFrame) -> DataFrame:
     if has_two_sides(labelled.columns):
-        message = messages.merged_message()
-    else:
-        message = F.coalesce("message", F.lit(""))
-    return (
-        labelled.withColumn("text", message)
-        .groupBy(*STAGE_KEY, "start_time", "end_time", BLOCK)
-        .agg(
-            F.min("datetime").alias("passage_start"),
-            joined_in_order("text", ["datetime", "msg_id"], " ").alias("text"),
-        )
-        .drop(BLOCK)
-    )
+        return labelled.withColumn("text", messages.merged_message())
+    return labelled.withColumn("text", F.coalesce("message", F.lit("")))
 
 
 def stage_texts(labelled: DataFrame) -> DataFrame:
-    """One row per stage with its whole text, joined by spaces in time order.
-
-    Messages are sorted and joined passage by passage on many tasks; only the last concatenation
-    happens in one place, as a single output row demands.
-    """
-    texts = (
-        stage_passages(labelled)
-        .groupBy(*STAGE_KEY, "start_time", "end_time")
-        .agg(joined_in_order("text", ["passage_start"], " ").alias("text"))
-    )
+    """One row per stage with its whole text: its messages in time order, joined by spaces."""
+    texts = join_texts(_with_text(labelled), [*STAGE_KEY, "start_time", "end_time"], TIMELINE, " ")
     return texts.withColumn("fan_model_id", messages.pair_label()).select(STAGE_CONVERSATIONS.names)
 
 
-def build_stages(log: DataFrame) -> DataFrame:
-    """The stage table of all known pairs of a log, in either layout."""
-    return stage_texts(label_stages(log, known_pairs(log)))
+def stage_text_pieces(labelled: DataFrame, chars: int = 20_000) -> DataFrame:
+    """The same texts in rows of bounded size, for stages that no single string could hold."""
+    return cut_texts(_with_text(labelled), STAGE_KEY, TIMELINE, " ", lambda _: F.lit(chars))
 
 
 def stage_metrics(labelled: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from convolytics.functions import messages
 from convolytics.functions.text import STOP_WORDS, is_content_word, words
-from convolytics.operators.engagement import distinct_messages
+from convolytics.operators.engagement import timeline
 from convolytics.operators.ordering import top_rows, with_previous
 from convolytics.operators.sessions import SESSION_GAP
 from convolytics.operators.stages import label_stages
@@ -59,13 +59,13 @@ def trigger_words(
     gap: timedelta = SESSION_GAP,
 ) -> DataFrame:
     """Per word, how often offers are bought when it is in them or in the message just before."""
-    timeline = distinct_messages(
+    rows = timeline(
         clean, text=messages.both_texts(), offer=messages.is_offer(), bought=messages.is_purchase()
     )
     previous = F.col("previous")[0]
     lead_in = F.when(F.col("datetime") <= previous["datetime"] + F.lit(gap), previous["text"])
     offers = materialize(
-        with_previous(timeline, F.struct("datetime", "text"))
+        with_previous(rows, F.struct("datetime", "text"))
         .where("offer")
         .select("bought", F.concat_ws(" ", lead_in, "text").alias("text"))
     )

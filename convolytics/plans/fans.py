@@ -23,7 +23,12 @@ def churn_warning_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_contact_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour of the day at which each fan is most likely to answer."""
-    return engagement.best_hours(engagement.answered_prompts(load_clean(spark, data_dir)))
+    return engagement.best_hours(load_clean(spark, data_dir))
+
+
+def contact_hour_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether hours recommended 30 days ago have been answered better than others since."""
+    return engagement.backtest_hours(load_clean(spark, data_dir))
 
 
 def top_fans_per_model(spark: SparkSession, data_dir: str) -> DataFrame:

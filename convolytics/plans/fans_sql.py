@@ -67,6 +67,25 @@ FROM prompts GROUP BY {PAIR}, best_hour WINDOW pair AS (PARTITION BY {PAIR})
 QUALIFY row_number() OVER (pair ORDER BY response_rate DESC, prompt_count DESC, best_hour) = 1""",
 )
 
+CONTACT_HOUR_BACKTEST = sql.statement(
+    sql.CLEAN,
+    _PROMPTS,
+    f"periods AS (SELECT *, datetime > {NOW} - INTERVAL 30 DAY AS is_later FROM prompts)",
+    f"""picked AS (
+    SELECT {PAIR}, hour(datetime) AS best_hour FROM periods WHERE NOT is_later
+    GROUP BY {PAIR}, best_hour
+    QUALIFY row_number() OVER (
+        PARTITION BY {PAIR} ORDER BY sum(answered) / count(*) DESC, count(*) DESC, best_hour) = 1)""",
+    f"""SELECT model_name, count(*) FILTER (on_time) AS best_hour_prompts,
+       count(*) FILTER (NOT on_time) AS other_prompts,
+       avg(answered) FILTER (on_time) AS best_hour_rate,
+       avg(answered) FILTER (NOT on_time) AS other_rate,
+       best_hour_rate / nullif(other_rate, 0) - 1 AS lift
+FROM (SELECT *, hour(datetime) = best_hour AS on_time
+      FROM periods JOIN picked USING ({PAIR}) WHERE is_later)
+GROUP BY model_name""",
+)
+
 TOP_FANS_PER_MODEL = sql.statement(
     sql.CLEAN,
     f"""paying AS (

@@ -88,3 +88,8 @@ def experiment_arm_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, conversion, price, speed to purchase and churn per cluster and arm."""
     return experiments.readout(_member_outcomes(spark, data_dir))
+
+
+def experiment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each metric's difference between test and control is more than chance."""
+    return experiments.effects(_member_outcomes(spark, data_dir))

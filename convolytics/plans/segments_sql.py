@@ -158,3 +158,22 @@ EXPERIMENT_READOUT = sql.statement(
        avg(wait) AS avg_hours_to_purchase
 FROM outcomes GROUP BY ALL""",
 )
+
+EXPERIMENT_EFFECTS = sql.statement(
+    sql.LABELS,
+    sql.CLEAN,
+    _OUTCOMES,
+    f"""observations AS (
+    SELECT cluster_id, arm, unnest(['revenue', 'purchases', 'converted', 'churned']) AS metric,
+           unnest([{AMOUNT}, coalesce(purchases, 0), converted, churned]) AS x
+    FROM outcomes)""",
+    """arms AS (
+    SELECT cluster_id, metric, arm, avg(x) AS level, var_samp(x) / count(*) AS noise
+    FROM observations GROUP BY ALL)""",
+    """SELECT cluster_id, metric, a.level AS control_mean, b.level AS test_mean,
+       (b.level - a.level) / nullif(a.level, 0) AS lift,
+       (b.level - a.level) / nullif(sqrt(a.noise + b.noise), 0) AS z_score,
+       coalesce(abs(z_score) > 1.96, false) AS is_significant
+FROM (SELECT * FROM arms WHERE arm = 'A') a
+FULL JOIN (SELECT * FROM arms WHERE arm = 'B') b USING (cluster_id, metric)""",
+)

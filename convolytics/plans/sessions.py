@@ -32,6 +32,11 @@ def cross_model_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.label_collisions(load_sessions(spark, data_dir))
 
 
+def session_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the number and length of sessions depend on the gap, from 30 minutes to a day."""
+    return sessions.gap_sensitivity(load_clean(spark, data_dir))
+
+
 def pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime revenue, purchases, messages, hours and status of every relationship."""
     return pairs.with_activity(pairs.lifetime_totals(load_sessions(spark, data_dir)))

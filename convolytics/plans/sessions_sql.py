@@ -61,6 +61,16 @@ CROSS_MODEL_CONTAMINATION = sql.statement(
     "SELECT * FROM apart JOIN together USING (fan_model_id) WHERE pair_count > 1",
 )
 
+SESSION_GAP_SENSITIVITY = sql.statement(
+    sql.CLEAN,
+    sql.sessions(),
+    """SELECT gap_hours, count(*) FILTER (gap IS NULL OR gap > gap_hours * 3600) AS session_count,
+       count(*) / session_count AS avg_rows,
+       coalesce(sum(gap) FILTER (gap <= gap_hours * 3600), 0) / 3600 / session_count AS avg_hours
+FROM (SELECT gap, unnest([0.5, 1, 2, 4, 8, 24])::DOUBLE AS gap_hours FROM sessions_gaps)
+GROUP BY gap_hours""",
+)
+
 LIFETIME_TOTALS = f"""totals AS (
     SELECT {PAIR}, count(*) AS session_count, sum(total_revenue) AS total_revenue,
            sum(num_purchases)::BIGINT AS num_purchases, sum(message_count)::BIGINT AS message_count,

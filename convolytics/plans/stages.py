@@ -26,6 +26,11 @@ def single_message_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, f"{folder}/stages.csv", STAGE_CONVERSATIONS).drop("fan_model_id")
 
 
+def stage_text_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage text in numbered pieces of 20,000 characters, however long the stage is."""
+    return stages.stage_text_pieces(stages.label_stages(load(spark, data_dir, "chat_log")))
+
+
 def stage_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stages, apply the log's updates, and list what changed and needs a new vector."""
     log = load(spark, data_dir, "chat_log")
@@ -42,8 +47,7 @@ def pair_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity and money per stage, with stages cut at real purchases instead of offers."""
     log = load(spark, data_dir, "chat_log")
-    labelled = stages.label_stages(log, stages.known_pairs(log), is_sale=messages.is_purchase())
-    return stages.stage_metrics(labelled)
+    return stages.stage_metrics(stages.label_stages(log, is_sale=messages.is_purchase()))
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

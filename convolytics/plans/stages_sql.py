@@ -10,6 +10,14 @@ STAGE_CONVERSATIONS = sql.statement(
     "SELECT fan_id || '_' || model_name AS fan_model_id, * FROM stages",
 )
 
+STAGE_TEXT_PIECES = sql.statement(
+    sql.CLEAN,
+    sql.staged(),
+    sql.stage_texts(),
+    f"""SELECT {PAIR}, stage, piece::INT AS piece, substr(text, piece * 20000 + 1, 20000) AS text
+FROM (SELECT *, unnest(range(greatest((length(text) + 19999) // 20000, 1))) AS piece FROM stages)""",
+)
+
 SINGLE_MESSAGE_STAGES = sql.statement(
     f"""timed AS (
     SELECT * REPLACE ({sql.parse_time("datetime")} AS datetime) FROM message_log

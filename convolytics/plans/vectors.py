@@ -51,13 +51,17 @@ def stage_text_embeddings(
     spark: SparkSession, data_dir: str, encoder: Encoder | None = None
 ) -> DataFrame:
     """Encode every stage straight from its messages, and save the vectors by key."""
-    log = load(spark, data_dir, "chat_log")
-    labelled = stages.label_stages(log, stages.known_pairs(log))
+    labelled = stages.label_stages(load(spark, data_dir, "chat_log"))
     texts = labelled.select(*STAGE_KEY, messages.both_texts().alias("text"))
     vectors = (encoder or _word_encoder(spark, data_dir)).encode(texts, STAGE_KEY)
     return write_parquet(vectors, new_folder(spark, "stage-embeddings"))
 
 
+def hashed_stage_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every stage by feature hashing, which covers all words and needs no weights."""
+    return stage_text_embeddings(spark, data_dir, embeddings.HashingEncoder())
+
+
 def fused_stage_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each pair's profile scores to its usable stage vectors, and save them by key."""
     vectors, scores = load(spark, data_dir, "stage_vectors"), load(spark, data_dir, "pair_features")

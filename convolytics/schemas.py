@@ -3,6 +3,7 @@
 from pyspark.sql import types as T
 
 PAIR = ["fan_id", "model_name"]
+TIMELINE = ["datetime", "msg_id"]
 STAGE_KEY = [*PAIR, "stage"]
 SESSION_KEY = [*PAIR, "session_start"]
 CHUNK_KEY = [*PAIR, "chunk_idx"]

@@ -14,9 +14,9 @@ from convolytics.schemas import CHAT_LOG, DOUBLE, INT, LONG, PAIR, TEXT, TIME, s
 from convolytics.streaming.base import StreamJob, UpsertingStreamJob
 
 
-def once_each(log: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of each message's first delivery. Only its id is kept as state."""
-    return log.select("msg_id", *columns).dropDuplicates(["msg_id"])
+def once_each(log: DataFrame) -> DataFrame:
+    """Each message's first delivery. Only its id is kept as state."""
+    return log.dropDuplicates(["msg_id"])
 
 
 class CleanLogStream(StreamJob):
@@ -26,7 +26,7 @@ class CleanLogStream(StreamJob):
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         counted = arrivals.observe("cleaning", F.count_if(~messages.is_clean()).alias("dropped"))
-        kept = once_each(clean_log(counted), *CHAT_LOG.names[1:])
+        kept = once_each(clean_log(counted))
         return kept.writeStream.format("parquet").option("path", f"{self.folder}/table")
 
     def read(self) -> DataFrame:
@@ -55,7 +55,7 @@ class HourlyRevenueStream(UpsertingStreamJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return (
-            once_each(clean_log(arrivals), "model_name", "datetime", "price", "purchased", "revenue")
+            once_each(clean_log(arrivals).drop("fan_id", "fan_message", "chatter_message"))
             .groupBy("model_name", slot_start("datetime", HOUR).alias("hour_start"))
             .agg(
                 F.count("*").alias("row_count"),
@@ -91,7 +91,7 @@ class PairStateStream(UpsertingStreamJob):
             .otherwise(1)
         )
         return (
-            once_each(placeable, *PAIR, "datetime", "price", "revenue")
+            once_each(placeable.select("msg_id", *PAIR, "datetime", "price", "revenue"))
             .groupBy(*PAIR)
             .agg(
                 F.min("datetime").alias("first_time"),

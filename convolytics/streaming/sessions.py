@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from convolytics.functions.times import latest_time
 from convolytics.jobs.refresh import replace_pairs
+from convolytics.operators import sessions
 from convolytics.operators.cleaning import clean_log
 from convolytics.operators.pairs import pair_filter
-from convolytics.operators.sessions import ACTIVE_WINDOW, SESSION_GAP, merge_spans, slot_spans
 from convolytics.schemas import CHAT_LOG, LONG, PAIR, SESSION_KEY, SESSIONS, TEXT, TIME, schema_of
 from convolytics.sources.keyed_table import KeyedTable
 from convolytics.sources.workspace import materialize
@@ -35,13 +35,10 @@ class SessionStream(UpsertingStreamJob):
     input_schema = CHAT_LOG
     key = SESSION_KEY
     schema = SESSIONS
-    gap = SESSION_GAP
+    gap = sessions.SESSION_GAP
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        # Sessions only count fan messages, so their text need not be shuffled.
-        wordless = F.when(F.col("fan_message").isNotNull(), "")
-        narrow = clean_log(arrivals).withColumn("fan_message", wordless)
-        return once_each(narrow, *PAIR, "datetime", "fan_message", "purchased", "revenue")
+        return once_each(sessions.session_inputs(clean_log(arrivals)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._merge(batch, batch_id)
@@ -51,10 +48,11 @@ class SessionStream(UpsertingStreamJob):
 
     def _merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Commit the batch and return the pairs that it touched."""
-        spans = materialize(slot_spans(batch, self.gap))
+        spans = materialize(sessions.slot_spans(batch, self.gap))
         pairs = pair_filter(spans)
         stored = self.table.read(batch_id).join(pairs, PAIR, "left_semi")
-        replace_pairs(self.table, pairs, merge_spans(stored.unionByName(spans), self.gap), batch_id)
+        merged = sessions.merge_spans(stored.unionByName(spans), self.gap)
+        replace_pairs(self.table, pairs, merged, batch_id)
         return pairs
 
 
@@ -65,7 +63,7 @@ class InactivityAlertStream(SessionStream):
     of anyone, so a batch also raises alerts for pairs that sent nothing.
     """
 
-    gap = ACTIVE_WINDOW
+    gap = sessions.ACTIVE_WINDOW
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

@@ -53,3 +53,8 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     columns, rows = run_sql(data_dir, statement)
     assert frame.columns == columns
     assert_same_rows(frame, rows)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The physical plan, as adapted at run time if the frame was collected."""
+    return frame._jdf.queryExecution().executedPlan().toString()
