@@ -2,8 +2,8 @@
 
 ``Window.partitionBy(pair)`` would hand a pair's whole history to one task, and one pair can hold a
 third of the log. So a group that is large compared with a task's fair share is cut into *blocks*:
-consecutive stretches of its order. Other groups stay whole, as block 0. If all do, the block is a
-constant, and Catalyst removes every step that exists only for split groups.
+consecutive stretches of its order. Other groups stay whole, as block 0. If all do, there is no block
+column, and every step that exists only for split groups is left out.
 """
 
 import math
@@ -29,6 +29,16 @@ _COPIES_PER_BATCH = 10_000
 _EXACT_BITS = 53
 
 
+def has_blocks(rows: DataFrame) -> bool:
+    """Whether any group was cut into blocks."""
+    return BLOCK in rows.columns
+
+
+def block_key(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The columns that identify a block."""
+    return [*keys, BLOCK] if has_blocks(rows) else list(keys)
+
+
 def is_split() -> Column:
     """Whether a row's group was cut into blocks."""
     return F.col(BLOCK) != 0
@@ -37,7 +47,7 @@ def is_split() -> Column:
 def with_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep_copies: bool = True
 ) -> DataFrame:
-    """Add a block number that rises with the non-null columns ``order`` within each group.
+    """Add, if any group needs it, a block number that rises with the non-null columns ``order``.
 
     A value that fills more than two blocks is *crowded*. Crowded groups are cut along the first
     order column, a crowded value there along the next, and so on. Rows that are crowded in every
@@ -55,7 +65,7 @@ def with_blocks(
 
     crowded = _crowded(probes[0], weights, block_rows)
     if not crowded:
-        return rows.withColumn(BLOCK, F.lit(0))
+        return rows
     blocked = rows.withColumn("_open", axes[0].isin(crowded))
     blocked = blocked.withColumn(BLOCK, F.col("_open").cast("long"))
 
@@ -78,8 +88,8 @@ def without_copies(blocked: DataFrame) -> DataFrame:
 
     Copies are neighbours in that order, so this shares the caller's shuffle and sort.
     """
-    earlier_id = F.lag("msg_id").over(Window.partitionBy(*PAIR, BLOCK).orderBy(*TIMELINE))
-    is_first = ~F.col("msg_id").eqNullSafe(earlier_id)
+    in_block = Window.partitionBy(block_key(blocked, PAIR)).orderBy(*TIMELINE)
+    is_first = ~F.col("msg_id").eqNullSafe(F.lag("msg_id").over(in_block))
     return blocked.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
 

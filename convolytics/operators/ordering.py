@@ -10,7 +10,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from convolytics.operators.blocks import BLOCK, is_split, with_blocks, without_copies
+from convolytics.operators.blocks import (
+    BLOCK,
+    block_key,
+    has_blocks,
+    is_split,
+    with_blocks,
+    without_copies,
+)
 from convolytics.schemas import PAIR, TIMELINE
 from convolytics.sources.tables import small_table
 from convolytics.sources.workspace import materialize
@@ -28,20 +35,20 @@ def with_previous(
     Only a block's first rows look beyond it, and only at the last rows of earlier blocks, so those
     edges alone go through a window over the whole pair.
     """
-    in_block = Window.partitionBy(*PAIR, BLOCK).orderBy(*TIMELINE)
-    in_pair = Window.partitionBy(*PAIR).orderBy(BLOCK, "_position")
+    blocked = with_blocks(messages, PAIR, TIMELINE, keep_copies)
+    in_block = Window.partitionBy(block_key(blocked, PAIR)).orderBy(*TIMELINE)
 
     def look_back(window: WindowSpec) -> Column:
         return F.array(*[F.lag(value, step).over(window) for step in range(1, depth + 1)])
 
-    blocked = with_blocks(messages, PAIR, TIMELINE, keep_copies)
-    marked = (blocked if keep_copies else without_copies(blocked)).withColumns(
-        {
-            "previous": look_back(in_block),
-            "_position": F.row_number().over(in_block),
-            "_closes": F.lead("msg_id", depth).over(in_block).isNull(),
-        }
-    )
+    kept = blocked if keep_copies else without_copies(blocked)
+    preceded = kept.withColumn("previous", look_back(in_block))
+    if not has_blocks(blocked):
+        return preceded
+
+    in_pair = Window.partitionBy(*PAIR).orderBy(BLOCK, "_position")
+    closes = F.lead("msg_id", depth).over(in_block).isNull()
+    marked = preceded.withColumns({"_position": F.row_number().over(in_block), "_closes": closes})
     opens = F.col("_position") <= depth
     edges = marked.where(is_split() & (opens | F.col("_closes")))
     mended = edges.withColumn("previous", look_back(in_pair)).where(opens)
@@ -53,8 +60,13 @@ def with_running_total(
     blocked: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column
 ) -> DataFrame:
     """Add ``before``, the sum of ``amount`` over the group's earlier rows, and its ``total``."""
-    group, block = Window.partitionBy(*keys), Window.partitionBy(*keys, BLOCK)
+    group, block = Window.partitionBy(*keys), Window.partitionBy(block_key(blocked, keys))
     earlier = (Window.unboundedPreceding, -1)
+    before = F.zeroifnull(F.sum(amount).over(block.orderBy(*order).rowsBetween(*earlier)))
+    summed = blocked.withColumns({"before": before, "total": F.sum(amount).over(block)})
+    if not has_blocks(blocked):
+        return summed
+
     offsets = (
         blocked.where(is_split())
         .groupBy(*keys, BLOCK)
@@ -66,11 +78,10 @@ def with_running_total(
             F.sum("_size").over(group).alias("_total"),
         )
     )
-    in_block = F.sum(amount).over(block.orderBy(*order).rowsBetween(*earlier))
-    return blocked.join(offsets, [*keys, BLOCK], "left").select(
+    return summed.join(offsets, [*keys, BLOCK], "left").select(
         *blocked.drop(BLOCK).columns,
-        (F.zeroifnull("_offset") + F.zeroifnull(in_block)).alias("before"),
-        F.coalesce("_total", F.sum(amount).over(block)).alias("total"),
+        (F.zeroifnull("_offset") + F.col("before")).alias("before"),
+        F.coalesce("_total", "total").alias("total"),
     )
 
 
@@ -87,11 +98,13 @@ def join_texts(
     Rows are sorted and joined block by block on many tasks. Only the last concatenation happens in
     one place, as a single output row demands; ``cut_texts`` avoids even that.
     """
-    return (
-        blocked.groupBy(*keys, BLOCK)
-        .agg(_joined_in_order("text", order, separator), F.count("*").alias("row_count"))
-        .groupBy(*keys)
-        .agg(_joined_in_order("text", [BLOCK], separator), F.sum("row_count").alias("row_count"))
+    passages = blocked.groupBy(block_key(blocked, keys)).agg(
+        _joined_in_order("text", order, separator), F.count("*").alias("row_count")
+    )
+    if not has_blocks(blocked):
+        return passages
+    return passages.groupBy(*keys).agg(
+        _joined_in_order("text", [BLOCK], separator), F.sum("row_count").alias("row_count")
     )
 
 

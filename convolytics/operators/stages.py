@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from convolytics.functions import messages
 from convolytics.functions.times import MICROSECOND
-from convolytics.operators.blocks import BLOCK, with_blocks, without_copies
+from convolytics.operators.blocks import block_key, with_blocks, without_copies
 from convolytics.operators.ordering import cut_texts, join_texts
 from convolytics.schemas import PAIR, STAGE_CONVERSATIONS, STAGE_KEY, TIMELINE
 
@@ -49,7 +49,7 @@ def label_stages(
     rows = with_blocks(log.where(messages.is_placeable()), PAIR, TIMELINE, keep_copies)
     whole_pair = Window.partitionBy(*PAIR)
     blocks = (
-        rows.groupBy(*PAIR, BLOCK)
+        rows.groupBy(block_key(rows, PAIR))
         .agg(*[pick(value).alias(name) for name, (pick, value) in extremes.items()])
         .withColumns({name: pick(name).over(whole_pair) for name, (pick, _) in extremes.items()})
         .where("_wanted")
@@ -66,7 +66,7 @@ def label_stages(
         return later.otherwise(acquisition)
 
     tick = F.lit(MICROSECOND)
-    labelled = rows.join(blocks, [*PAIR, BLOCK]).withColumns(
+    labelled = rows.join(blocks, block_key(rows, PAIR)).withColumns(
         {
             "stage": by_stage(1, 2, 3),
             "start_time": by_stage(first, first_sale + tick, last_sale + tick),

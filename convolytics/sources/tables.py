@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from convolytics import schemas
 from convolytics.errors import InputError, OutputError
@@ -54,6 +54,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return conform(spark.read.parquet(path), schema, path)
 
 
+def _flags_as_text(schema: StructType) -> dict[str, DataType]:
+    """Text formats write flags as true and false or as 1 and 0; only a cast reads both."""
+    return {f.name: schemas.TEXT if f.dataType == schemas.BOOL else f.dataType for f in schema}
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV by its header, in any column order. A bare empty field is null; ``""`` is empty."""
     require_input(spark, path)
@@ -64,10 +69,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         options["lineSep"] = "\r\n"
         header = spark.read.options(**options).csv(path).columns
     require_columns(header, schema.names, path)
-    declared = {field.name: field.dataType for field in schema}
+    declared = _flags_as_text(schema)
     layout = schemas.schema_of(**{name: declared.get(name, schemas.TEXT) for name in header})
     reader = spark.read.schema(layout).options(**options, mode="FAILFAST", enforceSchema="false")
-    return reader.csv(path).select(*schema.names)
+    return conform(reader.csv(path), schema, path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -77,7 +82,8 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     seen = keys.agg(*[F.bool_or(F.array_contains("keys", name)) for name in schema.names]).first()
     found = [name for name, occurs in zip(schema.names, seen) if occurs is not False]
     require_columns(found, schema.names, path)
-    return spark.read.schema(schema).json(path, mode="FAILFAST")
+    reader = spark.read.schema(schemas.schema_of(**_flags_as_text(schema)))
+    return conform(reader.json(path, mode="FAILFAST"), schema, path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -151,7 +151,8 @@ def _replies(draw):
             usage = draw.choice([None, {"prompt_tokens": 9, "completion_tokens": attempt % 2 or None}])
             called_at = SKIPPED_HOUR + draw.choice(PAUSES)
             rows.append((*pair, chunk_idx, attempt, called_at, error, reply, usage))
-    return rows + rows[:7]
+    too_short = ("quiet", "ada", 0, 1, SKIPPED_HOUR, None, '{"life_events": "Brief"}', None)
+    return [*rows, *rows[:7], too_short]
 
 
 def _profile_entries(draw):
