@@ -9,24 +9,14 @@ from pyspark.sql.types import StructType
 from convolytics.operators import stages
 from convolytics.operators.cleaning import clean_log
 from convolytics.operators.sessions import session_inputs, summarise_sessions
-from convolytics.operators.updates import diff_tables, touched_history
-from convolytics.schemas import PAIR, SESSION_KEY, SESSIONS, STAGE_CONVERSATIONS, STAGE_KEY
+from convolytics.operators.updates import replace_rows, rows_of_pairs, touched_history
+from convolytics.schemas import SESSION_KEY, SESSIONS, STAGE_CONVERSATIONS, STAGE_KEY
 from convolytics.sources.keyed_table import KeyedTable
 from convolytics.sources.workspace import materialize
 
 _SESSION_COLUMNS = [*SESSION_KEY, "session_end", "row_count", "num_purchases", "total_revenue"]
 
 
-def replace_pairs(
-    table: KeyedTable, pairs: DataFrame, rows: DataFrame, onto: int | None = None
-) -> DataFrame:
-    """Make ``rows`` all that the table holds for ``pairs``, writing and returning only changes."""
-    stored = table.read(onto).join(pairs, PAIR, "left_semi")
-    changes = materialize(diff_tables(stored, rows, table.key))
-    table.merge(changes.withColumn("_deleted", F.col("change_type") == "delete"), onto)
-    return changes
-
-
 class DerivedTable:
     """A stored table in which each pair's rows depend only on that pair's messages."""
 
@@ -41,7 +31,8 @@ class DerivedTable:
     def refresh(self, log: DataFrame, updates: DataFrame) -> DataFrame:
         """Redo the pairs that ``updates`` to ``log`` touch, and return the rows that changed."""
         pairs, history = touched_history(log, updates)
-        return replace_pairs(self.table, pairs, self.derive(materialize(history)))
+        stored = rows_of_pairs(self.table.read(), pairs)
+        return replace_rows(self.table, stored, self.derive(materialize(history)))
 
 
 def session_table(spark: SparkSession, path: str) -> DerivedTable:

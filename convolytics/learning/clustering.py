@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from convolytics.learning.kmeans import CLUSTERS, SEED, STARTS, KMeansModel, Problem, fit_kmeans
 from convolytics.learning.matrices import VectorBlocks
-from convolytics.schemas import PROFILE_SCORES, STAGE_KEY
+from convolytics.schemas import PROFILE_SCORES, STAGE_KEY, STAGES
 from convolytics.sources.tables import small_table
 
 MAX_K = 10
-STAGES = (1, 2, 3)
 
 
 def method_widths(text_width: int) -> dict[str, int]:

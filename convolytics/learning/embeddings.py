@@ -16,10 +16,10 @@ from convolytics.errors import InputError
 from convolytics.functions.messages import or_zero
 from convolytics.functions.text import WORD_CHARACTERS, strip, words
 from convolytics.functions.vectors import is_usable
+from convolytics.operators.joins import look_up
 from convolytics.profiling.prompts import NOT_MENTIONED
 from convolytics.schemas import PAIR, PROFILE_FIELDS, PROFILE_SCORES, STAGE_KEY, VECTOR
 
-_MAX_BROADCAST_NUMBERS = 50_000_000
 _PASSAGE_CHARS = 50_000
 
 
@@ -70,17 +70,16 @@ class WordVectorEncoder(Encoder):
 
     def __init__(self, word_vectors: DataFrame):
         size = F.size("embedding")
-        count, narrowest, self.width = word_vectors.agg(F.count("*"), F.min(size), F.max(size)).first()
-        if not count or narrowest != self.width:
+        narrowest, self.width = word_vectors.agg(F.min(size), F.max(size)).first()
+        if not self.width or narrowest != self.width:
             raise InputError("Word vectors must be present and all of one length")
-        small = count * self.width <= _MAX_BROADCAST_NUMBERS
-        self.word_vectors = F.broadcast(word_vectors) if small else word_vectors
+        self.word_vectors = word_vectors
 
     def encode(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         occurrences = texts.select(*keys, F.explode_outer(words("text")).alias("word"))
         vector = F.col("embedding")
         return _pool(
-            occurrences.join(self.word_vectors, "word", "left"),
+            look_up(occurrences, self.word_vectors, ["word"], "left", weight=1 + self.width / 25),
             keys,
             vector.isNotNull().cast("int"),
             [vector[i] for i in range(self.width)],

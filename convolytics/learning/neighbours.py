@@ -8,122 +8,162 @@ and the result is exact for accounts that fit into one cell.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from convolytics.functions.vectors import has_direction
-from convolytics.learning.clustering import STAGES
 from convolytics.learning.embeddings import usable_vectors
 from convolytics.learning.matrices import to_matrix, unit_rows
-from convolytics.operators.joins import broadcast_if_small
+from convolytics.operators.joins import look_up
 from convolytics.operators.ordering import top_rows
-from convolytics.schemas import STAGE_KEY
+from convolytics.schemas import STAGE_KEY, STAGES
 from convolytics.sources.workspace import materialize
 
 _CELL = ["model_name", "cell"]
 _MAX_PIVOTS = 1_000
 _MAX_VISITS = 48
 _MAX_LEVELS = 8
-_ROWS_PER_SHARD = 8_192
+_ROWS_PER_SHARD = 2_048
 _NEIGHBOURS = (
     "fan_id string, model_name string, stage int, "
     "neighbour_fan_id string, neighbour_stage int, similarity double"
 )
 
 
-def _units(table: pa.Table, width: int) -> np.ndarray:
-    return unit_rows(to_matrix(table["embedding"], width))
-
-
-def _in_shards(rows: DataFrame, company: DataFrame, census: DataFrame):
-    """Cogroup bounded shards of each listed cell's ``rows`` with that cell's whole ``company``."""
-    shards = broadcast_if_small(
-        census.select(*_CELL, F.ceil(F.col("rows") / _ROWS_PER_SHARD).alias("shards"))
-    )
-    dealt = rows.join(shards, _CELL).withColumn("shard", F.pmod(F.xxhash64(*STAGE_KEY), "shards"))
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    copied = company.join(shards, _CELL).withColumn("shard", every_shard)
-    left, right = (side.toDF(*side.columns).drop("shards") for side in (dealt, copied))
-    return left.groupBy(*_CELL, "shard").cogroup(right.groupBy(*_CELL, "shard"))
-
-
-def _split(placed: DataFrame, crowded: DataFrame, width: int, cell_size: int) -> DataFrame:
-    """Replace the crowded cells by smaller ones."""
-    wanted = F.least(F.ceil(4 * F.col("residents") / cell_size), F.lit(_MAX_PIVOTS))
-    drawn = top_rows(placed.where("home"), _CELL, [F.xxhash64("cell", *STAGE_KEY)], _MAX_PIVOTS, "n")
-    pivots = drawn.join(crowded, _CELL).where(F.col("n") <= wanted)
-    pivots = pivots.select(*_CELL, F.xxhash64("cell", "n").alias("child"), "embedding")
-    columns = placed.columns
-
-    def route(rows: pa.Table, its_pivots: pa.Table) -> pa.Table:
-        its_pivots = its_pivots.sort_by("child")
-        closeness = _units(rows, width) @ _units(its_pivots, width).T
-        visits = min(math.isqrt(len(its_pivots)) + 2, len(its_pivots))
-        chosen = np.argsort(-closeness, axis=1, kind="stable")[:, :visits]
-        copies = rows.take(np.repeat(np.arange(len(rows)), visits))
-        changed = {
-            "cell": its_pivots["child"].take(chosen.ravel()),
-            "home": copies["home"].to_numpy() & np.tile(np.arange(visits) == 0, len(rows)),
-            "closeness": np.take_along_axis(closeness, chosen, axis=1).ravel(),
-        }
-        return pa.table({name: changed.get(name, copies[name]) for name in columns})
-
-    routed = _in_shards(placed, pivots, crowded).applyInArrow(route, placed.schema.toNullable())
-    promising = top_rows(routed, STAGE_KEY, [F.desc("home"), F.desc("closeness")], _MAX_VISITS, "n")
-    untouched = placed.join(broadcast_if_small(crowded), _CELL, "left_anti")
-    return materialize(untouched.unionByName(promising.drop("n")))
-
-
 def similar_stages(
     vectors: DataFrame, width: int, count: int = 5, cell_size: int = 2_048
 ) -> DataFrame:
     """Up to ``count`` neighbours per stage, with their true cosine similarity."""
-    points = usable_vectors(vectors, width).where(has_direction("embedding"))
-    points = points.select(*STAGE_KEY, "embedding")
-    # Of many identical vectors a few are enough as neighbours, even when some are the fan's own.
-    enough = top_rows(points, ["model_name", "embedding"], STAGE_KEY, count + len(STAGES), "n")
-    placed = materialize(
-        points.join(enough.select(*STAGE_KEY, "n"), STAGE_KEY, "left").select(
-            *points.columns,
-            F.lit(0).cast("long").alias("cell"),
-            F.col("n").isNotNull().alias("home"),
-            F.lit(1.0).alias("closeness"),
-        )
+    placed = (
+        usable_vectors(vectors.select(*STAGE_KEY, "embedding"), width)
+        .where(has_direction("embedding"))
+        .withColumns({"cell": F.lit(0).cast("long"), "home": F.lit(True), "closeness": F.lit(1.0)})
     )
-    for level in range(_MAX_LEVELS + 1):
-        sizes = [F.count("*").alias("rows"), F.count_if("home").alias("residents")]
-        census = materialize(placed.groupBy(*_CELL).agg(*sizes))
+    census = _census(placed)
+    for level in range(_MAX_LEVELS):
         crowded = census.where(F.col("residents") > cell_size)
-        if level == _MAX_LEVELS or crowded.isEmpty():
+        if crowded.isEmpty():
             break
-        placed = _split(placed, crowded, width, cell_size)
-
-    def compare(seekers: pa.Table, residents: pa.Table) -> pa.Table:
-        residents = residents.sort_by([("fan_id", "ascending"), ("stage", "ascending")])
-        own, theirs = _units(seekers, width), _units(residents, width)
-        fans = np.concatenate([seekers["fan_id"].to_numpy(), residents["fan_id"].to_numpy()])
-        codes = np.unique(fans, return_inverse=True)[1]
-        other_fan = codes[: len(own), None] != codes[len(own) :]
-        scores = np.where(other_fan, own @ theirs.T, -np.inf)
-        kept = min(count, len(theirs))
-        partner = np.argpartition(-scores, max(kept - 1, 0), axis=1)[:, :kept].ravel()
-        seeker = np.repeat(np.arange(len(own)), kept)
-        allowed = other_fan[seeker, partner]
-        seeker, partner = seeker[allowed], partner[allowed]
-        return pa.table(
-            {
-                **{name: seekers[name].take(seeker) for name in STAGE_KEY},
-                "neighbour_fan_id": residents["fan_id"].take(partner),
-                "neighbour_stage": residents["stage"].take(partner),
-                "similarity": (own[seeker] * theirs[partner]).sum(axis=1),
-            }
-        )
-
-    found = _in_shards(placed, placed.where("home"), census).applyInArrow(compare, _NEIGHBOURS)
+        placed = _split(placed, crowded, width, cell_size) if level else _thin_out(placed, count)
+        census = _census(placed)
+
+    found = _per_shard(
+        placed,
+        placed.where("home"),
+        census,
+        lambda seekers, residents: _compare(seekers, residents, width, count),
+        _NEIGHBOURS,
+    )
     order = [F.desc("similarity"), "neighbour_fan_id", "neighbour_stage"]
     return top_rows(found, STAGE_KEY, order, count, "neighbour_rank").select(
         *STAGE_KEY, "neighbour_rank", "neighbour_fan_id", "neighbour_stage", "similarity"
     )
+
+
+def _census(placed: DataFrame) -> DataFrame:
+    shards = F.ceil(F.count("*") / _ROWS_PER_SHARD).alias("shards")
+    return materialize(placed.groupBy(*_CELL).agg(shards, F.count_if("home").alias("residents")))
+
+
+def _thin_out(placed: DataFrame, count: int) -> DataFrame:
+    """Leave only a few vectors of one direction at home, since no pivot could separate them.
+
+    Those few are enough as neighbours even when some are the seeker's own stages.
+    """
+    scale = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    direction = F.xxhash64(F.transform("embedding", lambda x: F.rint(x / F.col("scale") * 1e6)))
+    directed = placed.withColumn("scale", scale).select(*STAGE_KEY, direction.alias("direction"))
+    enough = top_rows(directed, ["model_name", "direction"], STAGE_KEY, count + len(STAGES), "n")
+    marked = placed.join(enough, STAGE_KEY, "left").withColumn("home", F.col("n").isNotNull())
+    return materialize(marked.select(*placed.columns))
+
+
+def _split(placed: DataFrame, crowded: DataFrame, width: int, cell_size: int) -> DataFrame:
+    """Replace the crowded cells by cells that are a quarter full on average."""
+    wanted = F.least(F.ceil(4 * F.col("residents") / cell_size), F.lit(_MAX_PIVOTS))
+    lot = F.pmod(F.xxhash64("cell", *STAGE_KEY), "residents")
+    drawn = look_up(placed.where("home"), crowded, _CELL).where(lot < 2 * wanted + 50)
+    pivots = (
+        top_rows(drawn, _CELL, [lot, *STAGE_KEY], _MAX_PIVOTS, "n")
+        .where(F.col("n") <= wanted)
+        .select(*_CELL, F.xxhash64("cell", "n").alias("child"), "embedding")
+    )
+    routed = _per_shard(
+        placed,
+        pivots,
+        crowded,
+        lambda rows, its_pivots: _route(rows, its_pivots, width),
+        placed.schema.toNullable(),
+    )
+    promising = top_rows(routed, STAGE_KEY, [F.desc("home"), F.desc("closeness")], _MAX_VISITS, "n")
+    untouched = look_up(placed, crowded, _CELL, "left_anti")
+    return materialize(promising.drop("n").unionByName(untouched))
+
+
+def _per_shard(
+    rows: DataFrame,
+    company: DataFrame,
+    census: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Run ``work`` on bounded shards of each listed cell's rows, with that cell's whole company."""
+    shards = census.select(*_CELL, "shards")
+
+    def grouped(side: DataFrame, shard: Column) -> GroupedData:
+        dealt = look_up(side, shards, _CELL).withColumn("shard", shard).drop("shards")
+        # Both sides stem from one table, and a cogroup needs their columns to be distinct.
+        return dealt.toDF(*dealt.columns).groupBy(*_CELL, "shard")
+
+    own_shard = F.pmod(F.xxhash64(*STAGE_KEY), "shards")
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    return grouped(rows, own_shard).cogroup(grouped(company, every_shard)).applyInArrow(work, schema)
+
+
+def _units(table: pa.Table, width: int) -> np.ndarray:
+    return unit_rows(to_matrix(table["embedding"], width))
+
+
+def _route(rows: pa.Table, pivots: pa.Table, width: int) -> pa.Table:
+    """A copy of each row for the cell of each of its nearest pivots."""
+    pivots = pivots.sort_by("child")
+    closeness = _units(rows, width) @ _units(pivots, width).T
+    visits = min(math.isqrt(len(pivots)) + 2, len(pivots))
+    chosen = np.argsort(-closeness, axis=1)[:, :visits]
+    copies = rows.drop_columns("shard").take(np.repeat(np.arange(len(rows)), visits))
+    changed = {
+        "cell": pivots["child"].take(chosen.ravel()),
+        "home": copies["home"].to_numpy() & np.tile(np.arange(visits) == 0, len(rows)),
+        "closeness": np.take_along_axis(closeness, chosen, axis=1).ravel(),
+    }
+    return pa.table({name: changed.get(name, copies[name]) for name in copies.column_names})
+
+
+def _compare(seekers: pa.Table, residents: pa.Table, width: int, count: int) -> pa.Table:
+    """Each seeker's most similar residents among other fans."""
+    residents = residents.sort_by([("fan_id", "ascending"), ("stage", "ascending")])
+    own, theirs = _units(seekers, width), _units(residents, width)
+    fans = np.concatenate([seekers["fan_id"].to_numpy(), residents["fan_id"].to_numpy()])
+    codes = np.unique(fans, return_inverse=True)[1]
+    same_fan = codes[: len(own), None] == codes[len(own) :]
+    remoteness = -own @ theirs.T
+    remoteness[same_fan] = np.inf
+
+    kept = min(count, len(theirs))
+    partner = np.argpartition(remoteness, max(kept - 1, 0), axis=1)[:, :kept].ravel()
+    seeker = np.repeat(np.arange(len(own)), kept)
+    allowed = ~same_fan[seeker, partner]
+    seeker, partner = seeker[allowed], partner[allowed]
+    return pa.table(
+        {
+            **{name: seekers[name].take(seeker) for name in STAGE_KEY},
+            "neighbour_fan_id": residents["fan_id"].take(partner),
+            "neighbour_stage": residents["stage"].take(partner),
+            "similarity": (own[seeker] * theirs[partner]).sum(axis=1),
+        }
+    )

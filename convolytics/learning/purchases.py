@@ -101,7 +101,7 @@ def _featurizer(training: DataFrame) -> PipelineModel:
 
 
 def _logistic() -> LogisticRegression:
-    return LogisticRegression(regParam=0.15, maxIter=60, tol=1e-8)
+    return LogisticRegression(regParam=0.15, maxIter=25, tol=1e-10)
 
 
 def predict_purchases(examples: DataFrame, model_path: str) -> tuple[DataFrame, models.Quality]:

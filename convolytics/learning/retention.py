@@ -13,7 +13,7 @@ from convolytics.functions import messages
 from convolytics.functions.times import DAY, elapsed, latest_time
 from convolytics.learning import models
 from convolytics.operators.engagement import timeline
-from convolytics.operators.joins import broadcast_if_small
+from convolytics.operators.joins import look_up
 from convolytics.schemas import PAIR
 from convolytics.sources.workspace import materialize
 
@@ -124,7 +124,7 @@ def predict_early_value(clean: DataFrame, model_path: str) -> DataFrame:
         revenue=messages.or_zero("revenue"),
         bought=messages.is_purchase(),
         offer=messages.is_offer(),
-    ).distinct()
+    )
 
     early, age = F.col("datetime") <= start + F.lit(FIRST_WEEK), elapsed(start, "datetime", DAY)
     amounts = {
@@ -138,8 +138,9 @@ def predict_early_value(clean: DataFrame, model_path: str) -> DataFrame:
     }
     logs = {f"log_{name}": F.log1p(name) for name in amounts}
     examples = materialize(
-        rows.join(broadcast_if_small(starts), PAIR)
+        look_up(rows, starts, PAIR)
         .where(F.col("datetime") <= start + month)
+        .distinct()
         .groupBy(*PAIR, (start + month + month > now).alias("is_test"))
         .agg(
             F.sum(F.when(early, 0.0).otherwise(F.col("revenue"))).alias("later_revenue"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convolytics.functions import messages
-from convolytics.operators.joins import broadcast_if_small
+from convolytics.operators.joins import broadcast_if_small, look_up
 from convolytics.operators.ordering import top_rows
 from convolytics.schemas import PAIR
 from convolytics.sources.workspace import materialize
@@ -101,10 +101,9 @@ def _rank_for_circles(
     strongest = materialize(
         top_rows(links, ["model_name"], [F.desc("shared_fans"), "candidate"], shortlist + 1, "rank")
     )
-    links = broadcast_if_small(links)
-    reach = circles.join(broadcast_if_small(strongest), "model_name")
+    reach = look_up(circles, strongest, ["model_name"])
     candidates = reach.where(F.col("rank") <= shortlist).select("circle", "candidate").distinct()
-    scores = candidates.join(circles, "circle").join(links, ["model_name", "candidate"])
+    scores = look_up(candidates.join(circles, "circle"), links, ["model_name", "candidate"])
     picks = materialize(_best_outside(scores, circles, count))
 
     ceilings = (
@@ -119,7 +118,8 @@ def _rank_for_circles(
         .select("circle")
     )
     open_circles = circles.join(unsettled, "circle", "left_semi")
-    in_full = _best_outside(open_circles.join(links, "model_name"), open_circles, count)
+    every_link = open_circles.join(broadcast_if_small(links), "model_name")
+    in_full = _best_outside(every_link, open_circles, count)
     return picks.join(unsettled, "circle", "left_anti").unionByName(in_full)
 
 
@@ -150,11 +150,9 @@ def cross_sell(edges: DataFrame, count: int = 3, shortlist: int = 16) -> DataFra
         distinct_circles.select("circle", F.explode("accounts").alias("model_name"))
     )
     worth = edges.groupBy("model_name").agg(F.avg("revenue").alias("revenue_per_fan"))
-    suggestions = (
-        _rank_for_circles(circles, links, count, shortlist)
-        .withColumnRenamed("candidate", "model_name")
-        .join(broadcast_if_small(materialize(worth)), "model_name")
-    )
-    return buyers.join(broadcast_if_small(materialize(suggestions)), "circle").select(
+    ranked = _rank_for_circles(circles, links, count, shortlist)
+    ranked = ranked.withColumnRenamed("candidate", "model_name")
+    suggestions = materialize(look_up(ranked, materialize(worth), ["model_name"]))
+    return look_up(buyers, suggestions, ["circle"]).select(
         "fan_id", "suggestion_rank", "model_name", "score", "revenue_per_fan"
     )

@@ -55,13 +55,11 @@ def with_blocks(
     busy pair, a burst at one instant and an endlessly redelivered message all end up spread out.
     The cuts come from a sample, which affects only that balance and never a result.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    count = min(_BLOCKS_PER_CORE * cores, _MAX_BLOCKS)
     types = dict(rows.dtypes)
     numbers = [epoch_micros(n) if types[n] == "timestamp_ntz" else F.col(n) for n in order]
-    axes = [n.cast("double") for n in (F.shiftright(F.xxhash64(*keys), 64 - _EXACT_BITS), *numbers)]
-    weights, *probes = _probe(rows, axes, count * _PROBES_PER_BLOCK)
-    block_rows = max(weights.sum() / count, MIN_BLOCK_ROWS)
+    axes = [_key_axis(keys), *(number.cast("double") for number in numbers)]
+    count = _block_count(rows)
+    block_rows, weights, probes = _probe(rows, axes, count)
 
     crowded = _crowded(probes[0], weights, block_rows)
     if not crowded:
@@ -79,10 +77,18 @@ def with_blocks(
 
     blocked = blocked.withColumn(BLOCK, F.col(BLOCK) * base)
     copies = blocked.where("_open")
-    copies = _dealt(copies, count, cores) if keep_copies else copies.distinct()
+    copies = _dealt(copies, count) if keep_copies else copies.distinct()
     return blocked.where(~F.col("_open")).unionByName(copies).drop("_open")
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys of the groups that ``with_blocks`` would cut, if there are any."""
+    axis = _key_axis(keys)
+    block_rows, weights, (values,) = _probe(rows, [axis], _block_count(rows))
+    crowded = _crowded(values, weights, block_rows)
+    return axis.isin(crowded) if crowded else None
+
+
 def without_copies(blocked: DataFrame) -> DataFrame:
     """Drop redelivered copies from messages blocked in time order.
 
@@ -93,17 +99,32 @@ def without_copies(blocked: DataFrame) -> DataFrame:
     return blocked.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
 
-def _probe(rows: DataFrame, axes: Sequence[Column], size: int) -> list[np.ndarray]:
-    """Deal the rows into ``size`` random lots; return each lot's size and the axes of one member."""
+def _block_count(rows: DataFrame) -> int:
+    return min(_BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, _MAX_BLOCKS)
+
+
+def _key_axis(keys: Sequence[str]) -> Column:
+    return F.shiftright(F.xxhash64(*keys), 64 - _EXACT_BITS).cast("double")
+
+
+def _probe(
+    rows: DataFrame, axes: Sequence[Column], blocks: int
+) -> tuple[float, np.ndarray, list[np.ndarray]]:
+    """Deal the rows into a fixed number of random lots and draw one member of each.
+
+    Returns the rows that a block should hold, the size of each lot, and the axes of those drawn.
+    """
     names = [f"axis{i}" for i in range(len(axes))]
-    lot = F.floor((F.spark_partition_id() + F.rand(1)) * _PROBES_PER_TASK) % size
+    ticket = F.floor((F.spark_partition_id() + F.rand(1)) * _PROBES_PER_TASK)
+    lot = ticket % (blocks * _PROBES_PER_BLOCK)
     drawn = (
         rows.select(*axes, lot, F.rand(1 << 40))
         .toDF(*names, "lot", "luck")
         .groupBy("lot")
         .agg(F.count("*"), *[F.min_by(name, "luck") for name in names])
     )
-    return [column.to_numpy() for column in drawn.drop("lot").toArrow().columns]
+    weights, *probes = (column.to_numpy() for column in drawn.drop("lot").toArrow().columns)
+    return max(weights.sum() / blocks, MIN_BLOCK_ROWS), weights, probes
 
 
 def _crowded(values: np.ndarray, weights: np.ndarray, block_rows: float) -> list[float]:
@@ -133,11 +154,12 @@ def _cut(
     ).drop("_axis", "_bucket")
 
 
-def _dealt(copies: DataFrame, blocks: int, tasks: int) -> DataFrame:
+def _dealt(copies: DataFrame, blocks: int) -> DataFrame:
     """Count identical rows and produce them again, on many tasks, in turn for each block."""
+    cores = copies.sparkSession.sparkContext.defaultParallelism
     counted = copies.groupBy(*copies.columns).agg(F.count("*").alias("_copies"))
     starts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(_COPIES_PER_BATCH))
-    batches = counted.withColumn("_first", F.explode(starts)).repartition(tasks)
+    batches = counted.withColumn("_first", F.explode(starts)).repartition(cores)
     numbers = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_BATCH, "_copies") - 1)
     numbered = batches.withColumn("_number", F.explode(numbers))
     dealt = numbered.withColumn(BLOCK, F.col(BLOCK) + F.col("_number") % blocks)

@@ -1,15 +1,35 @@
-"""Joins whose smaller side may or may not be small."""
+"""Joins whose smaller side may not be small, and whose larger side may be skewed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from convolytics.operators.blocks import crowded_keys
+
 MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a stored or checkpointed table and mark it for broadcast only if it is within bounds.
+def is_small(table: DataFrame, weight: float = 1.0) -> bool:
+    """Count a stored table against the broadcast limit; a row ``weight`` of 1 is about 100 bytes."""
+    return table.count() * weight <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it is within bounds; otherwise it will be shuffled."""
+    return F.broadcast(table) if is_small(table) else table
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", weight: float = 1.0
+) -> DataFrame:
+    """Join rows to a stored table that has few rows per key, however unevenly they use the keys.
 
-    A larger one is shuffled. Both sides of that join are then plain shuffles, which is the shape in
-    which adaptive execution splits a hot key over several tasks.
+    A small table is broadcast. Of a large one only the rows of crowded keys are, whose number is
+    bounded by the cluster's size. Rows with those keys stay where they are; the rest are shuffled.
     """
-    return F.broadcast(table) if table.count() <= max_rows else table
+    if is_small(table, weight):
+        return rows.join(F.broadcast(table), keys, how)
+    is_crowded = crowded_keys(rows, keys)
+    if is_crowded is None:
+        return rows.join(table, keys, how)
+    in_place = rows.where(is_crowded).join(F.broadcast(table.where(is_crowded)), keys, how)
+    return rows.where(~is_crowded).join(table, keys, how).union(in_place)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from convolytics.functions import messages
 from convolytics.functions.times import DAY, HOUR, elapsed, whole_periods
 from convolytics.operators.cleaning import clean_log
-from convolytics.operators.joins import broadcast_if_small
 from convolytics.operators.ordering import exact_quantiles, top_rows
 from convolytics.operators.sessions import ACTIVE_WINDOW, summarise_sessions
 from convolytics.schemas import PAIR
@@ -149,7 +148,6 @@ def top_fans(clean: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def pair_filter(rows: DataFrame) -> DataFrame:
-    """The distinct pairs of some rows, checkpointed and ready to be the right side of a semi join."""
-    pairs = rows.where(messages.has_pair()).select(*PAIR).distinct()
-    return broadcast_if_small(materialize(pairs))
+def distinct_pairs(rows: DataFrame) -> DataFrame:
+    """The pairs that some rows belong to, checkpointed."""
+    return materialize(rows.where(messages.has_pair()).select(*PAIR).distinct())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convolytics.functions.text import STOP_WORDS, is_content_word, words
-from convolytics.operators.joins import broadcast_if_small
+from convolytics.operators.joins import look_up
 from convolytics.operators.ordering import top_rows
 from convolytics.operators.sessions import SESSION_GAP, with_gaps
 from convolytics.sources.workspace import materialize
@@ -69,7 +69,7 @@ def frequent_fan_words(
     )
     flat_accounts = sketched.where(too_flat).select("model_name")
     if not flat_accounts.isEmpty():
-        their_words = used.join(broadcast_if_small(flat_accounts), "model_name", "left_semi")
+        their_words = look_up(used, flat_accounts, ["model_name"], "left_semi")
         counts = counts.union(their_words.groupBy("model_name", "word").count())
     best = top_rows(counts, ["model_name"], [F.desc("est_count"), "word"], count, "word_rank")
     return best.select("model_name", "word_rank", "word", "est_count")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convolytics.jobs import fan_profiles
+from convolytics.operators.pairs import distinct_pairs
 from convolytics.profiling import profiles, replies, transcripts
 from convolytics.profiling.backends import KeywordBackend, RecordedBackend
 from convolytics.profiling.inference import Backend, CallPolicy, infer
 from convolytics.profiling.prompts import DEFAULT_PROMPT, Prompt, read_prompt, read_prompts
 from convolytics.profiling.store import ProfileStore
-from convolytics.schemas import FAN_PROFILES, PAIR
+from convolytics.schemas import FAN_PROFILES
 from convolytics.sources.tables import (
     distinct_values,
     load,
@@ -169,5 +170,5 @@ def fan_profiles_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     first = fan_profiles.run(spark, *paths, backend, waves=2, stop_after_waves=1)
     fan_profiles.run(spark, *paths, backend, waves=1)
     fan_profiles.run(spark, *paths, backend, waves=1)
-    pairs = transcripts.turns(load(spark, data_dir, "chat_log")).select(*PAIR).distinct()
+    pairs = distinct_pairs(load(spark, data_dir, "chat_log"))
     return fan_profiles.account_for(pairs, store, first.run_no)

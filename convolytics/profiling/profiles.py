@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from convolytics.functions import messages
 from convolytics.functions.text import strip
 from convolytics.functions.times import DAY, whole_periods
-from convolytics.operators.joins import broadcast_if_small
+from convolytics.operators.joins import look_up
 from convolytics.operators.ordering import top_rows, with_row_number
 from convolytics.profiling.prompts import NOT_MENTIONED
 from convolytics.schemas import PAIR, PROFILE_FIELDS
@@ -87,9 +87,9 @@ def deal_batches(pending: DataFrame, batch_size: int = 50) -> DataFrame:
 
 def stale(profiles: DataFrame, log: DataFrame) -> DataFrame:
     """The profiles whose pair has messages from after they were saved."""
-    saved = broadcast_if_small(materialize(profiles.select(*PAIR, "entry_id", "saved_at")))
+    saved = materialize(profiles.select(*PAIR, "entry_id", "saved_at"))
     return (
-        log.join(saved, PAIR)
+        look_up(log, saved, PAIR)
         .where(F.col("datetime") > F.col("saved_at"))
         .groupBy(*PAIR, "entry_id", "saved_at")
         .agg(F.count("*").alias("new_rows"), F.max("datetime").alias("last_time"))

@@ -19,6 +19,7 @@ PROFILE_FIELDS = [
     "communication_patterns",
 ]
 PROFILE_SCORES = ["profile_feature1", "profile_feature2"]
+STAGES = (1, 2, 3)
 STAGE_VECTOR_WIDTH = 64
 
 BOOL = T.BooleanType()

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convolytics.functions.times import latest_time
-from convolytics.jobs.refresh import replace_pairs
 from convolytics.operators import sessions
 from convolytics.operators.cleaning import clean_log
-from convolytics.operators.pairs import pair_filter
+from convolytics.operators.pairs import distinct_pairs
+from convolytics.operators.updates import replace_rows, rows_of_pairs
 from convolytics.schemas import CHAT_LOG, LONG, PAIR, SESSION_KEY, SESSIONS, TEXT, TIME, schema_of
 from convolytics.sources.keyed_table import KeyedTable
 from convolytics.sources.workspace import materialize
@@ -49,10 +49,10 @@ class SessionStream(UpsertingStreamJob):
     def _merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Commit the batch and return the pairs that it touched."""
         spans = materialize(sessions.slot_spans(batch, self.gap))
-        pairs = pair_filter(spans)
-        stored = self.table.read(batch_id).join(pairs, PAIR, "left_semi")
+        pairs = distinct_pairs(spans)
+        stored = rows_of_pairs(self.table.read(batch_id), pairs)
         merged = sessions.merge_spans(stored.unionByName(spans), self.gap)
-        replace_pairs(self.table, pairs, merged, batch_id)
+        replace_rows(self.table, stored, merged, batch_id)
         return pairs
 
 
@@ -75,10 +75,10 @@ class InactivityAlertStream(SessionStream):
         then, now = (latest_time(version, "session_end") for version in (before, spells))
         alert_time = F.col("session_end") + F.lit(self.gap)
         just_lapsed = spells.where((then <= alert_time) & (alert_time < now))
-        pairs = pair_filter(just_lapsed.select(*PAIR).union(touched))
+        pairs = distinct_pairs(just_lapsed.select(*PAIR).union(touched))
 
         in_order = Window.partitionBy(*PAIR).orderBy("session_start")
-        alerts = spells.join(pairs, PAIR, "left_semi").select(
+        alerts = rows_of_pairs(spells, pairs).select(
             *PAIR,
             F.col("session_end").alias("last_seen"),
             alert_time.alias("alert_time"),
@@ -86,7 +86,8 @@ class InactivityAlertStream(SessionStream):
             F.lead("session_start").over(in_order).alias("returned_at"),
         )
         due = (F.col("alert_time") < now) & (F.col("purchases_so_far") > 0)
-        replace_pairs(self.alerts, pairs, alerts.where(due), batch_id)
+        stored = rows_of_pairs(self.alerts.read(batch_id), pairs)
+        replace_rows(self.alerts, stored, alerts.where(due), batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

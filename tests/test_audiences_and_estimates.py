@@ -9,11 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from convolytics.operators import audiences, experiments, sketches
-from convolytics.operators.joins import broadcast_if_small
 from convolytics.plans import fans, fans_sql
 from convolytics.plans.inputs import load_clean
 from tests.building import at, frame, message, stored
-from tests.comparing import assert_matches_sql, physical_plan, rows_of, run_sql
+from tests.comparing import assert_matches_sql, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -45,13 +44,6 @@ def test_the_shortlist_never_changes_suggestions(spark, wide_dir, shortlist):
     assert_matches_sql(found, wide_dir, fans_sql.CROSS_SELL_CANDIDATES)
 
 
-def test_only_small_tables_are_broadcast(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    for max_rows, expected in [(10, True), (9, False)]:
-        joined = spark.range(99).join(broadcast_if_small(spark.range(10), max_rows), "id")
-        assert ("Broadcast" in physical_plan(joined)) == expected
-
-
 @pytest.fixture(params=["sample_dir", "odd_dir", "wide_dir"])
 def log_dir(request):
     return request.getfixturevalue(request.param)
