@@ -64,7 +64,8 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one text per lifecycle stage."""
-    stage_conversations.run(spark, args.log, args.features, args.output, args.quarantine)
+    paths = (args.log, args.features, args.output, args.quarantine)
+    stage_conversations.run(spark, *paths, args.piece_chars)
 
 
 def _profiles(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +97,7 @@ def _clusters(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or resume all phases on a data folder."""
-    FullAnalysis(spark, args.data, args.output).run(args.stop_after)
+    FullAnalysis(spark, args.data, args.output, piece_chars=args.piece_chars).run(args.stop_after)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,6 +155,10 @@ def _parser() -> argparse.ArgumentParser:
 
     analyse = command("analyse", _analyse, "data", "output")
     analyse.add_argument("--stop-after", choices=PHASES, default=PHASES[-1])
+    for writes_stages in (staging, analyse):
+        writes_stages.add_argument(
+            "--piece-chars", type=int, metavar="N", help="spread longer texts over several rows"
+        )
 
     stream = command("stream", _stream, "inbox", "output")
     stream.add_argument("name", choices=STREAMS)

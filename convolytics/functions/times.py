@@ -15,7 +15,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-# Slots count from before any real time, because integer division rounds towards zero.
+# Slots count from before any real time, because integer division truncates towards zero.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
@@ -48,6 +48,15 @@ def slot_start(time: Column | str, width: timedelta) -> Column:
     return F.expr(_ORIGIN) + F.lit(width) * time_slot(time, width)
 
 
+def _looked_up(frame: DataFrame, time: Column) -> Column:
+    return F.lit(frame.agg(time.cast("string")).first()[0]).cast("timestamp_ntz")
+
+
+def earliest_time(frame: DataFrame, column: str) -> Column:
+    """A column's earliest time, looked up now and returned as a literal that scans can prune by."""
+    return _looked_up(frame, F.min(column))
+
+
 def latest_time(frame: DataFrame, column: str) -> Column:
-    """A column's latest time, looked up now and returned as a literal for several jobs to share."""
-    return F.lit(frame.agg(F.max(column).cast("string")).first()[0]).cast("timestamp_ntz")
+    """A column's latest time, looked up now and returned as a literal that scans can prune by."""
+    return _looked_up(frame, F.max(column))

@@ -11,7 +11,7 @@ from convolytics.learning.embeddings import Encoder, fuse, spread_long_texts
 from convolytics.learning.kmeans import CLUSTERS, SEED, STARTS
 from convolytics.learning.matrices import VectorBlocks
 from convolytics.learning.projection import Moments, project
-from convolytics.schemas import CLUSTERED_STAGES, PAIR_FEATURES, STAGE_CONVERSATIONS, STAGE_KEY
+from convolytics.schemas import PAIR_FEATURES, STAGE_KEY, STAGE_PIECES
 from convolytics.sources.tables import read_csv, read_table, write_csv, write_parquet
 from convolytics.sources.workspace import materialize
 
@@ -32,6 +32,20 @@ class ClusterReport:
     cluster_sizes: dict[str, list[int]]
 
 
+def _coordinates(placed: dict[str, DataFrame], axes: str) -> DataFrame:
+    """Both methods' plot points in one table, each with its own method's cluster."""
+    a, b = (
+        points.select(
+            F.lit(method).alias("method"),
+            *STAGE_KEY,
+            F.col(f"cluster_{method}").alias("cluster_id"),
+            *axes,
+        )
+        for method, points in placed.items()
+    )
+    return a.union(b)
+
+
 def run(
     spark: SparkSession,
     stages_path: str,
@@ -43,47 +57,39 @@ def run(
     starts: int = STARTS,
     seed: int = SEED,
 ) -> ClusterReport:
-    """Write both methods' vectors, elbow curves and plot coordinates, and the labelled stages."""
-    stages = read_csv(spark, stages_path, STAGE_CONVERSATIONS).fillna({"text": ""})
+    """Write both methods' vectors, elbow curves and plot coordinates, and the labelled stages.
+
+    The stage table may hold whole texts or pieces; vectors and labels are the same either way.
+    """
+    stages = read_csv(spark, stages_path, STAGE_PIECES, optional=["text_offset"])
+    stages = stages.fillna({"text": ""})
     pair_features = read_table(spark, pair_features_path, PAIR_FEATURES)
 
+    def save(table: DataFrame, name: str) -> DataFrame:
+        return write_parquet(table, f"{output_dir}/{name}")
+
     encoded = encoder.encode(spread_long_texts(stages.select(*STAGE_KEY, "text")), STAGE_KEY)
-    vectors = write_parquet(encoded.drop("known_words"), f"{output_dir}/{TEXT_VECTORS}")
-    fused = write_parquet(
-        fuse(vectors, pair_features, precision="float"), f"{output_dir}/{FUSED_VECTORS}"
-    )
+    vectors = save(encoded.drop("known_words"), TEXT_VECTORS)
+    fused = save(fuse(vectors, pair_features, precision="float"), FUSED_VECTORS)
 
     widths = clustering.method_widths(encoder.width)
     with VectorBlocks.of(fused, widths["b"]).cached() as blocks:
         models = clustering.sweep(blocks, widths, sorted({k, *range(1, max_k + 1)}), starts, seed)
         moments = Moments.of(blocks)
         landmarks = dict(zip(widths, layout.fit_landmarks(blocks, [*widths.values()], seed=seed)))
-    write_parquet(clustering.elbow_table(spark, models), f"{output_dir}/{ELBOW_CURVES}")
+    save(clustering.elbow_table(spark, models), ELBOW_CURVES)
 
     inputs = {method: F.slice("embedding", 1, width) for method, width in widths.items()}
-    labelled = fused
     for method, vector in inputs.items():
-        labelled = models[method, k].label(labelled, f"cluster_{method}", vector).drop("sq_distance")
-    labelled = materialize(labelled)
-
-    def write_coordinates(placed: dict[str, DataFrame], axes: str, name: str) -> None:
-        a, b = (
-            rows.select(
-                F.lit(method).alias("method"),
-                *STAGE_KEY,
-                F.col(f"cluster_{method}").alias("cluster_id"),
-                *axes,
-            )
-            for method, rows in placed.items()
-        )
-        write_parquet(a.union(b), f"{output_dir}/{name}")
+        fused = models[method, k].label(fused, f"cluster_{method}", vector).drop("sq_distance")
+    labelled = materialize(fused)
 
     maps = {m: layout.place(labelled, landmarks[m], inputs[m], seed) for m in widths}
-    write_coordinates(maps, "xy", COORDINATES_2D)
+    save(_coordinates(maps, "xy"), COORDINATES_2D)
     clouds = {m: project(labelled, moments.leading(widths[m]), "xyz", inputs[m]) for m in widths}
-    write_coordinates(clouds, "xyz", COORDINATES_3D)
+    save(_coordinates(clouds, "xyz"), COORDINATES_3D)
     write_csv(
-        stages.join(labelled, STAGE_KEY).select(*CLUSTERED_STAGES.names),
+        stages.join(labelled, STAGE_KEY).select(*stages.columns, "cluster_a", "cluster_b"),
         f"{output_dir}/{LABELLED_STAGES}",
     )
     report = ClusterReport({method: models[method, k].sizes.tolist() for method in widths})

@@ -11,7 +11,7 @@ from convolytics.functions import messages
 from convolytics.operators.cleaning import clean_log
 from convolytics.operators.sessions import SESSION_GAP, conversation_features
 from convolytics.schemas import CHAT_LOG
-from convolytics.sources.tables import read_table, write_csv
+from convolytics.sources.tables import read_table, require_replaceable, write_csv
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +38,7 @@ def run(
 ) -> DroppedRows:
     """Clean the log, split it into sessions and overwrite the features CSV."""
     log = read_table(spark, log_path, CHAT_LOG)
+    require_replaceable(spark, output_path)
     dropped = _count_dropped(log)
     logger.info("%s", dropped)
     write_csv(conversation_features(clean_log(log), gap), output_path)

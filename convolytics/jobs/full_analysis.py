@@ -41,6 +41,7 @@ class FullAnalysis:
 
     Every input's schema is checked on construction, before any work. Without a ``backend`` the
     folder's recorded replies are replayed, and without an ``encoder`` its word vectors are used.
+    ``piece_chars`` keeps long stage texts in several rows throughout.
     """
 
     def __init__(
@@ -50,10 +51,12 @@ class FullAnalysis:
         output_dir: str,
         backend: Backend | None = None,
         encoder: Encoder | None = None,
+        piece_chars: int | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.output_dir = output_dir
+        self.piece_chars = piece_chars
         self.log_path = table_path(data_dir, "chat_log")
         for name in ("chat_log", "pair_features"):
             load(spark, data_dir, name)
@@ -107,7 +110,9 @@ class FullAnalysis:
 
     def _stages(self) -> None:
         features, stages = self.path("conversation_features"), self.path("stage_conversations")
-        stage_conversations.run(self.spark, self.log_path, features, stages)
+        stage_conversations.run(
+            self.spark, self.log_path, features, stages, piece_chars=self.piece_chars
+        )
 
     def _profiles(self) -> None:
         store_path = f"{self.output_dir}/profile_store"
@@ -118,7 +123,8 @@ class FullAnalysis:
         fan_profiles.run(self.spark, self.log_path, store_path, output_path, self.backend)
 
     def _clusters(self) -> None:
-        stages, scores = self.path("stage_conversations"), table_path(self.data_dir, "pair_features")
+        stages = self.path("stage_conversations")
+        scores = table_path(self.data_dir, "pair_features")
         clustered_stages.run(self.spark, stages, scores, self.output_dir, self.encoder)
 
     def _reports(self) -> None:

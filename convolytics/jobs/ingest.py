@@ -11,7 +11,7 @@ from convolytics.sources.workspace import materialize
 
 
 class ExportLoader:
-    """A typed log and a quarantine, both keyed by ``line_id``, that export lines are loaded into."""
+    """Loads export lines into a typed log and a quarantine, both keyed by ``line_id``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.log = KeyedTable(spark, f"{folder}/chat_log", INGESTED_LOG, ["line_id"])

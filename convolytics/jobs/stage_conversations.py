@@ -3,13 +3,18 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from convolytics.errors import InputError
 from convolytics.operators import stages
 from convolytics.operators.cleaning import split_by_time
 from convolytics.schemas import CHAT_LOG, CONVERSATION_FEATURES, MESSAGE_LOG, PAIR
-from convolytics.sources.tables import read_csv, read_table, require_input, write_csv, write_parquet
+from convolytics.sources.tables import (
+    read_csv,
+    read_either,
+    require_replaceable,
+    write_csv,
+    write_parquet,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -22,35 +27,31 @@ class StageReport:
     quarantined_rows: int | None
 
 
-def read_either_layout(spark: SparkSession, path: str) -> DataFrame:
-    """Read a log with a message column per side or, failing that, with a single one."""
-    require_input(spark, path)
-    try:
-        return read_table(spark, path, CHAT_LOG)
-    except InputError as two_sided:
-        try:
-            return read_table(spark, path, MESSAGE_LOG)
-        except InputError:
-            raise two_sided from None
-
-
 def run(
     spark: SparkSession,
     log_path: str,
     features_path: str | None,
     output_path: str,
     quarantine_path: str | None = None,
+    piece_chars: int | None = None,
 ) -> StageReport:
     """Overwrite the stage CSV for the pairs in the features table.
 
-    The older layout has no session features; with ``features_path=None`` the pairs are taken from
-    the log itself.
+    The log has a message column per side or, in the older layout, a single one. That layout has no
+    session features; with ``features_path=None`` the pairs are taken from the log itself. Set
+    ``piece_chars`` to spread long texts over several rows, which the clustering job reads too.
     """
-    timed, untimed = split_by_time(read_either_layout(spark, log_path))
+    timed, untimed = split_by_time(read_either(spark, log_path, CHAT_LOG, MESSAGE_LOG))
     pairs = None
     if features_path is not None:
         pairs = read_csv(spark, features_path, CONVERSATION_FEATURES).select(*PAIR).distinct()
-    write_csv(stages.stage_texts(stages.label_stages(timed, pairs)), output_path)
+    require_replaceable(spark, output_path)
+
+    labelled = stages.label_stages(timed, pairs)
+    if piece_chars:
+        write_csv(stages.stage_text_pieces(labelled, piece_chars), output_path)
+    else:
+        write_csv(stages.stage_texts(labelled), output_path)
     report = StageReport(
         "two_sided" if stages.has_two_sides(timed.columns) else "single_message",
         write_parquet(untimed, quarantine_path).count() if quarantine_path else None,

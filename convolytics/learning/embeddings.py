@@ -45,11 +45,9 @@ def _pool(
     parts: DataFrame, keys: Sequence[str], known_words: Column, components: Sequence[Column]
 ) -> DataFrame:
     """Sum the parts' components per key and scale to length 1. A zero sum stays zero."""
-    sums = parts.groupBy(*keys).agg(
-        F.sum(known_words).alias("known_words"),
-        F.array(*[F.coalesce(F.sum(component), F.lit(0.0)) for component in components]).alias("sum"),
-    )
-    length = F.sqrt(F.aggregate("sum", F.lit(0.0), lambda total, x: total + x * x))
+    total = F.array(*[F.zeroifnull(F.sum(component)) for component in components])
+    sums = parts.groupBy(*keys).agg(F.sum(known_words).alias("known_words"), total.alias("sum"))
+    length = F.sqrt(F.aggregate("sum", F.lit(0.0), lambda squares, x: squares + x * x))
     divisor = F.when(F.col("length") > 0, F.col("length")).otherwise(1.0)
     unit = F.transform("sum", lambda x: x / divisor).cast(VECTOR)
     return sums.withColumn("length", length).select(*keys, "known_words", unit.alias("embedding"))

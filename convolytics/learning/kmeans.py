@@ -109,10 +109,14 @@ def assign_all(blocks: VectorBlocks, steps: Mapping[Hashable, Step]) -> dict[Has
         sums = (*_cluster_sums(matrix, labels, k), np.bincount(labels, distances, k))
         return (*sums, int((labels != earlier).sum())), (distances[worst], tuple(matrix[worst]))
 
-    tallies = blocks.aggregate(
-        lambda block: {i: tally(block, s) for i, s in enumerate(numbered) if s.group == block.group},
-        lambda a, b: (tuple(x + y for x, y in zip(a[0], b[0])), max(a[1], b[1])),
-    )
+    def tally_all(block: Block) -> dict[int, tuple]:
+        return {i: tally(block, s) for i, s in enumerate(numbered) if s.group == block.group}
+
+    def merge(a: tuple, b: tuple) -> tuple:
+        (sums_a, worst_a), (sums_b, worst_b) = a, b
+        return tuple(x + y for x, y in zip(sums_a, sums_b)), max(worst_a, worst_b)
+
+    tallies = blocks.aggregate(tally_all, merge)
     names = list(steps)
     return {
         names[i]: Assignment(numbered[i].centres, *sums, distance, np.array(vector))

@@ -122,7 +122,8 @@ def _per_shard(
 
     own_shard = F.pmod(F.xxhash64(*STAGE_KEY), "shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    return grouped(rows, own_shard).cogroup(grouped(company, every_shard)).applyInArrow(work, schema)
+    together = grouped(rows, own_shard).cogroup(grouped(company, every_shard))
+    return together.applyInArrow(work, schema)
 
 
 def _units(table: pa.Table, width: int) -> np.ndarray:

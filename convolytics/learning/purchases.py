@@ -37,6 +37,10 @@ OPENING_MESSAGES = 10
 TEST_PERIOD = timedelta(days=40)
 
 _VOCABULARY_SIZE = 500
+_CONTRIBUTIONS = (
+    "fan_id string, model_name string, purchase_probability double, "
+    "reason string, log_odds double, kind string"
+)
 
 
 def _patterns(opening_messages: int = OPENING_MESSAGES) -> dict[str, Column]:
@@ -104,17 +108,26 @@ def _logistic() -> LogisticRegression:
     return LogisticRegression(regParam=0.15, maxIter=25, tol=1e-10)
 
 
-def predict_purchases(examples: DataFrame, model_path: str) -> tuple[DataFrame, models.Quality]:
-    """Every pair's ``purchase_probability`` from the saved model, and its quality on test pairs."""
+def _fit_logistic(examples: DataFrame, model_path: str) -> tuple[PipelineModel | None, float]:
+    """The saved model, unless the training pairs lack a class, and their rate of buying."""
     training = examples.where(~F.col("is_test"))
     rows, buyers = models.class_balance(training, "bought")
+    model = None
     if 0 < buyers < rows:
         stages = [*_featurizer(training).stages, _logistic()]
         model = models.fit_and_save(stages, training, "bought", model_path)
+    else:
+        logger.warning("Training pairs lack buyers or non-buyers, so no model was fitted")
+    return model, models.base_rate(rows, buyers)
+
+
+def predict_purchases(examples: DataFrame, model_path: str) -> tuple[DataFrame, models.Quality]:
+    """Every pair's ``purchase_probability`` from the saved model, and its quality on test pairs."""
+    model, base_rate = _fit_logistic(examples, model_path)
+    if model:
         scored = models.with_probability(model, examples, "purchase_probability")
     else:
-        logger.warning("Training pairs lack buyers or non-buyers; predicting the base rate")
-        scored = examples.withColumn("purchase_probability", F.lit(models.base_rate(rows, buyers)))
+        scored = examples.withColumn("purchase_probability", F.lit(base_rate))
     scored = scored.select(*PAIR, "is_test", "bought", "purchase_probability")
     quality = models.judge(scored.where("is_test"), "bought", "purchase_probability")
     logger.info("Purchase prediction on test pairs: %s", quality)
@@ -188,8 +201,8 @@ def _contributions(examples: DataFrame, model: PipelineModel) -> DataFrame:
         .groupBy(*keys, "reason")
         .agg(F.sum("weight").alias("log_odds"), F.lit("word").alias("kind"))
     )
-    shifts = [(weight * (F.col(n) - mean)).alias(n) for n, weight, mean in zip(names, weights, usual)]
-    from_patterns = scored.select(*keys, *shifts).unpivot(keys, names, "reason", "log_odds")
+    shifts = {n: weight * (F.col(n) - mean) for n, weight, mean in zip(names, weights, usual)}
+    from_patterns = scored.withColumns(shifts).unpivot(keys, names, "reason", "log_odds")
     return from_terms.unionByName(from_patterns.withColumn("kind", F.lit("pattern")))
 
 
@@ -199,14 +212,11 @@ def explain_purchases(examples: DataFrame, model_path: str, count: int = 3) -> D
     The model is linear, so these are exact terms of its log-odds: a word is measured against not
     saying it, and a pattern against the average training pair. Without a model there are no rows.
     """
-    training = examples.where(~F.col("is_test"))
-    rows, buyers = models.class_balance(training, "bought")
-    if 0 < buyers < rows:
-        stages = [*_featurizer(training).stages, _logistic()]
-        terms = _contributions(examples, models.fit_and_save(stages, training, "bought", model_path))
+    model, _ = _fit_logistic(examples, model_path)
+    if model:
+        terms = _contributions(examples, model)
     else:
-        columns = "purchase_probability double, reason string, log_odds double, kind string"
-        terms = small_table(examples.sparkSession, [], f"fan_id string, model_name string, {columns}")
+        terms = small_table(examples.sparkSession, [], _CONTRIBUTIONS)
     effect = F.when(F.col("log_odds") > 0, "raises").otherwise("lowers")
     signed = terms.where(F.col("log_odds") != 0).withColumn("effect", effect)
     order = [F.abs("log_odds").desc(), "reason"]

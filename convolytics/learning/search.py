@@ -23,7 +23,7 @@ _HITS = "fan_id string, model_name string, stage int, request_id long, similarit
 def _best_rows(matrix: np.ndarray, target: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The most similar rows, the earliest if tied, and their similarities.
 
-    The fast product can round equal rows differently, so it only draws up a shortlist.
+    The fast product can differ slightly between equal rows, so it only draws up a shortlist.
     """
     rough = matrix @ target
     bar = np.partition(rough, -count)[-count] - 1e-9 if len(rough) > count else -np.inf

@@ -2,8 +2,8 @@
 
 ``Window.partitionBy(pair)`` would hand a pair's whole history to one task, and one pair can hold a
 third of the log. So a group that is large compared with a task's fair share is cut into *blocks*:
-consecutive stretches of its order. Other groups stay whole, as block 0. If all do, there is no block
-column, and every step that exists only for split groups is left out.
+consecutive stretches of its order. Other groups stay whole, as block 0. If all do, there is no
+block column, and every step that exists only for split groups is left out.
 """
 
 import math

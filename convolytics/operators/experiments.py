@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convolytics.functions import messages
-from convolytics.functions.times import HOUR, elapsed
+from convolytics.functions.times import HOUR, elapsed, latest_time
 from convolytics.operators.segments import members
 from convolytics.operators.sessions import ACTIVE_WINDOW
 from convolytics.schemas import PAIR
@@ -35,7 +35,7 @@ def member_outcomes(
     active_window: timedelta = ACTIVE_WINDOW,
 ) -> DataFrame:
     """What each member did in the last ``length`` of the log. Silent members count as churned."""
-    now = clean.agg(F.max("datetime")).scalar()
+    now = latest_time(clean, "datetime")
     bought = messages.is_purchase()
     price_paid = F.when(bought, F.col("price"))
     first_purchase = F.min(F.when(bought, F.col("datetime")))

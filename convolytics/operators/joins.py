@@ -9,7 +9,7 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def is_small(table: DataFrame, weight: float = 1.0) -> bool:
-    """Count a stored table against the broadcast limit; a row ``weight`` of 1 is about 100 bytes."""
+    """Count a stored table against the broadcast limit. ``weight`` is 1 per 100 bytes of a row."""
     return table.count() * weight <= MAX_BROADCAST_ROWS
 
 

@@ -85,7 +85,8 @@ def with_running_total(
     )
 
 
-def _joined_in_order(text: str, order: Sequence[str], separator: str) -> Column:
+def joined_in_order(text: str, order: Sequence[str], separator: str) -> Column:
+    """Aggregate: the texts of a group of bounded size, joined in the given order."""
     ordered = F.sort_array(F.collect_list(F.struct(*order, text)))
     return F.array_join(ordered[text], separator).alias(text)
 
@@ -99,12 +100,12 @@ def join_texts(
     one place, as a single output row demands; ``cut_texts`` avoids even that.
     """
     passages = blocked.groupBy(block_key(blocked, keys)).agg(
-        _joined_in_order("text", order, separator), F.count("*").alias("row_count")
+        joined_in_order("text", order, separator), F.count("*").alias("row_count")
     )
     if not has_blocks(blocked):
         return passages
     return passages.groupBy(*keys).agg(
-        _joined_in_order("text", [BLOCK], separator), F.sum("row_count").alias("row_count")
+        joined_in_order("text", [BLOCK], separator), F.sum("row_count").alias("row_count")
     )
 
 
@@ -137,7 +138,7 @@ def cut_texts(
         spans.withColumn("piece", F.explode(overlapped))
         .withColumns({"text": sliced, "piece": piece.cast("int")})
         .groupBy(*keys, "piece")
-        .agg(_joined_in_order("text", ["before"], ""))
+        .agg(joined_in_order("text", ["before"], ""))
     )
 
 

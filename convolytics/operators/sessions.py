@@ -152,7 +152,7 @@ def conversation_features(
 
 
 def with_gaps(clean: DataFrame) -> DataFrame:
-    """Each row's id, pair, time and ``gap_seconds`` since the pair's previous row, if it has one."""
+    """Each row's id, pair, time and ``gap_seconds`` since the pair's previous row, if any."""
     timeline = clean.select("msg_id", *PAIR, "datetime")
     preceded = ordering.with_previous(timeline, F.col("datetime"), keep_copies=True)
     gap = elapsed(F.col("previous")[0], "datetime", SECOND)

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from convolytics.functions import messages
 from convolytics.functions.times import MICROSECOND
 from convolytics.operators.blocks import block_key, with_blocks, without_copies
-from convolytics.operators.ordering import cut_texts, join_texts
-from convolytics.schemas import PAIR, STAGE_CONVERSATIONS, STAGE_KEY, TIMELINE
+from convolytics.operators.ordering import join_texts, joined_in_order, with_running_total
+from convolytics.schemas import PAIR, STAGE_CONVERSATIONS, STAGE_KEY, STAGE_PIECES, TIMELINE
+
+PIECE_CHARS = 20_000
+
+_STAGE_AND_BOUNDS = [*STAGE_KEY, "start_time", "end_time"]
 
 
 def has_two_sides(columns: list[str]) -> bool:
@@ -84,13 +88,21 @@ def _with_text(labelled: DataFrame) -> DataFrame:
 
 def stage_texts(labelled: DataFrame) -> DataFrame:
     """One row per stage with its whole text: its messages in time order, joined by spaces."""
-    texts = join_texts(_with_text(labelled), [*STAGE_KEY, "start_time", "end_time"], TIMELINE, " ")
+    texts = join_texts(_with_text(labelled), _STAGE_AND_BOUNDS, TIMELINE, " ")
     return texts.withColumn("fan_model_id", messages.pair_label()).select(STAGE_CONVERSATIONS.names)
 
 
-def stage_text_pieces(labelled: DataFrame, chars: int = 20_000) -> DataFrame:
-    """The same texts in rows of bounded size, for stages that no single string could hold."""
-    return cut_texts(_with_text(labelled), STAGE_KEY, TIMELINE, " ", lambda _: F.lit(chars))
+def stage_text_pieces(labelled: DataFrame, chars: int = PIECE_CHARS) -> DataFrame:
+    """The same texts in rows of about ``chars`` characters, for stages that no string could hold.
+
+    Pieces end between messages, so no word is cut. Joined by spaces in the order of their
+    ``text_offset``, they give the whole text.
+    """
+    placed = with_running_total(_with_text(labelled), STAGE_KEY, TIMELINE, F.length("text") + 1)
+    pieces = placed.groupBy(*_STAGE_AND_BOUNDS, F.floor(F.col("before") / chars)).agg(
+        joined_in_order("text", ["before"], " "), F.min("before").alias("text_offset")
+    )
+    return pieces.withColumn("fan_model_id", messages.pair_label()).select(STAGE_PIECES.names)
 
 
 def stage_metrics(labelled: DataFrame) -> DataFrame:

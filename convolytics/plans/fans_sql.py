@@ -9,7 +9,8 @@ PRE_PURCHASE_CONTEXT = sql.statement(
     sql.CLEAN_ONCE,
     sql.sessions(),
     f"""placed AS (
-    SELECT *, {sql.MESSAGE} AS message, row_number() OVER ({_IN_SESSION}) AS n FROM sessions_rows)""",
+    SELECT *, {sql.MESSAGE} AS message, row_number() OVER ({_IN_SESSION}) AS n
+    FROM sessions_rows)""",
     f"""SELECT purchase.msg_id AS purchase_msg_id, (purchase.n - earlier.n)::INT AS steps_back,
        {PAIR}, earlier.msg_id,
        {seconds("earlier.datetime", "purchase.datetime")} AS seconds_before, earlier.message
@@ -75,7 +76,8 @@ CONTACT_HOUR_BACKTEST = sql.statement(
     SELECT {PAIR}, hour(datetime) AS best_hour FROM periods WHERE NOT is_later
     GROUP BY {PAIR}, best_hour
     QUALIFY row_number() OVER (
-        PARTITION BY {PAIR} ORDER BY sum(answered) / count(*) DESC, count(*) DESC, best_hour) = 1)""",
+        PARTITION BY {PAIR}
+        ORDER BY sum(answered) / count(*) DESC, count(*) DESC, best_hour) = 1)""",
     f"""SELECT model_name, count(*) FILTER (on_time) AS best_hour_prompts,
        count(*) FILTER (NOT on_time) AS other_prompts,
        avg(answered) FILTER (on_time) AS best_hour_rate,

@@ -28,7 +28,8 @@ def purchase_prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which recently active fans will stay silent for 30 days, checked on the log's last 30."""
-    scored, _ = retention.predict_churn(load_clean(spark, data_dir), new_folder(spark, "churn-model"))
+    clean = load_clean(spark, data_dir)
+    scored, _ = retention.predict_churn(clean, new_folder(spark, "churn-model"))
     return scored
 
 

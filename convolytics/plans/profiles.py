@@ -72,7 +72,7 @@ def pending_pair_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = profiles.valid_profiles(load(spark, data_dir, "profile_cache"))
     coverage = materialize(profiles.pair_coverage(load(spark, data_dir, "chat_log"), stored))
     total, pending = coverage.agg(F.count("*"), F.count_if("pending")).first()
-    logger.info("%d pairs: %d have a stored profile, %d are pending", total, total - pending, pending)
+    logger.info("%d pairs: %d stored, %d pending", total, total - pending, pending)
     return profiles.deal_batches(coverage.where("pending").drop("pending"))
 
 
@@ -98,8 +98,7 @@ def reply_quote_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validated profile per pair, merged from the first reply to each of its chunks."""
-    parsed = replies.parse_replies(replies.first_replies(load(spark, data_dir, "llm_replies")))
-    return profiles.merge_profiles(replies.accepted(parsed), "chunks_used")
+    return profiles.from_replies(replies.first_replies(load(spark, data_dir, "llm_replies")))
 
 
 def live_profile_extraction(
@@ -116,7 +115,7 @@ def live_profile_extraction(
     prompt = read_prompt(load(spark, data_dir, "prompt_templates"), template)
     backend = backend or KeywordBackend(prompt.user_suffix)
     answers = _ask_about_everyone(load(spark, data_dir, "chat_log"), backend, prompt, policy)
-    return profiles.merge_profiles(replies.accepted(replies.parse_replies(answers)), "chunks_used")
+    return profiles.from_replies(answers)
 
 
 def token_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,7 +161,8 @@ FAN_PROFILES = sql.statement(
     _ENTRIES,
     f"""SELECT fan_id || '_' || model_name AS fan_model_id, *
 FROM (SELECT {PAIR}, {FIELDS} FROM kept
-      UNION ALL SELECT {PAIR}, {FIELDS} FROM merged ANTI JOIN kept USING ({PAIR}) WHERE is_valid)""",
+      UNION ALL
+      SELECT {PAIR}, {FIELDS} FROM merged ANTI JOIN kept USING ({PAIR}) WHERE is_valid)""",
 )
 
 TOKEN_USAGE_REPORT = """

@@ -45,7 +45,8 @@ FROM cluster_revenue""",
 CLUSTER_STAGE_MIX_REPORT = sql.statement(
     sql.LABELS,
     f"""sales AS (
-    SELECT DISTINCT {PAIR}, true AS sold FROM chat_log WHERE datetime IS NOT NULL AND {IS_OFFER})""",
+    SELECT DISTINCT {PAIR}, true AS sold
+    FROM chat_log WHERE datetime IS NOT NULL AND {IS_OFFER})""",
     f"""SELECT cluster_id, stage, count(*) AS stage_count,
        count(*) / sum(count(*)) OVER (PARTITION BY cluster_id) AS share,
        count(*) FILTER (stage = 1 AND sold IS NULL) AS unconverted_count
@@ -107,7 +108,8 @@ CLUSTER_PRICE_POINTS = sql.statement(
     SELECT cluster_id, CASE WHEN price > 0 THEN price END AS paid,
            count(*) OVER (PARTITION BY cluster_id, price) AS times
     FROM clean JOIN members USING ({PAIR}) WHERE purchased)""",
-    """SELECT cluster_id, count(paid) AS priced_purchases, count(*) - count(paid) AS other_purchases,
+    """SELECT cluster_id, count(paid) AS priced_purchases,
+       count(*) - count(paid) AS other_purchases,
        avg(paid) AS avg_price, quantile_cont(paid, 0.25) AS p25_price,
        quantile_cont(paid, 0.5) AS median_price, quantile_cont(paid, 0.75) AS p75_price,
        first(paid ORDER BY times DESC, paid) FILTER (paid IS NOT NULL) AS modal_price

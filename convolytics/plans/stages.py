@@ -27,7 +27,7 @@ def single_message_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_text_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stage text in numbered pieces of 20,000 characters, however long the stage is."""
+    """Every stage text in pieces of about 20,000 characters, however long the stage is."""
     return stages.stage_text_pieces(stages.label_stages(load(spark, data_dir, "chat_log")))
 
 

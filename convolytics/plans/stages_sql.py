@@ -14,8 +14,16 @@ STAGE_TEXT_PIECES = sql.statement(
     sql.CLEAN,
     sql.staged(),
     sql.stage_texts(),
-    f"""SELECT {PAIR}, stage, piece::INT AS piece, substr(text, piece * 20000 + 1, 20000) AS text
-FROM (SELECT *, unnest(range(greatest((length(text) + 19999) // 20000, 1))) AS piece FROM stages)""",
+    f"""placed AS (
+    SELECT {PAIR}, stage, {sql.MESSAGE} AS message,
+           coalesce(sum(length(message) + 1) OVER earlier, 0)::BIGINT AS place
+    FROM staged
+    WINDOW earlier AS (PARTITION BY {PAIR}, stage ORDER BY datetime, msg_id
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))""",
+    f"""SELECT fan_id || '_' || model_name AS fan_model_id, {PAIR}, stage, start_time, end_time,
+       string_agg(message, ' ' ORDER BY place) AS text, min(place) AS text_offset
+FROM placed JOIN stages USING ({PAIR}, stage)
+GROUP BY {PAIR}, stage, start_time, end_time, place // 20000""",
 )
 
 SINGLE_MESSAGE_STAGES = sql.statement(

@@ -81,7 +81,7 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_stage_clusters(
     spark: SparkSession, data_dir: str, k: int = CLUSTERS, starts: int = STARTS, seed: int = SEED
 ) -> DataFrame:
-    """Fit and save the best of several k-means starts, and label every stage with the saved model."""
+    """Fit and save the best of several k-means starts, and label every stage with it."""
     vectors, path = load_vectors(spark, data_dir), new_folder(spark, "kmeans-model")
     clustering.fit_clusters(vectors, STAGE_VECTOR_WIDTH, k, starts, seed).save(spark, path)
     return KMeansModel.load(spark, path).label(vectors).drop("embedding")
@@ -93,7 +93,7 @@ def per_stage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_enriched_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the encoded text of each stored profile to the stage vectors, save and cluster them."""
+    """Append each stored profile, encoded, to the stage vectors, save and cluster them."""
     encoder = _word_encoder(spark, data_dir)
     profiles = valid_profiles(load(spark, data_dir, "profile_cache"))
     enriched = write_parquet(

@@ -12,6 +12,7 @@ from convolytics.functions.times import DAY, whole_periods
 from convolytics.operators.joins import look_up
 from convolytics.operators.ordering import top_rows, with_row_number
 from convolytics.profiling.prompts import NOT_MENTIONED
+from convolytics.profiling.replies import accepted, parse_replies
 from convolytics.schemas import PAIR, PROFILE_FIELDS
 from convolytics.sources.workspace import materialize
 
@@ -55,8 +56,9 @@ def merge_profiles(partials: DataFrame, count_name: str) -> DataFrame:
 
     weight = F.col(count_name) if count_name in partials.columns else F.lit(1)
     everything = F.concat(*[sentences(i, field) for i, field in enumerate(PROFILE_FIELDS)])
+    each_sentence = F.posexplode(everything).alias("i", "sentence")
     return (
-        partials.select(*PAIR, weight.alias("weight"), F.posexplode(everything).alias("i", "sentence"))
+        partials.select(*PAIR, weight.alias("weight"), each_sentence)
         .groupBy(*PAIR)
         .agg(
             *[merged(i).alias(field) for i, field in enumerate(PROFILE_FIELDS)],
@@ -66,6 +68,11 @@ def merge_profiles(partials: DataFrame, count_name: str) -> DataFrame:
     )
 
 
+def from_replies(answers: DataFrame) -> DataFrame:
+    """One profile per pair with a usable ``reply``, given one reply per chunk."""
+    return merge_profiles(accepted(parse_replies(answers)), "chunks_used")
+
+
 def valid_profiles(entries: DataFrame) -> DataFrame:
     """Each pair's newest entry, if that one is valid. An older valid entry never stands in."""
     newest = top_rows(entries, PAIR, [F.desc("entry_id")], 1, "_rank").drop("_rank")

@@ -122,6 +122,7 @@ SESSIONS = schema_of(
     first_purchase_time=TIME,
 )
 STAGE_CONVERSATIONS = schema_of(**_STAGE)
+STAGE_PIECES = schema_of(**_STAGE, text_offset=LONG)
 CLUSTERED_STAGES = schema_of(**_STAGE, cluster_a=INT, cluster_b=INT)
 FAN_PROFILES = schema_of(fan_model_id=TEXT, **_PAIR, **_PROFILE)
 INGESTED_LOG = schema_of(line_id=LONG, **_MESSAGE)

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -59,7 +60,9 @@ def _flags_as_text(schema: StructType) -> dict[str, DataType]:
     return {f.name: schemas.TEXT if f.dataType == schemas.BOOL else f.dataType for f in schema}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, optional: Sequence[str] = ()
+) -> DataFrame:
     """Read CSV by its header, in any column order. A bare empty field is null; ``""`` is empty."""
     require_input(spark, path)
     # Under the default null marker a quoted empty field is null too; no text equals this one.
@@ -68,6 +71,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if header and header[-1].endswith("\r"):
         options["lineSep"] = "\r\n"
         header = spark.read.options(**options).csv(path).columns
+    schema = StructType([f for f in schema if f.name in header or f.name not in optional])
     require_columns(header, schema.names, path)
     declared = _flags_as_text(schema)
     layout = schemas.schema_of(**{name: declared.get(name, schemas.TEXT) for name in header})
@@ -96,6 +100,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return read_parquet(spark, path, schema)
 
 
+def read_either(
+    spark: SparkSession, path: str, schema: StructType, fallback: StructType
+) -> DataFrame:
+    """Read a table that comes in two layouts, told apart by the columns present."""
+    try:
+        return read_table(spark, path, schema)
+    except InputError:
+        with suppress(InputError):
+            return read_table(spark, path, fallback)
+        raise
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named input table."""
     return f"{data_dir}/{name}.parquet"
@@ -106,8 +122,8 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name])
 
 
-def _require_replaceable(spark: SparkSession, path: str) -> None:
-    """Only an earlier table may be overwritten, so a mistyped output path destroys nothing."""
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Stop unless the path is free or holds an earlier table, so that a typo destroys nothing."""
     foreign = [n for n in files.list_names(spark, path) if not n.startswith(("part-", "_", "."))]
     if foreign:
         raise OutputError(f"Refusing to overwrite {path}: {foreign[0]} is not part of a table")
@@ -116,7 +132,7 @@ def _require_replaceable(spark: SparkSession, path: str) -> None:
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Write or overwrite a Parquet table and return it as read back."""
     spark = frame.sparkSession
-    _require_replaceable(spark, path)
+    require_replaceable(spark, path)
     frame.write.mode("overwrite").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -129,7 +145,7 @@ def write_partitioned(frame: DataFrame, column: str, path: str) -> DataFrame:
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write or overwrite a CSV folder that ``read_csv`` reads back unchanged."""
-    _require_replaceable(frame.sparkSession, path)
+    require_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").options(
         **_CSV_DIALECT, timestampNTZFormat=_CSV_TIME_FORMAT, maxRecordsPerFile=_CSV_ROWS_PER_FILE
     ).csv(path)

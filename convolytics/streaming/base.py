@@ -36,7 +36,7 @@ class StreamJob(ABC):
         """The job's main table as it stands."""
 
     def start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
-        """Start, or resume from the checkpoint. The session's own state settings take precedence."""
+        """Start, or resume from the checkpoint. State settings of the session take priority."""
         writer = self.writer(arrivals).option("checkpointLocation", f"{self.folder}/checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)

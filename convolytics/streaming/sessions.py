@@ -8,7 +8,7 @@ are never read again.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from convolytics.functions.times import latest_time
+from convolytics.functions.times import earliest_time, latest_time
 from convolytics.operators import sessions
 from convolytics.operators.cleaning import clean_log
 from convolytics.operators.pairs import distinct_pairs
@@ -50,7 +50,9 @@ class SessionStream(UpsertingStreamJob):
         """Commit the batch and return the pairs that it touched."""
         spans = materialize(sessions.slot_spans(batch, self.gap))
         pairs = distinct_pairs(spans)
-        stored = rows_of_pairs(self.table.read(batch_id), pairs)
+        # Older sessions are out of the batch's reach, which lets Parquet skip most of the table.
+        in_reach = F.col("session_end") >= earliest_time(spans, "session_start") - F.lit(self.gap)
+        stored = rows_of_pairs(self.table.read(batch_id).where(in_reach), pairs)
         merged = sessions.merge_spans(stored.unionByName(spans), self.gap)
         replace_rows(self.table, stored, merged, batch_id)
         return pairs

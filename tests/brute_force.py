@@ -16,10 +16,12 @@ def lloyd(matrix, centres, moves):
     """The centres after up to so many moves, and the assignment to them."""
     for _ in range(moves):
         labels = distances(matrix, centres).argmin(axis=1)
-        moved = [matrix[labels == i].mean(axis=0) if i in labels else c for i, c in enumerate(centres)]
+        moved = np.array(centres)
+        for label in set(labels):
+            moved[label] = matrix[labels == label].mean(axis=0)
         if np.array_equal(moved, centres):
             break
-        centres = np.array(moved)
+        centres = moved
     return centres, distances(matrix, centres).argmin(axis=1)
 
 
@@ -41,7 +43,7 @@ def assert_good_clusters(matrix, labels, k=5):
     """Check what every k-means labelling must obey; return the squared distances to own means."""
     labels = np.array(labels)
     assert set(labels) == set(range(k))
-    assert len({(*row, label) for row, label in zip(matrix, labels)}) == len(np.unique(matrix, axis=0))
+    assert len(np.unique(np.c_[matrix, labels], axis=0)) == len(np.unique(matrix, axis=0))
     to_means = distances(matrix, [matrix[labels == i].mean(axis=0) for i in range(k)])
     assert (to_means.argmin(axis=1) == labels).mean() >= 0.99
     own = to_means[np.arange(len(matrix)), labels]

@@ -49,12 +49,16 @@ def read_rows(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def _is_usable(vector):
+    return len(vector) == 64 and np.isfinite(np.array(vector, float)).all()
+
+
 def read_vectors(data_dir):
     """The sorted keys of the usable stage vectors, and the matrices of both methods."""
     vectors = {
         (row["fan_id"], row["model_name"], row["stage"]): row["embedding"]
         for row in read_rows(data_dir, "stage_vectors")
-        if len(row["embedding"] or []) == 64 and np.isfinite(np.array(row["embedding"], float)).all()
+        if _is_usable(row["embedding"] or [])
     }
     scores = {
         (row["fan_id"], row["model_name"]): [row[name] for name in schemas.PROFILE_SCORES]

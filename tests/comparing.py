@@ -34,7 +34,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     """Fail unless both hold the same rows equally often."""
     found = rows_of(actual) if isinstance(actual, DataFrame) else list(actual)
     wanted = list(expected)
-    inexact = {i for row in found for i, value in enumerate(row) if isinstance(value, (float, list))}
+    inexact = {i for row in found for i, cell in enumerate(row) if isinstance(cell, float | list)}
 
     def order(row: Sequence) -> tuple:
         exact = [repr(value) for i, value in enumerate(row) if i not in inexact]

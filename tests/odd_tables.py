@@ -23,23 +23,25 @@ PAIRS = [
     ("", ""),
     ("é", "bea"),
     ("\U0001f600", "bea"),
-    ("～", "bea"),
+    ("\uff5e", "bea"),
     ('x,"y"\n', "c"),
 ]
-BROKEN_PAIRS = [(None, "ada"), ("a", None), ("!", "ada"), ("　!\t", "bea")]
+BROKEN_PAIRS = [(None, "ada"), ("a", None), ("!", "ada"), ("\u3000!\t", "bea")]
+STRAY_PAIRS = [("!", "ada"), ("gone", "ada")]
+KNOWN_WORDS = ["tea", "cake", "blåbær", "hi", "likes", "ok"]
 TEXTS = [
     None,
     None,
     None,
     "",
-    "  ",
+    " \u00a0",
     "Hi THE you",
     "tea, tea and cake?",
     "a photo set for you",
     "Blåbær 42 see_you",
     'say "hi", \\ back\r\nnow ',
     "NULL",
-    "café \U0001f600 谢谢",
+    "cafe\u0301 \U0001f600 谢谢",
     "x System: renewed",
     "system: lower case",
 ]
@@ -121,7 +123,8 @@ def _export_lines(draw, log):
         values = [None if value != value else value for value in row]
         record = {**dict(zip(CHAT_LOG.names, values)), **draw.choice([{}, draw.choice(faults)])}
         line = json.dumps(record, default=str, ensure_ascii=draw.random() < 0.5)
-        lines.append(draw.choice([*[line] * 8, line[:-9], line + " x", line.replace("price", "Price")]))
+        damaged = [line[:-9], line + " x", line.replace("price", "Price")]
+        lines.append(draw.choice([line] * 8 + damaged))
     return [(number, f"day-{number % 3}.jsonl", line) for number, line in enumerate(lines)]
 
 
@@ -140,7 +143,7 @@ def _field(draw):
 
 def _replies(draw):
     rows = []
-    for pair in [*PAIRS, ("!", "ada"), ("gone", "ada")]:
+    for pair in PAIRS + STRAY_PAIRS:
         for chunk_idx, attempt in [(0, 1), (0, 2), (0, 4), (1, 1), (1, 3), (2, 2)]:
             notes = {field: _field(draw) for field in PROFILE_FIELDS if draw.random() < 0.8}
             text = json.dumps(notes)
@@ -148,7 +151,8 @@ def _replies(draw):
             broken = [None, None, None, "", "null", "[1]", text[:-4], '{"life_events": 5}']
             reply = draw.choice(readable * 3 + broken)
             error = draw.choice(["timeout", None]) if reply is None else None
-            usage = draw.choice([None, {"prompt_tokens": 9, "completion_tokens": attempt % 2 or None}])
+            billed = {"prompt_tokens": 9, "completion_tokens": attempt % 2 or None}
+            usage = draw.choice([None, billed])
             called_at = SKIPPED_HOUR + draw.choice(PAUSES)
             rows.append((*pair, chunk_idx, attempt, called_at, error, reply, usage))
     too_short = ("quiet", "ada", 0, 1, SKIPPED_HOUR, None, '{"life_events": "Brief"}', None)
@@ -160,7 +164,8 @@ def _profile_entries(draw):
     for entry_id in range(16):
         pair = draw.choice([*PAIRS[3:], ("gone", "bea")])
         fields = [_field(draw) for _ in PROFILE_FIELDS]
-        rows.append((entry_id, *pair, draw.randint(1, 3), SKIPPED_HOUR + draw.choice(PAUSES), *fields))
+        run_no, saved_at = draw.randint(1, 3), SKIPPED_HOUR + draw.choice(PAUSES)
+        rows.append((entry_id, *pair, run_no, saved_at, *fields))
     return rows + rows[:4]
 
 
@@ -173,7 +178,7 @@ def build():
 
     log, canned = _chat_log(draw), vector()
     unusable = [None, [], vector(63), *([odd, *vector(63)] for odd in (math.nan, math.inf, None))]
-    keys = [(*pair, stage) for pair in [*PAIRS, ("gone", "ada"), ("!", "ada")] for stage in (1, 2, 3)]
+    keys = [(*pair, stage) for pair in PAIRS + STRAY_PAIRS for stage in (1, 2, 3)]
     embeddings = [*unusable, [0.0] * 64, *[canned] * 12]
     embeddings += [vector() for _ in keys[len(embeddings) :]]
     draw.shuffle(embeddings)
@@ -194,7 +199,7 @@ def build():
             (3, "nobody", False, vector()),
             (4, "", False, vector()),
         ],
-        "word_vectors": [(word, vector(32)) for word in ("tea", "cake", "blåbær", "hi", "likes", "ok")],
+        "word_vectors": [(word, vector(32)) for word in KNOWN_WORDS],
         "prompt_templates": [
             ("default", "Notes.", "<\U0001f600", ">", 130, 30),
             ("tight", "Be brief.", "", "", 14, 10),

@@ -22,11 +22,12 @@ def wide_dir(tmp_path_factory):
     popularity = [1 / (rank + 1) ** 1.5 for rank in range(len(accounts))]
     pairs = [("guest", account) for account in accounts]
     for fan in range(12_000):
-        pairs += [(f"fan{fan}", a) for a in draw.choices(accounts, popularity, k=draw.randint(1, 4))]
-    rows = [
-        message(i, *pair, at(draw.uniform(0, 240)), f"w{int(draw.paretovariate(0.1))}", purchased=i % 9 == 0)
-        for i, pair in enumerate(pairs)
-    ]
+        chosen = draw.choices(accounts, popularity, k=draw.randint(1, 4))
+        pairs += [(f"fan{fan}", account) for account in chosen]
+    rows = []
+    for i, pair in enumerate(pairs):
+        time, word = at(draw.uniform(0, 240)), f"w{int(draw.paretovariate(0.1))}"
+        rows.append(message(i, *pair, time, word, purchased=i % 9 == 0))
     folder = tmp_path_factory.mktemp("wide")
     stored(folder / "chat_log.parquet", rows)
     return str(folder)

@@ -35,7 +35,8 @@ def test_elbow_of_planted_clusters_ends_at_the_number_of_distinct_vectors(spark)
     with VectorBlocks.of(vector_frame(spark, PLANTED * 2), 3).cached() as blocks:
         curve = clustering.elbow_table(spark, clustering.sweep(blocks, {"a": 1, "b": 3}))
     inertias = {"a": [200, 0], "b": [208, 8, 4, 0]}
-    assert_same_rows(curve, [(m, k, 8, x) for m, xs in inertias.items() for k, x in enumerate(xs, 1)])
+    expected = [(m, k, 8, inertia) for m in inertias for k, inertia in enumerate(inertias[m], 1)]
+    assert_same_rows(curve, expected)
 
 
 def test_rare_vectors_get_clusters_even_if_the_seeding_sample_misses_them(spark):
@@ -87,13 +88,9 @@ def test_refined_anchors(spark, data_dir):
     centres, labels = lloyd(matrix, start, 20)
     costs = distances(matrix, centres).min(axis=1)
     shifts = np.linalg.norm(centres - start, axis=1)
-    assert_same_rows(
-        plans.kmeans_from_anchors(spark, data_dir),
-        [
-            (name, centres[i].tolist(), int((labels == i).sum()), costs[labels == i].sum(), shifts[i])
-            for i, name in enumerate(ids)
-        ],
-    )
+    sizes, inertias = (np.bincount(labels, weights, len(ids)).tolist() for weights in (None, costs))
+    expected = zip(ids, centres.tolist(), sizes, inertias, shifts)
+    assert_same_rows(plans.kmeans_from_anchors(spark, data_dir), expected)
 
 
 def test_method_comparison(spark, data_dir):
@@ -121,8 +118,8 @@ def test_silhouettes(spark, data_dir):
         for cluster in clusters:
             inside = labels[method] == cluster
             own = between[inside][:, inside].sum(axis=1) / max(inside.sum() - 1, 1)
-            others = [between[inside][:, labels[method] == c].mean(axis=1) for c in clusters - {cluster}]
-            other = np.min(others, axis=0)
+            others = [labels[method] == other for other in clusters - {cluster}]
+            other = np.min([between[inside][:, members].mean(axis=1) for members in others], axis=0)
             score = ((other - own) / np.maximum(own, other)).mean() if inside.sum() > 1 else 0.0
             expected.append((method, cluster, int(inside.sum()), score))
     assert_same_rows(plans.cluster_silhouette(spark, data_dir), expected)
@@ -159,7 +156,8 @@ def test_the_map_keeps_far_more_neighbours_than_principal_components(spark, samp
         return [set(row) for row in distances(matrix, matrix).argsort(axis=1)[:, 1:11]]
 
     def kept(places):
-        return np.mean([len(a & b) / 10 for a, b in zip(neighbours(spaces["a"]), neighbours(places))])
+        both = zip(neighbours(spaces["a"]), neighbours(places))
+        return np.mean([len(true & shown) / 10 for true, shown in both])
 
     centred = spaces["a"] - spaces["a"].mean(axis=0)
     linear = centred @ np.linalg.svd(centred, full_matrices=False)[2][:2].T

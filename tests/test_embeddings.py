@@ -31,7 +31,8 @@ def test_long_texts_are_spread_without_losing_or_splitting_words(spark):
 
 def test_hashing_ignores_case_order_and_row_boundaries(spark):
     texts = texts_of(spark, ("a", "Tea and cake"), ("b", "CAKE, and"), ("b", "tea"), ("c", "?"))
-    found = {key: rest for key, *rest in rows_of(embeddings.HashingEncoder().encode(texts, ["key"]))}
+    encoded = embeddings.HashingEncoder().encode(texts, ["key"])
+    found = {key: rest for key, *rest in rows_of(encoded)}
     assert found["a"] == found["b"] and found["a"][0] == 3
     assert np.linalg.norm(found["a"][1]) == pytest.approx(1)
     assert found["c"] == [0, [0.0] * 64]
@@ -47,7 +48,8 @@ def test_a_model_sees_all_of_a_long_text_in_short_passages(spark):
 
     encoder = embeddings.ModelEncoder(load_model, width=2, passage_chars=10)
     texts = texts_of(spark, ("long", " x" * 300 + " y" * 400), ("empty", ""))
-    assert_same_rows(encoder.encode(texts, ["key"]), [("long", 700, [0.6, 0.8]), ("empty", 0, [0, 0])])
+    expected = [("long", 700, [0.6, 0.8]), ("empty", 0, [0, 0])]
+    assert_same_rows(encoder.encode(texts, ["key"]), expected)
 
 
 def test_profile_enriched_clusters(spark, data_dir):

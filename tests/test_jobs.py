@@ -9,12 +9,12 @@ import pytest
 
 from convolytics import cli
 from convolytics.errors import InputError
-from convolytics.jobs import conversation_features, refresh, stage_conversations
+from convolytics.jobs import clustered_stages, conversation_features, refresh, stage_conversations
 from convolytics.jobs.full_analysis import FullAnalysis
 from convolytics.jobs.ingest import ExportLoader, StoredLog
 from convolytics.plans import log_sql, profiles_sql, sessions_sql, stages_sql
-from convolytics.schemas import CHAT_LOG, MESSAGE_LOG, STAGE_KEY
-from convolytics.sources.tables import load
+from convolytics.schemas import CHAT_LOG, CLUSTERED_STAGES, MESSAGE_LOG, STAGE_KEY
+from convolytics.sources.tables import load, read_csv, table_path
 from tests.brute_force import assert_good_clusters, word_encoder
 from tests.building import frame, message, stored
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -24,7 +24,7 @@ def test_the_session_job_reports_what_it_drops(spark, tmp_path):
     rows = [message(1), message(2, None, None), message(3, " !"), message(4, model=None)]
     log = stored(tmp_path / "log", [*rows, message(5, time=None)])
     dropped = conversation_features.run(spark, log, str(tmp_path / "out"))
-    assert dropped == conversation_features.DroppedRows(5, invalid_fan_id=2, null_model=1, null_time=1)
+    assert vars(dropped) == {"log_rows": 5, "invalid_fan_id": 2, "null_model": 1, "null_time": 1}
 
 
 def test_the_stage_job_needs_its_features_table(spark, tmp_path):
@@ -97,7 +97,8 @@ def test_the_full_analysis_writes_what_each_job_would(analysis, odd_dir):
 
 def test_the_clustering_phase_embeds_and_labels_every_stage(analysis, odd_dir):
     labelled = analysis.read("clustered_stages")
-    assert_matches_sql(labelled.drop("cluster_a", "cluster_b"), odd_dir, stages_sql.STAGE_CONVERSATIONS)
+    unlabelled = labelled.drop("cluster_a", "cluster_b")
+    assert_matches_sql(unlabelled, odd_dir, stages_sql.STAGE_CONVERSATIONS)
     stages = labelled.orderBy(*STAGE_KEY).toPandas()
     expected = [word_encoder(odd_dir)(text)[1] for text in stages.text]
     for method, name in {"a": "embeddings_without_profile", "b": "embeddings_with_profile"}.items():
@@ -122,6 +123,16 @@ def test_the_full_analysis_writes_plot_data_and_reports(analysis):
         assert re.findall(r"\w+", text).count(row.word) == row.word_count
 
 
+def test_stage_texts_in_pieces_get_the_same_clusters(spark, analysis, odd_dir, tmp_path):
+    pieces, scores = f"{tmp_path}/pieces.csv", table_path(odd_dir, "pair_features")
+    stage_conversations.run(spark, analysis.log_path, None, pieces, piece_chars=50)
+    clustered_stages.run(spark, pieces, scores, str(tmp_path), analysis.encoder, max_k=1)
+    labelled = read_csv(spark, f"{tmp_path}/{clustered_stages.LABELLED_STAGES}", CLUSTERED_STAGES)
+    whole = analysis.read("clustered_stages").drop("text")
+    assert labelled.count() > 2 * whole.count()
+    assert_same_rows(labelled.drop("text").distinct(), rows_of(whole))
+
+
 def test_the_full_analysis_checks_every_input_before_any_work(spark, tmp_path):
     stored(tmp_path / "chat_log.parquet", [message(1)])
     with pytest.raises(InputError, match="pair_features"):
@@ -149,5 +160,5 @@ def test_the_command_line_runs_a_plan(spark, odd_dir, tmp_path):
 
 
 def test_the_command_line_explains_a_missing_input(spark, tmp_path, capsys):
-    assert cli.main(["features", "--log", str(tmp_path / "nowhere"), "--output", str(tmp_path)]) == 1
+    assert cli.main(["features", "--log", f"{tmp_path}/nowhere", "--output", str(tmp_path)]) == 1
     assert "Input not found" in capsys.readouterr().err

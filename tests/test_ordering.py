@@ -28,10 +28,9 @@ def skewed_rows(request, tiny_blocks):
     """A third of the rows are hot. The same pair has others before, among and after them."""
     draw = random.Random(1)
     rows = [HOT_ROWS[request.param](3 * i + 1) for i in range(500)]
-    rows += [
-        message(3 * i, f"fan{i % 200}" if i % 40 else "hot", time=at(seconds=i % 3 * 500), said=text)
-        for i, text in enumerate(draw.choices(["", "é", "two words"], k=1000))
-    ]
+    for i, text in enumerate(draw.choices(["", "é", "two words"], k=1000)):
+        fan = f"fan{i % 200}" if i % 40 else "hot"
+        rows.append(message(3 * i, fan, time=at(seconds=i % 3 * 500), said=text))
     draw.shuffle(rows)
     return rows
 
@@ -67,7 +66,11 @@ def test_texts_are_joined_and_cut_in_order(spark, skewed_rows):
     assert_same_rows(joined.select("fan_id", "text"), whole.items())
     assert_same_rows(
         ordering.cut_texts(blocked, PAIR, TIMELINE, "--", lambda _: F.lit(4)).drop("model_name"),
-        [(fan, i // 4, text[i : i + 4]) for fan, text in whole.items() for i in range(0, len(text), 4)],
+        [
+            (fan, start // 4, text[start : start + 4])
+            for fan, text in whole.items()
+            for start in range(0, len(text), 4)
+        ],
     )
 
 

@@ -35,7 +35,8 @@ def test_is_json_agrees_with_python_on_mangled_documents(spark):
     while len(texts) < 1500:
         text = draw.choice(seeds)
         cut = draw.randrange(len(text) + 1)
-        texts.add(text[:cut] + draw.choice(["", *'{}[]",:\\ 0e.-\n/x']) + text[cut + draw.randrange(2) :])
+        noise = draw.choice(["", *'{}[]",:\\ 0e.-\n/x'])
+        texts.add(text[:cut] + noise + text[cut + draw.randrange(2) :])
     found = column_of(spark, "text", texts).withColumn("valid", is_json(F.col("text")))
     assert_same_rows(found, [(text, parses_strictly(text)) for text in texts])
 
@@ -77,7 +78,7 @@ def test_replies_parse_in_the_first_form_that_works(spark):
         '{"life_events": 1, "life_events": "last"}': ("strict", "ok", "last"),
         '{"life_events": null}': ("strict", "ok", None),
         '{"Life_Events": 5}': ("strict", "ok", "Not mentioned"),
-        '　```json\n{"life_events": ""}\n``` ': ("unfenced", "ok", ""),
+        '\u3000```json\n{"life_events": ""}\n``` ': ("unfenced", "ok", ""),
         "{}```": ("unfenced", "ok", "Not mentioned"),
         "```json{“life_events”: “Moved”}```": ("requoted", "ok", "Moved"),
         '{"demographics": ["a"], "life_events": "Moved"}': ("strict", "bad_field", None),
@@ -93,13 +94,15 @@ def test_replies_parse_in_the_first_form_that_works(spark):
 
 
 def test_quote_repair_restores_what_was_meant(spark):
-    sayings = ['Writes "see you" at the end', '"Hi"', 'Likes "a", "b" and c', 'A 6" {x}\\', 'Ends "']
-    meant = [{"demographics": saying, "x": 1, "life_events": saying} for saying in sayings]
+    sayings = ['Writes "see you" often', '"Hi"', 'Likes "a", "b" and c', 'A 6" {x}\\', 'Ends "']
+    layouts = [
+        '{"demographics": "@", "x": 1, "life_events": "@"}',
+        '```json\n{\n  "demographics": "@",\n  "life_events": "@"\n}\n```',
+    ]
     broken = {
-        wrap.format(json.dumps(notes, indent=indent).replace('\\\\"', "\0").replace('\\"', '"'))
-        .replace("\0", '\\\\"'): notes["life_events"]
-        for notes in meant
-        for wrap, indent in [("{}", None), ("```json\n{}\n```", 2)]
+        layout.replace("@", saying.replace("\\", "\\\\")): saying
+        for saying in sayings
+        for layout in layouts
     }
     hopeless = ['{"life_events": "cut "off', "No idea.", '{"life_events": "fine already"}']
     parsed = replies.parse_replies(column_of(spark, "reply", [*broken, *hopeless]))

@@ -5,6 +5,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from convolytics.learning import purchases, retention
@@ -20,7 +21,8 @@ MONTH = timedelta(days=30)
 def clean_rows(data_dir):
     columns, rows = run_sql(data_dir, streams_sql.DISTINCT_CLEAN_LOG)
     log = pd.DataFrame(rows, columns=columns)
-    return log.assign(purchased=log.purchased.eq(True), start=log.groupby(PAIR).datetime.transform("min"))
+    start = log.groupby(PAIR).datetime.transform("min")
+    return log.assign(purchased=log.purchased.eq(True), start=start)
 
 
 def by_pair(result):
@@ -52,7 +54,7 @@ def test_purchase_prediction_is_good_and_ignores_money_and_test_labels(spark, sa
     free = load_clean(spark, sample_dir).withColumns({"price": F.lit(0.0), "revenue": F.lit(0.0)})
     flipped = purchases.opening_examples(free).withColumn("bought", F.expr("bought != is_test"))
     again, quality = purchases.predict_purchases(flipped, str(tmp_path / "model"))
-    np.testing.assert_allclose(by_pair(again).purchase_probability, found.purchase_probability, atol=1e-6)
+    assert_allclose(by_pair(again).purchase_probability, found.purchase_probability, atol=1e-6)
     assert quality.auc == pytest.approx(auc(~test.bought, test.purchase_probability))
 
 
@@ -69,11 +71,10 @@ def test_every_approach_beats_chance_by_its_written_predictions(spark, sample_di
 
 def test_reasons_name_the_word_that_decides(spark, tmp_path):
     # Made-up chats in which one word alone tells buyers from the others.
-    rows = [
-        message(i, f"fan{i}", said="hello unlock" if i % 2 else "hello browse", purchased=bool(i % 2))
-        for i in range(40)
-    ]
-    examples = purchases.opening_examples(frame(spark, [*rows, message(99, "late", time=at(days=90))]))
+    chats = [("hello browse", False), ("hello unlock", True)] * 20
+    rows = [message(i, f"fan{i}", said=text, purchased=won) for i, (text, won) in enumerate(chats)]
+    rows.append(message(99, "late", time=at(days=90)))
+    examples = purchases.opening_examples(frame(spark, rows))
     reasons = purchases.explain_purchases(examples, str(tmp_path / "model"))
     strong = reasons.where("reason_rank = 1 AND abs(log_odds) > 0.1")
     assert set(rows_of(strong.selectExpr("purchase_probability > 0.5", "effect", "reason"))) == {
@@ -103,7 +104,7 @@ def test_churn_prediction_is_good_and_blind_after_the_cutoff(spark, sample_dir,
     silenced = clean.withColumn("fan_message", F.when(~future, F.col("fan_message")))
     again = by_pair(retention.predict_churn(silenced, str(tmp_path / "second"))[0])
     assert again.churned.all()
-    np.testing.assert_allclose(again.churn_probability, by_pair(scored).churn_probability, atol=1e-6)
+    assert_allclose(again.churn_probability, by_pair(scored).churn_probability, atol=1e-6)
 
 
 def test_early_value_rows_and_targets(spark, data_dir):
@@ -113,7 +114,7 @@ def test_early_value_rows_and_targets(spark, data_dir):
     pairs = log[now - log.start >= MONTH].groupby(PAIR).agg({"later": "sum", "start": "min"})
     found = by_pair(predictions.early_value_prediction(spark, data_dir))
     assert found.is_test.equals(now - pairs.start < 2 * MONTH)
-    np.testing.assert_allclose(found.later_revenue, pairs.later, atol=1e-9)
+    assert_allclose(found.later_revenue, pairs.later, atol=1e-9)
     assert np.isfinite(found.predicted_revenue).all()
 
 

@@ -11,7 +11,7 @@ from convolytics.plans import profiles as plans
 from convolytics.plans import profiles_sql
 from convolytics.profiling import inference, profiles, transcripts
 from convolytics.profiling.backends import ClientBackend
-from convolytics.profiling.inference import Caller, CallPolicy, ModelError
+from convolytics.profiling.inference import Caller, CallPolicy, ModelError, Request
 from convolytics.profiling.prompts import DEFAULT_PROMPT, Prompt
 from convolytics.profiling.store import ProfileStore
 from convolytics.schemas import FAN_PROFILES, PROFILE_ENTRIES
@@ -43,8 +43,9 @@ def test_a_transcript_within_budget_stays_whole_though_wider_than_a_cut(spark):
 
 
 def test_blank_and_oversized_chunks_are_not_sent(spark):
-    rows = [("a", "m", i, text) for i, text in enumerate([" 　\n", "x" * 99, "fine"])]
-    chunks = small_table(spark, rows, "fan_id string, model_name string, chunk_idx int, chunk_text string")
+    rows = [("a", "m", i, text) for i, text in enumerate([" \u3000\n", "x" * 99, "fine"])]
+    columns = "fan_id string, model_name string, chunk_idx int, chunk_text string"
+    chunks = small_table(spark, rows, columns)
     requests = transcripts.build_requests(chunks, Prompt("Notes", "<", ">", 20, 5))
     dialogue = [{"role": "system", "content": "Notes"}, {"role": "user", "content": "<fine>"}]
     assert rows_of(requests) == [("a", "m", 2, dialogue, 2)]
@@ -52,7 +53,7 @@ def test_blank_and_oversized_chunks_are_not_sent(spark):
 
 def test_merging_and_validation(spark):
     cases = {
-        "sorted": (["Likes tea; asks often.", "Likes tea. Brief"], "Brief. Likes tea. asks often.", True),
+        "sorted": (["Likes tea; asks.", "Likes tea. Brief"], "Brief. Likes tea. asks.", True),
         "nothing": (["Not mentioned", "", None], "Not mentioned", True),
         "other case": (["not mentioned"], "not mentioned.", True),
         "decimal": (["Paid 9.50 once"], "50 once. Paid 9.", True),
@@ -83,14 +84,14 @@ def test_a_call_is_retried_with_the_agreed_settings(clock):
     seen = []
 
     def flaky(request):
-        seen.append((request.attempt, request.temperature, request.json_mode, request.max_output_tokens))
+        seen.append(request)
         if request.attempt == 1:
             raise TimeoutError
         return ""
 
     answer = caller(flaky).answer(REQUEST)
     assert (answer["attempts"], answer["reply"], answer["error_code"]) == (2, "", None)
-    assert seen == [(1, 0.1, True, 800), (2, 0.1, True, 800)]
+    assert seen == [Request([], n, 800, temperature=0.1, json_mode=True) for n in (1, 2)]
     assert len(clock.naps) == 1
 
 
@@ -106,10 +107,10 @@ def test_backoff_stays_between_two_and_sixty_seconds(clock):
 
 @pytest.mark.parametrize("limit", [{"requests_per_minute": 30}, {"tokens_per_minute": 30_000}])
 def test_tasks_share_the_rate_limit(clock, limit):
-    times = []
+    times, policy = [], CallPolicy(max_attempts=1, **limit)
     for index in range(3):
         clock.naps.clear()
-        task = caller(lambda _: times.append(clock.monotonic()), CallPolicy(max_attempts=1, **limit), index, 3)
+        task = caller(lambda _: times.append(clock.monotonic()), policy, index, tasks=3)
         for _ in range(4):
             task.answer(REQUEST)
     assert sorted(times) == [2.0 * turn for turn in range(12)]
@@ -127,7 +128,8 @@ def test_replayed_and_reordered_runs_leave_the_store_unchanged(spark, tmp_path):
 
 def test_cleaning_removes_the_pair_and_not_just_its_newest_entry(spark, tmp_path):
     store = ProfileStore(spark, str(tmp_path))
-    store.upsert(frame(spark, [entry(1, "a"), entry(2, "a", "Brief"), entry(3, "b")], PROFILE_ENTRIES))
+    entries = [entry(1, "a"), entry(2, "a", "Brief"), entry(3, "b")]
+    store.upsert(frame(spark, entries, PROFILE_ENTRIES))
     assert [store.remove_invalid(), store.remove_invalid()] == [1, 0]
     assert rows_of(store.read().select("fan_id")) == [("b",)]
 
@@ -144,7 +146,8 @@ def echoing_backend():
 
 def test_the_job_pays_only_for_pairs_without_a_valid_profile(spark, tmp_path):
     fans = ["valid", "invalid", "absent", "crash"]
-    log = stored(tmp_path / "log", [message(i, fan, time=at(2), said=fan) for i, fan in enumerate(fans)])
+    rows = [message(i, fan, time=at(2), said=fan) for i, fan in enumerate(fans)]
+    log = stored(tmp_path / "log", rows)
     store_path, output = str(tmp_path / "store"), str(tmp_path / "profiles")
     store = ProfileStore(spark, store_path)
     store.upsert(frame(spark, [entry(1, "valid"), entry(2, "invalid", None)], PROFILE_ENTRIES))

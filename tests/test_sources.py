@@ -19,7 +19,7 @@ from tests.odd_tables import SKIPPED_HOUR
 NOTES = schema_of(id=LONG, note=TEXT)
 AWKWARD_TEXTS = [
     *(None, "", " ", " x ", "\t", "NULL", "nan", "\\N", "#x", "a,b", '"', '""', '"a"b'),
-    *("\\", '\\"', "\r", "\n", "a\r\nb", "x\r", "\x00", "﻿x", " ", "\U0001f600"),
+    *("\\", '\\"', "\r", "\n", "a\r\nb", "x\r", "\x00", "\ufeffx", "\u2028", "\U0001f600"),
     "long " * 300_000,
 ]
 
@@ -47,7 +47,8 @@ def test_json_lines_are_read_against_the_schema(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["log.parquet", "log.csv", "log.jsonl"])
 def test_a_log_may_hold_times_as_text_and_purchases_as_numbers(spark, tmp_path, name):
-    loose = schema_of(**{f.name: f.dataType for f in CHAT_LOG} | {"datetime": TEXT, "purchased": INT})
+    declared = {field.name: field.dataType for field in CHAT_LOG}
+    loose = schema_of(**declared | {"datetime": TEXT, "purchased": INT})
     rows = [message(i, time="2024-01-01 01:00:00", purchased=i) for i in (0, 1)]
     path = str(tmp_path / name)
     kind = name.split(".")[1].removesuffix("l")
@@ -131,7 +132,7 @@ def test_keyed_table_behaves_like_a_dictionary_through_compactions(spark, table)
 
 def test_a_failed_merge_leaves_the_previous_version(spark, table):
     table.merge(changes(spark, (1, "safe")))
-    failing = spark.range(4).withColumn("note", F.when(F.col("id") == 3, F.raise_error(F.lit("boom"))))
+    failing = spark.range(4).selectExpr("id", "if(id = 3, raise_error('boom'), 'x') AS note")
     with pytest.raises(Exception, match="boom"):
         table.merge(failing)
     changes(spark, (1, "unmarked")).write.parquet(f"{table.path}/0000000002-delta-ff")
