@@ -20,7 +20,7 @@ from convolytics.profiling.backends import RecordedBackend
 from convolytics.profiling.inference import Backend
 from convolytics.profiling.store import ProfileStore
 from convolytics.sources import files
-from convolytics.sources.tables import load, read_table, table_path, write_parquet
+from convolytics.sources.tables import load, read_table, table_path, write_parquet, write_text
 from convolytics.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -140,5 +140,6 @@ class FullAnalysis:
             "cluster_value": segments.value_summary(labels, totals),
             "cluster_top_words": vocabulary.top_words(texts),
         }
-        for name, report in reports.items():
-            write_parquet(report, f"{self.output_dir}/{name}.parquet")
+        written = [write_parquet(r, f"{self.output_dir}/{n}.parquet") for n, r in reports.items()]
+        pages = segments.playbook_pages(*written).coalesce(1).sortWithinPartitions("value_rank")
+        write_text(pages.select("page"), f"{self.output_dir}/playbook.md")

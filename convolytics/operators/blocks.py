@@ -67,6 +67,7 @@ def with_blocks(
     blocked = rows.withColumn("_open", axes[0].isin(crowded))
     blocked = blocked.withColumn(BLOCK, F.col("_open").cast("long"))
 
+    # A block number has one digit per order column, and a last one for copies.
     base = 4 * (count + 1)
     for axis, earlier, values in zip(axes[1:], probes, probes[1:]):
         weights = weights * np.isin(earlier, crowded)
@@ -100,7 +101,10 @@ def without_copies(blocked: DataFrame) -> DataFrame:
 
 
 def _block_count(rows: DataFrame) -> int:
-    return min(_BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, _MAX_BLOCKS)
+    """Enough blocks for all cores, and for all shuffle partitions of a cluster yet to grow."""
+    spark = rows.sparkSession
+    for_cores = _BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(max(for_cores, 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))), _MAX_BLOCKS)
 
 
 def _key_axis(keys: Sequence[str]) -> Column:

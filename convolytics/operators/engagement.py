@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from convolytics.functions import messages
 from convolytics.functions.times import SECOND, elapsed, latest_time, time_slot
+from convolytics.operators.joins import look_up
 from convolytics.operators.ordering import with_previous
 from convolytics.operators.sessions import JOIN_SLOT, SESSION_GAP, summarise_sessions
 from convolytics.schemas import PAIR
@@ -100,14 +101,15 @@ def answered_prompts(clean: DataFrame, patience: timedelta = SESSION_GAP) -> Dat
     later_slots = (
         Window.partitionBy(*PAIR).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
     )
-    fan_activity = (
+    fan_activity = materialize(
         slotted.groupBy(*PAIR, "slot")
         .agg(F.min(fan_time).alias("first"), F.max(fan_time).alias("last"))
         .withColumn("next", F.min("first").over(later_slots))
+        .drop("first")
     )
     answered = (F.col("last") > time) | (F.col("next") <= time + F.lit(patience))
     prompts = slotted.where(F.col("chatter_message").isNotNull())
-    return prompts.join(fan_activity, [*PAIR, "slot"]).select(
+    return look_up(prompts, fan_activity, [*PAIR, "slot"]).select(
         *PAIR, "datetime", answered.eqNullSafe(True).alias("answered")
     )
 

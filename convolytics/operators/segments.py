@@ -10,9 +10,23 @@ from pyspark.sql import functions as F
 
 from convolytics.functions import messages
 from convolytics.functions.times import DAY, elapsed
+from convolytics.operators.ordering import joined_in_order
 from convolytics.schemas import PAIR
 from convolytics.sources.workspace import materialize
 
+_PAGE = """## Cluster %d
+
+Number %d by revenue per fan. It earned %s from %d fans and holds %d stages.
+
+| Lifetime mean | Revenue | Purchases | Messages | Hours |
+| --- | --- | --- | --- | --- |
+| over its stages | %s | %s | %s | %s |
+
+Most used words:
+
+%s
+"""
+
 
 def members(labels: DataFrame) -> DataFrame:
     """One row per cluster and member, with the member's ``stage_count`` there."""
@@ -158,3 +172,29 @@ def engagement_hours(labels: DataFrame, sessions: DataFrame) -> DataFrame:
             F.sum("total_revenue").alias("total_revenue"),
         )
     )
+
+
+def playbook_pages(summary: DataFrame, value: DataFrame, top_words: DataFrame) -> DataFrame:
+    """A Markdown ``page`` per cluster for chatters, from the playbook, value and word reports."""
+    line = F.format_string("- `%s` (%d)", "word", "word_count").alias("line")
+    word_lists = (
+        top_words.select("cluster_id", "word_rank", line)
+        .groupBy("cluster_id")
+        .agg(joined_in_order("line", ["word_rank"], "\n"))
+    )
+    means = ["avg_revenue", "avg_purchases", "avg_messages", "avg_hours"]
+    page = F.format_string(
+        _PAGE,
+        "cluster_id",
+        "value_rank",
+        F.format_number("total_revenue", 2),
+        "pair_count",
+        "stage_count",
+        *[F.format_number(mean, 2) for mean in means],
+        F.coalesce("line", F.lit("- none")),
+    )
+    return (
+        summary.join(value.select("cluster_id", "value_rank", "total_revenue"), "cluster_id")
+        .join(word_lists, "cluster_id", "left")
+        .select("cluster_id", "value_rank", page.alias("page"))
+    )

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from convolytics.functions import messages
 from convolytics.functions.times import DAY, HOUR, SECOND, elapsed, time_slot, whole_periods
 from convolytics.operators import ordering
+from convolytics.operators.joins import look_up
 from convolytics.schemas import CONVERSATION_FEATURES, PAIR, SESSION_KEY
+from convolytics.sources.workspace import materialize
 
 SESSION_GAP = timedelta(hours=4)
 ACTIVE_WINDOW = timedelta(days=2)
@@ -99,7 +101,7 @@ def number_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def attach_sessions(rows: DataFrame, sessions: DataFrame, gap: timedelta) -> DataFrame:
-    """Give each clean row the columns of its session; rows of sessions not listed are dropped.
+    """Give each clean row the columns of its session in a stored table, or drop it if unlisted.
 
     A slot no wider than the gap holds at most one of a pair's sessions, which turns the range join
     into an equi-join that spreads a busy pair over all its slots.
@@ -108,7 +110,7 @@ def attach_sessions(rows: DataFrame, sessions: DataFrame, gap: timedelta) -> Dat
     covered = F.sequence(time_slot("session_start", width), time_slot("session_end", width))
     slots = sessions.withColumn("_slot", F.explode(covered))
     slotted = rows.withColumn("_slot", time_slot("datetime", width))
-    return slotted.join(slots, [*PAIR, "_slot"]).drop("_slot")
+    return look_up(slotted, slots, [*PAIR, "_slot"]).drop("_slot")
 
 
 def conversation_features(
@@ -176,7 +178,7 @@ def sessionize(clean: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 def purchasing_messages(clean: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """The rows of sessions with a purchase, marked if they came strictly before the first one."""
     buying = summarise_sessions(clean, gap).where(F.col("first_purchase_time").isNotNull())
-    return attach_sessions(clean, buying, gap).select(
+    return attach_sessions(clean, materialize(buying), gap).select(
         "msg_id",
         *PAIR,
         "datetime",

@@ -9,7 +9,7 @@ from convolytics.operators import experiments, pricing, segments, vocabulary
 from convolytics.operators.pairs import lifetime_totals, pair_revenue
 from convolytics.plans.inputs import load_clean, load_labels, load_sessions
 from convolytics.sources.tables import load, write_parquet
-from convolytics.sources.workspace import new_folder
+from convolytics.sources.workspace import materialize, new_folder
 
 
 def _cluster_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,18 @@ def cluster_top_words(
     return vocabulary.top_words(_cluster_texts(spark, data_dir), stop_words=stop_words)
 
 
+def cluster_playbook_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The playbook as chatters read it: a Markdown page of figures and words per cluster."""
+    labels = materialize(load_labels(spark, data_dir))
+    totals = materialize(lifetime_totals(load_sessions(spark, data_dir)))
+    texts = vocabulary.cluster_texts(load(spark, data_dir, "chat_log"), labels)
+    return segments.playbook_pages(
+        segments.playbook(labels, totals),
+        segments.value_summary(labels, totals),
+        vocabulary.top_words(texts),
+    )
+
+
 def cluster_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that most set each cluster apart from the others."""
     return vocabulary.distinctive_words(_cluster_texts(spark, data_dir))

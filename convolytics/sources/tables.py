@@ -151,6 +151,12 @@ def write_csv(frame: DataFrame, path: str) -> None:
     ).csv(path)
 
 
+def write_text(frame: DataFrame, path: str) -> None:
+    """Write or overwrite a folder of plain text from a frame with one column."""
+    require_replaceable(frame.sparkSession, path)
+    frame.write.mode("overwrite").text(path)
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table of settings, or stop if it is too large to be one."""
     rows = frame.take(limit + 1)

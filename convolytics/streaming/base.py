@@ -8,13 +8,15 @@ from pyspark.sql.types import StructType
 
 from convolytics.sources.keyed_table import KeyedTable
 
-# No row is ever too late, so state is never evicted and must live on disk rather than on the heap.
-_STATE_SETTINGS = {
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+_DEFAULT_SETTINGS = {
+    # No row is ever too late, so state is never evicted and must live on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.numRecentProgressUpdates": "10000",
 }
 
 
@@ -36,14 +38,15 @@ class StreamJob(ABC):
         """The job's main table as it stands."""
 
     def start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
-        """Start, or resume from the checkpoint. State settings of the session take priority."""
+        """Start, or resume from the checkpoint. The session's own settings take priority."""
         writer = self.writer(arrivals).option("checkpointLocation", f"{self.folder}/checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
-        conf = self.spark.conf
-        unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
+        conf, cores = self.spark.conf, self.spark.sparkContext.defaultParallelism
+        defaults = {**_DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+        unset = [name for name in defaults if conf.get(name, None) is None]
         for name in unset:
-            conf.set(name, _STATE_SETTINGS[name])
+            conf.set(name, defaults[name])
         try:
             return writer.start()
         finally:
@@ -51,9 +54,11 @@ class StreamJob(ABC):
                 conf.unset(name)
 
     def watch(self, inbox: str, **trigger) -> StreamingQuery:
-        """Start on the Parquet files that appear anywhere under a folder."""
+        """Start on the Parquet files that appear under a folder, taking a backlog in portions."""
+        portion = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.schema(self.input_schema)
-        return self.start(reader.option("recursiveFileLookup", "true").parquet(inbox), **trigger)
+        reader = reader.options(recursiveFileLookup="true", maxBytesPerTrigger=portion)
+        return self.start(reader.parquet(inbox), **trigger)
 
 
 class UpsertingStreamJob(StreamJob):

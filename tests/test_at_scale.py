@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from convolytics.operators import joins
+from convolytics.operators.sessions import purchasing_messages
 from convolytics.plans import fans, log, profiles, sessions, stages, vectors
+from tests.building import frame, message
 from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 from tests.test_plans_match_sql import CASES
 
@@ -20,6 +22,11 @@ def everything_is_large(monkeypatch, configure, tiny_blocks):
     )
 
 
+def largest_share(result):
+    sizes = [size for _, size in rows_of(result.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.mark.parametrize(("size", "broadcast"), [(3, True), (4, False)])
 def test_only_small_tables_are_broadcast(spark, size, broadcast):
     joined = spark.range(99).join(joins.broadcast_if_small(spark.range(size)), "id")
@@ -33,8 +40,14 @@ def test_a_lookup_equals_a_join_but_spreads_crowded_keys(spark, how):
     table = spark.range(10_000).selectExpr("id AS key", "-id AS fact")
     found = joins.look_up(rows, table, ["key"], how)
     assert_same_rows(found, rows_of(rows.join(table, "key", how)))
-    sizes = [size for _, size in rows_of(found.groupBy(F.spark_partition_id()).count())]
-    assert max(sizes) < 0.3 * sum(sizes)
+    assert largest_share(found) < 0.3
+
+
+def test_a_crowded_hour_stays_spread_out_when_rows_meet_their_sessions(spark):
+    rows = [message(i, "busy" if i % 50 else f"fan{i}", purchased=True) for i in range(10_000)]
+    found = purchasing_messages(frame(spark, rows))
+    assert len(rows_of(found)) == len(rows)
+    assert largest_share(found) < 0.3
 
 
 @pytest.mark.parametrize(
@@ -51,6 +64,7 @@ def test_a_lookup_equals_a_join_but_spreads_crowded_keys(spark, how):
         vectors.stage_text_embeddings,
         fans.pre_purchase_context,
         fans.churn_warning_signals,
+        fans.best_contact_hour,
         fans.cross_sell_candidates,
     ],
 )

@@ -12,7 +12,14 @@ from convolytics.errors import InputError
 from convolytics.jobs import clustered_stages, conversation_features, refresh, stage_conversations
 from convolytics.jobs.full_analysis import FullAnalysis
 from convolytics.jobs.ingest import ExportLoader, StoredLog
-from convolytics.plans import log_sql, profiles_sql, sessions_sql, stages_sql
+from convolytics.plans import (
+    log_sql,
+    profiles_sql,
+    segments,
+    segments_sql,
+    sessions_sql,
+    stages_sql,
+)
 from convolytics.schemas import CHAT_LOG, CLUSTERED_STAGES, MESSAGE_LOG, STAGE_KEY
 from convolytics.sources.tables import load, read_csv, table_path
 from tests.brute_force import assert_good_clusters, word_encoder
@@ -123,6 +130,19 @@ def test_the_full_analysis_writes_plot_data_and_reports(analysis):
         assert re.findall(r"\w+", text).count(row.word) == row.word_count
 
 
+def test_playbook_pages_quote_the_reports(spark, analysis, odd_dir):
+    pages = {row[0]: row[2] for row in rows_of(segments.cluster_playbook_pages(spark, odd_dir))}
+    values = run_sql(odd_dir, segments_sql.CLUSTER_VALUE_REPORT)[1]
+    assert set(pages) == {row[0] for row in values}
+    for cluster, fans, revenue, *_ in values:
+        assert f"It earned {revenue:,.2f} from {fans} fans" in pages[cluster]
+    for cluster, rank, word, count in run_sql(odd_dir, segments_sql.CLUSTER_TOP_WORDS)[1]:
+        assert re.findall("- `.*", pages[cluster])[rank - 1] == f"- `{word}` ({count})"
+
+    (document,) = Path(analysis.output_dir).glob("playbook.md/part-*")
+    assert re.findall(r"Number (\d)", document.read_text()) == list("12345")
+
+
 def test_stage_texts_in_pieces_get_the_same_clusters(spark, analysis, odd_dir, tmp_path):
     pieces, scores = f"{tmp_path}/pieces.csv", table_path(odd_dir, "pair_features")
     stage_conversations.run(spark, analysis.log_path, None, pieces, piece_chars=50)
