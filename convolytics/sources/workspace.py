@@ -32,4 +32,5 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage with a reliable checkpoint."""
     shared_root(frame.sparkSession)
-    return frame.checkpoint()
+    # Fresh column ids let the result be joined to its own source under any session settings.
+    return frame.toDF(*frame.columns).checkpoint()
