@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convolytics.functions import messages
-from convolytics.operators.cleaning import clean_log
 from convolytics.operators.sessions import SESSION_GAP, conversation_features
 from convolytics.schemas import CHAT_LOG
 from convolytics.sources.tables import read_table, require_replaceable, write_csv
@@ -41,5 +40,5 @@ def run(
     require_replaceable(spark, output_path)
     dropped = _count_dropped(log)
     logger.info("%s", dropped)
-    write_csv(conversation_features(clean_log(log), gap), output_path)
+    write_csv(conversation_features(log, gap), output_path)
     return dropped

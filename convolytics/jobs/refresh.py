@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from convolytics.operators import stages
-from convolytics.operators.cleaning import clean_log
-from convolytics.operators.sessions import session_inputs, summarise_sessions
+from convolytics.operators.cleaning import clean_timeline
+from convolytics.operators.sessions import measured_columns, summarise_sessions
 from convolytics.operators.updates import replace_rows, rows_of_pairs, touched_history
 from convolytics.schemas import SESSION_KEY, SESSIONS, STAGE_CONVERSATIONS, STAGE_KEY
 from convolytics.sources.keyed_table import KeyedTable
@@ -39,7 +39,7 @@ def session_table(spark: SparkSession, path: str) -> DerivedTable:
     """Sessions with their rows, purchases and revenue in cents."""
 
     def derive(log: DataFrame) -> DataFrame:
-        sessions = summarise_sessions(session_inputs(clean_log(log)).distinct())
+        sessions = summarise_sessions(clean_timeline(log, *measured_columns(), keep_copies=False))
         in_cents = sessions.withColumn("total_revenue", F.round("total_revenue", 2))
         return in_cents.select(*_SESSION_COLUMNS)
 

@@ -25,9 +25,10 @@ from convolytics.functions.text import words
 from convolytics.functions.times import SECOND, elapsed, latest_time
 from convolytics.learning import models
 from convolytics.learning.kmeans import SEED
+from convolytics.operators.cleaning import clean_log, clean_timeline
 from convolytics.operators.ordering import top_rows
 from convolytics.operators.sessions import SESSION_GAP
-from convolytics.schemas import PAIR
+from convolytics.schemas import PAIR, TIMELINE
 from convolytics.sources.tables import small_table, write_parquet
 from convolytics.sources.workspace import materialize
 
@@ -63,12 +64,11 @@ def _patterns(opening_messages: int = OPENING_MESSAGES) -> dict[str, Column]:
 
 
 def opening_examples(
-    clean: DataFrame, opening_messages: int = OPENING_MESSAGES, test_period: timedelta = TEST_PERIOD
+    log: DataFrame, opening_messages: int = OPENING_MESSAGES, test_period: timedelta = TEST_PERIOD
 ) -> DataFrame:
     """One checkpointed row per pair: ``is_test``, ``bought``, timing patterns and ``terms``."""
-    order = ["datetime", "msg_id"]
-    visible = clean.select("msg_id", *PAIR, "datetime", "fan_message", "chatter_message").distinct()
-    earlier = F.lag("datetime").over(Window.partitionBy(*PAIR).orderBy(*order))
+    visible = clean_timeline(log, "fan_message", "chatter_message", keep_copies=False)
+    earlier = F.lag("datetime").over(Window.partitionBy(*PAIR).orderBy(*TIMELINE))
 
     def said_by(side: str) -> Column:
         text = F.concat_ws(" ", F.collect_list(f"{side}_message"))
@@ -76,7 +76,7 @@ def opening_examples(
 
     patterns = _patterns(opening_messages)
     features = (
-        top_rows(visible, PAIR, order, opening_messages, "position")
+        top_rows(visible, PAIR, TIMELINE, opening_messages, "position")
         .withColumn("gap", elapsed(earlier, "datetime", SECOND))
         .groupBy(*PAIR)
         .agg(
@@ -84,7 +84,7 @@ def opening_examples(
             *[F.zeroifnull(value.cast("double")).alias(name) for name, value in patterns.items()],
         )
     )
-    outcomes = clean.groupBy(*PAIR).agg(
+    outcomes = clean_log(log).groupBy(*PAIR).agg(
         F.bool_or(messages.is_purchase()).alias("bought"),
         F.min("datetime").alias("first_time"),
         F.max("datetime").alias("last_time"),

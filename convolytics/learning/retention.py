@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from convolytics.functions import messages
 from convolytics.functions.times import DAY, elapsed, latest_time
 from convolytics.learning import models
-from convolytics.operators.engagement import timeline
+from convolytics.operators.cleaning import clean_log, clean_timeline
 from convolytics.operators.joins import look_up
-from convolytics.schemas import PAIR
+from convolytics.schemas import PAIR, TIMELINE
 from convolytics.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -71,23 +71,23 @@ def _churn_examples(days: DataFrame, days_back: int, horizon: int) -> DataFrame:
 
 
 def predict_churn(
-    clean: DataFrame, model_path: str, horizon: int = CHURN_DAYS
+    log: DataFrame, model_path: str, horizon: int = CHURN_DAYS
 ) -> tuple[DataFrame, models.Quality]:
     """Score the fans who were active ``horizon`` days before the log ends, and check the scores.
 
     The model learns from the same question asked one horizon earlier, so neither its features nor
     its labels touch a row after the cutoff.
     """
-    cutoff = latest_time(clean, "datetime") - F.lit(horizon * DAY)
+    cutoff = latest_time(clean_log(log), "datetime") - F.lit(horizon * DAY)
+    length = F.length("fan_message").alias("chars")
     chars = F.col("chars")
     days = materialize(
-        timeline(clean, chars=F.length("fan_message"), bought=messages.is_purchase())
-        .distinct()
+        clean_timeline(log, length, "purchased", keep_copies=False)
         .groupBy(*PAIR, F.floor(elapsed("datetime", cutoff, DAY)).alias("age"))
         .agg(
             F.count(chars).alias("messages"),
             F.sum(F.log1p(chars)).alias("log_chars"),
-            F.count_if("bought").alias("purchases"),
+            F.count_if("purchased").alias("purchases"),
             F.max(F.when(chars.isNotNull(), F.col("datetime"))).alias("last_written"),
         )
     )
@@ -109,29 +109,26 @@ def predict_churn(
     return scored, quality
 
 
-def predict_early_value(clean: DataFrame, model_path: str) -> DataFrame:
+def predict_early_value(log: DataFrame, model_path: str) -> DataFrame:
     """Estimate from a pair's first week what it earns in the rest of its first month.
 
     Only pairs whose first month is over are listed. The latest month of them is held out as a test.
     """
+    clean = clean_log(log)
     spans = materialize(
         clean.groupBy(*PAIR).agg(F.min("datetime").alias("start"), F.max("datetime").alias("end"))
     )
     now, start, month = latest_time(spans, "end"), F.col("start"), F.lit(FIRST_MONTH)
     starts = spans.where(start + month <= now).select(*PAIR, start)
-    rows = timeline(
-        clean,
-        revenue=messages.or_zero("revenue"),
-        bought=messages.is_purchase(),
-        offer=messages.is_offer(),
-    )
+    revenue = messages.or_zero("revenue").alias("revenue")
+    rows = clean.select(*PAIR, *TIMELINE, "price", "purchased", revenue)
 
     early, age = F.col("datetime") <= start + F.lit(FIRST_WEEK), elapsed(start, "datetime", DAY)
     amounts = {
         "messages": F.count_if(early),
         "late_messages": F.count_if(early & (age > 4)),
-        "offers": F.count_if(early & F.col("offer")),
-        "purchases": F.count_if(early & F.col("bought")),
+        "offers": F.count_if(early & messages.is_offer()),
+        "purchases": F.count_if(early & messages.is_purchase()),
         "spent": F.greatest(F.sum(F.when(early, F.col("revenue"))), F.lit(0.0)),
         "last_seen_day": F.max(F.when(early, age)),
         "active_days": F.size(F.collect_set(F.when(early, F.floor(age)))),

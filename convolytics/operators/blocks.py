@@ -18,11 +18,13 @@ from convolytics.functions.times import epoch_micros
 from convolytics.schemas import PAIR, TIMELINE
 
 BLOCK = "_block"
-MIN_BLOCK_ROWS = 500
+MIN_BLOCK_ROWS = 125
 
-_BLOCKS_PER_CORE = 8
-_MAX_BLOCKS = 16_384
-_PROBES_PER_BLOCK = 32
+# Blocks are hashed to tasks, so it takes many of them per task to even out.
+_BLOCKS_PER_CORE = 32
+_CROWDED_BLOCKS = 8
+_MAX_BLOCKS = 65_536
+_PROBES_PER_BLOCK = 8
 _PROBES_PER_TASK = 1_024
 _COPIES_PER_BATCH = 10_000
 # Cuts are doubles, which hold integers exactly up to this many bits.
@@ -49,7 +51,7 @@ def with_blocks(
 ) -> DataFrame:
     """Add, if any group needs it, a block number that rises with the non-null columns ``order``.
 
-    A value that fills more than two blocks is *crowded*. Crowded groups are cut along the first
+    A value that fills more than a few blocks is *crowded*. Crowded groups are cut along the first
     order column, a crowded value there along the next, and so on. Rows that are crowded in every
     column are copies; they are dealt out evenly or, without ``keep_copies``, reduced to one. So a
     busy pair, a burst at one instant and an endlessly redelivered message all end up spread out.
@@ -104,7 +106,8 @@ def _block_count(rows: DataFrame) -> int:
     """Enough blocks for all cores, and for all shuffle partitions of a cluster yet to grow."""
     spark = rows.sparkSession
     for_cores = _BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism
-    return min(max(for_cores, 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))), _MAX_BLOCKS)
+    for_partitions = _CROWDED_BLOCKS * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(for_cores, for_partitions), _MAX_BLOCKS)
 
 
 def _key_axis(keys: Sequence[str]) -> Column:
@@ -133,7 +136,7 @@ def _probe(
 
 def _crowded(values: np.ndarray, weights: np.ndarray, block_rows: float) -> list[float]:
     distinct, positions = np.unique(values, return_inverse=True)
-    heavy = np.bincount(positions, weights) > 2 * block_rows
+    heavy = np.bincount(positions, weights) > _CROWDED_BLOCKS * block_rows
     return distinct[heavy & (np.abs(distinct) < 2**_EXACT_BITS)].tolist()
 
 

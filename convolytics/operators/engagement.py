@@ -1,4 +1,7 @@
-"""How fans respond: what precedes a purchase, when they answer, and signs that they are leaving."""
+"""How fans respond: what precedes a purchase, when they answer, and signs that they are leaving.
+
+Each function takes the raw log and works on its clean rows.
+"""
 
 from datetime import timedelta
 
@@ -7,24 +10,20 @@ from pyspark.sql import functions as F
 
 from convolytics.functions import messages
 from convolytics.functions.times import SECOND, elapsed, latest_time, time_slot
-from convolytics.operators.joins import look_up
+from convolytics.operators.blocks import block_key
+from convolytics.operators.cleaning import clean_log, clean_timeline
 from convolytics.operators.ordering import with_previous
-from convolytics.operators.sessions import JOIN_SLOT, SESSION_GAP, summarise_sessions
+from convolytics.operators.sessions import SESSION_GAP, summarise_sessions
 from convolytics.schemas import PAIR
 from convolytics.sources.workspace import materialize
 
 
-def timeline(clean: DataFrame, **columns: Column) -> DataFrame:
-    """Each row's id, pair and time, and of the rest only the given columns."""
-    extras = [value.alias(name) for name, value in columns.items()]
-    return clean.select("msg_id", *PAIR, "datetime", *extras)
-
-
-def purchase_context(clean: DataFrame, depth: int = 3, gap: timedelta = SESSION_GAP) -> DataFrame:
+def purchase_context(log: DataFrame, depth: int = 3, gap: timedelta = SESSION_GAP) -> DataFrame:
     """The up to ``depth`` messages directly before every purchase in its session."""
-    rows = timeline(clean, message=messages.merged_message(), bought=messages.is_purchase())
+    message = messages.merged_message().alias("message")
+    rows = clean_timeline(log, message, "purchased", keep_copies=False)
     preceded = with_previous(rows, F.struct("msg_id", "datetime", "message"), depth)
-    steps = preceded.where("bought").select(
+    steps = preceded.where("purchased").select(
         F.col("msg_id").alias("purchase_msg_id"),
         *PAIR,
         F.array_prepend("previous.datetime", F.col("datetime")).alias("times"),
@@ -42,14 +41,17 @@ def purchase_context(clean: DataFrame, depth: int = 3, gap: timedelta = SESSION_
     )
 
 
-def warning_signals(clean: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def warning_signals(log: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Compare the length and speed of a fan's messages in their last session with earlier ones.
 
     An answer is a fan message directly after a chatter message in the same session. Only sessions
     in which the fan wrote count, and a pair needs two of them.
     """
-    rows = timeline(
-        clean, chars=F.length("fan_message"), prompts=F.col("chatter_message").isNotNull()
+    rows = clean_timeline(
+        log,
+        F.length("fan_message").alias("chars"),
+        F.col("chatter_message").isNotNull().alias("prompts"),
+        keep_copies=False,
     )
     previous, chars = F.col("previous")[0], F.col("chars")
     wait = elapsed(previous["datetime"], "datetime", SECOND)
@@ -89,29 +91,27 @@ def warning_signals(clean: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     )
 
 
-def answered_prompts(clean: DataFrame, patience: timedelta = SESSION_GAP) -> DataFrame:
+def answered_prompts(log: DataFrame, patience: timedelta = SESSION_GAP) -> DataFrame:
     """Every chatter message's pair and time, and whether the fan wrote within ``patience`` after.
 
-    Time slots are no wider than the patience, so it is enough to know the fan's last message in
-    the prompt's slot and their first one after it.
+    Time slots are as wide as the patience, so it is enough to know the fan's last message in the
+    prompt's slot and their first one in the next.
     """
-    slotted = clean.withColumn("slot", time_slot("datetime", min(patience, JOIN_SLOT)))
     time = F.col("datetime")
-    fan_time = F.when(F.col("fan_message").isNotNull(), time)
-    later_slots = (
-        Window.partitionBy(*PAIR).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+    rows = clean_timeline(
+        log,
+        time_slot(time, patience).alias("slot"),
+        F.when(F.col("fan_message").isNotNull(), time).alias("fan_time"),
+        F.col("chatter_message").isNotNull().alias("prompts"),
     )
-    fan_activity = materialize(
-        slotted.groupBy(*PAIR, "slot")
-        .agg(F.min(fan_time).alias("first"), F.max(fan_time).alias("last"))
-        .withColumn("next", F.min("first").over(later_slots))
-        .drop("first")
+    key, slots = [*block_key(rows, PAIR), "slot"], Window.partitionBy(*PAIR).orderBy("slot")
+    fan_activity = rows.groupBy(key).agg(
+        F.max(F.max("fan_time")).over(slots.rangeBetween(0, 0)).alias("last"),
+        F.min(F.min("fan_time")).over(slots.rangeBetween(1, 1)).alias("next"),
     )
     answered = (F.col("last") > time) | (F.col("next") <= time + F.lit(patience))
-    prompts = slotted.where(F.col("chatter_message").isNotNull())
-    return look_up(prompts, fan_activity, [*PAIR, "slot"]).select(
-        *PAIR, "datetime", answered.eqNullSafe(True).alias("answered")
-    )
+    prompts = rows.where("prompts").join(fan_activity, key)
+    return prompts.select(*PAIR, "datetime", answered.eqNullSafe(True).alias("answered"))
 
 
 def _per_hour(prompts: DataFrame, *periods: Column) -> DataFrame:
@@ -131,15 +131,15 @@ def _best_of(per_hour: DataFrame) -> DataFrame:
     )
 
 
-def best_hours(clean: DataFrame) -> DataFrame:
+def best_hours(log: DataFrame) -> DataFrame:
     """The hour of day at which each fan answers most reliably; ties go to the better tried one."""
-    return _best_of(_per_hour(answered_prompts(clean)))
+    return _best_of(_per_hour(answered_prompts(log)))
 
 
-def backtest_hours(clean: DataFrame, test_period: timedelta = timedelta(days=30)) -> DataFrame:
+def backtest_hours(log: DataFrame, test_period: timedelta = timedelta(days=30)) -> DataFrame:
     """Per account, whether hours picked from earlier prompts were answered better afterwards."""
-    is_later = F.col("datetime") > latest_time(clean, "datetime") - F.lit(test_period)
-    per_hour = materialize(_per_hour(answered_prompts(clean), is_later.alias("is_later")))
+    is_later = F.col("datetime") > latest_time(clean_log(log), "datetime") - F.lit(test_period)
+    per_hour = materialize(_per_hour(answered_prompts(log), is_later.alias("is_later")))
     picked = _best_of(per_hour.where(~F.col("is_later"))).select(*PAIR, "best_hour")
     on_time = F.col("hour") == F.col("best_hour")
 

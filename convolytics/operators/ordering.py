@@ -10,14 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from convolytics.operators.blocks import (
-    BLOCK,
-    block_key,
-    has_blocks,
-    is_split,
-    with_blocks,
-    without_copies,
-)
+from convolytics.operators.blocks import BLOCK, block_key, has_blocks, is_split, with_blocks
 from convolytics.schemas import PAIR, TIMELINE
 from convolytics.sources.tables import small_table
 from convolytics.sources.workspace import materialize
@@ -26,23 +19,18 @@ from convolytics.sources.workspace import materialize
 _INDEX_BITS = 33
 
 
-def with_previous(
-    messages: DataFrame, value: Column, depth: int = 1, keep_copies: bool = False
-) -> DataFrame:
-    """Add ``previous``: the value on each of the pair's last ``depth`` rows, nearest first.
+def with_previous(blocked: DataFrame, value: Column, depth: int = 1) -> DataFrame:
+    """Add ``previous``: the value on each of the pair's last ``depth`` messages, nearest first.
 
-    Rows are ordered by time, then id. Redelivered copies are dropped unless ``keep_copies`` is set.
     Only a block's first rows look beyond it, and only at the last rows of earlier blocks, so those
     edges alone go through a window over the whole pair.
     """
-    blocked = with_blocks(messages, PAIR, TIMELINE, keep_copies)
     in_block = Window.partitionBy(block_key(blocked, PAIR)).orderBy(*TIMELINE)
 
     def look_back(window: WindowSpec) -> Column:
         return F.array(*[F.lag(value, step).over(window) for step in range(1, depth + 1)])
 
-    kept = blocked if keep_copies else without_copies(blocked)
-    preceded = kept.withColumn("previous", look_back(in_block))
+    preceded = blocked.withColumn("previous", look_back(in_block))
     if not has_blocks(blocked):
         return preceded
 
@@ -53,7 +41,7 @@ def with_previous(
     edges = marked.where(is_split() & (opens | F.col("_closes")))
     mended = edges.withColumn("previous", look_back(in_pair)).where(opens)
     whole = marked.where(~(is_split() & opens)).unionByName(mended)
-    return whole.select(*messages.columns, "previous")
+    return whole.drop(BLOCK, "_position", "_closes")
 
 
 def with_running_total(
@@ -142,20 +130,26 @@ def cut_texts(
     )
 
 
-def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in a total order, without a single-partition window.
+def with_overall_total(
+    rows: DataFrame, order: Sequence[Column | str], name: str, amount: Column | None = None
+) -> DataFrame:
+    """Add the running total of ``amount`` over all rows in a total order, or else number them.
 
-    The sorted rows are checkpointed because range bounds are sampled and could differ if they were
-    computed again. Only one count per partition is collected.
+    No single-partition window is needed: only one sum per partition is collected. The sorted rows
+    are checkpointed because range bounds are sampled and could differ if computed again.
     """
     placed = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     placed = placed.withColumn("_part", F.shiftright("_id", _INDEX_BITS))
-    sizes = sorted(placed.groupBy("_part").count().collect())
-    firsts = accumulate((size for _, size in sizes), initial=1)
-    shifts = [(part, first - (part << _INDEX_BITS)) for (part, _), first in zip(sizes, firsts)]
-    per_partition = F.broadcast(small_table(rows.sparkSession, shifts, "_part long, _shift long"))
-    numbered = placed.join(per_partition, "_part").withColumn(name, F.col("_id") + F.col("_shift"))
-    return numbered.drop("_id", "_part", "_shift")
+    if amount is None:
+        size, so_far = F.count("*"), F.col("_id") % 2**_INDEX_BITS + 1
+    else:
+        size, so_far = F.sum(amount), F.sum(amount).over(Window.partitionBy("_part").orderBy("_id"))
+
+    sizes = dict(sorted(placed.groupBy("_part").agg(size).collect()))
+    offsets = zip(sizes, accumulate(sizes.values(), initial=0))
+    per_partition = small_table(rows.sparkSession, offsets, "_part long, _offset long")
+    joined = placed.join(F.broadcast(per_partition), "_part")
+    return joined.select(*rows.columns, (F.col("_offset") + so_far).alias(name))
 
 
 def top_rows(

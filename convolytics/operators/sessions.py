@@ -1,8 +1,8 @@
 """Sessions: a pair's clean messages, split wherever it pauses for longer than the gap.
 
-Messages are never sorted to find sessions. Two messages in one time slot as wide as the gap always
-share a session, so rows are aggregated per slot before the shuffle, and only those summaries are
-chained. However busy a pair is, it has at most six of them a day.
+Two messages in one time slot as wide as the gap always share a session. So rows are summarised per
+slot, before any shuffle where possible, and only those *spans* are chained into sessions. However
+busy a pair is, it has about six of them a day.
 """
 
 import math
@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from convolytics.functions import messages
 from convolytics.functions.times import DAY, HOUR, SECOND, elapsed, time_slot, whole_periods
-from convolytics.operators import ordering
-from convolytics.operators.joins import look_up
-from convolytics.schemas import CONVERSATION_FEATURES, PAIR, SESSION_KEY
-from convolytics.sources.workspace import materialize
+from convolytics.operators.blocks import block_key
+from convolytics.operators.cleaning import clean_timeline
+from convolytics.operators.ordering import with_overall_total
+from convolytics.schemas import CONVERSATION_FEATURES, PAIR, SESSION_KEY, TIMELINE
 
 SESSION_GAP = timedelta(hours=4)
 ACTIVE_WINDOW = timedelta(days=2)
 TRIAL_GAPS = tuple(hours * HOUR for hours in (0.5, 1, 2, 4, 8, 24))
-# Rows are joined to facts about their time on pair and slot; narrower slots spread a pair further.
-JOIN_SLOT = HOUR
+
+_TEXTS = ["fan_message", "chatter_message"]
 
 # An output column's aggregate and its per-row input. The aggregate is also used to combine partial
 # results, so it must be one like sum, min or max.
@@ -41,48 +41,59 @@ def standard_measures() -> Measures:
     }
 
 
-def session_inputs(clean: DataFrame) -> DataFrame:
-    """Just what the standard measures need, to shuffle in place of rows with their texts."""
+def measured_columns() -> list[Column | str]:
+    """Just what the standard measures read, to shuffle in place of rows with their texts."""
     wordless = F.when(F.col("fan_message").isNotNull(), "").alias("fan_message")
-    return clean.select("msg_id", *PAIR, "datetime", wordless, "purchased", "revenue")
+    return [wordless, "purchased", "revenue"]
 
 
-def slot_spans(
-    clean: DataFrame, gap: timedelta = SESSION_GAP, measures: Measures | None = None
-) -> DataFrame:
-    """Partial sessions: one per pair and time slot that has messages."""
-    measures = measures or standard_measures()
-    spans = clean.groupBy(*PAIR, time_slot("datetime", gap).alias("_slot")).agg(
+def _with_slot(rows: DataFrame, gap: timedelta) -> tuple[DataFrame, list[str]]:
+    """The rows with their time slot, and the columns that identify a span."""
+    return rows.withColumn("_slot", time_slot("datetime", gap)), [*block_key(rows, PAIR), "_slot"]
+
+
+def _spans(slotted: DataFrame, span_key: list[str], measures: Measures) -> DataFrame:
+    return slotted.groupBy(span_key).agg(
         F.min("datetime").alias("session_start"),
         F.max("datetime").alias("session_end"),
         *[combine(value).alias(name) for name, (combine, value) in measures.items()],
     )
-    return spans.drop("_slot")
+
+
+def slot_spans(
+    clean: DataFrame, gap: timedelta = SESSION_GAP, measures: Measures | None = None
+) -> DataFrame:
+    """Partial sessions: one per pair and time slot that has messages."""
+    return _spans(*_with_slot(clean, gap), measures or standard_measures()).drop("_slot")
+
+
+def _reach(keys: Sequence[str], *order: str) -> Column:
+    """The latest time in the group's earlier spans."""
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.max("session_end").over(earlier)
 
 
 def chain_spans(spans: DataFrame, gap: timedelta, keys: Sequence[str]) -> DataFrame:
     """Move each span's ``session_start`` back to the start of the session that it belongs to."""
     by_start = Window.partitionBy(*keys).orderBy("session_start")
-    reach = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("session_start") <= reach + F.lit(gap)
+    continues = F.col("session_start") <= _reach(keys, "session_start") + F.lit(gap)
     opening = F.when(continues, None).otherwise(F.col("session_start"))
     opened = spans.withColumn("_opening", opening)
     return opened.withColumn("session_start", F.max("_opening").over(by_start)).drop("_opening")
 
 
+def _combine(chained: DataFrame, measures: Measures) -> DataFrame:
+    return chained.groupBy(*SESSION_KEY).agg(
+        F.max("session_end").alias("session_end"),
+        *[combine(name).alias(name) for name, (combine, _) in measures.items()],
+    )
+
+
 def merge_spans(
     spans: DataFrame, gap: timedelta = SESSION_GAP, measures: Measures | None = None
 ) -> DataFrame:
     """Combine partial sessions, which may overlap, into whole ones."""
-    measures = measures or standard_measures()
-    return (
-        chain_spans(spans, gap, PAIR)
-        .groupBy(*SESSION_KEY)
-        .agg(
-            F.max("session_end").alias("session_end"),
-            *[combine(name).alias(name) for name, (combine, _) in measures.items()],
-        )
-    )
+    return _combine(chain_spans(spans, gap, PAIR), measures or standard_measures())
 
 
 def summarise_sessions(
@@ -93,97 +104,115 @@ def summarise_sessions(
     return merge_spans(slot_spans(clean, gap, measures), gap, measures)
 
 
-def number_sessions(sessions: DataFrame) -> DataFrame:
-    """Add ``conversation_id``, whose number runs from 1 over all pairs and never restarts."""
-    numbered = ordering.with_row_number(sessions, SESSION_KEY, "session_no")
-    label = F.concat(messages.pair_label(), F.lit("_conv_"), F.col("session_no").cast("string"))
-    return numbered.withColumn("conversation_id", label)
+def _conversation_id(number: Column) -> Column:
+    """The number runs from 1 over the sessions of all pairs and never restarts."""
+    return F.concat(messages.pair_label(), F.lit("_conv_"), number.cast("string"))
+
+
+def _first_purchase_of_session() -> Column:
+    return F.min("first_purchase_time").over(Window.partitionBy(*SESSION_KEY))
 
 
-def attach_sessions(rows: DataFrame, sessions: DataFrame, gap: timedelta) -> DataFrame:
-    """Give each clean row the columns of its session in a stored table, or drop it if unlisted.
+def _sessions_with_run_up(log: DataFrame, gap: timedelta) -> DataFrame:
+    """Sessions with ``run_up``, their rows strictly before the first purchase, if there is one.
 
-    A slot no wider than the gap holds at most one of a pair's sessions, which turns the range join
-    into an equi-join that spreads a busy pair over all its slots.
+    Those are all rows of the earlier spans, and the run-up of the span that holds the purchase.
     """
-    width = min(gap, JOIN_SLOT)
-    covered = F.sequence(time_slot("session_start", width), time_slot("session_end", width))
-    slots = sessions.withColumn("_slot", F.explode(covered))
-    slotted = rows.withColumn("_slot", time_slot("datetime", width))
-    return look_up(slotted, slots, [*PAIR, "_slot"]).drop("_slot")
+    rows, span_key = _with_slot(clean_timeline(log, *measured_columns()), gap)
+    purchase_time = F.when(messages.is_purchase(), F.col("datetime"))
+    is_early = F.col("datetime") < F.min(purchase_time).over(Window.partitionBy(span_key))
+    marked = rows.repartition(*block_key(rows, PAIR)).withColumn("is_early", is_early)
+    measures = {**standard_measures(), "run_up": (F.sum, F.col("is_early").cast("int"))}
+
+    chained = chain_spans(_spans(marked, span_key, measures), gap, PAIR)
+    first = _first_purchase_of_session()
+    run_up = F.when(F.col("session_end") < first, F.col("row_count")).when(
+        F.col("first_purchase_time") == first, F.col("run_up")
+    )
+    return _combine(chained.withColumn("run_up", run_up), measures)
 
 
 def conversation_features(
-    clean: DataFrame, gap: timedelta = SESSION_GAP, active_window: timedelta = ACTIVE_WINDOW
+    log: DataFrame, gap: timedelta = SESSION_GAP, active_window: timedelta = ACTIVE_WINDOW
 ) -> DataFrame:
-    """Revenue, engagement and recency per session.
+    """Clean a log and compute revenue, engagement and recency per session.
 
     "Now" is the latest clean time, not the clock. ``message_count`` counts only the fan's messages,
     so a purchase in a session where the fan said nothing has an infinite ``purchase_rate``.
     """
-    sessions = number_sessions(summarise_sessions(clean, gap))
+    sessions = with_overall_total(_sessions_with_run_up(log, gap), SESSION_KEY, "number")
     now = sessions.agg(F.max("session_end")).scalar()
-    bought = F.col("first_purchase_time").isNotNull()
-
-    run_ups = sessions.where(bought).select(
-        *SESSION_KEY, "session_no", F.col("first_purchase_time").alias("session_end")
-    )
-    before_purchase = (
-        attach_sessions(clean.select(*PAIR, "datetime"), run_ups, gap)
-        .groupBy("session_no")
-        .agg(
-            F.count_if(F.col("datetime") < F.col("session_end")).alias(
-                "messages_before_first_purchase"
-            )
-        )
-    )
-
-    rate = F.try_divide("num_purchases", "message_count")
-    features = sessions.join(before_purchase, "session_no", "left").withColumns(
+    silent_rate = F.when(F.col("num_purchases") > 0, math.inf).otherwise(0.0)
+    rate = F.coalesce(F.try_divide("num_purchases", "message_count"), silent_rate)
+    features = sessions.withColumns(
         {
+            "conversation_id": _conversation_id(F.col("number")),
             "conversation_start": F.col("session_start"),
             "conversation_end": F.col("session_end"),
             "duration_hours": elapsed("session_start", "session_end", HOUR),
-            "purchase_rate": F.coalesce(rate, F.when(bought, math.inf).otherwise(0.0)),
+            "purchase_rate": rate,
             "days_since_last_message": whole_periods("session_end", now, DAY),
             "is_active": F.col("session_end") + F.lit(active_window) >= now,
             "time_to_first_purchase_hours": elapsed("session_start", "first_purchase_time", HOUR),
+            "messages_before_first_purchase": F.col("run_up"),
         }
     )
     return features.select(*CONVERSATION_FEATURES.names)
 
 
-def with_gaps(clean: DataFrame) -> DataFrame:
-    """Each row's id, pair, time and ``gap_seconds`` since the pair's previous row, if any."""
-    timeline = clean.select("msg_id", *PAIR, "datetime")
-    preceded = ordering.with_previous(timeline, F.col("datetime"), keep_copies=True)
-    gap = elapsed(F.col("previous")[0], "datetime", SECOND)
-    return preceded.select(*timeline.columns, gap.alias("gap_seconds"))
+def sessionize(log: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Tag every clean row with its gap, whether it starts a session, and its conversation id.
 
+    The spans tell each block how many sessions came before it and when its pair last wrote; from
+    there the block counts on by itself.
+    """
+    rows = clean_timeline(log)
+    key = block_key(rows, PAIR)
+
+    def starts_after(time: str, earlier: Column) -> Column:
+        return F.coalesce(F.col(time) > earlier + F.lit(gap), F.lit(True))
+
+    opens = starts_after("session_start", _reach(PAIR, *key, "session_start"))
+    per_block = (
+        _spans(*_with_slot(rows, gap), measures={})
+        .withColumn("opens", opens)
+        .groupBy(key)
+        .agg(F.count_if("opens").alias("opened"), F.max("session_end").alias("session_end"))
+        .withColumn("lead_in", _reach(PAIR, *key))
+    )
+    counted = with_overall_total(per_block, key, "opened_so_far", F.col("opened"))
 
-def sessionize(clean: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Tag every clean row with its gap, whether it starts a session, and its conversation id."""
-    sessions = number_sessions(summarise_sessions(clean, gap).select(*SESSION_KEY, "session_end"))
-    starts = F.coalesce(F.col("gap_seconds") > gap.total_seconds(), F.lit(True))
-    return attach_sessions(with_gaps(clean), sessions, gap).select(
-        "msg_id",
-        *PAIR,
-        "datetime",
-        "gap_seconds",
-        starts.alias("new_conversation_start"),
-        "conversation_id",
+    in_block = Window.partitionBy(key).orderBy(*TIMELINE)
+    previous = F.coalesce(F.lag("datetime").over(in_block), "lead_in")
+    starts = starts_after("datetime", F.col("previous"))
+    number = F.col("opened_so_far") - F.col("opened") + F.count_if(starts).over(in_block)
+    return (
+        rows.join(counted, key)
+        .withColumn("previous", previous)
+        .select(
+            "msg_id",
+            *PAIR,
+            "datetime",
+            elapsed("previous", "datetime", SECOND).alias("gap_seconds"),
+            starts.alias("new_conversation_start"),
+            _conversation_id(number).alias("conversation_id"),
+        )
     )
 
 
-def purchasing_messages(clean: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """The rows of sessions with a purchase, marked if they came strictly before the first one."""
-    buying = summarise_sessions(clean, gap).where(F.col("first_purchase_time").isNotNull())
-    return attach_sessions(clean, materialize(buying), gap).select(
+def purchasing_messages(log: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The clean rows of sessions with a purchase, marked if strictly before the first one."""
+    rows, span_key = _with_slot(clean_timeline(log, *_TEXTS, "purchased", "revenue"), gap)
+    buying_spans = (
+        chain_spans(_spans(rows, span_key, standard_measures()), gap, PAIR)
+        .withColumn("first_purchase_time", _first_purchase_of_session())
+        .where(F.col("first_purchase_time").isNotNull())
+    )
+    return rows.join(buying_spans, span_key).select(
         "msg_id",
         *PAIR,
         "datetime",
-        "fan_message",
-        "chatter_message",
+        *_TEXTS,
         "session_start",
         "first_purchase_time",
         (F.col("datetime") < F.col("first_purchase_time")).alias("before_purchase"),

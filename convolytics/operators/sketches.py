@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convolytics.functions.text import STOP_WORDS, is_content_word, words
+from convolytics.functions.times import SECOND, elapsed
+from convolytics.operators.cleaning import clean_timeline
 from convolytics.operators.joins import look_up
-from convolytics.operators.ordering import top_rows
-from convolytics.operators.sessions import SESSION_GAP, with_gaps
+from convolytics.operators.ordering import top_rows, with_previous
+from convolytics.operators.sessions import SESSION_GAP
 from convolytics.sources.workspace import materialize
 
 _GAP_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -33,10 +35,10 @@ def audience_counts(clean: DataFrame, precision: int = 13) -> DataFrame:
     ).drop("fans")
 
 
-def gap_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Quantiles of the pauses between a pair's messages, off by at most ``1/accuracy`` in rank."""
-    gap = F.col("gap_seconds")
-    gaps = with_gaps(clean).where(gap.isNotNull())
+def gap_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Quantiles of the pauses between a pair's clean rows, within ``1 / accuracy`` in rank."""
+    gap = elapsed(F.col("previous")[0], "datetime", SECOND)
+    gaps = with_previous(clean_timeline(log), F.col("datetime")).where(gap.isNotNull())
     estimates = F.percentile_approx(gap, list(_GAP_QUANTILES.values()), accuracy)
     return gaps.groupBy("model_name").agg(
         F.count("*").alias("gap_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from convolytics.functions import messages
 from convolytics.functions.text import STOP_WORDS, is_content_word, words
-from convolytics.operators.engagement import timeline
+from convolytics.operators.cleaning import clean_timeline
 from convolytics.operators.ordering import top_rows, with_previous
 from convolytics.operators.sessions import SESSION_GAP
 from convolytics.operators.stages import label_stages
@@ -53,14 +53,18 @@ def distinctive_words(texts: DataFrame, count: int = 10, smoothing: int = 20) ->
 
 
 def trigger_words(
-    clean: DataFrame,
+    log: DataFrame,
     min_offers: int = 10,
     stop_words: Sequence[str] = STOP_WORDS,
     gap: timedelta = SESSION_GAP,
 ) -> DataFrame:
     """Per word, how often offers are bought when it is in them or in the message just before."""
-    rows = timeline(
-        clean, text=messages.both_texts(), offer=messages.is_offer(), bought=messages.is_purchase()
+    rows = clean_timeline(
+        log,
+        messages.both_texts().alias("text"),
+        messages.is_offer().alias("offer"),
+        messages.is_purchase().alias("bought"),
+        keep_copies=False,
     )
     previous = F.col("previous")[0]
     lead_in = F.when(F.col("datetime") <= previous["datetime"] + F.lit(gap), previous["text"])

@@ -4,31 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from convolytics.operators import audiences, engagement, pairs, sketches, vocabulary
 from convolytics.plans.inputs import load_clean
+from convolytics.sources.tables import load
 
 
 def pre_purchase_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three messages right before every purchase."""
-    return engagement.purchase_context(load_clean(spark, data_dir))
+    return engagement.purchase_context(load(spark, data_dir, "chat_log"))
 
 
 def purchase_trigger_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which words in an offer, or in the message before it, go with the offer being bought."""
-    return vocabulary.trigger_words(load_clean(spark, data_dir))
+    return vocabulary.trigger_words(load(spark, data_dir, "chat_log"))
 
 
 def churn_warning_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fan's latest session shows shorter messages or slower answers than before."""
-    return engagement.warning_signals(load_clean(spark, data_dir))
+    return engagement.warning_signals(load(spark, data_dir, "chat_log"))
 
 
 def best_contact_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour of the day at which each fan is most likely to answer."""
-    return engagement.best_hours(load_clean(spark, data_dir))
+    return engagement.best_hours(load(spark, data_dir, "chat_log"))
 
 
 def contact_hour_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether hours recommended 30 days ago have been answered better than others since."""
-    return engagement.backtest_hours(load_clean(spark, data_dir))
+    return engagement.backtest_hours(load(spark, data_dir, "chat_log"))
 
 
 def top_fans_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def approx_audience_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the pauses between messages, to check the four-hour rule against."""
-    return sketches.gap_quantiles(load_clean(spark, data_dir))
+    return sketches.gap_quantiles(load(spark, data_dir, "chat_log"))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:

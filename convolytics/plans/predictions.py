@@ -3,37 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from convolytics.learning import purchases, retention
-from convolytics.plans.inputs import load_clean
+from convolytics.sources.tables import load
 from convolytics.sources.workspace import new_folder
 
 
 def purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's probability of ever buying, from its first ten messages."""
-    examples = purchases.opening_examples(load_clean(spark, data_dir))
+    examples = purchases.opening_examples(load(spark, data_dir, "chat_log"))
     scored, _ = purchases.predict_purchases(examples, new_folder(spark, "purchase-model"))
     return scored
 
 
 def purchase_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression, boosted trees and a small neural network on one time-based split."""
-    examples = purchases.opening_examples(load_clean(spark, data_dir))
+    examples = purchases.opening_examples(load(spark, data_dir, "chat_log"))
     return purchases.compare_approaches(examples, new_folder(spark, "purchase-predictions"))
 
 
 def purchase_prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For chatters: the words and timing patterns that raised or lowered each prediction most."""
-    examples = purchases.opening_examples(load_clean(spark, data_dir))
+    examples = purchases.opening_examples(load(spark, data_dir, "chat_log"))
     return purchases.explain_purchases(examples, new_folder(spark, "purchase-model"))
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which recently active fans will stay silent for 30 days, checked on the log's last 30."""
-    clean = load_clean(spark, data_dir)
-    scored, _ = retention.predict_churn(clean, new_folder(spark, "churn-model"))
+    log = load(spark, data_dir, "chat_log")
+    scored, _ = retention.predict_churn(log, new_folder(spark, "churn-model"))
     return scored
 
 
 def early_value_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each relationship will earn in the rest of its first month, from its first week."""
-    clean = load_clean(spark, data_dir)
-    return retention.predict_early_value(clean, new_folder(spark, "early-value-model"))
+    log = load(spark, data_dir, "chat_log")
+    return retention.predict_early_value(log, new_folder(spark, "early-value-model"))

@@ -19,12 +19,12 @@ def conversation_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessionized_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean message with its gap, start flag and globally numbered conversation id."""
-    return sessions.sessionize(load_clean(spark, data_dir))
+    return sessions.sessionize(load(spark, data_dir, "chat_log"))
 
 
 def purchasing_session_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All messages of the sessions that led to a purchase, marking what came before it."""
-    return sessions.purchasing_messages(load_clean(spark, data_dir))
+    return sessions.purchasing_messages(load(spark, data_dir, "chat_log"))
 
 
 def cross_model_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from convolytics.functions import messages
 from convolytics.functions.text import strip
 from convolytics.functions.times import DAY, whole_periods
 from convolytics.operators.joins import look_up
-from convolytics.operators.ordering import top_rows, with_row_number
+from convolytics.operators.ordering import top_rows, with_overall_total
 from convolytics.profiling.prompts import NOT_MENTIONED
 from convolytics.profiling.replies import accepted, parse_replies
 from convolytics.schemas import PAIR, PROFILE_FIELDS
@@ -88,7 +88,7 @@ def pair_coverage(log: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def deal_batches(pending: DataFrame, batch_size: int = 50) -> DataFrame:
     """Queue pairs by their label and cut the queue into numbered batches."""
-    queued = with_row_number(pending, [messages.pair_label(), "fan_id"], "queue_position")
+    queued = with_overall_total(pending, [messages.pair_label(), "fan_id"], "queue_position")
     return queued.withColumn("batch_no", F.ceil(F.col("queue_position") / batch_size))
 
 

@@ -128,3 +128,6 @@ FAN_PROFILES = schema_of(fan_model_id=TEXT, **_PAIR, **_PROFILE)
 INGESTED_LOG = schema_of(line_id=LONG, **_MESSAGE)
 QUARANTINED_LINES = schema_of(line_id=LONG, file_name=TEXT, line=TEXT, reason=TEXT)
 MERGED_LOG = schema_of(**_MESSAGE, update_id=LONG, origin=TEXT)
+INACTIVITY_ALERTS = schema_of(
+    **_PAIR, last_seen=TIME, alert_time=TIME, purchases_so_far=LONG, returned_at=TIME
+)

@@ -13,21 +13,12 @@ from convolytics.operators import sessions
 from convolytics.operators.cleaning import clean_log
 from convolytics.operators.pairs import distinct_pairs
 from convolytics.operators.updates import replace_rows, rows_of_pairs
-from convolytics.schemas import CHAT_LOG, LONG, PAIR, SESSION_KEY, SESSIONS, TEXT, TIME, schema_of
+from convolytics.schemas import CHAT_LOG, INACTIVITY_ALERTS, PAIR, SESSION_KEY, SESSIONS, TIMELINE
 from convolytics.sources.keyed_table import KeyedTable
 from convolytics.sources.workspace import materialize
 from convolytics.streaming.base import UpsertingStreamJob
 from convolytics.streaming.log import once_each
 
-_ALERTS = schema_of(
-    fan_id=TEXT,
-    model_name=TEXT,
-    last_seen=TIME,
-    alert_time=TIME,
-    purchases_so_far=LONG,
-    returned_at=TIME,
-)
-
 
 class SessionStream(UpsertingStreamJob):
     """All sessions, open ones too. A late message can extend one or join two."""
@@ -38,7 +29,7 @@ class SessionStream(UpsertingStreamJob):
     gap = sessions.SESSION_GAP
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return once_each(sessions.session_inputs(clean_log(arrivals)))
+        return once_each(clean_log(arrivals).select(*PAIR, *TIMELINE, *sessions.measured_columns()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._merge(batch, batch_id)
@@ -69,7 +60,7 @@ class InactivityAlertStream(SessionStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, [*PAIR, "last_seen"])
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", INACTIVITY_ALERTS, [*PAIR, "last_seen"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = self._merge(batch, batch_id)

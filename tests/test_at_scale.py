@@ -54,7 +54,9 @@ def test_a_crowded_hour_stays_spread_out_when_rows_meet_their_sessions(spark):
     "plan",
     [
         log.chat_log_upsert,
+        sessions.conversation_features_job,
         sessions.sessionized_messages,
+        sessions.purchasing_session_messages,
         stages.stage_table_refresh,
         stages.stage_text_pieces,
         stages.purchase_funnel,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from convolytics.operators import ordering
 from convolytics.operators.blocks import with_blocks
+from convolytics.operators.cleaning import clean_timeline
 from convolytics.schemas import PAIR, TIMELINE
 from convolytics.sources.tables import small_table
 from tests.building import at, frame, message
@@ -54,8 +55,9 @@ def test_previous_rows_reach_across_blocks(spark, skewed_rows, keep_copies):
     for rows in by_fan(skewed_rows if keep_copies else set(skewed_rows)).values():
         ids = [None] * 3 + [row[0] for row in rows]
         expected += [tuple(reversed(ids[i : i + 4])) for i in range(len(rows))]
-    found = ordering.with_previous(frame(spark, skewed_rows), F.col("msg_id"), 3, keep_copies)
-    assert Counter((row[0], *row[-1]) for row in rows_of(found)) == Counter(expected)
+    timeline = clean_timeline(frame(spark, skewed_rows), keep_copies=keep_copies)
+    found = ordering.with_previous(timeline, F.col("msg_id"), 3).select("msg_id", "previous")
+    assert Counter((msg_id, *previous) for msg_id, previous in rows_of(found)) == Counter(expected)
 
 
 def test_texts_are_joined_and_cut_in_order(spark, skewed_rows):
@@ -78,18 +80,20 @@ def test_without_skew_the_plan_is_one_shuffle(spark):
     log = frame(spark, [message(i, f"fan{i % 50}") for i in range(200)])
     blocked = with_blocks(log.withColumnRenamed("fan_message", "text"), PAIR, TIMELINE)
     for result in (
-        ordering.with_previous(log, F.col("msg_id")),
+        ordering.with_previous(clean_timeline(log, keep_copies=False), F.col("msg_id")),
         ordering.join_texts(blocked, PAIR, TIMELINE, " "),
         ordering.cut_texts(blocked, PAIR, TIMELINE, " ", lambda _: F.lit(4)),
     ):
         assert physical_plan(result).count("Exchange") == 1
 
 
-def test_row_numbers_run_on_across_partitions(spark, configure):
+def test_row_numbers_and_totals_run_on_across_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    numbered = ordering.with_row_number(spark.range(1000), [F.desc("id")], "n")
+    numbered = ordering.with_overall_total(spark.range(1000), [F.desc("id")], "n")
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
     assert_same_rows(numbered, [(i, 1000 - i) for i in range(1000)])
+    summed = ordering.with_overall_total(spark.range(1000), ["id"], "total", F.col("id"))
+    assert_same_rows(summed, [(i, i * (i + 1) // 2) for i in range(1000)])
 
 
 def test_exact_quantiles_equal_numpy(spark, tiny_blocks):

@@ -9,9 +9,10 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from convolytics.learning import purchases, retention
+from convolytics.operators.cleaning import clean_log
 from convolytics.plans import predictions, streams_sql
-from convolytics.plans.inputs import load_clean
 from convolytics.schemas import PAIR
+from convolytics.sources.tables import load
 from tests.building import at, frame, message
 from tests.comparing import rows_of, run_sql
 
@@ -41,7 +42,7 @@ def after(time):
 def test_purchase_labels_and_split(spark, data_dir):
     log = clean_rows(data_dir)
     pairs = log.groupby(PAIR).agg(bought=("purchased", "any"), start=("start", "min"))
-    found = by_pair(purchases.opening_examples(load_clean(spark, data_dir)))
+    found = by_pair(purchases.opening_examples(load(spark, data_dir, "chat_log")))
     assert found.bought.equals(pairs.bought)
     assert found.is_test.equals(log.datetime.max() - pairs.start < timedelta(days=40))
 
@@ -51,7 +52,8 @@ def test_purchase_prediction_is_good_and_ignores_money_and_test_labels(spark, sa
     test = found[found.is_test]
     assert auc(test.bought, test.purchase_probability) >= 0.8
 
-    free = load_clean(spark, sample_dir).withColumns({"price": F.lit(0.0), "revenue": F.lit(0.0)})
+    no_money = {"price": F.lit(0.0), "revenue": F.lit(0.0)}
+    free = load(spark, sample_dir, "chat_log").withColumns(no_money)
     flipped = purchases.opening_examples(free).withColumn("bought", F.expr("bought != is_test"))
     again, quality = purchases.predict_purchases(flipped, str(tmp_path / "model"))
     assert_allclose(by_pair(again).purchase_probability, found.purchase_probability, atol=1e-6)
@@ -59,7 +61,7 @@ def test_purchase_prediction_is_good_and_ignores_money_and_test_labels(spark, sa
 
 
 def test_every_approach_beats_chance_by_its_written_predictions(spark, sample_dir, tmp_path):
-    examples = purchases.opening_examples(load_clean(spark, sample_dir))
+    examples = purchases.opening_examples(load(spark, sample_dir, "chat_log"))
     rows = rows_of(purchases.compare_approaches(examples, str(tmp_path)))
     assert [row[0] for row in rows] == ["logistic", "boosted_trees", "neural"]
     for name, _, test_pairs, buyers, area, accuracy in rows:
@@ -96,12 +98,14 @@ def test_churn_rows_and_labels(spark, data_dir):
 
 
 def test_churn_prediction_is_good_and_blind_after_the_cutoff(spark, sample_dir, tmp_path):
-    clean = load_clean(spark, sample_dir)
-    scored, quality = retention.predict_churn(clean, str(tmp_path / "first"))
+    log = load(spark, sample_dir, "chat_log")
+    scored, quality = retention.predict_churn(log, str(tmp_path / "first"))
     assert quality.auc >= 0.75 and quality.accuracy > quality.majority_share + 0.1
 
     future = after(clean_rows(sample_dir).datetime.max() - MONTH)
-    silenced = clean.withColumn("fan_message", F.when(~future, F.col("fan_message")))
+    silenced = clean_log(log).withColumns(
+        {"fan_message": F.when(~future, F.col("fan_message")), "chatter_message": F.lit("")}
+    )
     again = by_pair(retention.predict_churn(silenced, str(tmp_path / "second"))[0])
     assert again.churned.all()
     assert_allclose(again.churn_probability, by_pair(scored).churn_probability, atol=1e-6)

@@ -40,7 +40,7 @@ def log(spark):
 
 
 def test_session_features(log):
-    features = sessions.conversation_features(clean_log(log)).drop(
+    features = sessions.conversation_features(log).drop(
         "fan_id", "model_name", "conversation_start", "conversation_end", "first_purchase_time"
     )
     assert_same_rows(
