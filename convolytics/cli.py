@@ -32,7 +32,7 @@ from convolytics.plans import (
     streams,
     vectors,
 )
-from convolytics.profiling.backends import ClientBackend, RecordedBackend
+from convolytics.profiling.backends import ClientBackend, HttpBackend, RecordedBackend
 from convolytics.profiling.inference import CallPolicy
 from convolytics.profiling.prompts import DEFAULT_PROMPT, read_prompt
 from convolytics.session import build_session
@@ -72,6 +72,8 @@ def _profiles(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile the pairs that the store lacks, and export all profiles."""
     if args.client:
         backend = ClientBackend(pkgutil.resolve_name(args.client))
+    elif args.hosted:
+        backend = HttpBackend(*args.hosted, args.key_variable)
     else:
         backend = RecordedBackend(read_table(spark, args.replay, schemas.LLM_REPLIES))
     prompt = DEFAULT_PROMPT
@@ -141,7 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     profiling = command("profiles", _profiles, "log", "store", "output")
     model = profiling.add_mutually_exclusive_group(required=True)
     model.add_argument("--client", metavar="MODULE:FUNCTION", help="opens a model client")
+    model.add_argument("--hosted", nargs=2, metavar=("URL", "MODEL"), help="chat-completions API")
     model.add_argument("--replay", metavar="PATH", help="recorded calls to replay")
+    profiling.add_argument("--key-variable", metavar="NAME", help="holds the API key on executors")
     profiling.add_argument("--templates", metavar="PATH", help="table of prompt templates")
     profiling.add_argument("--template", default="default", help="which of them to use")
     profiling.add_argument("--requests-per-minute", type=float, metavar="N")

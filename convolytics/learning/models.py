@@ -9,6 +9,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A fit runs one job per iteration, so tasks with little to do cost more than they give.
+_ROWS_PER_TASK = 10_000
+_MIN_TASKS = 4
+
 
 @dataclass(frozen=True)
 class Quality:
@@ -38,7 +42,8 @@ def fit_and_save(
 
     That copy is free of the training summary, which would drag the session into every task.
     """
-    labelled = training.withColumn("label", F.col(outcome).cast("double"))
+    tasks = max(training.count() // _ROWS_PER_TASK, _MIN_TASKS)
+    labelled = training.coalesce(tasks).withColumn("label", F.col(outcome).cast("double"))
     Pipeline(stages=list(stages)).fit(labelled).save(path)
     return PipelineModel.load(path)
 

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may hold wildcards, names anything."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names inside a folder; none if it is missing."""
     file_system, location = _locate(spark, path)

@@ -28,8 +28,8 @@ _CSV_ROWS_PER_FILE = 500_000
 
 
 def require_input(spark: SparkSession, path: str) -> None:
-    """Stop unless the path exists."""
-    if not files.exists(spark, path):
+    """Stop unless the path, or pattern, names something."""
+    if not files.matches(spark, path):
         raise InputError(f"Input not found: {path}")
 
 

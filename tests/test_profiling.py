@@ -1,7 +1,9 @@
 """Chunking, calling, merging and storing. All chats and replies here are made up for the tests."""
 
+import io
 import json
 from types import SimpleNamespace
+from urllib.error import HTTPError
 
 import pytest
 
@@ -10,7 +12,7 @@ from convolytics.jobs import fan_profiles
 from convolytics.plans import profiles as plans
 from convolytics.plans import profiles_sql
 from convolytics.profiling import inference, profiles, transcripts
-from convolytics.profiling.backends import ClientBackend
+from convolytics.profiling.backends import ClientBackend, HttpBackend
 from convolytics.profiling.inference import Caller, CallPolicy, ModelError, Request
 from convolytics.profiling.prompts import DEFAULT_PROMPT, Prompt
 from convolytics.profiling.store import ProfileStore
@@ -116,6 +118,33 @@ def test_tasks_share_the_rate_limit(clock, limit):
     assert sorted(times) == [2.0 * turn for turn in range(12)]
 
 
+def test_a_hosted_model_is_asked_for_json_and_its_status_is_recorded(clock, monkeypatch):
+    sent = []
+
+    def respond(call, timeout):
+        sent.append((call.get_header("Authorization"), json.loads(call.data)))
+        if len(sent) < 4:
+            raise HTTPError(call.full_url, 429, "slow down", None, None)
+        return io.StringIO(json.dumps({"choices": [{"message": {"content": "{}"}}]}))
+
+    # The key and the address are made up for the test; nothing is sent.
+    monkeypatch.setenv("MODEL_KEY", "made-up")
+    monkeypatch.setattr("urllib.request.urlopen", respond)
+    hosted = caller(HttpBackend("https://models.invalid/chat", "small", "MODEL_KEY").connect())
+    assert hosted.answer(REQUEST)["error_code"] == "429"
+    assert hosted.answer(REQUEST)["reply"] == "{}"
+    assert sent[-1] == (
+        "Bearer made-up",
+        {
+            "model": "small",
+            "messages": [],
+            "temperature": 0.1,
+            "max_tokens": 800,
+            "response_format": {"type": "json_object"},
+        },
+    )
+
+
 def test_replayed_and_reordered_runs_leave_the_store_unchanged(spark, tmp_path):
     store = ProfileStore(spark, str(tmp_path))
     late = frame(spark, [entry(9, "a", "Newest entry", run_no=2)] * 2, PROFILE_ENTRIES)
@@ -161,9 +190,8 @@ def test_the_job_pays_only_for_pairs_without_a_valid_profile(spark, tmp_path):
     def exported():
         return dict(rows_of(read_csv(spark, output, FAN_PROFILES).select("fan_id", "demographics")))
 
-    assert run() == fan_profiles.ProfileReport(
-        run_no=2, total_pairs=4, removed=1, stored=1, pending=3, new=2, finished=True
-    )
+    counts = {"total_pairs": 4, "removed": 1, "stored": 1, "pending": 3, "new": 2}
+    assert run() == fan_profiles.ProfileReport(run_no=2, **counts, failed_chunks=1, finished=True)
     assert exported() == {
         "valid": "Likes long walks",
         "invalid": "Once said invalid.",
@@ -204,6 +232,13 @@ def test_live_extraction_uses_the_callers_model_and_template(spark, odd_dir):
     assert sum(used for (used,) in rows_of(found.select("chunks_used"))) == len(requests)
 
 
+def test_the_hosted_backend_works_inside_tasks(spark, odd_dir, tmp_path):
+    canned = tmp_path / "answer.json"
+    canned.write_text(json.dumps({"choices": [{"message": {"content": "{}"}}]}))
+    found = plans.live_profile_extraction(spark, odd_dir, HttpBackend(canned.as_uri(), "small"))
+    assert found.count() == len(run_sql(odd_dir, profiles_sql.PAIR_TRANSCRIPTS)[1])
+
+
 def test_the_offline_rehearsal_gives_valid_profiles(spark, sample_dir):
     found = plans.live_profile_extraction(spark, sample_dir).toPandas()
     assert found.is_valid.all()

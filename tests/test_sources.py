@@ -62,6 +62,20 @@ def test_a_missing_input_stops(spark, tmp_path):
         tables.load(spark, str(tmp_path), "chat_log")
 
 
+def test_a_log_can_be_named_by_a_pattern(spark, tmp_path):
+    for day in (1, 2):
+        stored(tmp_path / f"day-{day}.parquet", [message(day)])
+    assert tables.read_table(spark, f"{tmp_path}/day-*.parquet", CHAT_LOG).count() == 2
+    with pytest.raises(InputError, match="not found"):
+        tables.read_table(spark, f"{tmp_path}/week-*.parquet", CHAT_LOG)
+
+
+def test_an_unreadable_time_stops(spark, tmp_path):
+    path = stored(tmp_path / "times.parquet", [("soon",)], schema_of(time=TEXT))
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        tables.read_table(spark, path, schema_of(time=TIME)).collect()
+
+
 def test_a_missing_column_stops_in_every_format(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id\n1\n")
     (tmp_path / "a.json").write_text('{"id": 1}')
