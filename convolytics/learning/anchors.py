@@ -67,8 +67,13 @@ class Anchors:
         return with_computed(vectors, compute, self.width, columns, usable)
 
     def label(self, vectors: DataFrame) -> DataFrame:
-        """The ``cluster_id`` of every stage with a usable vector."""
-        return self.score(usable_vectors(vectors, self.width)).select(*STAGE_KEY, "cluster_id")
+        """The stages that have a usable vector, with their ``cluster_id``."""
+
+        def compute(matrix: np.ndarray) -> list[np.ndarray]:
+            return [self.ids[nearest(matrix, self.centres)]]
+
+        usable = usable_vectors(vectors, self.width)
+        return with_computed(usable, compute, self.width, "cluster_id long")
 
 
 def _iterate(

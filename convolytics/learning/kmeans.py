@@ -7,6 +7,7 @@ advances all unfinished fits by an iteration, and only sums per cluster leave th
 
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ _SEEDING_SAMPLE = 1_024
 _SEEDING_ITERATIONS = 8
 _SHARED_ITERATIONS = 2
 _MAX_ITERATIONS = 300
+_PRODUCT_ERROR = 1e-9
 _ROUNDING_NOISE = 1e-20
 _MODEL_COLUMNS = "label int, centre array<double>, mean array<double>, size long, inertia double"
 
@@ -41,7 +43,7 @@ def nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     lengths = np.square(centres).sum(axis=1)
     scores = lengths[:, None] - 2 * centres @ matrix.T
     labels = scores.argmin(axis=0)
-    unclear = (scores <= scores.min(axis=0) + 1e-9 * lengths.max()).sum(axis=0) > 1
+    unclear = (scores <= scores.min(axis=0) + _PRODUCT_ERROR * lengths.max()).sum(axis=0) > 1
     if unclear.any():
         labels[unclear] = squared_distances(matrix[unclear], centres).argmin(axis=1)
     return labels
@@ -96,6 +98,8 @@ class Step:
 
 def assign_all(blocks: VectorBlocks, steps: Mapping[Hashable, Step]) -> dict[Hashable, Assignment]:
     """Carry out any number of assignment steps in one pass. Steps without vectors get no result."""
+    if not steps:
+        return {}
     numbered = list(steps.values())
 
     def tally(block: Block, step: Step) -> tuple:
@@ -178,15 +182,20 @@ class KMeansModel:
 
 @dataclass(frozen=True)
 class Problem:
-    """Find ``k`` clusters in the first ``width`` columns of one group of vectors."""
+    """Find ``k`` clusters in the first ``width`` columns of one group of vectors.
+
+    Each cluster that ends up empty costs a pass to fill, unless ``or_fewer`` lets it go.
+    """
 
     k: int
     width: int
     group: int = 0
+    or_fewer: bool = False
 
 
-def _first_centres(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _first_centres(sample: np.ndarray, problem: Problem, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on the sample, then a few Lloyd steps."""
+    k, sample = problem.k, np.ascontiguousarray(sample[:, : problem.width])
     lengths = np.square(sample).sum(axis=1)
 
     def distances_to(rows: np.ndarray) -> np.ndarray:
@@ -194,7 +203,7 @@ def _first_centres(sample: np.ndarray, k: int, random: np.random.Generator) -> n
 
     chosen = [random.integers(len(sample))]
     closest = distances_to(np.array(chosen))[0]
-    while len(chosen) < k:
+    while len(chosen) < k and closest.max() > _PRODUCT_ERROR * lengths.max():
         weights = np.cumsum(closest)
         drawn = np.searchsorted(weights, random.random(2 + int(np.log(k))) * weights[-1])
         outcomes = np.minimum(closest, distances_to(drawn))
@@ -204,15 +213,42 @@ def _first_centres(sample: np.ndarray, k: int, random: np.random.Generator) -> n
 
     centres = sample[chosen]
     for _ in range(_SEEDING_ITERATIONS):
-        centres = _means(*_cluster_sums(sample, nearest(sample, centres), k), centres)
-    return centres
+        centres = _means(*_cluster_sums(sample, nearest(sample, centres), len(centres)), centres)
+    return centres if problem.or_fewer else np.resize(centres, (k, problem.width))
+
+
+def _best_starts(
+    blocks: VectorBlocks, problems: Sequence[Problem], starts: int, seed: int
+) -> dict[Problem, Assignment]:
+    """Give every start a few iterations on the whole data, and keep each problem's leader."""
+    samples = blocks.sample(_SEEDING_SAMPLE)
+    steps = {}
+    for problem, start in product(problems, range(starts)):
+        if problem.group in samples:
+            random = np.random.default_rng([seed, start])
+            centres = _first_centres(samples[problem.group], problem, random)
+            steps[problem, start] = Step(centres, problem.group)
+    for _ in range(_SHARED_ITERATIONS):
+        tried = assign_all(blocks, steps)
+        steps = {run: Step(result.means, steps[run].group) for run, result in tried.items()}
+
+    best: dict[Problem, Assignment] = {}
+    for (problem, _), result in tried.items():
+        # A later start must win by more than the noise of summing in a different order.
+        if problem not in best or result.scatter.sum() < best[problem].scatter.sum() * (1 - 1e-9):
+            best[problem] = result
+    return best
 
 
-def _next_step(assignment: Assignment, group: int) -> Step:
+def _lacks_a_cluster(problem: Problem, assignment: Assignment) -> bool:
+    return assignment.wastes_a_centre and not problem.or_fewer
+
+
+def _next_step(problem: Problem, assignment: Assignment) -> Step:
     centres = assignment.means
-    if assignment.wastes_a_centre:
+    if _lacks_a_cluster(problem, assignment):
         centres[assignment.sizes.argmin()] = assignment.worst_vector
-    return Step(centres, group, assignment.centres)
+    return Step(centres, problem.group, assignment.centres)
 
 
 def fit_kmeans(
@@ -226,36 +262,19 @@ def fit_kmeans(
 
     A small fixed-size sample only proposes the first centres. All starts are then measured and
     moved on the whole data, and the best one goes on until at most ``settled_share`` of the vectors
-    are nearer to another cluster's mean than to their own. A model has fewer than ``k`` clusters
-    only if there are fewer distinct vectors.
+    are nearer to another cluster's mean than to their own. With fewer than ``k`` distinct vectors,
+    each gets a cluster of its own.
     """
-    samples = blocks.sample(_SEEDING_SAMPLE)
-    steps = {}
-    for problem in problems:
-        if problem.group in samples:
-            sample = np.ascontiguousarray(samples[problem.group][:, : problem.width])
-            for start in range(starts):
-                centres = _first_centres(sample, problem.k, np.random.default_rng([seed, start]))
-                steps[problem, start] = Step(centres, problem.group)
-
-    for _ in range(_SHARED_ITERATIONS):
-        tried = assign_all(blocks, steps)
-        steps = {run: Step(result.means, run[0].group) for run, result in tried.items()}
-    best: dict[Problem, Assignment] = {}
-    for (problem, _), result in tried.items():
-        # A later start must win by more than the noise of summing in a different order.
-        if problem not in best or result.scatter.sum() < best[problem].scatter.sum() * (1 - 1e-9):
-            best[problem] = result
-
+    best = _best_starts(blocks, problems, starts, seed)
     unsettled = dict(best)
     for _ in range(_MAX_ITERATIONS):
         if not unsettled:
             break
-        results = assign_all(blocks, {p: _next_step(a, p.group) for p, a in unsettled.items()})
+        results = assign_all(blocks, {p: _next_step(p, last) for p, last in unsettled.items()})
         unsettled = {
-            problem: result
-            for problem, result in results.items()
-            if best[problem].wastes_a_centre or result.moved > settled_share * result.sizes.sum()
+            p: result
+            for p, result in results.items()
+            if _lacks_a_cluster(p, best[p]) or result.moved > settled_share * result.sizes.sum()
         }
         best.update(unsettled)
     return {

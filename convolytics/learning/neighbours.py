@@ -145,21 +145,25 @@ def _route(rows: pa.Table, pivots: pa.Table, width: int) -> pa.Table:
     return pa.table({name: changed.get(name, copies[name]) for name in copies.column_names})
 
 
+def _best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of each row's highest finite scores, the leftmost if tied. Uses them up."""
+    rows, found = np.arange(len(scores)), [np.empty((2, 0), int)]
+    for _ in range(min(count, scores.shape[1])):
+        columns = scores.argmax(axis=1)
+        found.append(np.stack([rows, columns])[:, np.isfinite(scores[rows, columns])])
+        scores[rows, columns] = -np.inf
+    return tuple(np.hstack(found))
+
+
 def _compare(seekers: pa.Table, residents: pa.Table, width: int, count: int) -> pa.Table:
     """Each seeker's most similar residents among other fans."""
     residents = residents.sort_by([("fan_id", "ascending"), ("stage", "ascending")])
     own, theirs = _units(seekers, width), _units(residents, width)
-    fans = np.concatenate([seekers["fan_id"].to_numpy(), residents["fan_id"].to_numpy()])
-    codes = np.unique(fans, return_inverse=True)[1]
-    same_fan = codes[: len(own), None] == codes[len(own) :]
-    remoteness = -own @ theirs.T
-    remoteness[same_fan] = np.inf
-
-    kept = min(count, len(theirs))
-    partner = np.argpartition(remoteness, max(kept - 1, 0), axis=1)[:, :kept].ravel()
-    seeker = np.repeat(np.arange(len(own)), kept)
-    allowed = ~same_fan[seeker, partner]
-    seeker, partner = seeker[allowed], partner[allowed]
+    fans = pa.concat_arrays([*seekers["fan_id"].chunks, *residents["fan_id"].chunks])
+    codes = fans.dictionary_encode().indices.to_numpy()
+    scores = own @ theirs.T
+    scores[codes[: len(own), None] == codes[len(own) :]] = -np.inf
+    seeker, partner = _best_columns(scores, count)
     return pa.table(
         {
             **{name: seekers[name].take(seeker) for name in STAGE_KEY},

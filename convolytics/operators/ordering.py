@@ -139,15 +139,18 @@ def with_overall_total(
     are checkpointed because range bounds are sampled and could differ if computed again.
     """
     placed = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    placed = placed.withColumn("_part", F.shiftright("_id", _INDEX_BITS))
+    placed = placed.withColumn("_part", F.shiftright("_id", _INDEX_BITS).cast("int"))
+    size = F.count("*") if amount is None else F.sum(amount)
+    sizes = dict(sorted(placed.groupBy("_part").agg(size).collect()))
     if amount is None:
-        size, so_far = F.count("*"), F.col("_id") % 2**_INDEX_BITS + 1
+        so_far = F.col("_id") % 2**_INDEX_BITS + 1
     else:
-        size, so_far = F.sum(amount), F.sum(amount).over(Window.partitionBy("_part").orderBy("_id"))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        placed = placed.repartitionById(max([cores - 1, *sizes]) + 1, F.col("_part"))
+        so_far = F.sum(amount).over(Window.partitionBy("_part").orderBy("_id"))
 
-    sizes = dict(sorted(placed.groupBy("_part").agg(size).collect()))
     offsets = zip(sizes, accumulate(sizes.values(), initial=0))
-    per_partition = small_table(rows.sparkSession, offsets, "_part long, _offset long")
+    per_partition = small_table(rows.sparkSession, offsets, "_part int, _offset long")
     joined = placed.join(F.broadcast(per_partition), "_part")
     return joined.select(*rows.columns, (F.col("_offset") + so_far).alias(name))
 

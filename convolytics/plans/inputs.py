@@ -37,4 +37,5 @@ def load_anchors(spark: SparkSession, data_dir: str) -> Anchors:
 
 def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved stage, labelled with its nearest anchor."""
-    return load_anchors(spark, data_dir).label(load(spark, data_dir, "stage_vectors"))
+    vectors = load(spark, data_dir, "stage_vectors")
+    return load_anchors(spark, data_dir).label(vectors).drop("embedding")

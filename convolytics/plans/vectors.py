@@ -135,7 +135,7 @@ def projection_3d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three principal components and the cluster of every stage, for the 3-D plot."""
     vectors = load_vectors(spark, data_dir)
     moments = Moments.of(VectorBlocks.of(vectors, STAGE_VECTOR_WIDTH))
-    placed = project(load_anchors(spark, data_dir).score(vectors), moments, "xyz")
+    placed = project(load_anchors(spark, data_dir).label(vectors), moments, "xyz")
     return placed.select(*STAGE_KEY, "cluster_id", "x", "y", "z")
 
 

@@ -25,6 +25,8 @@ _CSV_DIALECT = {
 _CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # A CSV file with line breaks in its fields is read by one task, so files are kept short.
 _CSV_ROWS_PER_FILE = 500_000
+_OUTPUT_MARKER = "_CONVOLYTICS"
+_UNFINISHED_WRITE = "_temporary"
 
 
 def require_input(spark: SparkSession, path: str) -> None:
@@ -123,18 +125,24 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Stop unless the path is free or holds an earlier table, so that a typo destroys nothing."""
-    foreign = [n for n in files.list_names(spark, path) if not n.startswith(("part-", "_", "."))]
-    if foreign:
-        raise OutputError(f"Refusing to overwrite {path}: {foreign[0]} is not part of a table")
+    """Stop unless the path is free or holds an earlier output, so that a typo destroys nothing."""
+    names = files.list_names(spark, path)
+    foreign = [name for name in names if not name.startswith(("part-", "_", "."))]
+    is_ours = _OUTPUT_MARKER in names or _UNFINISHED_WRITE in names
+    if foreign or (names and not is_ours):
+        raise OutputError(f"Refusing to overwrite {path}: it holds more than an earlier output")
+
+
+def _overwrite(frame: DataFrame, path: str, kind: str, **options) -> None:
+    require_replaceable(frame.sparkSession, path)
+    frame.write.save(path, kind, "overwrite", **options)
+    files.touch(frame.sparkSession, f"{path}/{_OUTPUT_MARKER}")
 
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Write or overwrite a Parquet table and return it as read back."""
-    spark = frame.sparkSession
-    require_replaceable(spark, path)
-    frame.write.mode("overwrite").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    _overwrite(frame, path, "parquet")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def write_partitioned(frame: DataFrame, column: str, path: str) -> DataFrame:
@@ -145,16 +153,13 @@ def write_partitioned(frame: DataFrame, column: str, path: str) -> DataFrame:
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write or overwrite a CSV folder that ``read_csv`` reads back unchanged."""
-    require_replaceable(frame.sparkSession, path)
-    frame.write.mode("overwrite").options(
-        **_CSV_DIALECT, timestampNTZFormat=_CSV_TIME_FORMAT, maxRecordsPerFile=_CSV_ROWS_PER_FILE
-    ).csv(path)
+    layout = {"timestampNTZFormat": _CSV_TIME_FORMAT, "maxRecordsPerFile": _CSV_ROWS_PER_FILE}
+    _overwrite(frame, path, "csv", **_CSV_DIALECT, **layout)
 
 
 def write_text(frame: DataFrame, path: str) -> None:
     """Write or overwrite a folder of plain text from a frame with one column."""
-    require_replaceable(frame.sparkSession, path)
-    frame.write.mode("overwrite").text(path)
+    _overwrite(frame, path, "text")
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

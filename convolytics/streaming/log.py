@@ -12,11 +12,7 @@ from convolytics.functions.times import HOUR, slot_start
 from convolytics.operators.cleaning import clean_log
 from convolytics.schemas import CHAT_LOG, DOUBLE, INT, LONG, PAIR, TEXT, TIME, schema_of
 from convolytics.streaming.base import StreamJob, UpsertingStreamJob
-
-
-def once_each(log: DataFrame) -> DataFrame:
-    """Each message's first delivery. Only its id is kept as state."""
-    return log.dropDuplicates(["msg_id"])
+from convolytics.streaming.redelivery import once_each
 
 
 class CleanLogStream(StreamJob):

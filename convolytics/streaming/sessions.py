@@ -17,7 +17,7 @@ from convolytics.schemas import CHAT_LOG, INACTIVITY_ALERTS, PAIR, SESSION_KEY,
 from convolytics.sources.keyed_table import KeyedTable
 from convolytics.sources.workspace import materialize
 from convolytics.streaming.base import UpsertingStreamJob
-from convolytics.streaming.log import once_each
+from convolytics.streaming.redelivery import once_each
 
 
 class SessionStream(UpsertingStreamJob):

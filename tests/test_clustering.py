@@ -171,3 +171,12 @@ def test_tiny_maps_are_finite(spark, matrix):
         (landmarks,) = layout.fit_landmarks(blocks, [3], count=16)
     places = rows_of(layout.place(vectors, landmarks).select("x", "y"))
     assert len(places) == len(matrix) and np.isfinite(places).all()
+
+
+def test_landmarks_take_few_passes_although_most_vectors_are_identical(spark, monkeypatch):
+    passes, aggregate = [], VectorBlocks.aggregate
+    monkeypatch.setattr(VectorBlocks, "aggregate", lambda *a: passes.append(a) or aggregate(*a))
+    matrix = np.vstack([np.zeros((3_000, 3)), np.random.default_rng(0).normal(size=(2_000, 3))])
+    with VectorBlocks.of(vector_frame(spark, matrix), 3).cached() as blocks:
+        (landmarks,) = layout.fit_landmarks(blocks, [3])
+    assert len(landmarks) > 300 and len(passes) < 10

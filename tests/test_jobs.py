@@ -174,6 +174,11 @@ def test_every_plan_runs_on_empty_tables(spark, empty_dir, name):
     assert len(rows_of(cli.PLANS[name](spark, empty_dir))) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
+def test_the_catalogue_lists_every_plan():
+    catalogue = (Path(__file__).parents[1] / "ANALYSES.md").read_text()
+    assert re.findall(r"\*\*`(\w+)`\*\*", catalogue) == list(cli.PLANS)
+
+
 def test_the_command_line_runs_a_plan(spark, odd_dir, tmp_path):
     assert cli.main(["plan", "cleaning_audit", "--data", odd_dir, "--output", str(tmp_path)]) == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path)), odd_dir, log_sql.CLEANING_AUDIT)

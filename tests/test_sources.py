@@ -85,7 +85,7 @@ def test_a_missing_column_stops_in_every_format(spark, tmp_path):
             tables.read_table(spark, str(path), NOTES)
 
 
-def test_only_tables_are_overwritten(spark, tmp_path):
+def test_only_earlier_outputs_are_overwritten(spark, tmp_path):
     tables.write_parquet(frame(spark, [(1, "old")], NOTES), str(tmp_path))
     newer = frame(spark, [(2, "new")], NOTES)
     assert_same_rows(tables.write_parquet(newer, str(tmp_path)), [(2, "new")])
@@ -96,6 +96,14 @@ def test_only_tables_are_overwritten(spark, tmp_path):
     assert (tmp_path / "thesis.txt").read_text() == "precious"
 
 
+def test_a_table_from_elsewhere_is_never_overwritten(spark, tmp_path):
+    path, notes = str(tmp_path / "input"), frame(spark, [(1, "source data")], NOTES)
+    notes.write.parquet(path)
+    with pytest.raises(OutputError):
+        tables.write_parquet(notes.where("false"), path)
+    assert spark.read.parquet(path).count() == 1
+
+
 def test_oversized_settings_are_not_collected(spark):
     with pytest.raises(InputError, match="at most 3"):
         tables.collect_bounded(spark.range(4), 3, "rows")
