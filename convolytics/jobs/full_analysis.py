@@ -68,7 +68,8 @@ class FullAnalysis:
     def run(self, stop_after: str = PHASES[-1]) -> list[str]:
         """Run the unfinished phases through ``stop_after`` and return their names.
 
-        A phase is marked finished only after all its output is written.
+        A phase is marked finished, in the folder ``_finished``, only after all its output is
+        written. Once a phase has run, so do all after it, since they may read its output.
         """
         if stop_after not in PHASES:
             raise InputError(f"Unknown phase {stop_after!r}; choose from {', '.join(PHASES)}")
@@ -76,7 +77,7 @@ class FullAnalysis:
         done = []
         for phase, carry_out in zip(PHASES[: PHASES.index(stop_after) + 1], work):
             marker = f"{self.output_dir}/_finished/{phase}"
-            if files.exists(self.spark, marker):
+            if not done and files.exists(self.spark, marker):
                 logger.info("Phase %s is already finished", phase)
                 continue
             carry_out()

@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from convolytics.errors import InputError
 from convolytics.sources import files
-from convolytics.sources.tables import conform, small_table
+from convolytics.sources.tables import conform, require_input, small_table
 
 _MARKER = "_COMMITTED"
 _FOLDER = re.compile(r"(\d+)-(full|delta)-[0-9a-f]+")
@@ -112,6 +112,7 @@ class KeyedTable:
         return StructType([*self.schema, StructField("_deleted", BooleanType())])
 
     def _scan(self, commit: _Commit, schema: StructType) -> DataFrame:
+        require_input(self.spark, f"{commit.path}/part-*")
         reader = self.spark.read.schema(schema).option("ignoreCorruptFiles", "false")
         return reader.parquet(commit.path)
 

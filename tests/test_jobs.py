@@ -140,7 +140,7 @@ def test_playbook_pages_quote_the_reports(spark, analysis, odd_dir):
         assert re.findall("- `.*", pages[cluster])[rank - 1] == f"- `{word}` ({count})"
 
     (document,) = Path(analysis.output_dir).glob("playbook.md/part-*")
-    assert re.findall(r"Number (\d)", document.read_text()) == list("12345")
+    assert re.findall(r"Number (\d)", document.read_text("utf-8")) == list("12345")
 
 
 def test_stage_texts_in_pieces_get_the_same_clusters(spark, analysis, odd_dir, tmp_path):
@@ -175,7 +175,7 @@ def test_every_plan_runs_on_empty_tables(spark, empty_dir, name):
 
 
 def test_the_catalogue_lists_every_plan():
-    catalogue = (Path(__file__).parents[1] / "ANALYSES.md").read_text()
+    catalogue = (Path(__file__).parents[1] / "ANALYSES.md").read_text("utf-8")
     assert re.findall(r"\*\*`(\w+)`\*\*", catalogue) == list(cli.PLANS)
 
 

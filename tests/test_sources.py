@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from convolytics.errors import InputError, OutputError
 from convolytics.schemas import CHAT_LOG, DOUBLE, INT, LONG, TEXT, TIME, schema_of
-from convolytics.sources import tables, workspace
+from convolytics.sources import files, tables, workspace
 from convolytics.sources.keyed_table import KeyedTable
 from tests.building import at, frame, message, stored
 from tests.comparing import assert_same_rows
@@ -178,6 +178,9 @@ def test_a_damaged_table_raises_instead_of_looking_empty(spark, table):
         part.write_text("not parquet")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         table.read().collect()
+    files.touch(spark, f"{table.path}/0000000002-full-ff/_COMMITTED")
+    with pytest.raises(InputError, match="not found"):
+        table.read()
     (Path(table.path) / "cache.json").write_text("{")
     with pytest.raises(InputError, match="not a readable keyed table"):
         table.read()
