@@ -1,5 +1,6 @@
 """Vector columns as NumPy matrices inside Spark tasks."""
 
+import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from contextlib import contextmanager
@@ -74,43 +75,46 @@ def _fold(parts: Iterable[dict], merge: Callable) -> dict:
     return folded
 
 
+def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups, lots = batch["group"].to_numpy(), batch["lot"].to_numpy()
+        matrix = batch["embedding"].flatten().to_numpy().reshape(-1, width)
+        for group in np.unique(groups):
+            rows = np.flatnonzero(groups == group)
+            for part in np.array_split(rows, math.ceil(len(rows) / _BLOCK_ROWS)):
+                block = pickle.dumps((int(group), lots[part], matrix[part]))
+                yield pa.record_batch({"block": [block]})
+
+
 class VectorBlocks:
     """Stage vectors packed into matrices, for algorithms that summarise all of them in one pass."""
 
-    def __init__(self, packed: DataFrame, width: int):
-        self.packed = packed
+    def __init__(self, rows: DataFrame, width: int):
+        self.rows = rows
         self.width = width
+        self.packed = rows.mapInArrow(lambda batches: _pack(batches, width), "block binary")
 
     @classmethod
     def of(cls, vectors: DataFrame, width: int, group: str | None = None) -> "VectorBlocks":
         """Pack usable vectors. Without a ``group`` column, all belong to group 0."""
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                groups, lots = batch["group"].to_numpy(), batch["lot"].to_numpy()
-                matrix = batch["embedding"].flatten().to_numpy().reshape(-1, width)
-                for value in np.unique(groups):
-                    rows = np.flatnonzero(groups == value)
-                    for part in np.array_split(rows, -(-len(rows) // _BLOCK_ROWS)):
-                        block = pickle.dumps((int(value), lots[part], matrix[part]))
-                        yield pa.record_batch({"block": [block]})
-
-        columns = vectors.select(
-            (F.col(group) if group else F.lit(0)).alias("group"),
-            F.xxhash64(*STAGE_KEY).alias("lot"),
-            "embedding",
-        )
-        return cls(columns.mapInArrow(pack, "block binary"), width)
+        membership = (F.col(group) if group else F.lit(0)).alias("group")
+        lot = F.xxhash64(*STAGE_KEY).alias("lot")
+        return cls(vectors.select(membership, lot, "embedding"), width)
 
     @contextmanager
     def cached(self) -> Iterator["VectorBlocks"]:
-        """The blocks spread over all cores and kept for repeated passes. Lost ones are redone."""
-        cores = self.packed.sparkSession.sparkContext.defaultParallelism
-        kept = self.packed.repartition(cores).persist()
+        """The blocks spread over all cores and kept for repeated passes.
+
+        Vectors are dealt by key before they are packed, so a partition that is lost with its
+        executor is rebuilt with exactly the same ones.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        spread = VectorBlocks(self.rows.repartition(cores, "lot"), self.width)
+        spread.packed.persist()
         try:
-            yield VectorBlocks(kept, self.width)
+            yield spread
         finally:
-            kept.unpersist()
+            spread.packed.unpersist()
 
     def aggregate(
         self,

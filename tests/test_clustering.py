@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from convolytics.learning import anchors, clustering, layout, matrices
 from convolytics.learning.kmeans import KMeansModel
@@ -54,6 +55,18 @@ def test_a_fit_ignores_partitioning_and_survives_saving(spark, tmp_path, monkeyp
     assert_same_rows(loaded.label(vectors), rows_of(refitted.label(vectors)))
 
 
+def test_a_cached_partition_gets_the_same_vectors_in_whatever_order_they_come(spark):
+    vectors = vector_frame(spark, np.zeros((5_000, 2)))
+
+    def placement(rows):
+        with VectorBlocks.of(rows, 2).cached() as blocks:
+            return blocks.aggregate(
+                lambda block: {TaskContext.get().partitionId(): set(block.lots)}, set.union
+            )
+
+    assert placement(vectors) == placement(vectors.orderBy("fan_id", ascending=False))
+
+
 def test_elbow_curve_is_near_the_best_of_ten_converged_starts(spark, data_dir):
     keys, spaces = read_vectors(data_dir)
     curve = sorted(rows_of(plans.elbow_curve(spark, data_dir)))
