@@ -56,14 +56,19 @@ def _anchor_positions(data: np.ndarray, window: int, anchor: int) -> np.ndarray:
     return least & (1 << 31) - 1
 
 
+def _origins(docs: pa.Table) -> np.ndarray:
+    """Where each document starts in its block. A spare byte keeps neighbours' spans apart."""
+    return arrays.bounds_of(texts.byte_lengths(docs["text"]) + 1)
+
+
 def _cut_pieces(docs: pa.Table, window: int) -> tuple[np.ndarray, _Pieces]:
     """A block's bytes, and pieces that hold each window of each document exactly once."""
-    data = np.frombuffer(b"".join(texts.text_bytes(docs["text"])), np.uint8)
+    data = np.frombuffer(b" ".join([*texts.text_bytes(docs["text"]), b""]), np.uint8)
     anchor = 1 << max(0, (window // 3).bit_length() - 1)
-    sizes = texts.byte_lengths(docs["text"])
-    tails = np.minimum(sizes, window - 1)
+    origins = _origins(docs)
+    tails = np.minimum(np.diff(origins), window)
     crosses_end = np.zeros(len(data), bool)
-    crosses_end[arrays.ranges(np.cumsum(sizes) - tails, tails)] = True
+    crosses_end[arrays.ranges(origins[1:] - tails, tails)] = True
 
     found = [np.zeros((3, 0), np.int64)]
     for first in range(0, len(data) - window + 1, _SCAN_BYTES):
@@ -96,7 +101,7 @@ def _deal_pieces(block: Shard, docs: pa.Table, window: int, crowd: int, count: i
     """
     data, pieces = _cut_pieces(docs, window)
     times = shards.counts_for(block)[arrays.distinct(pieces.anchors)[1]]
-    doc_ids, doc_ends = docs["doc_id"].to_numpy(), np.cumsum(texts.byte_lengths(docs["text"]))
+    doc_ids, doc_ends = docs["doc_id"].to_numpy(), _origins(docs)[1:]
     parcels, copies = [], []
 
     def fold(some: _Pieces) -> tuple[_Pieces, pa.Array]:
@@ -181,12 +186,8 @@ def _find_repeats(shard: Shard, window: int) -> pa.Table:
 
 
 def _remove_spans(block: Shard, docs: pa.Table) -> pa.Table:
-    sizes = texts.byte_lengths(docs["text"])
-    origins = arrays.bounds_of(sizes)
+    sizes, origins = texts.byte_lengths(docs["text"]), _origins(docs)
     starts, lengths = block.read("spans") if block.has("spans") else np.zeros((2, 0), np.int64)
-    # One spare position after each document keeps the spans of neighbours from joining.
-    starts = starts + np.searchsorted(origins, starts, "right") - 1
-    origins = origins + np.arange(len(origins))
     starts, ends = arrays.merge_spans(starts, starts + lengths)
     doc = np.searchsorted(origins, starts, "right") - 1
     starts, ends = starts - origins[doc], ends - origins[doc]
