@@ -84,8 +84,8 @@ def _compile(items: pa.Table, window: int) -> _Benchmark:
         farthest = length - block + 1
         size = 16 << (len(starts) + len(rows) * farthest).bit_length()
         shifts = np.full(size, farthest, np.min_scalar_type(farthest))
-        for skip in range(farthest):
-            shifts[_slots(_block_hashes(hashes, starts + skip, block), shifts)] = farthest - 1 - skip
+        for skip, shift in enumerate(reversed(range(farthest))):
+            shifts[_slots(_block_hashes(hashes, starts + skip, block), shifts)] = shift
         tables.append(_Patterns(length, block, shifts, keys, starts, item_bounds, item[holds]))
     return _Benchmark(items["item_id"].combine_chunks(), words, tables)
 

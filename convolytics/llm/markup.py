@@ -17,6 +17,8 @@ _ATTRIBUTE = re.compile(r"""([^\s="'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"(?<![\w-])(?:has|with|no|is|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A decimal character reference; more than eight digits after its zeros are beyond Unicode anyway.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # Element names of the HTML standard, by how they shape a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -113,7 +115,7 @@ def read_page(page: str) -> tuple[list[Element], list[Block]]:
     for token in _TOKEN.finditer(page + "<!>"):
         text, position = page[position : token.start()], token.end()
         if text and not stack[-1].muted:
-            parts.append(html.unescape(text))
+            parts.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", text)))
             link_parts.extend(parts[-1:] * stack[-1].in_link)
             after_break = after_break and text.isspace()
         _, is_end, tag, attributes = token.groups("")

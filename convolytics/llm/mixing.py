@@ -129,9 +129,10 @@ def mix_to_targets(
         weights = pa.array(rake(tokens, margins) if len(cells) else [], pa.float64())
         cells = spark.createDataFrame(cells.append_column("probability", weights))
         cell = F.struct(*dimensions).alias("_cell")
-        joined = rows.select("*", cell).join(F.broadcast(cells.select(cell, "probability")), "_cell")
+        by_cell = F.broadcast(cells.select(cell, "probability"))
+        joined = rows.select("*", cell).join(by_cell, "_cell")
 
         probability = F.when(F.col("n_tokens") > 0, F.col("probability")).otherwise(0.0)
-        ticket = F.pmod(F.xxhash64(F.lit("mix"), F.lit(seed), "doc_id"), F.lit(_TICKETS)) / _TICKETS
+        ticket = F.pmod(F.xxhash64(F.lit(f"mix {seed}"), "doc_id"), F.lit(_TICKETS)) / _TICKETS
         drawn = probability.alias("probability"), (ticket < probability).alias("selected")
         return materialize(joined.select(*rows.columns, *drawn))

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by cosine, with one pruned proximity graph per shard of vectors."""
+"""Approximate nearest neighbours by cosine, with one pruned proximity graph per shard."""
 
 import numpy as np
 import pyarrow as pa
