@@ -41,6 +41,14 @@ def sweep(
     return {name: models[problem] for name, problem in problems.items()}
 
 
+def label_by_each(fused: DataFrame, models: Mapping[str, KMeansModel]) -> DataFrame:
+    """Add ``cluster_<method>`` for each model, from as many leading numbers as it was fitted on."""
+    for method, model in models.items():
+        vector = F.slice("embedding", 1, model.centres.shape[1])
+        fused = model.label(fused, f"cluster_{method}", vector).drop("sq_distance")
+    return fused
+
+
 def elbow_table(spark: SparkSession, models: Mapping[tuple[str, int], KMeansModel]) -> DataFrame:
     """The within-cluster sum of squares per method and k, up to the number of distinct vectors."""
     rows = [

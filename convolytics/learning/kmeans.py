@@ -10,19 +10,27 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from convolytics.errors import InputError
 from convolytics.learning.matrices import Block, VectorBlocks, with_computed
-from convolytics.sources.tables import collect_bounded, require_input, small_table, write_parquet
+from convolytics.sources.tables import collect_bounded, read_parquet, small_table, write_parquet
 
 CLUSTERS = 5
 STARTS = 10
 SEED = 42
 MAX_CLUSTERS = 10_000
 
-_SEEDING_SAMPLE = 1_024
-_SEEDING_ITERATIONS = 8
-_SHARED_ITERATIONS = 2
+# A group of vectors, and how many of their leading columns count.
+Space = tuple[int, int]
+
+_SEEDING_PASSES = 4
+_OVERSAMPLING, _MIN_DRAWN = 4, 64
+_SEEDING_ITERATIONS = 12
 _MAX_ITERATIONS = 300
 _PRODUCT_ERROR = 1e-9
 _ROUNDING_NOISE = 1e-20
@@ -153,8 +161,10 @@ class KMeansModel:
     def label(
         self, vectors: DataFrame, name: str = "cluster_id", vector: Column | str = "embedding"
     ) -> DataFrame:
-        """Add the cluster, and ``sq_distance`` from the vector to that cluster's mean."""
+        """Add the cluster and the ``sq_distance`` to its mean; both null if nothing was fitted."""
         centres, means = self.centres, self.means
+        if not len(centres):
+            vector = F.lit(None).cast("array<double>")
 
         def compute(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             labels = nearest(matrix, centres) if len(matrix) else np.empty(0, int)
@@ -170,85 +180,113 @@ class KMeansModel:
         write_parquet(small_table(spark, rows, _MODEL_COLUMNS), path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "KMeansModel":
-        """Read a saved model."""
-        require_input(spark, path)
-        rows = sorted(collect_bounded(spark.read.parquet(path), MAX_CLUSTERS, "clusters"))
+    def load(cls, spark: SparkSession, path: str, width: int | None = None) -> "KMeansModel":
+        """Read a saved model, and stop if it is unreadable or not for vectors of ``width``."""
+        try:
+            table = read_parquet(spark, path, StructType.fromDDL(_MODEL_COLUMNS))
+            rows = sorted(collect_bounded(table, MAX_CLUSTERS, "clusters"))
+        except (PySparkException, Py4JJavaError) as error:
+            raise InputError(f"{path} is not a readable cluster model") from error
         if not rows:
-            return cls.unfitted(1)
+            return cls.unfitted(width or 1)
+        if width not in (None, len(rows[0].centre)):
+            raise InputError(f"{path} is a model for width {len(rows[0].centre)}, not {width}")
         _, *columns = zip(*rows)
         return cls(*map(np.array, columns))
 
 
 @dataclass(frozen=True)
 class Problem:
-    """Find ``k`` clusters in the first ``width`` columns of one group of vectors.
-
-    Each cluster that ends up empty costs a pass to fill, unless ``or_fewer`` lets it go.
-    """
+    """Find ``k`` clusters in the first ``width`` columns of one group of vectors."""
 
     k: int
     width: int
     group: int = 0
-    or_fewer: bool = False
-
 
-def _first_centres(sample: np.ndarray, problem: Problem, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on the sample, then a few Lloyd steps."""
-    k, sample = problem.k, np.ascontiguousarray(sample[:, : problem.width])
-    lengths = np.square(sample).sum(axis=1)
 
-    def distances_to(rows: np.ndarray) -> np.ndarray:
-        return np.maximum(lengths[rows, None] - 2 * sample[rows] @ sample.T + lengths, 0.0)
+def _lottery(lots: np.ndarray, *seed: int) -> np.ndarray:
+    """An exponential variate per vector, fixed by its lot and the seed."""
+    bits = lots.view(np.uint64)
+    for factor in np.random.default_rng(seed).integers(2**64, size=3, dtype=np.uint64):
+        bits = (bits ^ bits >> np.uint64(32)) * (factor | np.uint64(1))
+    return -np.log(((bits >> np.uint64(12)) + 0.5) / 2**52)
+
+
+def _draw_candidates(
+    blocks: VectorBlocks, chosen: Mapping[Space, np.ndarray], count: int, *seed: int
+) -> dict[Space, np.ndarray]:
+    """Add ``count`` vectors per space, drawn by their squared distance from those chosen so far."""
+
+    def luckiest(tickets: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        picked = np.argsort(tickets)[:count]
+        return tickets[picked], matrix[picked]
+
+    def draw(block: Block, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        matrix, weights = block.matrix[:, : centres.shape[1]], np.ones(len(block.lots))
+        if len(centres):
+            weights = np.square(matrix - centres[nearest(matrix, centres)]).sum(axis=1)
+        far = weights > _ROUNDING_NOISE
+        return luckiest(_lottery(block.lots[far], *seed) / weights[far], matrix[far])
+
+    drawn = blocks.aggregate(
+        lambda block: {s: draw(block, chosen[s]) for s in chosen if s[0] == block.group},
+        lambda a, b: luckiest(*map(np.concatenate, zip(a, b))),
+    )
+    return {s: np.unique(np.vstack([chosen[s], new]), axis=0) for s, (_, new) in drawn.items()}
+
+
+def _candidate_cells(
+    blocks: VectorBlocks, problems: Sequence[Problem], seed: int
+) -> dict[Space, Assignment]:
+    """Cells around candidates that k-means|| (Bahmani et al., 2012) draws from all vectors."""
+    chosen = {(problem.group, problem.width): np.empty((0, problem.width)) for problem in problems}
+    count = _OVERSAMPLING * max(problem.k for problem in problems)
+    for draw in range(_SEEDING_PASSES):
+        chosen = _draw_candidates(blocks, chosen, max(count, _MIN_DRAWN), seed, draw)
+    return assign_all(blocks, {space: Step(centres, space[0]) for space, centres in chosen.items()})
+
+
+def _first_centres(cells: Assignment, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd steps on the weighted cells."""
+    filled = cells.sizes > 0
+    points, sizes, sums = cells.means[filled], cells.sizes[filled], cells.sums[filled]
+    centres = points[[random.choice(len(points), p=sizes / sizes.sum())]]
+    closest = squared_distances(points, centres)[:, 0]
+    while len(centres) < k and closest.max() > _ROUNDING_NOISE:
+        drawn = random.choice(points, 2 + int(np.log(k)), p=sizes * closest / (sizes @ closest))
+        outcomes = np.minimum(closest[:, None], squared_distances(points, drawn))
+        best = (sizes @ outcomes).argmin()
+        centres, closest = np.vstack([centres, drawn[best]]), outcomes[:, best]
 
-    chosen = [random.integers(len(sample))]
-    closest = distances_to(np.array(chosen))[0]
-    while len(chosen) < k and closest.max() > _PRODUCT_ERROR * lengths.max():
-        weights = np.cumsum(closest)
-        drawn = np.searchsorted(weights, random.random(2 + int(np.log(k))) * weights[-1])
-        outcomes = np.minimum(closest, distances_to(drawn))
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(drawn[best])
-        closest = outcomes[best]
-
-    centres = sample[chosen]
     for _ in range(_SEEDING_ITERATIONS):
-        centres = _means(*_cluster_sums(sample, nearest(sample, centres), len(centres)), centres)
-    return centres if problem.or_fewer else np.resize(centres, (k, problem.width))
-
-
-def _best_starts(
-    blocks: VectorBlocks, problems: Sequence[Problem], starts: int, seed: int
-) -> dict[Problem, Assignment]:
-    """Give every start a few iterations on the whole data, and keep each problem's leader."""
-    samples = blocks.sample(_SEEDING_SAMPLE)
-    steps = {}
-    for problem, start in product(problems, range(starts)):
-        if problem.group in samples:
-            random = np.random.default_rng([seed, start])
-            centres = _first_centres(samples[problem.group], problem, random)
-            steps[problem, start] = Step(centres, problem.group)
-    for _ in range(_SHARED_ITERATIONS):
-        tried = assign_all(blocks, steps)
-        steps = {run: Step(result.means, steps[run].group) for run, result in tried.items()}
+        membership = nearest(points, centres) == np.arange(len(centres))[:, None]
+        centres = _means(membership @ sizes, membership @ sums, centres)
+    return np.resize(centres[np.lexsort(centres.round(9).T)], (k, points.shape[1]))
 
-    best: dict[Problem, Assignment] = {}
-    for (problem, _), result in tried.items():
-        # A later start must win by more than the noise of summing in a different order.
-        if problem not in best or result.scatter.sum() < best[problem].scatter.sum() * (1 - 1e-9):
-            best[problem] = result
-    return best
 
-
-def _lacks_a_cluster(problem: Problem, assignment: Assignment) -> bool:
-    return assignment.wastes_a_centre and not problem.or_fewer
-
-
-def _next_step(problem: Problem, assignment: Assignment) -> Step:
+def _next_step(group: int, assignment: Assignment) -> Step:
     centres = assignment.means
-    if _lacks_a_cluster(problem, assignment):
+    if assignment.wastes_a_centre:
         centres[assignment.sizes.argmin()] = assignment.worst_vector
-    return Step(centres, problem.group, assignment.centres)
+    return Step(centres, group, assignment.centres)
+
+
+def _converge(
+    blocks: VectorBlocks, steps: Mapping[Hashable, Step], settled_share: float
+) -> dict[Hashable, Assignment]:
+    latest = assign_all(blocks, steps)
+    unsettled = dict(latest)
+    for _ in range(_MAX_ITERATIONS):
+        moves = {run: _next_step(steps[run].group, last) for run, last in unsettled.items()}
+        unsettled = {
+            run: result
+            for run, result in assign_all(blocks, moves).items()
+            if latest[run].wastes_a_centre or result.moved > settled_share * result.sizes.sum()
+        }
+        if not unsettled:
+            return latest
+        latest.update(unsettled)
+    raise InputError(f"K-means did not converge within {_MAX_ITERATIONS} iterations")
 
 
 def fit_kmeans(
@@ -260,23 +298,22 @@ def fit_kmeans(
 ) -> dict[Problem, KMeansModel]:
     """Solve several clustering problems at once, keeping the best of ``starts`` for each.
 
-    A small fixed-size sample only proposes the first centres. All starts are then measured and
-    moved on the whole data, and the best one goes on until at most ``settled_share`` of the vectors
-    are nearer to another cluster's mean than to their own. With fewer than ``k`` distinct vectors,
-    each gets a cluster of its own.
+    Every start is seeded from all vectors and runs until at most ``settled_share`` of them are
+    nearer to another cluster's mean than to their own; only then is the best one chosen. With fewer
+    than ``k`` distinct vectors, each gets a cluster of its own.
     """
-    best = _best_starts(blocks, problems, starts, seed)
-    unsettled = dict(best)
-    for _ in range(_MAX_ITERATIONS):
-        if not unsettled:
-            break
-        results = assign_all(blocks, {p: _next_step(p, last) for p, last in unsettled.items()})
-        unsettled = {
-            p: result
-            for p, result in results.items()
-            if _lacks_a_cluster(p, best[p]) or result.moved > settled_share * result.sizes.sum()
-        }
-        best.update(unsettled)
+    cells, steps = _candidate_cells(blocks, problems, seed), {}
+    for problem, start in product(problems, range(starts)):
+        if (space := (problem.group, problem.width)) in cells:
+            centres = _first_centres(cells[space], problem.k, np.random.default_rng([seed, start]))
+            # Starts that begin at the same centres would end alike, so they run once.
+            steps[problem, centres.round(9).tobytes()] = Step(centres, problem.group)
+
+    best: dict[Problem, Assignment] = {}
+    for (problem, _), result in _converge(blocks, steps, settled_share).items():
+        # A later start must win by more than the noise of summing in a different order.
+        if problem not in best or result.scatter.sum() < best[problem].scatter.sum() * (1 - 1e-9):
+            best[problem] = result
     return {
         p: KMeansModel.of(best[p]) if p in best else KMeansModel.unfitted(p.width) for p in problems
     }

@@ -144,16 +144,3 @@ class VectorBlocks:
             mergers = min(cores, _MAX_COLLECTED_SUMMARIES)
             summaries = folding(summaries.repartition(mergers), pickle.loads)
         return _fold((pickle.loads(row.summary) for row in summaries.collect()), merge)
-
-    def sample(self, size: int) -> dict[int, np.ndarray]:
-        """Per group, the ``size`` vectors with the lowest lots; the same under any partitioning."""
-
-        def lowest(lots: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            picked = np.argsort(lots)[:size]
-            return lots[picked], matrix[picked]
-
-        drawn = self.aggregate(
-            lambda block: {block.group: lowest(block.lots, block.matrix)},
-            lambda a, b: lowest(*map(np.concatenate, zip(a, b))),
-        )
-        return {group: matrix for group, (_, matrix) in drawn.items()}

@@ -4,12 +4,15 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from convolytics.learning import anchors, clustering, layout, matrices
-from convolytics.learning.kmeans import KMeansModel
-from convolytics.learning.matrices import VectorBlocks
+from convolytics.errors import InputError
+from convolytics.learning import anchors, clustering, kmeans, layout, matrices
+from convolytics.learning.kmeans import KMeansModel, Problem, fit_kmeans
+from convolytics.learning.matrices import VectorBlocks, unit_rows
 from convolytics.learning.projection import Moments, project
 from convolytics.plans import vectors as plans
 from tests.brute_force import assert_good_clusters, best_inertia, distances, lloyd
@@ -40,7 +43,35 @@ def test_elbow_of_planted_clusters_ends_at_the_number_of_distinct_vectors(spark)
     assert_same_rows(curve, expected)
 
 
-def test_rare_vectors_get_clusters_even_if_the_seeding_sample_misses_them(spark):
+def test_a_tiny_distinct_segment_is_found_in_every_draw(spark, tmp_path):
+    truths = []
+    for draw in range(10):
+        random = np.random.default_rng(draw)
+        centres = unit_rows(random.normal(size=(5, 64)))
+        segment = np.append(np.arange(19_988) % 4, [4] * 12)
+        matrix = unit_rows(centres[segment] + random.normal(0, 0.006, (20_000, 64)))
+        truths.append([matrix[segment == number] for number in range(5)])
+        vectors = pa.FixedSizeListArray.from_arrays(matrix.ravel(), 64).cast(pa.list_(pa.float64()))
+        lots = random.integers(2**62, size=len(matrix))
+        columns = {"group": [draw] * len(matrix), "lot": lots, "embedding": vectors}
+        pq.write_table(pa.table(columns), tmp_path / f"{draw}.parquet")
+
+    problems = [Problem(5, 64, draw) for draw in range(10)]
+    with VectorBlocks(spark.read.parquet(str(tmp_path)), 64).cached() as blocks:
+        models = fit_kmeans(blocks, problems)
+    for problem, segments in zip(problems, truths):
+        planted = sum(len(rows) * rows.var(axis=0).sum() for rows in segments)
+        assert models[problem].inertias.sum() <= 1.001 * planted
+
+
+def test_a_fit_that_does_not_converge_raises(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MAX_ITERATIONS", 1)
+    vectors = vector_frame(spark, np.random.default_rng(0).normal(size=(2_000, 16)))
+    with pytest.raises(InputError, match="did not converge"):
+        clustering.fit_clusters(vectors, 16)
+
+
+def test_rare_vectors_get_clusters_among_masses_of_copies(spark):
     matrix = [(0.0, 0.0)] * 30_000 + [(1, 0), (0, 1), (5, 5), (-3, 2)]
     model = clustering.fit_clusters(vector_frame(spark, matrix), 2)
     assert model.sizes.tolist() == [30_000, 1, 1, 1, 1]
@@ -179,17 +210,11 @@ def test_the_map_keeps_far_more_neighbours_than_principal_components(spark, samp
 
 @pytest.mark.parametrize("matrix", [PLANTED[:1], PLANTED[:2], PLANTED * 2])
 def test_tiny_maps_are_finite(spark, matrix):
-    vectors = vector_frame(spark, matrix)
-    with VectorBlocks.of(vectors, 3).cached() as blocks:
-        (landmarks,) = layout.fit_landmarks(blocks, [3], count=16)
-    places = rows_of(layout.place(vectors, landmarks).select("x", "y"))
+    places = rows_of(layout.lay_out(vector_frame(spark, matrix), 3).select("x", "y"))
     assert len(places) == len(matrix) and np.isfinite(places).all()
 
 
-def test_landmarks_take_few_passes_although_most_vectors_are_identical(spark, monkeypatch):
-    passes, aggregate = [], VectorBlocks.aggregate
-    monkeypatch.setattr(VectorBlocks, "aggregate", lambda *a: passes.append(a) or aggregate(*a))
-    matrix = np.vstack([np.zeros((3_000, 3)), np.random.default_rng(0).normal(size=(2_000, 3))])
-    with VectorBlocks.of(vector_frame(spark, matrix), 3).cached() as blocks:
-        (landmarks,) = layout.fit_landmarks(blocks, [3])
-    assert len(landmarks) > 300 and len(passes) < 10
+def test_copies_of_one_vector_are_parted_into_regions_too(spark):
+    matrix = np.vstack([np.zeros((500, 3)), np.random.default_rng(0).normal(9, 1, (100, 3))])
+    places = np.array(rows_of(layout.lay_out(vector_frame(spark, matrix), 3, 200).select("x", "y")))
+    assert len(places) == len(matrix) and ((0 <= places) & (places <= 1)).all()
