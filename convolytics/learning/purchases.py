@@ -1,7 +1,7 @@
 """Predicting from a relationship's first messages whether the fan will ever buy.
 
 Models see only the texts and times of those messages, never prices or revenue. They are tested on
-the pairs that started last, and nothing, not even the vocabulary, is fitted on those.
+the pairs that started last, and nothing is fitted on those.
 """
 
 import logging
@@ -16,9 +16,11 @@ from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
 )
-from pyspark.ml.feature import CountVectorizerModel, MaxAbsScaler, VectorAssembler
+from pyspark.ml.feature import HashingTF, MaxAbsScaler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from convolytics.functions import messages
 from convolytics.functions.text import words
@@ -37,7 +39,8 @@ logger = logging.getLogger(__name__)
 OPENING_MESSAGES = 10
 TEST_PERIOD = timedelta(days=40)
 
-_VOCABULARY_SIZE = 500
+# Trees and the network keep state per feature, so more terms share a slot there.
+_SPARSE_SLOTS, _DENSE_SLOTS = 1 << 18, 1 << 10
 _CONTRIBUTIONS = (
     "fan_id string, model_name string, purchase_probability double, "
     "reason string, log_odds double, kind string"
@@ -94,18 +97,33 @@ def opening_examples(
     return examples.select(*PAIR, is_test.alias("is_test"), "bought", "terms", *patterns)
 
 
-def _featurizer(training: DataFrame) -> PipelineModel:
-    """Count the terms that most training pairs use, and put the timing patterns before them."""
-    used = training.select(F.explode(F.array_distinct("terms")).alias("term"))
-    common = used.groupBy("term").count().orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE)
-    vocabulary = [row.term for row in common] or [""]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "term_counts")
-    assembler = VectorAssembler(inputCols=[*_patterns(), "term_counts"], outputCol="features")
-    return PipelineModel([counter, assembler])
+def _hashed(rows: DataFrame, slots: int) -> DataFrame:
+    """Add ``hashed``, with the slots of a row's ``terms`` as ``indices`` and their counts."""
+    counted = HashingTF(numFeatures=slots, inputCol="terms", outputCol="hashed").transform(rows)
+    return counted.withColumn("hashed", F.unwrap_udt("hashed"))
+
+
+def _featured(examples: DataFrame, slots: int = _SPARSE_SLOTS) -> DataFrame:
+    """Add ``features``: the timing patterns, then the counts of all terms in so many hash slots.
+
+    ``VectorAssembler`` would describe every slot in the schema, which slows each later step. JSON
+    is the one way to build a sparse vector from columns.
+    """
+    names = list(_patterns())
+    shifted = F.transform("hashed.indices", lambda slot: slot + len(names))
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(len(names) + slots).alias("size"),
+        F.concat(F.lit(list(range(len(names)))), shifted).alias("indices"),
+        F.concat(F.array(*names), "hashed.values").alias("values"),
+    )
+    vector = F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]
+    return _hashed(examples, slots).withColumn("features", vector).drop("hashed")
 
 
 def _logistic() -> LogisticRegression:
-    return LogisticRegression(regParam=0.15, maxIter=25, tol=1e-10)
+    """Features keep their scale, so a term gains weight only as evidence for it adds up."""
+    return LogisticRegression(regParam=0.08, maxIter=25, tol=1e-10, standardization=False)
 
 
 def _fit_logistic(examples: DataFrame, model_path: str) -> tuple[PipelineModel | None, float]:
@@ -114,8 +132,7 @@ def _fit_logistic(examples: DataFrame, model_path: str) -> tuple[PipelineModel |
     rows, buyers = models.class_balance(training, "bought")
     model = None
     if 0 < buyers < rows:
-        stages = [*_featurizer(training).stages, _logistic()]
-        model = models.fit_and_save(stages, training, "bought", model_path)
+        model = models.fit_and_save([_logistic()], _featured(training), "bought", model_path)
     else:
         logger.warning("Training pairs lack buyers or non-buyers, so no model was fitted")
     return model, models.base_rate(rows, buyers)
@@ -125,7 +142,7 @@ def predict_purchases(examples: DataFrame, model_path: str) -> tuple[DataFrame,
     """Every pair's ``purchase_probability`` from the saved model, and its quality on test pairs."""
     model, base_rate = _fit_logistic(examples, model_path)
     if model:
-        scored = models.with_probability(model, examples, "purchase_probability")
+        scored = models.with_probability(model, _featured(examples), "purchase_probability")
     else:
         scored = examples.withColumn("purchase_probability", F.lit(base_rate))
     scored = scored.select(*PAIR, "is_test", "bought", "purchase_probability")
@@ -150,9 +167,8 @@ def compare_approaches(examples: DataFrame, folder: str) -> DataFrame:
     """Fit three kinds of model side by side, write their test predictions and judge those."""
     spark = examples.sparkSession
     train_pairs, train_buyers = models.class_balance(examples.where(~F.col("is_test")), "bought")
-    featurizer = _featurizer(examples.where(~F.col("is_test")))
     featured = materialize(
-        featurizer.transform(examples).select(*PAIR, "is_test", "bought", "features")
+        _featured(examples, _DENSE_SLOTS).select(*PAIR, "is_test", "bought", "features")
     )
     training, test = featured.where(~F.col("is_test")), featured.where("is_test")
 
@@ -168,7 +184,7 @@ def compare_approaches(examples: DataFrame, folder: str) -> DataFrame:
         accuracy = None if quality.auc is None else quality.accuracy
         return name, train_pairs, quality.rows, quality.positives, quality.auc, accuracy
 
-    approaches = _approaches(len(_patterns()) + len(featurizer.stages[0].vocabulary))
+    approaches = _approaches(len(_patterns()) + _DENSE_SLOTS)
     with ThreadPoolExecutor(len(approaches)) as pool:
         fits = [
             pool.submit(inheritable_thread_target(spark)(evaluate), name, estimator)
@@ -184,20 +200,19 @@ def compare_approaches(examples: DataFrame, folder: str) -> DataFrame:
 
 def _contributions(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """What each of a pair's terms and patterns adds to its log-odds of buying."""
-    counter, _, logistic = model.stages
+    (logistic,) = model.stages
     names = list(_patterns())
     weights = logistic.coefficients.toArray().tolist()
     usual = examples.where(~F.col("is_test")).agg(*map(F.avg, names)).first()
-    term_weights = small_table(
-        examples.sparkSession,
-        zip(counter.vocabulary, weights[len(names) :]),
-        "reason string, weight double",
-    )
-    scored = models.with_probability(model, examples, "purchase_probability")
+    used = [(slot, weight) for slot, weight in enumerate(weights[len(names) :]) if weight]
+    slot_weights = small_table(examples.sparkSession, used, "slot int, weight double")
+    scored = models.with_probability(model, _featured(examples), "purchase_probability")
     keys = [*PAIR, "purchase_probability"]
+    terms = scored.select(*keys, F.explode("terms").alias("reason"))
     from_terms = (
-        scored.select(*keys, F.explode("terms").alias("reason"))
-        .join(F.broadcast(term_weights), "reason")
+        _hashed(terms.withColumn("terms", F.array("reason")), _SPARSE_SLOTS)
+        .withColumn("slot", F.col("hashed.indices")[0])
+        .join(F.broadcast(slot_weights), "slot")
         .groupBy(*keys, "reason")
         .agg(F.sum("weight").alias("log_odds"), F.lit("word").alias("kind"))
     )

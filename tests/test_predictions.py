@@ -85,6 +85,17 @@ def test_reasons_name_the_word_that_decides(spark, tmp_path):
     }
 
 
+def test_a_rare_word_can_be_the_reason(spark, tmp_path):
+    # Made-up chats in which 600 words are more common than the one that decides.
+    common = " ".join(f"word{n}" for n in range(600))
+    chats = [(f"{common} unlock", True)] * 5 + [(common, False)] * 35
+    rows = [message(i, f"fan{i}", said=text, purchased=won) for i, (text, won) in enumerate(chats)]
+    examples = purchases.opening_examples(frame(spark, [*rows, message(99, time=at(days=90))]))
+    reasons = purchases.explain_purchases(examples, str(tmp_path / "model"))
+    first = reasons.where("fan_id = 'fan0' AND effect = 'raises' AND reason_rank = 1")
+    assert rows_of(first.select("reason")) == [("fan: unlock",)]
+
+
 def test_churn_rows_and_labels(spark, data_dir):
     log = clean_rows(data_dir)
     cutoff = log.datetime.max() - MONTH
