@@ -3,16 +3,17 @@
 Here, and only here, equal fan ids on different accounts are taken to be one person.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convolytics.functions import messages
-from convolytics.operators.joins import broadcast_if_small, look_up
-from convolytics.operators.ordering import top_rows
+from convolytics.operators.joins import broadcast_if_small, is_small, look_up
+from convolytics.operators.ordering import top_rows, with_overall_total
 from convolytics.schemas import PAIR
 from convolytics.sources.workspace import materialize
 
 _ACCOUNTS_PER_TILE = 64
+_CIRCLES_PER_LANE = 64
 
 
 def audience_edges(clean: DataFrame) -> DataFrame:
@@ -89,6 +90,21 @@ def _best_outside(scores: DataFrame, circles: DataFrame, count: int) -> DataFram
     return top_rows(outside, ["circle"], [F.desc("score"), "candidate"], count, "suggestion_rank")
 
 
+def _every_link(circles: DataFrame, links: DataFrame) -> DataFrame:
+    """All links of the circles' accounts. A popular account's circles are dealt into lanes."""
+    if is_small(links):
+        return circles.join(F.broadcast(links), "model_name")
+    needed = F.ceil(F.count("*") / _CIRCLES_PER_LANE).alias("lanes")
+    lanes = materialize(circles.groupBy("model_name").agg(needed))
+
+    def dealt(side: DataFrame, lane: Column) -> DataFrame:
+        return look_up(side, lanes, ["model_name"]).withColumn("lane", lane).drop("lanes")
+
+    copies = dealt(links, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    salted = dealt(circles, F.pmod(F.xxhash64("circle"), "lanes"))
+    return salted.join(copies, ["model_name", "lane"])
+
+
 def _rank_for_circles(
     circles: DataFrame, links: DataFrame, count: int, shortlist: int
 ) -> DataFrame:
@@ -118,17 +134,37 @@ def _rank_for_circles(
         .select("circle")
     )
     open_circles = circles.join(unsettled, "circle", "left_semi")
-    every_link = open_circles.join(broadcast_if_small(links), "model_name")
-    in_full = _best_outside(every_link, open_circles, count)
+    in_full = _best_outside(_every_link(open_circles, links), open_circles, count)
     return picks.join(unsettled, "circle", "left_anti").unionByName(in_full)
 
 
+def _add_common_fans(
+    ranked: DataFrame, circles: DataFrame, accounts: DataFrame, common_fans: int, count: int
+) -> DataFrame:
+    """Count the fans of every account too. They raise all of a circle's scores alike.
+
+    So the order stays, but accounts without any other link now qualify, first by name.
+    """
+    sizes = circles.groupBy("circle").agg(F.count("*").alias("size"))
+    places = F.explode(F.sequence(F.lit(1), F.col("size") + count)).alias("place")
+    by_name = with_overall_total(accounts.toDF("candidate"), ["candidate"], "place")
+    unlinked = look_up(sizes.select("circle", places), by_name, ["place"])
+    scores = ranked.select("circle", "candidate", F.col("score").alias("shared_fans"))
+    scores = scores.union(unlinked.select("circle", "candidate", F.lit(0)))
+    best = _best_outside(scores, circles, count).join(sizes, "circle")
+    return best.withColumn("score", F.col("score") + common_fans * F.col("size"))
+
+
 def cross_sell(edges: DataFrame, count: int = 3, shortlist: int = 16) -> DataFrame:
     """Suggest to each buyer the accounts that share most fans with those they already talk to.
 
     Buyers who talk to the same accounts form a *circle* and are ranked together. ``shortlist``
-    changes how much work that takes, never the result.
+    changes how much work that takes, never the result. Fans of every account, such as a placeholder
+    id, would link any two; they are counted apart, which keeps the links sparse.
     """
+    worth = materialize(edges.groupBy("model_name").agg(F.avg("revenue").alias("revenue_per_fan")))
+    common = materialize(edges.groupBy("fan_id").count().where(F.col("count") == worth.count()))
+    edges = edges.join(broadcast_if_small(common), "fan_id", "left_anti")
     shared = _shared_audiences(edges)
     both_ways = F.array(F.array("model_a", "model_b"), F.array("model_b", "model_a"))
     links = materialize(
@@ -149,8 +185,9 @@ def cross_sell(edges: DataFrame, count: int = 3, shortlist: int = 16) -> DataFra
     circles = materialize(
         distinct_circles.select("circle", F.explode("accounts").alias("model_name"))
     )
-    worth = edges.groupBy("model_name").agg(F.avg("revenue").alias("revenue_per_fan"))
     ranked = _rank_for_circles(circles, links, count, shortlist)
+    if common_fans := common.count():
+        ranked = _add_common_fans(ranked, circles, worth.select("model_name"), common_fans, count)
     ranked = ranked.withColumnRenamed("candidate", "model_name")
     suggestions = materialize(look_up(ranked, materialize(worth), ["model_name"]))
     return look_up(buyers, suggestions, ["circle"]).select(

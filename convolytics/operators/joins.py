@@ -13,9 +13,9 @@ def is_small(table: DataFrame, weight: float = 1.0) -> bool:
     return table.count() * weight <= MAX_BROADCAST_ROWS
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, weight: float = 1.0) -> DataFrame:
     """Mark a stored table for broadcast if it is within bounds; otherwise it will be shuffled."""
-    return F.broadcast(table) if is_small(table) else table
+    return F.broadcast(table) if is_small(table, weight) else table
 
 
 def look_up(
@@ -23,13 +23,14 @@ def look_up(
 ) -> DataFrame:
     """Join rows to a stored table that has few rows per key, however unevenly they use the keys.
 
-    A small table is broadcast. Of a large one only the rows of crowded keys are, whose number is
-    bounded by the cluster's size. Rows with those keys stay where they are; the rest are shuffled.
+    A small table is broadcast. Of a large one only the rows of crowded keys are, after the same
+    check of their size. Rows with those keys stay where they are; the rest are shuffled.
     """
     if is_small(table, weight):
         return rows.join(F.broadcast(table), keys, how)
     is_crowded = crowded_keys(rows, keys)
     if is_crowded is None:
         return rows.join(table, keys, how)
-    in_place = rows.where(is_crowded).join(F.broadcast(table.where(is_crowded)), keys, how)
+    busy_part = broadcast_if_small(table.where(is_crowded), weight)
+    in_place = rows.where(is_crowded).join(busy_part, keys, how)
     return rows.where(~is_crowded).join(table, keys, how).union(in_place)

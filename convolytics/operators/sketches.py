@@ -1,17 +1,17 @@
 """Per-account estimates from mergeable sketches, whose size does not grow with the log."""
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convolytics.functions.text import STOP_WORDS, is_content_word, words
 from convolytics.functions.times import SECOND, elapsed
 from convolytics.operators.cleaning import clean_timeline
-from convolytics.operators.joins import look_up
 from convolytics.operators.ordering import top_rows, with_previous
 from convolytics.operators.sessions import SESSION_GAP
-from convolytics.sources.workspace import materialize
 
 _GAP_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
@@ -47,31 +47,41 @@ def gap_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def _summarise_words(batches: Iterable[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
+    """One task's Misra-Gries summary per account, merged batch by batch (Agarwal et al., 2012).
+
+    ``seen`` counts a word since it last came in. Words stay even when their ``credit`` is used up,
+    so a summary is always full, also when no word stands out.
+    """
+    summaries = defaultdict(lambda: (Counter(), Counter()))
+    for batch in batches:
+        for (account, word), times in Counter(zip(batch["model_name"], batch["word"])).items():
+            seen, credit = summaries[account]
+            seen[word] += times
+            credit[word] += times
+            if len(credit) > 2 * counters:
+                *kept, (_, toll) = credit.most_common(counters + 1)
+                remaining = Counter({word: left - toll for word, left in kept})
+                summaries[account] = Counter({word: seen[word] for word in remaining}), remaining
+    for account, (seen, _) in summaries.items():
+        yield pd.DataFrame({"model_name": account, "word": [*seen], "seen": [*seen.values()]})
+
+
 def frequent_fan_words(
     clean: DataFrame,
     count: int = 10,
     stop_words: Sequence[str] = STOP_WORDS,
-    counters: int = 6_000,
+    counters: int = 1_000,
 ) -> DataFrame:
-    """The words that each account's fans use most, from a frequent-items sketch.
+    """The words that each account's fans use most, from mergeable summaries of bounded size.
 
-    A count is off by at most ``2.7 / counters`` of the account's words. The sketch reports only
-    words that stand out from that error; an account with too few of them is counted exactly.
+    A count is too low by at most ``1 / counters`` of the account's words.
     """
     used = clean.select("model_name", F.explode(words("fan_message")).alias("word"))
-    used = used.where(is_content_word(F.col("word"), stop_words))
-    sketch = F.call_function("approx_top_k", F.col("word"), F.lit(count), F.lit(counters))
-    sketched = materialize(
-        used.groupBy("model_name").agg(sketch.alias("top"), F.count("*").alias("words"))
-    )
-    listed = F.aggregate("top.count", F.lit(0).cast("long"), lambda total, n: total + n)
-    too_flat = (F.size("top") < count) & (listed != F.col("words"))
-    counts = sketched.where(~too_flat).select(
-        "model_name", F.inline("top").alias("word", "est_count")
+    summaries = used.where(is_content_word(F.col("word"), stop_words)).mapInPandas(
+        lambda batches: _summarise_words(batches, max(counters, count)),
+        "model_name string, word string, seen long",
     )
-    flat_accounts = sketched.where(too_flat).select("model_name")
-    if not flat_accounts.isEmpty():
-        their_words = look_up(used, flat_accounts, ["model_name"], "left_semi")
-        counts = counts.union(their_words.groupBy("model_name", "word").count())
+    counts = summaries.groupBy("model_name", "word").agg(F.sum("seen").alias("est_count"))
     best = top_rows(counts, ["model_name"], [F.desc("est_count"), "word"], count, "word_rank")
     return best.select("model_name", "word_rank", "word", "est_count")

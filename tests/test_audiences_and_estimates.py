@@ -87,10 +87,27 @@ def test_word_estimates(spark, log_dir):
         assert omitted <= min(counts[word] for word in top) + total / 500
 
 
-def test_an_account_without_frequent_words_is_counted_exactly(spark):
+def test_an_account_without_frequent_words_still_gets_ten_with_their_counts(spark):
     log = frame(spark, [message(i, said=f"word{i:04d}") for i in range(2_000)])
     found = sorted(rows_of(sketches.frequent_fan_words(log, counters=16)))
-    assert found == [("m", i + 1, f"word{i:04d}", 1) for i in range(10)]
+    assert [(row[1], row[3]) for row in found] == [(rank, 1) for rank in range(1, 11)]
+    assert len({row[2] for row in found}) == 10
+
+
+def test_a_small_summary_keeps_its_error_bound(spark):
+    said = [f"rare{i}" if i % 5 else "often" for i in range(5_000)]
+    log = frame(spark, [message(i, said=word) for i, word in enumerate(said)])
+    _, _, word, estimate = min(rows_of(sketches.frequent_fan_words(log, counters=16)))
+    assert word == "often" and 1_000 - 5_000 / 16 <= estimate <= 1_000
+
+
+def test_a_popular_account_is_dealt_into_lanes_without_changing_suggestions(
+    spark, wide_dir, monkeypatch
+):
+    monkeypatch.setattr(audiences, "is_small", lambda table: False)
+    monkeypatch.setattr(audiences, "_CIRCLES_PER_LANE", 8)
+    found = audiences.cross_sell(audiences.audience_edges(load_clean(spark, wide_dir)), shortlist=1)
+    assert_matches_sql(found, wide_dir, fans_sql.CROSS_SELL_CANDIDATES)
 
 
 def test_arms_are_balanced_stable_and_independent_between_clusters(spark):
