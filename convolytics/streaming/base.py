@@ -70,10 +70,12 @@ class UpsertingStreamJob(StreamJob):
 
     schema: StructType
     key: list[str]
+    cluster_by: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key)
+        path = f"{folder}/table"
+        self.table = KeyedTable(spark, path, self.schema, self.key, cluster_by=self.cluster_by)
 
     @abstractmethod
     def transform(self, arrivals: DataFrame) -> DataFrame:

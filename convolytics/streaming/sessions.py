@@ -2,30 +2,59 @@
 
 Spark's ``session_window`` needs a watermark, drops what is later, and shows no open sessions. These
 jobs merge each batch into the stored sessions of the pairs that it touches instead; old messages
-are never read again.
+are never read again. Sessions are stored in *parts*, by a hash of the pair, and a batch reads only
+the parts of its own pairs.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from convolytics.functions.times import earliest_time, latest_time
 from convolytics.operators import sessions
 from convolytics.operators.cleaning import clean_log
 from convolytics.operators.pairs import distinct_pairs
 from convolytics.operators.updates import replace_rows, rows_of_pairs
-from convolytics.schemas import CHAT_LOG, INACTIVITY_ALERTS, PAIR, SESSION_KEY, SESSIONS, TIMELINE
+from convolytics.schemas import (
+    CHAT_LOG,
+    INACTIVITY_ALERTS,
+    INT,
+    PAIR,
+    SESSION_KEY,
+    SESSIONS,
+    TIME,
+    TIMELINE,
+    schema_of,
+)
 from convolytics.sources.keyed_table import KeyedTable
+from convolytics.sources.tables import distinct_values
 from convolytics.sources.workspace import materialize
 from convolytics.streaming.base import UpsertingStreamJob
 from convolytics.streaming.redelivery import once_each
 
+_PARTS = 4_096
+
+
+def _part() -> Column:
+    return F.pmod(F.hash(*PAIR), _PARTS)
+
+
+def _with_part(schema: StructType) -> StructType:
+    return StructType([*schema, *schema_of(part=INT)])
+
+
+def _in_parts_of(pairs: DataFrame) -> Column:
+    """A filter that lets a scan skip the stored parts without any of the pairs."""
+    return F.col("part").isin(distinct_values(pairs.withColumn("part", _part()), "part", _PARTS))
+
 
 class SessionStream(UpsertingStreamJob):
     """All sessions, open ones too. A late message can extend one or join two."""
 
     input_schema = CHAT_LOG
-    key = SESSION_KEY
-    schema = SESSIONS
+    key = ["part", *SESSION_KEY]
+    schema = _with_part(SESSIONS)
+    cluster_by = "part"
     gap = sessions.SESSION_GAP
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -35,52 +64,56 @@ class SessionStream(UpsertingStreamJob):
         self._merge(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("first_purchase_time")
+        return self.table.read().drop("part", "first_purchase_time")
 
     def _merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Commit the batch and return the pairs that it touched."""
+        """Commit the batch and return its partial sessions."""
         spans = materialize(sessions.slot_spans(batch, self.gap))
         pairs = distinct_pairs(spans)
-        # Older sessions are out of the batch's reach, which lets Parquet skip most of the table.
         in_reach = F.col("session_end") >= earliest_time(spans, "session_start") - F.lit(self.gap)
-        stored = rows_of_pairs(self.table.read(batch_id).where(in_reach), pairs)
-        merged = sessions.merge_spans(stored.unionByName(spans), self.gap)
-        replace_rows(self.table, stored, merged, batch_id)
-        return pairs
+        nearby = self.table.read(batch_id).where(_in_parts_of(pairs) & in_reach)
+        stored = materialize(rows_of_pairs(nearby, pairs))
+        merged = sessions.merge_spans(stored.drop("part").unionByName(spans), self.gap)
+        replace_rows(self.table, stored, merged.withColumn("part", _part()), batch_id)
+        return spans
 
 
 class InactivityAlertStream(SessionStream):
     """An alert for every time that a fan who had bought stayed silent for over two days.
 
     The stored sessions are spells of activity, split at such silences. "Now" is the latest message
-    of anyone, so a batch also raises alerts for pairs that sent nothing.
+    of anyone, kept in its own table, so a batch also raises alerts for pairs that sent nothing.
     """
 
     gap = sessions.ACTIVE_WINDOW
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", INACTIVITY_ALERTS, [*PAIR, "last_seen"])
+        schema, key = _with_part(INACTIVITY_ALERTS), ["part", *PAIR, "last_seen"]
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", schema, key, cluster_by="part")
+        self.clock = KeyedTable(spark, f"{folder}/clock", schema_of(id=INT, now=TIME), ["id"], 0)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._merge(batch, batch_id)
-        before, spells = self.table.read(batch_id), self.table.read(batch_id + 1)
-        then, now = (latest_time(version, "session_end") for version in (before, spells))
-        alert_time = F.col("session_end") + F.lit(self.gap)
-        just_lapsed = spells.where((then <= alert_time) & (alert_time < now))
-        pairs = distinct_pairs(just_lapsed.select(*PAIR).union(touched))
-
-        in_order = Window.partitionBy(*PAIR).orderBy("session_start")
-        alerts = rows_of_pairs(spells, pairs).select(
+        spans, gap = self._merge(batch, batch_id), F.lit(self.gap)
+        then = latest_time(self.clock.read(batch_id), "now")
+        now = F.greatest(then, latest_time(spans, "session_end"))
+        self.clock.merge(self.spark.range(1, numPartitions=1).withColumn("now", now), batch_id)
+
+        spells, end = self.table.read(batch_id + 1), F.col("session_end")
+        just_lapsed = spells.where((end >= then - gap) & (end < now - gap))
+        pairs = distinct_pairs(just_lapsed.select(*PAIR).union(spans.select(*PAIR)))
+        in_parts, in_order = _in_parts_of(pairs), Window.partitionBy(*PAIR).orderBy("session_start")
+        alerts = rows_of_pairs(spells.where(in_parts), pairs).select(
+            "part",
             *PAIR,
-            F.col("session_end").alias("last_seen"),
-            alert_time.alias("alert_time"),
+            end.alias("last_seen"),
+            (end + gap).alias("alert_time"),
             F.sum("num_purchases").over(in_order).alias("purchases_so_far"),
             F.lead("session_start").over(in_order).alias("returned_at"),
         )
         due = (F.col("alert_time") < now) & (F.col("purchases_so_far") > 0)
-        stored = rows_of_pairs(self.alerts.read(batch_id), pairs)
+        stored = rows_of_pairs(self.alerts.read(batch_id).where(in_parts), pairs)
         replace_rows(self.alerts, stored, alerts.where(due), batch_id)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("part")

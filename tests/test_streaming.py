@@ -3,11 +3,16 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from convolytics.plans.inputs import load_anchors, load_labels
+from convolytics.schemas import STAGE_KEY
+from convolytics.sources.tables import load
+from convolytics.streaming import sessions
 from convolytics.streaming.log import CleanLogStream, HourlyRevenueStream
 from convolytics.streaming.replay import replay
+from convolytics.streaming.scoring import ClusterScoringStream
 from convolytics.streaming.sessions import InactivityAlertStream, SessionStream
 from tests.building import at, frame, message, stored
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -65,3 +70,26 @@ def test_replay_takes_several_batches_and_two_runs(spark, tmp_path):
     assert job.dropped_rows(progress) == 2
     assert_same_rows(job.read(), rows[:10])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_batch_of_one_pair_scans_only_its_own_part(spark, tmp_path, deliver, monkeypatch):
+    job, scanned, look = SessionStream(spark, str(tmp_path / "job")), [], sessions.rows_of_pairs
+    deliver(job, *(message(i, f"fan{i}") for i in range(5_000)))
+
+    def noting(table, pairs):
+        scanned.append((table.count(), "EqualTo(part," in physical_plan(table)))
+        return look(table, pairs)
+
+    monkeypatch.setattr(sessions, "rows_of_pairs", noting)
+    assert deliver(job, message(9_999, "fan7", time=at(-99))).count() == 5_001
+    assert scanned[0][0] < 10 and scanned[0][1]
+
+
+def test_scoring_keeps_every_label_and_quarantines_the_rest(spark, odd_dir, tmp_path):
+    vectors = load(spark, odd_dir, "stage_vectors")
+    job = ClusterScoringStream(spark, str(tmp_path), load_anchors(spark, odd_dir))
+    replay(job, vectors, legs=[2])
+    labels = rows_of(load_labels(spark, odd_dir).select(*STAGE_KEY, "cluster_id"))
+    assert_same_rows(job.labels.read().drop("distance"), labels)
+    unusable = set(rows_of(vectors.select(*STAGE_KEY))) - {row[:3] for row in labels}
+    assert unusable == set(rows_of(job.quarantine.read().select(*STAGE_KEY))) != set()
