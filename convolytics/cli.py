@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from convolytics import schemas
 from convolytics.errors import InputError, OutputError
 from convolytics.jobs import (
+    cluster_reports,
     clustered_stages,
     conversation_features,
     fan_profiles,
     stage_conversations,
 )
 from convolytics.jobs.full_analysis import PHASES, FullAnalysis
-from convolytics.learning.embeddings import HashingEncoder, WordVectorEncoder
+from convolytics.jobs.stored_clusters import StoredClusters
+from convolytics.learning.embeddings import Encoder, HashingEncoder, WordVectorEncoder
 from convolytics.learning.kmeans import CLUSTERS
 from convolytics.plans import (
     fans,
@@ -68,15 +70,15 @@ def _stages(spark: SparkSession, args: argparse.Namespace) -> None:
     stage_conversations.run(spark, *paths, args.piece_chars)
 
 
-def _profiles(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Profile the pairs that the store lacks, and export all profiles."""
+def _call_options(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """The backend, prompt, rate limits and save interval that the arguments ask for."""
+    backend, prompt = None, DEFAULT_PROMPT
     if args.client:
         backend = ClientBackend(pkgutil.resolve_name(args.client))
     elif args.hosted:
         backend = HttpBackend(*args.hosted, args.key_variable)
-    else:
+    elif args.replay:
         backend = RecordedBackend(read_table(spark, args.replay, schemas.LLM_REPLIES))
-    prompt = DEFAULT_PROMPT
     if args.templates:
         templates = read_table(spark, args.templates, schemas.PROMPT_TEMPLATES)
         prompt = read_prompt(templates, args.template)
@@ -85,21 +87,49 @@ def _profiles(spark: SparkSession, args: argparse.Namespace) -> None:
         tokens_per_minute=args.tokens_per_minute,
         concurrency=args.concurrency,
     )
-    paths = (args.log, args.store, args.output)
-    fan_profiles.run(spark, *paths, backend, prompt, policy, redo_stale=args.redo_stale)
+    return dict(backend=backend, prompt=prompt, policy=policy, pairs_per_wave=args.pairs_per_save)
+
+
+def _profiles(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Profile the pairs that the store lacks, and export all profiles."""
+    paths, options = (args.log, args.store, args.output), _call_options(spark, args)
+    scope = {"redo_stale": args.redo_stale, "only_stale": args.only_stale}
+    fan_profiles.run(spark, *paths, usage_path=args.usage, **options, **scope)
+
+
+def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder:
+    if args.word_vectors:
+        return WordVectorEncoder(read_table(spark, args.word_vectors, schemas.WORD_VECTORS))
+    return HashingEncoder()
 
 
 def _clusters(spark: SparkSession, args: argparse.Namespace) -> None:
     """Embed and cluster the stages."""
-    encoder = HashingEncoder()
-    if args.word_vectors:
-        encoder = WordVectorEncoder(read_table(spark, args.word_vectors, schemas.WORD_VECTORS))
-    clustered_stages.run(spark, args.stages, args.pair_features, args.output, encoder, args.k)
+    paths = args.stages, args.pair_features, args.output
+    clustered_stages.run(spark, *paths, _encoder(spark, args), args.k)
+
+
+def _labels(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit and store cluster labels or, given updates, refresh the stored ones without refitting."""
+    stored = StoredClusters(spark, args.store, _encoder(spark, args))
+    messages = read_table(spark, args.log, schemas.CHAT_LOG)
+    scores = read_table(spark, args.pair_features, schemas.PAIR_FEATURES)
+    if args.updates:
+        stored.refresh(messages, read_table(spark, args.updates, schemas.CHAT_UPDATES), scores)
+    else:
+        stored.fit(messages, scores, args.k)
+
+
+def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write stage mix, best times and price points for labelled stages."""
+    cluster_reports.run(spark, args.log, args.labels, args.output, f"cluster_{args.method}")
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or resume all phases on a data folder."""
-    FullAnalysis(spark, args.data, args.output, piece_chars=args.piece_chars).run(args.stop_after)
+    options = _call_options(spark, args)
+    analysis = FullAnalysis(spark, args.data, args.output, piece_chars=args.piece_chars, **options)
+    analysis.run(args.stop_after, args.redo)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,6 +150,22 @@ def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
         write_parquet(result, args.output)
 
 
+def _add_call_options(command: argparse.ArgumentParser, needs_model: bool) -> None:
+    model = command.add_mutually_exclusive_group(required=needs_model)
+    model.add_argument("--client", metavar="MODULE:FUNCTION", help="opens a model client")
+    model.add_argument("--hosted", nargs=2, metavar=("URL", "MODEL"), help="chat-completions API")
+    model.add_argument("--replay", metavar="PATH", help="recorded calls to replay")
+    command.add_argument("--key-variable", metavar="NAME", help="holds the API key on executors")
+    command.add_argument("--templates", metavar="PATH", help="table of prompt templates")
+    command.add_argument("--template", default="default", help="which of them to use")
+    command.add_argument("--requests-per-minute", type=float, metavar="N")
+    command.add_argument("--tokens-per-minute", type=float, metavar="N")
+    command.add_argument("--concurrency", type=int, metavar="N", help="calls in flight at once")
+    command.add_argument(
+        "--pairs-per-save", type=int, metavar="N", default=fan_profiles.PAIRS_PER_WAVE
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("convolytics", description="Analyse paid-chat logs on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -141,24 +187,25 @@ def _parser() -> argparse.ArgumentParser:
     staging.add_argument("--quarantine", metavar="PATH", help="keep the rows without a time here")
 
     profiling = command("profiles", _profiles, "log", "store", "output")
-    model = profiling.add_mutually_exclusive_group(required=True)
-    model.add_argument("--client", metavar="MODULE:FUNCTION", help="opens a model client")
-    model.add_argument("--hosted", nargs=2, metavar=("URL", "MODEL"), help="chat-completions API")
-    model.add_argument("--replay", metavar="PATH", help="recorded calls to replay")
-    profiling.add_argument("--key-variable", metavar="NAME", help="holds the API key on executors")
-    profiling.add_argument("--templates", metavar="PATH", help="table of prompt templates")
-    profiling.add_argument("--template", default="default", help="which of them to use")
-    profiling.add_argument("--requests-per-minute", type=float, metavar="N")
-    profiling.add_argument("--tokens-per-minute", type=float, metavar="N")
-    profiling.add_argument("--concurrency", type=int, metavar="N", help="calls in flight at once")
+    _add_call_options(profiling, needs_model=True)
+    profiling.add_argument("--usage", metavar="PATH", help="write the run's token usage here")
     profiling.add_argument("--redo-stale", action="store_true", help="renew overtaken profiles")
+    profiling.add_argument("--only-stale", action="store_true", help="do nothing but that")
 
     clusters = command("clusters", _clusters, "stages", "pair-features", "output")
-    clusters.add_argument("--word-vectors", metavar="PATH", help="default: feature hashing")
-    clusters.add_argument("-k", type=int, default=CLUSTERS, help="number of clusters")
+    labels = command("labels", _labels, "log", "pair-features", "store")
+    labels.add_argument("--updates", metavar="PATH", help="all deliveries since the log")
+    for fits in (clusters, labels):
+        fits.add_argument("--word-vectors", metavar="PATH", help="default: feature hashing")
+        fits.add_argument("-k", type=int, default=CLUSTERS, help="number of clusters")
+
+    reports = command("reports", _reports, "log", "labels", "output")
+    reports.add_argument("--method", choices=["a", "b"], default="a", help="whose labels to use")
 
     analyse = command("analyse", _analyse, "data", "output")
+    _add_call_options(analyse, needs_model=False)
     analyse.add_argument("--stop-after", choices=PHASES, default=PHASES[-1])
+    analyse.add_argument("--redo", choices=PHASES, help="run again from this phase on")
     for writes_stages in (staging, analyse):
         writes_stages.add_argument(
             "--piece-chars", type=int, metavar="N", help="spread longer texts over several rows"

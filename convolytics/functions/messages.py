@@ -9,6 +9,9 @@ from convolytics.functions.text import strip
 JUNK_FAN_ID = "!"
 NOTICE_MARKER = "System:"
 
+_MONEY_UNITS = 10_000
+_EXACT_AMOUNTS = 2**53 / _MONEY_UNITS
+
 
 def is_junk_fan() -> Column:
     """Whether the fan id is the junk marker. The cheap first test spares most rows the strip."""
@@ -60,9 +63,20 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(F.nanvl(number, F.lit(0.0)), F.lit(0.0))
 
 
+def money_sum(amount: Column | str) -> Column:
+    """Aggregate: a sum that does not depend on row order, for amounts of up to four decimals.
+
+    Those are added as whole numbers of ten-thousandths, which is exact and far cheaper than a
+    decimal type. Whatever is finer is added beside them, so nothing is rounded away.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    units = F.when(F.abs(amount) < _EXACT_AMOUNTS, F.rint(amount * _MONEY_UNITS)).otherwise(0.0)
+    return F.sum(units) / _MONEY_UNITS + F.sum(amount - units / _MONEY_UNITS)
+
+
 def total_revenue() -> Column:
     """Aggregate: the money taken, refunds included."""
-    return F.sum(or_zero("revenue"))
+    return money_sum(or_zero("revenue"))
 
 
 def pair_label() -> Column:

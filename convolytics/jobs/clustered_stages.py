@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convolytics.learning import clustering, layout
+from convolytics.learning import clustering
 from convolytics.learning.embeddings import Encoder, fuse, spread_long_texts
 from convolytics.learning.kmeans import CLUSTERS, SEED, STARTS
 from convolytics.learning.matrices import VectorBlocks
 from convolytics.learning.projection import Moments, project
+from convolytics.operators.joins import broadcast_if_small, is_small
 from convolytics.schemas import PAIR_FEATURES, STAGE_KEY, STAGE_PIECES
 from convolytics.sources.tables import read_csv, read_table, write_csv, write_parquet
 from convolytics.sources.workspace import materialize
@@ -22,8 +23,12 @@ FUSED_VECTORS = "embeddings_with_profile.parquet"
 ELBOW_CURVES = "elbow_curves.parquet"
 COORDINATES_2D = "coordinates_2d.parquet"
 COORDINATES_3D = "coordinates_3d.parquet"
+PASSAGES = "stage_passages.parquet"
+LABELS = "stage_labels.parquet"
 LABELLED_STAGES = "clustered_stages.csv"
 
+_LONG_TEXT = 1 << 20
+
 
 @dataclass(frozen=True)
 class ClusterReport:
@@ -46,6 +51,22 @@ def _coordinates(placed: dict[str, DataFrame], axes: str) -> DataFrame:
     return a.union(b)
 
 
+def model_path(output_dir: str, method: str) -> str:
+    """Where a method's fitted model is saved."""
+    return f"{output_dir}/cluster_model_{method}.parquet"
+
+
+def _with_labels(stages: DataFrame, labels: DataFrame, passages: DataFrame) -> DataFrame:
+    """Attach the labels without moving any long text: those few get theirs by broadcast."""
+    if is_small(labels):
+        return stages.join(F.broadcast(labels), STAGE_KEY)
+    sizes = passages.groupBy(*STAGE_KEY).agg(F.sum(F.octet_length("text")).alias("size"))
+    of_long = materialize(labels.join(sizes.where(F.col("size") > _LONG_TEXT), STAGE_KEY, "semi"))
+    is_long = F.octet_length("text") > _LONG_TEXT
+    in_place = stages.where(is_long).join(broadcast_if_small(of_long), STAGE_KEY)
+    return stages.where(~is_long).join(labels, STAGE_KEY).union(in_place)
+
+
 def run(
     spark: SparkSession,
     stages_path: str,
@@ -57,9 +78,10 @@ def run(
     starts: int = STARTS,
     seed: int = SEED,
 ) -> ClusterReport:
-    """Write both methods' vectors, elbow curves and plot coordinates, and the labelled stages.
+    """Write both methods' vectors, models, elbow curves and coordinates, and the labelled stages.
 
-    The stage table may hold whole texts or pieces; vectors and labels are the same either way.
+    The stage table may hold whole texts or pieces; vectors and labels are the same either way. For
+    later work the texts are also kept as bounded passages, and the labels as a narrow table.
     """
     stages = read_csv(spark, stages_path, STAGE_PIECES, optional=["text_offset"])
     stages = stages.fillna({"text": ""})
@@ -68,30 +90,29 @@ def run(
     def save(table: DataFrame, name: str) -> DataFrame:
         return write_parquet(table, f"{output_dir}/{name}")
 
-    encoded = encoder.encode(spread_long_texts(stages.select(*STAGE_KEY, "text")), STAGE_KEY)
-    vectors = save(encoded.drop("known_words"), TEXT_VECTORS)
+    passages = save(spread_long_texts(stages.select(*STAGE_KEY, "text")), PASSAGES)
+    vectors = save(encoder.encode(passages, STAGE_KEY).drop("known_words"), TEXT_VECTORS)
     fused = save(fuse(vectors, pair_features, precision="float"), FUSED_VECTORS)
 
     widths = clustering.method_widths(encoder.width)
     with VectorBlocks.of(fused, widths["b"]).cached() as blocks:
         models = clustering.sweep(blocks, widths, sorted({k, *range(1, max_k + 1)}), starts, seed)
         moments = Moments.of(blocks)
-        landmarks = dict(zip(widths, layout.fit_landmarks(blocks, [*widths.values()], seed=seed)))
     save(clustering.elbow_table(spark, models), ELBOW_CURVES)
+    chosen = {method: models[method, k] for method in widths}
+    for method, model in chosen.items():
+        model.save(spark, model_path(output_dir, method))
+    labelled = materialize(clustering.label_by_each(fused, chosen))
 
     inputs = {method: F.slice("embedding", 1, width) for method, width in widths.items()}
-    for method, vector in inputs.items():
-        fused = models[method, k].label(fused, f"cluster_{method}", vector).drop("sq_distance")
-    labelled = materialize(fused)
-
-    maps = {m: layout.place(labelled, landmarks[m], inputs[m], seed) for m in widths}
-    save(_coordinates(maps, "xy"), COORDINATES_2D)
-    clouds = {m: project(labelled, moments.leading(widths[m]), "xyz", inputs[m]) for m in widths}
-    save(_coordinates(clouds, "xyz"), COORDINATES_3D)
+    for axes, name in ("xy", COORDINATES_2D), ("xyz", COORDINATES_3D):
+        placed = {m: project(labelled, moments.leading(widths[m]), axes, inputs[m]) for m in widths}
+        save(_coordinates(placed, axes), name)
+    labels = save(labelled.drop("embedding"), LABELS)
     write_csv(
-        stages.join(labelled, STAGE_KEY).select(*stages.columns, "cluster_a", "cluster_b"),
+        _with_labels(stages, labels, passages).select(*stages.columns, "cluster_a", "cluster_b"),
         f"{output_dir}/{LABELLED_STAGES}",
     )
-    report = ClusterReport({method: models[method, k].sizes.tolist() for method in widths})
+    report = ClusterReport({method: model.sizes.tolist() for method, model in chosen.items()})
     logger.info("%s", report)
     return report

@@ -1,6 +1,7 @@
 """All phases, from the raw log to the cluster reports, resumable between phases."""
 
 import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,18 @@ from pyspark.sql import functions as F
 from convolytics import schemas
 from convolytics.errors import InputError
 from convolytics.jobs import (
+    cluster_reports,
     clustered_stages,
     conversation_features,
     fan_profiles,
     stage_conversations,
 )
-from convolytics.learning.embeddings import Encoder, WordVectorEncoder, spread_long_texts
+from convolytics.learning.embeddings import Encoder, WordVectorEncoder
 from convolytics.operators import pairs, segments, vocabulary
+from convolytics.operators.joins import look_up
 from convolytics.profiling.backends import RecordedBackend
-from convolytics.profiling.inference import Backend
+from convolytics.profiling.inference import Backend, CallPolicy
+from convolytics.profiling.prompts import DEFAULT_PROMPT, Prompt
 from convolytics.profiling.store import ProfileStore
 from convolytics.sources import files
 from convolytics.sources.tables import load, read_table, table_path, write_parquet, write_text
@@ -34,6 +38,23 @@ OUTPUTS = {
     "embeddings_with_profile": (clustered_stages.FUSED_VECTORS, schemas.STAGE_VECTORS),
     "clustered_stages": (clustered_stages.LABELLED_STAGES, schemas.CLUSTERED_STAGES),
 }
+TOKEN_USAGE = "token_usage.parquet"
+PLAYBOOK = "playbook.md"
+
+_SUMMARIES = ["cluster_playbook.parquet", "cluster_value.parquet", "cluster_top_words.parquet"]
+_WRITTEN_BY = {
+    "features": [OUTPUTS["conversation_features"][0]],
+    "stages": [OUTPUTS["stage_conversations"][0]],
+    "profiles": [OUTPUTS["fan_profiles"][0], TOKEN_USAGE],
+    "clusters": [
+        clustered_stages.TEXT_VECTORS,
+        clustered_stages.FUSED_VECTORS,
+        clustered_stages.PASSAGES,
+        clustered_stages.LABELS,
+        clustered_stages.LABELLED_STAGES,
+    ],
+    "reports": [*_SUMMARIES, *cluster_reports.TABLES, PLAYBOOK],
+}
 
 
 class FullAnalysis:
@@ -41,7 +62,8 @@ class FullAnalysis:
 
     Every input's schema is checked on construction, before any work. Without a ``backend`` the
     folder's recorded replies are replayed, and without an ``encoder`` its word vectors are used.
-    ``piece_chars`` keeps long stage texts in several rows throughout.
+    ``prompt``, ``policy`` and ``pairs_per_wave`` go to the profile job. ``piece_chars`` keeps long
+    stage texts in several rows throughout.
     """
 
     def __init__(
@@ -52,11 +74,15 @@ class FullAnalysis:
         backend: Backend | None = None,
         encoder: Encoder | None = None,
         piece_chars: int | None = None,
+        prompt: Prompt = DEFAULT_PROMPT,
+        policy: CallPolicy | None = None,
+        pairs_per_wave: int = fan_profiles.PAIRS_PER_WAVE,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.output_dir = output_dir
         self.piece_chars = piece_chars
+        self.call_options = {"prompt": prompt, "policy": policy, "pairs_per_wave": pairs_per_wave}
         self.log_path = table_path(data_dir, "chat_log")
         for name in ("chat_log", "pair_features"):
             load(spark, data_dir, name)
@@ -65,24 +91,32 @@ class FullAnalysis:
         self.backend = backend or RecordedBackend(load(spark, data_dir, "llm_replies"))
         self.encoder = encoder or WordVectorEncoder(load(spark, data_dir, "word_vectors"))
 
-    def run(self, stop_after: str = PHASES[-1]) -> list[str]:
-        """Run the unfinished phases through ``stop_after`` and return their names.
+    def run(self, stop_after: str = PHASES[-1], redo: str | None = None) -> list[str]:
+        """Run the unfinished phases through ``stop_after``, and ``redo``; return their names.
 
-        A phase is marked finished, in the folder ``_finished``, only after all its output is
-        written. Once a phase has run, so do all after it, since they may read its output.
+        Each try at a phase leaves a marker under ``_finished`` when it starts, and another when all
+        its output is written. The second names the try of the phase before that it was built on. So
+        a phase is finished only if its last try ended, on the current input, and its output stands.
         """
-        if stop_after not in PHASES:
-            raise InputError(f"Unknown phase {stop_after!r}; choose from {', '.join(PHASES)}")
+        for phase in stop_after, redo or stop_after:
+            if phase not in PHASES:
+                raise InputError(f"Unknown phase {phase!r}; choose from {', '.join(PHASES)}")
         work = (self._features, self._stages, self._profiles, self._clusters, self._reports)
-        done = []
+        done, upstream = [], "input"
         for phase, carry_out in zip(PHASES[: PHASES.index(stop_after) + 1], work):
-            marker = f"{self.output_dir}/_finished/{phase}"
-            if not done and files.exists(self.spark, marker):
+            folder = f"{self.output_dir}/_finished/{phase}"
+            *_, attempt = tries = ["never", *files.list_names(self.spark, folder)]
+            evidence = [f"{folder}/{attempt}/after-{upstream}"]
+            evidence += [f"{self.output_dir}/{name}/_SUCCESS" for name in _WRITTEN_BY[phase]]
+            if phase != redo and all(files.exists(self.spark, path) for path in evidence):
                 logger.info("Phase %s is already finished", phase)
-                continue
-            carry_out()
-            files.touch(self.spark, marker)
-            done.append(phase)
+            else:
+                attempt = f"{len(tries):06d}-{uuid.uuid4().hex}"
+                files.touch(self.spark, f"{folder}/{attempt}/started")
+                carry_out()
+                files.touch(self.spark, f"{folder}/{attempt}/after-{upstream}")
+                done.append(phase)
+            upstream = attempt
         return done
 
     def path(self, output: str) -> str:
@@ -120,8 +154,9 @@ class FullAnalysis:
         store = ProfileStore(self.spark, store_path)
         if self.earlier_profiles is not None and not store.table.version():
             store.upsert(self.earlier_profiles)
-        output_path = self.path("fan_profiles")
-        fan_profiles.run(self.spark, self.log_path, store_path, output_path, self.backend)
+        paths = self.log_path, store_path, self.path("fan_profiles")
+        usage = f"{self.output_dir}/{TOKEN_USAGE}"
+        fan_profiles.run(self.spark, *paths, self.backend, usage_path=usage, **self.call_options)
 
     def _clusters(self) -> None:
         stages = self.path("stage_conversations")
@@ -129,18 +164,19 @@ class FullAnalysis:
         clustered_stages.run(self.spark, stages, scores, self.output_dir, self.encoder)
 
     def _reports(self) -> None:
-        stages = self.read("clustered_stages").withColumnRenamed("cluster_a", "cluster_id")
-        labels = materialize(stages.select(*schemas.STAGE_KEY, "cluster_id"))
+        labels_path = f"{self.output_dir}/{clustered_stages.LABELS}"
+        cluster_reports.run(self.spark, self.log_path, labels_path, self.output_dir)
+        labels = cluster_reports.read_labels(self.spark, labels_path)
         sessions = self.read("conversation_features").withColumnsRenamed(
             {"conversation_start": "session_start", "conversation_end": "session_end"}
         )
         totals = materialize(pairs.lifetime_totals(sessions))
-        texts = spread_long_texts(stages.select("cluster_id", "text"))
-        reports = {
-            "cluster_playbook": segments.playbook(labels, totals),
-            "cluster_value": segments.value_summary(labels, totals),
-            "cluster_top_words": vocabulary.top_words(texts),
-        }
-        written = [write_parquet(r, f"{self.output_dir}/{n}.parquet") for n, r in reports.items()]
+        passages = self.spark.read.parquet(f"{self.output_dir}/{clustered_stages.PASSAGES}")
+        reports = [
+            segments.playbook(labels, totals),
+            segments.value_summary(labels, totals),
+            vocabulary.top_words(look_up(passages, labels, schemas.STAGE_KEY)),
+        ]
+        written = [write_parquet(r, f"{self.output_dir}/{n}") for n, r in zip(_SUMMARIES, reports)]
         pages = segments.playbook_pages(*written).coalesce(1).sortWithinPartitions("value_rank")
-        write_text(pages.select("page"), f"{self.output_dir}/playbook.md")
+        write_text(pages.select("page"), f"{self.output_dir}/{PLAYBOOK}")

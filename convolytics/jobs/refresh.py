@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from convolytics.operators import stages
 from convolytics.operators.cleaning import clean_timeline
 from convolytics.operators.sessions import measured_columns, summarise_sessions
-from convolytics.operators.updates import replace_rows, rows_of_pairs, touched_history
-from convolytics.schemas import SESSION_KEY, SESSIONS, STAGE_CONVERSATIONS, STAGE_KEY
+from convolytics.operators.updates import apply_changes, diff_tables, rows_of_pairs, touched_history
+from convolytics.schemas import SESSION_KEY, SESSIONS, STAGE_KEY, STAGE_SLICES
 from convolytics.sources.keyed_table import KeyedTable
 from convolytics.sources.workspace import materialize
 
@@ -28,11 +28,17 @@ class DerivedTable:
         """Derive the whole table from a log in which redelivered rows count once."""
         self.table.replace(self.derive(log))
 
+    def changes(self, log: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that ``updates`` to ``log`` would change, and the touched pairs' new history."""
+        pairs, history = touched_history(log, updates)
+        stored, history = rows_of_pairs(self.table.read(), pairs), materialize(history)
+        return materialize(diff_tables(stored, self.derive(history), self.table.key)), history
+
     def refresh(self, log: DataFrame, updates: DataFrame) -> DataFrame:
         """Redo the pairs that ``updates`` to ``log`` touch, and return the rows that changed."""
-        pairs, history = touched_history(log, updates)
-        stored = rows_of_pairs(self.table.read(), pairs)
-        return replace_rows(self.table, stored, self.derive(materialize(history)))
+        changes, _ = self.changes(log, updates)
+        apply_changes(self.table, changes)
+        return changes
 
 
 def session_table(spark: SparkSession, path: str) -> DerivedTable:
@@ -47,23 +53,23 @@ def session_table(spark: SparkSession, path: str) -> DerivedTable:
     return DerivedTable(KeyedTable(spark, path, schema, SESSION_KEY), derive)
 
 
-def stage_table(spark: SparkSession, path: str) -> DerivedTable:
-    """Lifecycle stages with their bounds and text."""
+def stage_table(spark: SparkSession, path: str, chars: int = stages.PIECE_CHARS) -> DerivedTable:
+    """Lifecycle stages with their bounds, and their text in numbered pieces of bounded size."""
 
     def derive(log: DataFrame) -> DataFrame:
-        return stages.stage_texts(stages.label_stages(log, keep_copies=False))
+        return stages.stage_text_slices(stages.label_stages(log, keep_copies=False), chars)
+
+    return DerivedTable(KeyedTable(spark, path, STAGE_SLICES, [*STAGE_KEY, "piece"]), derive)
 
-    return DerivedTable(KeyedTable(spark, path, STAGE_CONVERSATIONS, STAGE_KEY), derive)
 
+def embedding_work(piece_changes: DataFrame) -> DataFrame:
+    """Changed stages, with ``needs_embedding`` set where the text is new or different.
 
-def embedding_work(stage_changes: DataFrame) -> DataFrame:
-    """Changed stages, with ``needs_embedding`` set where the text is new or different."""
-    rewritten = ~F.col("text").eqNullSafe(F.col("before.text"))
-    return stage_changes.select(
-        *STAGE_KEY,
-        "change_type",
-        "start_time",
-        "end_time",
-        F.length("text").cast("long").alias("text_chars"),
-        rewritten.alias("needs_embedding"),
+    Every piece carries its stage's times and length, so the first changed one speaks for the stage.
+    """
+    figures = F.struct("change_type", "start_time", "end_time", "text_chars")
+    rewritten = F.expr("NOT (text <=> before.text AND text_chars <=> before.text_chars)")
+    per_stage = piece_changes.groupBy(*STAGE_KEY).agg(
+        F.min_by(figures, "piece").alias("first"), F.bool_or(rewritten).alias("needs_embedding")
     )
+    return per_stage.select(*STAGE_KEY, "first.*", "needs_embedding")

@@ -16,9 +16,10 @@ from convolytics.errors import InputError
 from convolytics.functions.messages import or_zero
 from convolytics.functions.text import WORD_CHARACTERS, strip, words
 from convolytics.functions.vectors import is_usable
-from convolytics.operators.joins import look_up
+from convolytics.operators.joins import is_small, look_up
 from convolytics.profiling.prompts import NOT_MENTIONED
 from convolytics.schemas import PAIR, PROFILE_FIELDS, PROFILE_SCORES, STAGE_KEY, VECTOR
+from convolytics.sources.workspace import materialize
 
 _PASSAGE_CHARS = 50_000
 
@@ -75,13 +76,16 @@ class WordVectorEncoder(Encoder):
 
     def encode(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         occurrences = texts.select(*keys, F.explode_outer(words("text")).alias("word"))
-        vector = F.col("embedding")
-        return _pool(
-            look_up(occurrences, self.word_vectors, ["word"], "left", weight=1 + self.width / 25),
-            keys,
-            vector.isNotNull().cast("int"),
-            [vector[i] for i in range(self.width)],
-        )
+        vector, row_weight = F.col("embedding"), 1 + self.width / 25
+        if is_small(self.word_vectors, row_weight):
+            times = F.lit(1)
+            found = occurrences.join(F.broadcast(self.word_vectors), "word", "left")
+        else:
+            # The words must be shuffled to their vectors, so each travels once per key.
+            counted, times = occurrences.groupBy(*keys, "word").count(), F.col("count")
+            found = look_up(materialize(counted), self.word_vectors, ["word"], "left", row_weight)
+        components = [vector[i].cast("double") * times for i in range(self.width)]
+        return _pool(found, keys, vector.isNotNull().cast("int") * times, components)
 
 
 class HashingEncoder(Encoder):
@@ -93,10 +97,11 @@ class HashingEncoder(Encoder):
     def encode(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         occurrences = texts.select(*keys, F.explode_outer(words("text")).alias("word"))
         code = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
-        hashed = occurrences.withColumns({"slot": F.pmod(code, self.width), "sign": F.signum(code)})
-        slot, sign = F.col("slot"), F.col("sign")
-        components = [F.when(slot == i, sign) for i in range(self.width)]
-        return _pool(hashed, keys, slot.isNotNull().cast("int"), components)
+        slots = occurrences.groupBy(*keys, F.pmod(code, self.width).alias("slot")).agg(
+            F.sum(F.signum(code)).alias("balance"), F.count("word").alias("used")
+        )
+        components = [F.when(F.col("slot") == i, F.col("balance")) for i in range(self.width)]
+        return _pool(slots, keys, F.col("used"), components)
 
 
 class ModelEncoder(Encoder):

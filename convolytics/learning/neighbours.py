@@ -1,148 +1,160 @@
-"""For every stage, the most similar stages of other fans of the same account.
+"""For every vector, the most similar vectors of other fans of the same account.
 
-An account is one *cell* to begin with. A cell with too many vectors is split around pivots drawn
-from it, again and again if need be. Each vector is *at home* in the cell of its nearest pivot, and
-also *visits* the next nearest ones, where it looks for neighbours without being one. Vectors are
-compared only inside cells of bounded size, so work grows about linearly even for a huge account,
-and the result is exact for accounts that fit into one cell.
+A small account is one *cell*, and its result is exact. A large one is split around pivots drawn
+from it, and each *resident* lives in the cell of its nearest pivot. A *seeker* visits the cells of
+its nearest pivots. How many is measured per account: some seekers probe all cells, which shows how
+far one must go to reach the recall wanted. Data without structure therefore costs more time rather
+than neighbours. Cells of any size are compared in bounded tiles.
 """
 
-import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from convolytics.functions.vectors import has_direction
 from convolytics.learning.embeddings import usable_vectors
 from convolytics.learning.matrices import to_matrix, unit_rows
 from convolytics.operators.joins import look_up
 from convolytics.operators.ordering import top_rows
-from convolytics.schemas import STAGE_KEY, STAGES
+from convolytics.schemas import PAIR, STAGE_KEY
 from convolytics.sources.workspace import materialize
 
+_KEY = [*PAIR, "item"]
 _CELL = ["model_name", "cell"]
-_MAX_PIVOTS = 1_000
-_MAX_VISITS = 48
-_MAX_LEVELS = 8
-_ROWS_PER_SHARD = 2_048
-_NEIGHBOURS = (
-    "fan_id string, model_name string, stage int, "
-    "neighbour_fan_id string, neighbour_stage int, similarity double"
+_TILE_ROWS = 2_048
+_PROBES = 256
+_PLACED = (
+    "fan_id string, model_name string, item long, embedding array<float>, cell long, visit long"
+)
+_FOUND = (
+    "fan_id string, model_name string, item long, visit long, "
+    "neighbour_fan_id string, neighbour_item long, similarity double"
 )
 
 
-def similar_stages(
-    vectors: DataFrame, width: int, count: int = 5, cell_size: int = 2_048
-) -> DataFrame:
+def similar_stages(vectors: DataFrame, width: int, count: int = 5, **options) -> DataFrame:
     """Up to ``count`` neighbours per stage, with their true cosine similarity."""
-    placed = (
-        usable_vectors(vectors.select(*STAGE_KEY, "embedding"), width)
-        .where(has_direction("embedding"))
-        .withColumns({"cell": F.lit(0).cast("long"), "home": F.lit(True), "closeness": F.lit(1.0)})
-    )
-    census = _census(placed)
-    for level in range(_MAX_LEVELS):
-        crowded = census.where(F.col("residents") > cell_size)
-        if crowded.isEmpty():
-            break
-        placed = _split(placed, crowded, width, cell_size) if level else _thin_out(placed, count)
-        census = _census(placed)
-
-    found = _per_shard(
-        placed,
-        placed.where("home"),
-        census,
-        lambda seekers, residents: _compare(seekers, residents, width, count),
-        _NEIGHBOURS,
-    )
-    order = [F.desc("similarity"), "neighbour_fan_id", "neighbour_stage"]
-    return top_rows(found, STAGE_KEY, order, count, "neighbour_rank").select(
-        *STAGE_KEY, "neighbour_rank", "neighbour_fan_id", "neighbour_stage", "similarity"
+    stages = usable_vectors(vectors, width).withColumnRenamed("stage", "item")
+    found = similar_items(stages, stages, width, count, **options).withColumns(
+        {"stage": F.col("item").cast("int"), "neighbour_stage": F.col("neighbour_item").cast("int")}
     )
+    neighbour = ["neighbour_rank", "neighbour_fan_id", "neighbour_stage"]
+    return found.select(*STAGE_KEY, *neighbour, "similarity")
+
+
+def similar_items(
+    seekers: DataFrame,
+    residents: DataFrame,
+    width: int,
+    count: int = 5,
+    recall: float = 0.95,
+    cell_size: int = 2_048,
+) -> DataFrame:
+    """Each seeker's ``count`` most similar residents among the account's other fans, or all.
+
+    Both sides have the pair, a whole-numbered ``item`` that is unique in the pair, and an
+    ``embedding``; zero vectors take no part. About the share ``recall`` of the true neighbours is
+    found in every account.
+    """
+    seekers, residents = _in_one_cell(seekers), _in_one_cell(residents)
+    large = materialize(residents.groupBy("model_name").count().where(F.col("count") > cell_size))
+    if large.isEmpty():
+        return _search(seekers, residents, width, count)
+
+    residents = _thin_out(residents, count)
+    cells = F.ceil(F.least(4 * F.col("count") / cell_size, F.sqrt("count")))
+    pivots = _draw(look_up(residents, large, ["model_name"], "left_semi"), cells)
+
+    def place(rows: DataFrame, visits: DataFrame) -> DataFrame:
+        moving = look_up(rows, visits.toDF("model_name", "visits"), ["model_name"])
+        routed = _per_tile(moving, pivots, lambda a, b: _route(a, b, width), _PLACED, whole=True)
+        return materialize(look_up(rows, large, ["model_name"], "left_anti").unionByName(routed))
 
+    residents = place(residents, large.withColumn("count", F.lit(1)))
+    probes = _draw(look_up(seekers, large, ["model_name"], "left_semi"), F.lit(_PROBES))
+    truth = _search(place(probes, large), residents, width, count)
+    needed = truth.groupBy("model_name").agg(F.ceil(F.percentile("visit", recall)).alias("visits"))
+    needed = large.drop("count").join(needed, "model_name", "left").fillna({"visits": 1})
+    found = materialize(_search(place(seekers, materialize(needed)), residents, width, count))
 
-def _census(placed: DataFrame) -> DataFrame:
-    shards = F.ceil(F.count("*") / _ROWS_PER_SHARD).alias("shards")
-    return materialize(placed.groupBy(*_CELL).agg(shards, F.count_if("home").alias("residents")))
+    # A seeker whose cells held too few candidates looks everywhere.
+    served = found.where(F.col("neighbour_rank") == count).select(*_KEY)
+    rest = _search(place(seekers.join(served, _KEY, "left_anti"), large), residents, width, count)
+    return found.join(served, _KEY, "left_semi").unionByName(rest)
 
 
-def _thin_out(placed: DataFrame, count: int) -> DataFrame:
-    """Leave only a few vectors of one direction at home, since no pivot could separate them.
+def _in_one_cell(rows: DataFrame) -> DataFrame:
+    directed = rows.where(has_direction("embedding"))
+    return directed.selectExpr(*PAIR, "CAST(item AS long)", "embedding", "0L AS cell", "1L AS visit")
 
-    Those few are enough as neighbours even when some are the seeker's own stages.
+
+def _draw(rows: DataFrame, wanted: Column) -> DataFrame:
+    """Random rows of each account, as many as ``wanted`` says for its ``count`` of rows."""
+    lot = F.pmod(F.xxhash64(*_KEY), "count")
+    counts = materialize(rows.groupBy("model_name").count())
+    lucky = look_up(rows, counts, ["model_name"]).where(lot < 2 * wanted + 50)
+    drawn = top_rows(lucky, ["model_name"], [lot, *_KEY], wanted, "n")
+    return materialize(drawn.select(*rows.columns))
+
+
+def _thin_out(residents: DataFrame, count: int) -> DataFrame:
+    """Keep only a few residents of one direction, since no pivot could separate them.
+
+    Those few are enough as neighbours even when one fan's own are ruled out.
     """
     scale = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
     direction = F.xxhash64(F.transform("embedding", lambda x: F.rint(x / F.col("scale") * 1e6)))
-    directed = placed.withColumn("scale", scale).select(*STAGE_KEY, direction.alias("direction"))
-    enough = top_rows(directed, ["model_name", "direction"], STAGE_KEY, count + len(STAGES), "n")
-    marked = placed.join(enough, STAGE_KEY, "left").withColumn("home", F.col("n").isNotNull())
-    return materialize(marked.select(*placed.columns))
-
-
-def _split(placed: DataFrame, crowded: DataFrame, width: int, cell_size: int) -> DataFrame:
-    """Replace the crowded cells by cells that are a quarter full on average."""
-    wanted = F.least(F.ceil(4 * F.col("residents") / cell_size), F.lit(_MAX_PIVOTS))
-    lot = F.pmod(F.xxhash64("cell", *STAGE_KEY), "residents")
-    drawn = look_up(placed.where("home"), crowded, _CELL).where(lot < 2 * wanted + 50)
-    pivots = (
-        top_rows(drawn, _CELL, [lot, *STAGE_KEY], _MAX_PIVOTS, "n")
-        .where(F.col("n") <= wanted)
-        .select(*_CELL, F.xxhash64("cell", "n").alias("child"), "embedding")
-    )
-    routed = _per_shard(
-        placed,
-        pivots,
-        crowded,
-        lambda rows, its_pivots: _route(rows, its_pivots, width),
-        placed.schema.toNullable(),
-    )
-    promising = top_rows(routed, STAGE_KEY, [F.desc("home"), F.desc("closeness")], _MAX_VISITS, "n")
-    untouched = look_up(placed, crowded, _CELL, "left_anti")
-    return materialize(promising.drop("n").unionByName(untouched))
+    directed = residents.withColumn("scale", scale).withColumn("direction", direction)
+    per_fan = top_rows(directed, [*PAIR, "direction"], ["item"], count, "n")
+    enough = top_rows(per_fan, ["model_name", "direction"], _KEY, 2 * count, "n")
+    return materialize(enough.select(*residents.columns))
 
 
-def _per_shard(
+def _search(seekers: DataFrame, residents: DataFrame, width: int, count: int) -> DataFrame:
+    found = _per_tile(seekers, residents, lambda a, b: _compare(a, b, width, count), _FOUND)
+    order = [F.desc("similarity"), "neighbour_fan_id", "neighbour_item"]
+    return top_rows(found, _KEY, order, count, "neighbour_rank")
+
+
+def _per_tile(
     rows: DataFrame,
     company: DataFrame,
-    census: DataFrame,
     work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType | str,
+    ddl: str,
+    whole: bool = False,
 ) -> DataFrame:
-    """Run ``work`` on bounded shards of each listed cell's rows, with that cell's whole company."""
-    shards = census.select(*_CELL, "shards")
-
-    def grouped(side: DataFrame, shard: Column) -> GroupedData:
-        dealt = look_up(side, shards, _CELL).withColumn("shard", shard).drop("shards")
+    """Run ``work`` on each bounded part of a cell's rows with each part of the cell's company."""
+    parts = F.ceil(F.count("*") / _TILE_ROWS)
+    across = company.groupBy(*_CELL).agg((F.least(parts, F.lit(1)) if whole else parts).alias("b"))
+    grid = materialize(rows.groupBy(*_CELL).agg(parts.alias("a")).join(across, _CELL))
+
+    def grouped(side: DataFrame, own: str, other: str) -> GroupedData:
+        dealt = look_up(side, grid, _CELL).withColumn(own, F.pmod(F.xxhash64(*_KEY), own))
+        dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         # Both sides stem from one table, and a cogroup needs their columns to be distinct.
-        return dealt.toDF(*dealt.columns).groupBy(*_CELL, "shard")
+        return dealt.toDF(*dealt.columns).groupBy(*_CELL, "a", "b")
 
-    own_shard = F.pmod(F.xxhash64(*STAGE_KEY), "shards")
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    together = grouped(rows, own_shard).cogroup(grouped(company, every_shard))
-    return together.applyInArrow(work, schema)
+    return grouped(rows, "a", "b").cogroup(grouped(company, "b", "a")).applyInArrow(work, ddl)
 
 
 def _units(table: pa.Table, width: int) -> np.ndarray:
     return unit_rows(to_matrix(table["embedding"], width))
 
 
+def _by_key(table: pa.Table) -> pa.Table:
+    return table.sort_by([("fan_id", "ascending"), ("item", "ascending")])
+
+
 def _route(rows: pa.Table, pivots: pa.Table, width: int) -> pa.Table:
-    """A copy of each row for the cell of each of its nearest pivots."""
-    pivots = pivots.sort_by("child")
-    closeness = _units(rows, width) @ _units(pivots, width).T
-    visits = min(math.isqrt(len(pivots)) + 2, len(pivots))
-    chosen = np.argsort(-closeness, axis=1)[:, :visits]
-    copies = rows.drop_columns("shard").take(np.repeat(np.arange(len(rows)), visits))
-    changed = {
-        "cell": pivots["child"].take(chosen.ravel()),
-        "home": copies["home"].to_numpy() & np.tile(np.arange(visits) == 0, len(rows)),
-        "closeness": np.take_along_axis(closeness, chosen, axis=1).ravel(),
-    }
-    return pa.table({name: changed.get(name, copies[name]) for name in copies.column_names})
+    """A copy of each row for the cell of each of its ``visits`` nearest pivots."""
+    closeness = _units(rows, width) @ _units(_by_key(pivots), width).T
+    chosen = np.argsort(-closeness, axis=1)[:, : rows["visits"].to_numpy().max(initial=1)]
+    row, turn = np.indices(chosen.shape)
+    copies = rows.select([*_KEY, "embedding"]).take(row.ravel())
+    return copies.append_column("cell", [chosen.ravel()]).append_column("visit", [turn.ravel() + 1])
 
 
 def _best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,18 +169,18 @@ def _best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarra
 
 def _compare(seekers: pa.Table, residents: pa.Table, width: int, count: int) -> pa.Table:
     """Each seeker's most similar residents among other fans."""
-    residents = residents.sort_by([("fan_id", "ascending"), ("stage", "ascending")])
+    residents = _by_key(residents)
     own, theirs = _units(seekers, width), _units(residents, width)
-    fans = pa.concat_arrays([*seekers["fan_id"].chunks, *residents["fan_id"].chunks])
-    codes = fans.dictionary_encode().indices.to_numpy()
+    fans = pa.chunked_array([*seekers["fan_id"].chunks, *residents["fan_id"].chunks], pa.string())
+    codes = fans.combine_chunks().dictionary_encode().indices.to_numpy()
     scores = own @ theirs.T
     scores[codes[: len(own), None] == codes[len(own) :]] = -np.inf
     seeker, partner = _best_columns(scores, count)
     return pa.table(
         {
-            **{name: seekers[name].take(seeker) for name in STAGE_KEY},
+            **{name: seekers[name].take(seeker) for name in (*_KEY, "visit")},
             "neighbour_fan_id": residents["fan_id"].take(partner),
-            "neighbour_stage": residents["stage"].take(partner),
+            "neighbour_item": residents["item"].take(partner),
             "similarity": (own[seeker] * theirs[partner]).sum(axis=1),
         }
     )

@@ -3,6 +3,7 @@
 Each function takes the raw log and works on its clean rows.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +13,11 @@ from convolytics.functions import messages
 from convolytics.functions.times import SECOND, elapsed, latest_time, time_slot
 from convolytics.operators.blocks import block_key
 from convolytics.operators.cleaning import clean_log, clean_timeline
+from convolytics.operators.joins import look_up
 from convolytics.operators.ordering import with_previous
 from convolytics.operators.sessions import SESSION_GAP, summarise_sessions
-from convolytics.schemas import PAIR
+from convolytics.operators.stages import with_clusters
+from convolytics.schemas import PAIR, TIMELINE
 from convolytics.sources.workspace import materialize
 
 
@@ -91,27 +94,105 @@ def warning_signals(log: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
 
 
-def answered_prompts(log: DataFrame, patience: timedelta = SESSION_GAP) -> DataFrame:
-    """Every chatter message's pair and time, and whether the fan wrote within ``patience`` after.
+def _followed_by(rows: DataFrame, events: Sequence[str], patience: timedelta) -> DataFrame:
+    """The blocked rows that are ``prompts``, with ``then_<event>`` for each of the flag columns.
 
-    Time slots are as wide as the patience, so it is enough to know the fan's last message in the
-    prompt's slot and their first one in the next.
+    It tells whether a row of the pair with that flag comes strictly later, within ``patience``.
+    Time slots are as wide as the patience, so it is enough to know the last such row in the
+    prompt's slot and the first one in the next.
     """
     time = F.col("datetime")
-    rows = clean_timeline(
-        log,
-        time_slot(time, patience).alias("slot"),
-        F.when(F.col("fan_message").isNotNull(), time).alias("fan_time"),
-        F.col("chatter_message").isNotNull().alias("prompts"),
-    )
+    rows = rows.withColumn("slot", time_slot(time, patience))
     key, slots = [*block_key(rows, PAIR), "slot"], Window.partitionBy(*PAIR).orderBy("slot")
-    fan_activity = rows.groupBy(key).agg(
-        F.max(F.max("fan_time")).over(slots.rangeBetween(0, 0)).alias("last"),
-        F.min(F.min("fan_time")).over(slots.rangeBetween(1, 1)).alias("next"),
+    extremes, flags = [], {}
+    for event in events:
+        occurs, last, soonest = F.when(F.col(event), time), f"last_{event}", f"next_{event}"
+        extremes.append(F.max(F.max(occurs)).over(slots.rangeBetween(0, 0)).alias(last))
+        extremes.append(F.min(F.min(occurs)).over(slots.rangeBetween(1, 1)).alias(soonest))
+        follows = (F.col(last) > time) | (F.col(soonest) <= time + F.lit(patience))
+        flags[f"then_{event}"] = follows.eqNullSafe(True)
+    return rows.where("prompts").join(rows.groupBy(key).agg(*extremes), key).withColumns(flags)
+
+
+def _who_writes() -> list[Column]:
+    sides = {"prompts": "chatter_message", "fan": "fan_message"}
+    return [F.isnotnull(column).alias(name) for name, column in sides.items()]
+
+
+def answered_prompts(log: DataFrame, patience: timedelta = SESSION_GAP) -> DataFrame:
+    """Every chatter message's pair and time, and whether the fan wrote within ``patience``."""
+    prompts = _followed_by(clean_timeline(log, *_who_writes()), ["fan"], patience)
+    return prompts.select(*PAIR, "datetime", F.col("then_fan").alias("answered"))
+
+
+def style_outcomes(
+    log: DataFrame, labels: DataFrame, patience: timedelta = SESSION_GAP
+) -> DataFrame:
+    """How often each style of chatter message is answered, or sells, per cluster and stage."""
+    said = F.col("chatter_message")
+    style = (
+        F.when(messages.is_offer(), "offer")
+        .when(said.contains("?"), "question")
+        .when(said.contains("!"), "exclamation")
+        .otherwise("plain")
+    )
+    rows = with_clusters(log, labels, keep_copies=False).where(messages.is_clean())
+    facts = [style.alias("style"), messages.is_purchase().alias("bought"), *_who_writes()]
+    narrow = rows.select(*block_key(rows, PAIR), "datetime", "cluster_id", "stage", *facts)
+    return (
+        _followed_by(materialize(narrow), ["fan", "bought"], patience)
+        .where(F.col("cluster_id").isNotNull())
+        .groupBy("cluster_id", "stage", "style")
+        .agg(
+            F.count("*").alias("approach_count"),
+            F.avg(F.col("then_fan").cast("int")).alias("response_rate"),
+            F.avg((F.col("bought") | F.col("then_bought")).cast("int")).alias("conversion_rate"),
+        )
+    )
+
+
+def backtest_giving_up(log: DataFrame, nudges: int = 3, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The pairs that would have been dropped for ignoring so many nudges, and what came later.
+
+    A *nudge* is a row in which the fan neither writes nor buys. A pair that has never bought is
+    dropped once a run of that many nudges is followed by a silence longer than ``gap``.
+    """
+    is_nudge = (F.isnull("fan_message") & ~messages.is_purchase()).alias("nudge")
+    rows = clean_timeline(log, is_nudge, *_who_writes(), "purchased", "revenue", keep_copies=False)
+    place = F.struct(*TIMELINE)
+    rows = with_previous(rows, F.struct(place.alias("place"), "nudge"), nudges)
+    before = F.col("previous")[0]["place"]
+
+    def all_nudges(flags: Column) -> Column:
+        return F.forall(F.slice(flags, 1, nudges), lambda flag: flag.eqNullSafe(True))
+
+    ignored = all_nudges(F.col("previous.nudge")) & (before["datetime"] + gap < F.col("datetime"))
+    ends_run = all_nudges(F.array_prepend("previous.nudge", F.col("nudge")))
+    pairs = materialize(
+        rows.groupBy(*PAIR).agg(
+            F.min(F.when(ignored, before)).alias("ignored"),
+            F.max(F.when(ends_run, place)).alias("last_run"),
+            F.max(place).alias("last"),
+            F.min(F.when(messages.is_purchase(), place)).alias("first_purchase"),
+        )
+    )
+    silent = F.col("last.datetime") + gap < latest_time(pairs, "last.datetime")
+    at_end = F.when(silent & (F.col("last") == F.col("last_run")), F.col("last"))
+    drops = pairs.withColumn("drop", F.coalesce("ignored", at_end))
+    drops = drops.where("drop IS NOT NULL AND (first_purchase IS NULL OR drop < first_purchase)")
+
+    later = place > F.col("drop")
+    lost = F.when(later, messages.or_zero("revenue")).otherwise(0.0)
+    return (
+        look_up(rows.drop("previous"), drops.select(*PAIR, "drop"), PAIR)
+        .groupBy(*PAIR, F.col("drop.datetime").alias("dropped_at"))
+        .agg(
+            F.count_if(later & F.col("prompts")).alias("saved_messages"),
+            F.count_if(later & messages.is_purchase()).alias("lost_purchases"),
+            messages.money_sum(lost).alias("lost_revenue"),
+            F.bool_or(later & ~F.col("nudge")).alias("came_back"),
+        )
     )
-    answered = (F.col("last") > time) | (F.col("next") <= time + F.lit(patience))
-    prompts = rows.where("prompts").join(fan_activity, key)
-    return prompts.select(*PAIR, "datetime", answered.eqNullSafe(True).alias("answered"))
 
 
 def _per_hour(prompts: DataFrame, *periods: Column) -> DataFrame:

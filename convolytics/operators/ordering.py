@@ -84,17 +84,18 @@ def join_texts(
 ) -> DataFrame:
     """Each group's non-null ``text`` values joined in order, and its ``row_count``.
 
-    Rows are sorted and joined block by block on many tasks. Only the last concatenation happens in
-    one place, as a single output row demands; ``cut_texts`` avoids even that.
+    Rows are sorted and joined block by block on many tasks. Only the blocks of a split group then
+    meet in one place, as a single output row demands; ``cut_texts`` avoids even that.
     """
     passages = blocked.groupBy(block_key(blocked, keys)).agg(
         joined_in_order("text", order, separator), F.count("*").alias("row_count")
     )
     if not has_blocks(blocked):
         return passages
-    return passages.groupBy(*keys).agg(
+    rejoined = passages.where(is_split()).groupBy(*keys).agg(
         joined_in_order("text", [BLOCK], separator), F.sum("row_count").alias("row_count")
     )
+    return passages.where(~is_split()).drop(BLOCK).unionByName(rejoined)
 
 
 def cut_texts(
@@ -106,9 +107,9 @@ def cut_texts(
 ) -> DataFrame:
     """The text that ``join_texts`` would give, in pieces numbered from 0 in ``piece``.
 
-    ``width_for`` turns the whole text's length into that of its pieces. A running total gives each
-    row its place in the text, the row is sliced where pieces end, and each piece is assembled from
-    its own slices. The whole never exists, so it can be of any length.
+    ``width_for`` turns the whole text's length, ``text_chars``, into that of its pieces. A running
+    total gives each row its place in the text, the row is sliced where pieces end, and each piece
+    is assembled from its own slices. The whole never exists, so it can be of any length.
     """
     spaced_length = F.length("text") + len(separator)
     length = F.col("total") - len(separator)
@@ -126,7 +127,7 @@ def cut_texts(
         spans.withColumn("piece", F.explode(overlapped))
         .withColumns({"text": sliced, "piece": piece.cast("int")})
         .groupBy(*keys, "piece")
-        .agg(joined_in_order("text", ["before"], ""))
+        .agg(joined_in_order("text", ["before"], ""), F.max(length).alias("text_chars"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convolytics.functions import messages
@@ -27,7 +27,7 @@ def lifetime_totals(sessions: DataFrame) -> DataFrame:
     """Each pair's sums over its sessions. Time between sessions does not count as hours."""
     return sessions.groupBy(*PAIR).agg(
         F.count("*").alias("session_count"),
-        F.sum("total_revenue").alias("total_revenue"),
+        messages.money_sum("total_revenue").alias("total_revenue"),
         F.sum("num_purchases").alias("num_purchases"),
         F.sum("message_count").alias("message_count"),
         F.sum(elapsed("session_start", "session_end", HOUR)).alias("total_hours"),
@@ -151,3 +151,33 @@ def top_fans(clean: DataFrame, count: int = 10) -> DataFrame:
 def distinct_pairs(rows: DataFrame) -> DataFrame:
     """The pairs that some rows belong to, checkpointed."""
     return materialize(rows.where(messages.has_pair()).select(*PAIR).distinct())
+
+
+def retention_cohorts(clean: DataFrame) -> DataFrame:
+    """Activity and revenue, week by week, of the pairs that an account gained in the same week."""
+    weeks = clean.groupBy(
+        *PAIR, F.date_sub(F.to_date("datetime"), F.weekday("datetime")).alias("week")
+    ).agg(
+        F.bool_or(F.isnotnull("fan_message")).alias("wrote"),
+        F.bool_or(messages.is_purchase()).alias("bought"),
+        messages.total_revenue().alias("revenue"),
+    )
+    week_no = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no")
+    cohorts = (
+        weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy(*PAIR)))
+        .groupBy("model_name", "cohort_week", week_no)
+        .agg(
+            F.count("*").alias("cohort_pairs"),
+            F.count_if("wrote").alias("active_pairs"),
+            F.count_if("bought").alias("buying_pairs"),
+            messages.total_revenue().alias("total_revenue"),
+        )
+    )
+    so_far = Window.partitionBy("model_name", "cohort_week").orderBy("week_no")
+    earned, size = F.sum("total_revenue").over(so_far), F.col("cohort_pairs")
+    return cohorts.withColumn("cohort_pairs", F.first(size).over(so_far)).select(
+        *cohorts.columns[:-1],
+        (F.col("active_pairs") / size).alias("retention_rate"),
+        "total_revenue",
+        (earned / size).alias("cumulative_revenue_per_pair"),
+    )

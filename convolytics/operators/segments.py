@@ -70,8 +70,8 @@ def value_summary(labels: DataFrame, revenue: DataFrame) -> DataFrame:
         .groupBy("cluster_id")
         .agg(
             F.count("*").alias("pair_count"),
-            F.sum(amount).alias("total_revenue"),
-            F.avg(amount).alias("avg_revenue"),
+            messages.money_sum(amount).alias("total_revenue"),
+            (messages.money_sum(amount) / F.count("*")).alias("avg_revenue"),
             F.sum(amount * F.col("stage_count")).alias("stage_revenue"),
         )
     )

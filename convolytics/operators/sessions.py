@@ -36,7 +36,7 @@ def standard_measures() -> Measures:
         "row_count": (F.sum, F.lit(1)),
         "message_count": (F.sum, F.col("fan_message").isNotNull().cast("int")),
         "num_purchases": (F.sum, messages.is_purchase().cast("int")),
-        "total_revenue": (F.sum, messages.or_zero("revenue")),
+        "total_revenue": (messages.money_sum, messages.or_zero("revenue")),
         "first_purchase_time": (F.min, F.when(messages.is_purchase(), F.col("datetime"))),
     }
 

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from convolytics.functions import messages
 from convolytics.functions.times import MICROSECOND
 from convolytics.operators.blocks import block_key, with_blocks, without_copies
-from convolytics.operators.ordering import join_texts, joined_in_order, with_running_total
+from convolytics.operators.ordering import (
+    cut_texts,
+    join_texts,
+    joined_in_order,
+    with_running_total,
+)
 from convolytics.schemas import PAIR, STAGE_CONVERSATIONS, STAGE_KEY, STAGE_PIECES, TIMELINE
 
 PIECE_CHARS = 20_000
@@ -105,6 +110,24 @@ def stage_text_pieces(labelled: DataFrame, chars: int = PIECE_CHARS) -> DataFram
     return pieces.withColumn("fan_model_id", messages.pair_label()).select(STAGE_PIECES.names)
 
 
+def stage_text_slices(labelled: DataFrame, chars: int = PIECE_CHARS) -> DataFrame:
+    """The same texts cut every ``chars`` characters, so that equal texts give equal rows."""
+    return cut_texts(_with_text(labelled), _STAGE_AND_BOUNDS, TIMELINE, " ", lambda _: F.lit(chars))
+
+
+def stage_messages(labelled: DataFrame) -> DataFrame:
+    """Each row's stage and ``text``, which is all that an encoder needs."""
+    return labelled.select(*STAGE_KEY, messages.both_texts().alias("text"))
+
+
+def with_clusters(log: DataFrame, labels: DataFrame, keep_copies: bool = True) -> DataFrame:
+    """The labelled pairs' rows with their stage and its ``cluster_id``; null if it has none."""
+    by_stage = F.map_from_entries(F.collect_list(F.struct("stage", "cluster_id")))
+    pairs = labels.groupBy(*PAIR).agg(by_stage.alias("clusters"))
+    rows = label_stages(log, pairs, keep_copies=keep_copies)
+    return rows.withColumn("cluster_id", F.try_element_at("clusters", "stage")).drop("clusters")
+
+
 def stage_metrics(labelled: DataFrame) -> DataFrame:
     """Activity and money per stage."""
     return labelled.groupBy(*STAGE_KEY).agg(

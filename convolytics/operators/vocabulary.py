@@ -11,19 +11,14 @@ from convolytics.functions.text import STOP_WORDS, is_content_word, words
 from convolytics.operators.cleaning import clean_timeline
 from convolytics.operators.ordering import top_rows, with_previous
 from convolytics.operators.sessions import SESSION_GAP
-from convolytics.operators.stages import label_stages
+from convolytics.operators.stages import with_clusters
 from convolytics.schemas import PAIR
 from convolytics.sources.workspace import materialize
 
 
 def cluster_texts(log: DataFrame, labels: DataFrame) -> DataFrame:
     """``cluster_id`` and ``text`` of every log row whose stage has a cluster."""
-    by_stage = F.map_from_entries(F.collect_list(F.struct("stage", "cluster_id")))
-    pairs = labels.groupBy(*PAIR).agg(by_stage.alias("clusters"))
-    texts = label_stages(log, pairs).select(
-        F.try_element_at("clusters", "stage").alias("cluster_id"),
-        messages.both_texts().alias("text"),
-    )
+    texts = with_clusters(log, labels).select("cluster_id", messages.both_texts().alias("text"))
     return texts.where(F.col("cluster_id").isNotNull())
 
 

@@ -60,3 +60,13 @@ def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that each account's fans use most, estimated in bounded memory."""
     return sketches.frequent_fan_words(load_clean(spark, data_dir))
+
+
+def deprioritization_backtest(spark: SparkSession, data_dir: str, nudges: int = 3) -> DataFrame:
+    """Whom giving up after three ignored messages would drop, and what it would save and lose."""
+    return engagement.backtest_giving_up(load(spark, data_dir, "chat_log"), nudges)
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new fans still write and buy in later weeks, and what they earn."""
+    return pairs.retention_cohorts(load_clean(spark, data_dir))

@@ -153,3 +153,40 @@ EXACT_FAN_WORD_COUNTS = sql.statement(
 FROM (SELECT model_name, unnest({sql.words("fan_message")}) AS word FROM clean)
 WHERE {sql.IS_CONTENT_WORD} GROUP BY ALL""",
 )
+
+DEPRIORITIZED_PAIRS = sql.statement(
+    sql.CLEAN_ONCE,
+    "flagged AS (SELECT *, fan_message IS NULL AND purchased IS NOT TRUE AS nudge FROM clean)",
+    f"""judged AS (
+    SELECT *, row_number() OVER timeline AS n,
+           count(*) FILTER (nudge) OVER (timeline ROWS 2 PRECEDING) = 3
+           AND count(*) FILTER (purchased) OVER timeline = 0
+           AND coalesce(lead(datetime) OVER timeline, {NOW}) > datetime + INTERVAL 4 HOUR AS drops
+    FROM flagged WINDOW timeline AS (PARTITION BY {PAIR} ORDER BY datetime, msg_id))""",
+    f"""dropped AS (
+    SELECT {PAIR}, min(n) AS cut, min(datetime) AS dropped_at
+    FROM judged WHERE drops GROUP BY ALL)""",
+    f"""SELECT {PAIR}, dropped_at, count(chatter_message) FILTER (n > cut) AS saved_messages,
+       count(*) FILTER (n > cut AND purchased) AS lost_purchases,
+       coalesce(sum({AMOUNT}) FILTER (n > cut), 0) AS lost_revenue,
+       bool_or(n > cut AND NOT nudge) AS came_back
+FROM dropped JOIN judged USING ({PAIR}) GROUP BY ALL""",
+)
+
+RETENTION_COHORTS = sql.statement(
+    sql.CLEAN,
+    f"""intake AS (
+    SELECT *, count(*) OVER (PARTITION BY model_name, cohort_week) AS cohort_pairs
+    FROM (SELECT {PAIR}, date_trunc('week', min(datetime))::DATE AS cohort_week
+          FROM clean GROUP BY ALL))""",
+    f"""weeks AS (
+    SELECT model_name, cohort_week, ((datetime::DATE - cohort_week) // 7)::INT AS week_no,
+           cohort_pairs, count(DISTINCT fan_id) FILTER (fan_message IS NOT NULL) AS active_pairs,
+           count(DISTINCT fan_id) FILTER (purchased) AS buying_pairs, sum({AMOUNT}) AS earned
+    FROM clean JOIN intake USING ({PAIR}) GROUP BY ALL)""",
+    """SELECT * EXCLUDE (earned), active_pairs / cohort_pairs AS retention_rate,
+       earned AS total_revenue,
+       sum(earned) OVER (PARTITION BY model_name, cohort_week ORDER BY week_no) / cohort_pairs
+           AS cumulative_revenue_per_pair
+FROM weeks""",
+)

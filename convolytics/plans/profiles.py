@@ -1,18 +1,20 @@
 """Profiling fans with a language model: each step on its own, and the whole job."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convolytics.jobs import fan_profiles
 from convolytics.operators.pairs import distinct_pairs
-from convolytics.profiling import profiles, replies, transcripts
-from convolytics.profiling.backends import KeywordBackend, RecordedBackend
-from convolytics.profiling.inference import Backend, CallPolicy, infer
+from convolytics.profiling import packing, profiles, replies, transcripts
+from convolytics.profiling.backends import RecordedBackend
+from convolytics.profiling.inference import ANSWERS, Backend, CallPolicy, infer
 from convolytics.profiling.prompts import DEFAULT_PROMPT, Prompt, read_prompt, read_prompts
 from convolytics.profiling.store import ProfileStore
-from convolytics.schemas import FAN_PROFILES
+from convolytics.schemas import CALL_KEY, FAN_PROFILES
 from convolytics.sources.tables import (
     distinct_values,
     load,
@@ -25,6 +27,8 @@ from convolytics.sources.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
+REHEARSAL_POLICY = CallPolicy(requests_per_minute=300_000)
+
 
 def _seeded_store(spark: SparkSession, data_dir: str, path: str) -> ProfileStore:
     store = ProfileStore(spark, path)
@@ -32,12 +36,20 @@ def _seeded_store(spark: SparkSession, data_dir: str, path: str) -> ProfileStore
     return store
 
 
+def _replayed_job(spark: SparkSession, data_dir: str, folder: str) -> tuple[ProfileStore, Callable]:
+    """The earlier runs' store, and the profile job on it with the recorded model."""
+    paths = table_path(data_dir, "chat_log"), f"{folder}/store", f"{folder}/profiles.csv"
+    backend = RecordedBackend(load(spark, data_dir, "llm_replies"))
+    store = _seeded_store(spark, data_dir, paths[1])
+    return store, partial(fan_profiles.run, spark, *paths, backend, waves=2)
+
+
 def _ask_about_everyone(
     log: DataFrame, backend: Backend, prompt: Prompt, policy: CallPolicy | None = None
 ) -> DataFrame:
     requests = transcripts.build_requests(transcripts.chunk_transcripts(log, prompt.budget), prompt)
     answers = infer(requests, backend, prompt.output_tokens, policy)
-    return write_parquet(answers, new_folder(log.sparkSession, "replies"))
+    return write_parquet(answers, new_folder(log.sparkSession, "replies")).select(*ANSWERS.names)
 
 
 def pair_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,14 +118,14 @@ def live_profile_extraction(
     data_dir: str,
     backend: Backend | None = None,
     template: str = "default",
-    policy: CallPolicy | None = None,
+    policy: CallPolicy = REHEARSAL_POLICY,
 ) -> DataFrame:
     """Profile every pair with the caller's model and prompt, within the policy's rate limits.
 
-    Without a backend the run is rehearsed offline with keyword notes in place of a model's.
+    Without a backend the run is rehearsed on the data folder's recorded replies.
     """
     prompt = read_prompt(load(spark, data_dir, "prompt_templates"), template)
-    backend = backend or KeywordBackend(prompt.user_suffix)
+    backend = backend or RecordedBackend(load(spark, data_dir, "llm_replies"))
     answers = _ask_about_everyone(load(spark, data_dir, "chat_log"), backend, prompt, policy)
     return profiles.from_replies(answers)
 
@@ -149,11 +161,9 @@ def profile_store_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 def fan_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the profile job on the earlier runs' store with the recorded model; return its CSV."""
     folder = new_folder(spark, "fan-profiles")
-    store_path, output = f"{folder}/store", f"{folder}/profiles.csv"
-    backend = RecordedBackend(load(spark, data_dir, "llm_replies"))
-    _seeded_store(spark, data_dir, store_path)
-    fan_profiles.run(spark, table_path(data_dir, "chat_log"), store_path, output, backend)
-    return read_csv(spark, output, FAN_PROFILES)
+    _, run = _replayed_job(spark, data_dir, folder)
+    run()
+    return read_csv(spark, f"{folder}/profiles.csv", FAN_PROFILES)
 
 
 def fan_profiles_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,12 +172,39 @@ def fan_profiles_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     A third run shows that nothing is left to gain. ``calls_after_saved`` comes from the call log
     and counts the calls wasted on pairs whose profile was already in the store.
     """
-    folder = new_folder(spark, "fan-profiles")
-    paths = (table_path(data_dir, "chat_log"), f"{folder}/store", f"{folder}/profiles.csv")
-    backend = RecordedBackend(load(spark, data_dir, "llm_replies"))
-    store = _seeded_store(spark, data_dir, paths[1])
-    first = fan_profiles.run(spark, *paths, backend, waves=2, stop_after_waves=1)
-    fan_profiles.run(spark, *paths, backend, waves=1)
-    fan_profiles.run(spark, *paths, backend, waves=1)
+    store, run = _replayed_job(spark, data_dir, new_folder(spark, "fan-profiles"))
+    first = run(stop_after_waves=1)
+    run(waves=1)
+    run(waves=1)
     pairs = distinct_pairs(load(spark, data_dir, "chat_log"))
     return fan_profiles.account_for(pairs, store, first.run_no)
+
+
+def metered_profiling_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the profile job under the default template, and list every call and its billed tokens."""
+    folder = new_folder(spark, "metered-profiles")
+    store, run = _replayed_job(spark, data_dir, folder)
+    prompt = read_prompt(load(spark, data_dir, "prompt_templates"))
+    report = run(prompt=prompt, usage_path=f"{folder}/token_usage.parquet")
+    calls = store.attempts(report.run_no)
+    return calls.select(*CALL_KEY, "error_code", "input_tokens", "token_usage.*")
+
+
+def stale_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renew the profiles that newer messages have overtaken, keeping the old where that fails."""
+    store, run = _replayed_job(spark, data_dir, new_folder(spark, "renewed-profiles"))
+    log, report = load(spark, data_dir, "chat_log"), run(only_stale=True)
+    outcomes = materialize(fan_profiles.renewal_outcomes(store, log, report.run_no))
+    logger.info("Profiles by outcome: %s", dict(outcomes.groupBy("outcome").count().collect()))
+    return outcomes
+
+
+def packed_extraction_requests(
+    spark: SparkSession, data_dir: str, template: str = "default", slots: int = packing.SLOTS
+) -> DataFrame:
+    """Write requests that hold several short transcripts of an account, and list their chunks."""
+    prompt = read_prompt(load(spark, data_dir, "prompt_templates"), template)
+    packed = packing.pack_chunks(transcript_chunks(spark, data_dir, prompt.budget), prompt, slots)
+    write_parquet(packing.packed_requests(packed, prompt), new_folder(spark, "packed-requests"))
+    logger.info("%s", packing.savings(packed, prompt))
+    return packed

@@ -81,7 +81,7 @@ _ANSWERS = f"""answers AS (
     FROM chunks
     LEFT JOIN (SELECT * FROM llm_replies WHERE attempt BETWEEN 1 AND 3) USING ({PAIR}, chunk_idx)
     WHERE {strip("chunk_text")} <> '' GROUP BY ALL)"""
-_ENTRIES = f"""entries AS (
+CURRENT_ENTRIES = f"""entries AS (
     SELECT *, count(DISTINCT entry_id) OVER (PARTITION BY {PAIR}) AS version_count
     FROM profile_cache QUALIFY row_number() OVER (PARTITION BY {PAIR} ORDER BY entry_id DESC) = 1),
 kept AS (SELECT * FROM entries WHERE {_IS_VALID})"""
@@ -126,7 +126,7 @@ FROM chunks GROUP BY ALL""",
 
 PENDING_PAIR_BATCHES = sql.statement(
     _TRANSCRIPTS,
-    _ENTRIES,
+    CURRENT_ENTRIES,
     f"""SELECT {PAIR}, turn_count,
        row_number() OVER (ORDER BY fan_id || '_' || model_name, fan_id) AS queue_position,
        (queue_position + 49) // 50 AS batch_no
@@ -158,7 +158,7 @@ FAN_PROFILES = sql.statement(
     _ANSWERS,
     parsed("answers"),
     merged("chunks_used"),
-    _ENTRIES,
+    CURRENT_ENTRIES,
     f"""SELECT fan_id || '_' || model_name AS fan_model_id, *
 FROM (SELECT {PAIR}, {FIELDS} FROM kept
       UNION ALL
@@ -176,7 +176,7 @@ SELECT called_at::DATE AS call_day, model_name, count(*) AS call_count,
 FROM (SELECT DISTINCT * FROM llm_replies) GROUP BY ALL"""
 
 STALE_PROFILES = sql.statement(
-    _ENTRIES,
+    CURRENT_ENTRIES,
     f"""SELECT {PAIR}, entry_id, saved_at, count(*) AS new_rows, max(datetime) AS last_time,
        floor({sql.seconds("saved_at", "max(datetime)")} / 86400)::BIGINT AS days_behind
 FROM kept JOIN chat_log USING ({PAIR}) WHERE datetime > saved_at
@@ -184,13 +184,42 @@ GROUP BY {PAIR}, entry_id, saved_at""",
 )
 
 CURRENT_PROFILE_ENTRIES = sql.statement(
-    _ENTRIES, f"SELECT {PAIR}, entry_id, run_no, saved_at, {FIELDS}, version_count FROM entries"
+    CURRENT_ENTRIES, f"SELECT {PAIR}, entry_id, run_no, saved_at, {FIELDS}, version_count FROM entries"
 )
 
 _BAD_FIELDS = _each_field(f"CASE WHEN {_IS_BAD} THEN '@' END")
 
 PROFILE_VERDICTS = sql.statement(
-    _ENTRIES,
+    CURRENT_ENTRIES,
     f"""SELECT {PAIR}, entry_id, {_IS_VALID} AS kept, concat_ws(',', {_BAD_FIELDS}) AS bad_fields
 FROM entries""",
 )
+
+METERED_CALLS = sql.statement(
+    f"requests AS ({EXTRACTION_REQUESTS})",
+    CURRENT_ENTRIES,
+    f"""tries AS (
+    SELECT *, unnest([1, 2, 3]) AS attempt FROM requests ANTI JOIN kept USING ({PAIR}))""",
+    f"""SELECT {PAIR}, chunk_idx, attempt,
+       CASE WHEN reply IS NULL THEN coalesce(error_code, 'no_reply') END AS error_code,
+       input_tokens, token_usage.prompt_tokens, token_usage.completion_tokens
+FROM tries LEFT JOIN (SELECT DISTINCT * FROM llm_replies) USING ({PAIR}, chunk_idx, attempt)
+QUALIFY count(reply) OVER (PARTITION BY {PAIR}, chunk_idx ORDER BY attempt
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0""",
+)
+
+RENEWED_PROFILES = sql.statement(
+    _TRANSCRIPTS,
+    _DEFAULT_BUDGET,
+    _CHUNKS,
+    _ANSWERS,
+    parsed("answers"),
+    merged("chunks_used"),
+    CURRENT_ENTRIES,
+    f"latest AS (SELECT {PAIR}, max(datetime) AS last_time FROM chat_log GROUP BY ALL)",
+    f"""SELECT {PAIR},
+       CASE WHEN (last_time > saved_at) IS NOT TRUE THEN 'fresh' WHEN is_valid THEN 'renewed'
+            WHEN NOT is_valid THEN 'invalid' ELSE 'no_reply' END AS outcome,
+       {_each_field("if(outcome = 'renewed', merged.@, kept.@) AS @")}
+FROM kept LEFT JOIN latest USING ({PAIR}) LEFT JOIN merged USING ({PAIR})""",
+)

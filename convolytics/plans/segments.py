@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from convolytics.functions.text import STOP_WORDS
-from convolytics.operators import experiments, pricing, segments, vocabulary
+from convolytics.operators import engagement, experiments, pricing, segments, vocabulary
 from convolytics.operators.pairs import lifetime_totals, pair_revenue
 from convolytics.plans.inputs import load_clean, load_labels, load_sessions
+from convolytics.profiling.profiles import valid_profiles
+from convolytics.profiling.traits import common_traits
 from convolytics.sources.tables import load, write_parquet
 from convolytics.sources.workspace import materialize, new_folder
 
@@ -105,3 +107,15 @@ def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each metric's difference between test and control is more than chance."""
     return experiments.effects(_member_outcomes(spark, data_dir))
+
+
+def chatter_style_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often offers, questions, exclamations and plain messages are answered or sell."""
+    log = load(spark, data_dir, "chat_log")
+    return engagement.style_outcomes(log, load_labels(spark, data_dir))
+
+
+def cluster_profile_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most common statements in each cluster's profiles, and how much they set it apart."""
+    profiles = valid_profiles(load(spark, data_dir, "profile_cache"))
+    return common_traits(load_labels(spark, data_dir), profiles)

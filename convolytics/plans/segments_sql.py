@@ -1,5 +1,6 @@
 """DuckDB statements of what the segment plans return."""
 
+from convolytics.plans import profiles_sql
 from convolytics.plans import shared_sql as sql
 from convolytics.plans.sessions_sql import LIFETIME_TOTALS
 from convolytics.plans.shared_sql import AMOUNT, IS_OFFER, NOW, PAIR, seconds
@@ -179,3 +180,43 @@ EXPERIMENT_EFFECTS = sql.statement(
 FROM (SELECT * FROM arms WHERE arm = 'A') a
 FULL JOIN (SELECT * FROM arms WHERE arm = 'B') b USING (cluster_id, metric)""",
 )
+
+CHATTER_STYLE_OUTCOMES = sql.statement(
+    sql.LABELS,
+    sql.staged(log="(SELECT DISTINCT * FROM chat_log)", known="labelled"),
+    sql.clean(log="staged"),
+    f"""followed AS (
+    SELECT *, count(fan_message) OVER soon > 0 AS answered,
+           purchased IS TRUE OR count(*) FILTER (purchased) OVER soon > 0 AS sold
+    FROM clean WINDOW soon AS (PARTITION BY {PAIR} ORDER BY epoch_us(datetime)
+                               RANGE BETWEEN 1 FOLLOWING AND 14400000000 FOLLOWING))""",
+    f"""SELECT cluster_id, stage,
+       CASE WHEN {sql.IS_OFFER} THEN 'offer' WHEN contains(chatter_message, '?') THEN 'question'
+            WHEN contains(chatter_message, '!') THEN 'exclamation' ELSE 'plain' END AS style,
+       count(*) AS approach_count, avg(answered::INT) AS response_rate,
+       avg(sold::INT) AS conversion_rate
+FROM followed JOIN labelled USING ({PAIR}, stage) WHERE chatter_message IS NOT NULL GROUP BY ALL""",
+)
+
+CLUSTER_PROFILE_TRAITS = sql.statement(
+    sql.LABELS,
+    profiles_sql.CURRENT_ENTRIES,
+    f"profiled AS (SELECT * FROM members SEMI JOIN kept USING ({PAIR}))",
+    f"""held AS (
+    SELECT DISTINCT cluster_id, {PAIR}, field_name, lower({sql.strip("sentence")}) AS statement
+    FROM (SELECT *, unnest(regexp_split_to_array(note, '[.;]')) AS sentence
+          FROM kept UNPIVOT (note FOR field_name IN ({sql.FIELDS})))
+    JOIN profiled USING ({PAIR}) WHERE statement NOT IN ('', 'not mentioned'))""",
+    f"""overall AS (
+    SELECT field_name, statement,
+           count(DISTINCT ({PAIR})) / (SELECT count(DISTINCT ({PAIR})) FROM profiled) AS usual
+    FROM held GROUP BY field_name, statement)""",
+    "sizes AS (SELECT cluster_id, count(*) AS size FROM profiled GROUP BY ALL)",
+    """SELECT cluster_id, field_name,
+       row_number() OVER (PARTITION BY cluster_id, field_name
+                          ORDER BY pair_count DESC, statement)::INT AS trait_rank,
+       statement, pair_count, pair_count / size AS share, pair_count / size / usual AS lift
+FROM (SELECT cluster_id, field_name, statement, count(*) AS pair_count FROM held GROUP BY ALL)
+JOIN sizes USING (cluster_id) JOIN overall USING (field_name, statement)
+QUALIFY trait_rank <= 10""",
+)

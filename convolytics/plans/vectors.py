@@ -5,10 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convolytics.functions import messages
-from convolytics.jobs import clustered_stages, stage_conversations
+from convolytics.jobs import cluster_reports, clustered_stages, stage_conversations
 from convolytics.jobs.full_analysis import FullAnalysis
-from convolytics.learning import anchors, clustering, embeddings, layout, neighbours, search
+from convolytics.jobs.stored_clusters import StoredClusters
+from convolytics.learning import (
+    anchors,
+    clustering,
+    embeddings,
+    layout,
+    neighbours,
+    search,
+    suggestions,
+)
 from convolytics.learning.embeddings import Encoder, WordVectorEncoder
 from convolytics.learning.kmeans import CLUSTERS, SEED, STARTS, KMeansModel
 from convolytics.learning.matrices import VectorBlocks
@@ -51,8 +59,7 @@ def stage_text_embeddings(
     spark: SparkSession, data_dir: str, encoder: Encoder | None = None
 ) -> DataFrame:
     """Encode every stage straight from its messages, and save the vectors by key."""
-    labelled = stages.label_stages(load(spark, data_dir, "chat_log"))
-    texts = labelled.select(*STAGE_KEY, messages.both_texts().alias("text"))
+    texts = stages.stage_messages(stages.label_stages(load(spark, data_dir, "chat_log")))
     vectors = (encoder or _word_encoder(spark, data_dir)).encode(texts, STAGE_KEY)
     return write_parquet(vectors, new_folder(spark, "stage-embeddings"))
 
@@ -151,9 +158,7 @@ def fused_projection_2d(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_layout_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """A place for every stage on a non-linear map that keeps similar conversations together."""
     vectors = load_vectors(spark, data_dir)
-    with VectorBlocks.of(vectors, STAGE_VECTOR_WIDTH).cached() as blocks:
-        (landmarks,) = layout.fit_landmarks(blocks, [STAGE_VECTOR_WIDTH])
-    return layout.place(vectors, landmarks).drop("embedding")
+    return layout.lay_out(vectors, STAGE_VECTOR_WIDTH)
 
 
 def similar_stage_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,3 +170,29 @@ def similar_stage_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stage, about the five nearest stages of other fans of the same account."""
     return neighbours.similar_stages(load(spark, data_dir, "stage_vectors"), STAGE_VECTOR_WIDTH)
+
+
+def cluster_label_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store both methods' clusters, then label only the stages that updates change."""
+    log, scores = load(spark, data_dir, "chat_log"), load(spark, data_dir, "pair_features")
+    folder, encoder = new_folder(spark, "stored-clusters"), _word_encoder(spark, data_dir)
+    StoredClusters(spark, folder, encoder).fit(log, scores)
+    updates = load(spark, data_dir, "chat_updates")
+    return StoredClusters(spark, folder, encoder).refresh(log, updates, scores)
+
+
+def fitted_cluster_playbook_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit clusters to the log, write their reports, and give every stage its cluster's figures."""
+    folder, encoder = new_folder(spark, "fitted-playbook"), _word_encoder(spark, data_dir)
+    vectors, labels = stage_text_embeddings(spark, data_dir, encoder), f"{folder}/labels.parquet"
+    labelled = clustering.fit_clusters(vectors, encoder.width).label(vectors, "cluster_a")
+    write_parquet(labelled.select(*STAGE_KEY, "cluster_a"), labels)
+    return cluster_reports.run(spark, table_path(data_dir, "chat_log"), labels, folder)
+
+
+def reply_suggestions(
+    spark: SparkSession, data_dir: str, encoder: Encoder | None = None
+) -> DataFrame:
+    """For every fan waiting for an answer, the replies that five similar messages of buyers got."""
+    log, encoder = load(spark, data_dir, "chat_log"), encoder or _word_encoder(spark, data_dir)
+    return suggestions.suggest_replies(log, encoder, new_folder(spark, "reply-examples"))

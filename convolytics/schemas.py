@@ -56,6 +56,7 @@ CHAT_EXPORT_LINES = schema_of(line_id=LONG, file_name=TEXT, line=TEXT)
 MESSAGE_LOG = schema_of(
     msg_id=LONG, **_PAIR, datetime=TEXT, message=TEXT, price=DOUBLE, purchased=INT, revenue=DOUBLE
 )
+TOKEN_USAGE = schema_of(prompt_tokens=INT, completion_tokens=INT)
 LLM_REPLIES = schema_of(
     **_PAIR,
     chunk_idx=INT,
@@ -63,7 +64,7 @@ LLM_REPLIES = schema_of(
     called_at=TIME,
     error_code=TEXT,
     reply=TEXT,
-    token_usage=schema_of(prompt_tokens=INT, completion_tokens=INT),
+    token_usage=TOKEN_USAGE,
 )
 PROFILE_ENTRIES = schema_of(entry_id=LONG, **_PAIR, run_no=INT, saved_at=TIME, **_PROFILE)
 STAGE_VECTORS = schema_of(**_PAIR, stage=INT, embedding=VECTOR)
@@ -123,6 +124,10 @@ SESSIONS = schema_of(
 )
 STAGE_CONVERSATIONS = schema_of(**_STAGE)
 STAGE_PIECES = schema_of(**_STAGE, text_offset=LONG)
+STAGE_SLICES = schema_of(
+    **_PAIR, stage=INT, piece=INT, start_time=TIME, end_time=TIME, text=TEXT, text_chars=LONG
+)
+STAGE_LABELS = schema_of(**_PAIR, stage=INT, cluster_a=INT, cluster_b=INT)
 CLUSTERED_STAGES = schema_of(**_STAGE, cluster_a=INT, cluster_b=INT)
 FAN_PROFILES = schema_of(fan_model_id=TEXT, **_PAIR, **_PROFILE)
 INGESTED_LOG = schema_of(line_id=LONG, **_MESSAGE)

@@ -3,9 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from convolytics.jobs import clustered_stages, stage_conversations
+from convolytics.learning.embeddings import HashingEncoder
 from convolytics.operators import joins
+from convolytics.operators.ordering import join_texts
 from convolytics.operators.sessions import purchasing_messages
-from convolytics.plans import fans, log, profiles, sessions, stages, vectors
+from convolytics.plans import fans, log, profiles, segments, sessions, stages, vectors
+from convolytics.schemas import CLUSTERED_STAGES
+from convolytics.sources.tables import read_csv, table_path
 from tests.building import frame, message
 from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 from tests.test_plans_match_sql import CASES
@@ -50,6 +55,25 @@ def test_a_crowded_hour_stays_spread_out_when_rows_meet_their_sessions(spark):
     assert largest_share(found) < 0.3
 
 
+def test_only_split_groups_take_the_second_text_aggregation(spark):
+    rows = [("busy", 1, 1, "a"), ("busy", 2, 2, "b"), ("quiet", 0, 1, "c")]
+    blocked = spark.createDataFrame(rows, "key string, _block long, place int, text string")
+    joined = join_texts(blocked, ["key"], ["place"], " ")
+    branches = joined._jdf.queryExecution().optimizedPlan().children()
+    assert [str(branches.apply(i)).count("Aggregate [") for i in (0, 1)] == [1, 2]
+    assert_same_rows(joined, [("busy", "a b", 2), ("quiet", "c", 1)])
+
+
+def test_long_and_short_stages_all_get_their_labels(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(clustered_stages, "_LONG_TEXT", 200)
+    table, scores = f"{tmp_path}/stages.csv", table_path(odd_dir, "pair_features")
+    stage_conversations.run(spark, table_path(odd_dir, "chat_log"), None, table)
+    clustered_stages.run(spark, table, scores, str(tmp_path), HashingEncoder(4), max_k=1, starts=1)
+    labelled = read_csv(spark, f"{tmp_path}/{clustered_stages.LABELLED_STAGES}", CLUSTERED_STAGES)
+    unlabelled = labelled.dropna().drop("cluster_a", "cluster_b")
+    assert_matches_sql(unlabelled, odd_dir, dict(CASES)[stages.stage_conversations_job])
+
+
 @pytest.mark.parametrize(
     "plan",
     [
@@ -68,6 +92,8 @@ def test_a_crowded_hour_stays_spread_out_when_rows_meet_their_sessions(spark):
         fans.churn_warning_signals,
         fans.best_contact_hour,
         fans.cross_sell_candidates,
+        fans.deprioritization_backtest,
+        segments.chatter_style_outcomes,
     ],
 )
 def test_results_are_the_same(spark, odd_dir, plan):

@@ -1,18 +1,24 @@
 """Encoders and neighbour search. The texts here are made up for the tests."""
 
 from collections import defaultdict
+from datetime import timedelta
+from itertools import pairwise
+from operator import attrgetter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from convolytics.learning import embeddings, neighbours
-from convolytics.plans import profiles_sql
+from convolytics.plans import profiles_sql, streams_sql
 from convolytics.plans import vectors as plans
 from convolytics.sources.tables import small_table
 from tests.brute_force import assert_good_clusters, word_encoder
 from tests.building import read_vectors, vector_frame
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
+IN_TIME = attrgetter("datetime", "msg_id")
+
 
 def texts_of(spark, *rows):
     return small_table(spark, rows, "key string, text string")
@@ -99,10 +105,49 @@ def test_neighbours_are_exact_in_accounts_that_fit_one_cell(spark, data_dir):
 
 
 def test_neighbours_stay_good_when_a_large_account_is_split(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(neighbours, "_MAX_PIVOTS", 12)
-    monkeypatch.setattr(neighbours, "_ROWS_PER_SHARD", 300)
+    monkeypatch.setattr(neighbours, "_TILE_ROWS", 50)
     matrix = read_vectors(sample_dir)[1]["a"]
     matrix = np.vstack([matrix, np.repeat(matrix[:1], 500, axis=0)])
     vectors = vector_frame(spark, matrix)
     keys = sorted(rows_of(vectors.drop("embedding")))
     assert recall_of(neighbours.similar_stages(vectors, 64, cell_size=60), keys, matrix) >= 0.9
+
+
+def test_neighbours_stay_good_on_vectors_without_any_structure(spark):
+    matrix = np.random.default_rng(0).normal(size=(20_000, 64)).astype(np.float32).astype(float)
+    found = neighbours.similar_stages(vector_frame(spark, matrix), 64).toPandas()
+    assert len(found) == 5 * len(matrix)
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    fifth = np.sort(units[::40] @ units.T, axis=1)[:, [-6]]
+    similarities = found.sort_values("fan_id").similarity.to_numpy().reshape(-1, 5)[::40]
+    assert (similarities >= fifth - 1e-9).mean() >= 0.9
+
+
+def test_reply_suggestions_are_the_most_similar_answered_inquiries_of_buyers(spark, data_dir):
+    columns, rows = run_sql(data_dir, streams_sql.DISTINCT_CLEAN_LOG)
+    encode, timelines = word_encoder(data_dir), defaultdict(list)
+    for row in sorted((SimpleNamespace(**dict(zip(columns, r))) for r in rows), key=IN_TIME):
+        row.vector = np.array(encode(row.fan_message if row.chatter_message is None else "")[1])
+        timelines[row.fan_id, row.model_name].append(row)
+    examples = {
+        asked.msg_id: (asked, reply.chatter_message)
+        for timeline in timelines.values()
+        if any(row.purchased for row in timeline)
+        for asked, reply in pairwise(timeline)
+        if asked.vector.any()
+        and reply.chatter_message is not None
+        and reply.datetime - asked.datetime <= timedelta(hours=4)
+    }
+    expected = []
+    for (fan, account), (*_, last) in timelines.items():
+        others = [e for e, _ in examples.values() if e.model_name == account and e.fan_id != fan]
+        cosines = sorted((float(last.vector @ e.vector) for e in others), reverse=True)[:5]
+        expected += [(fan, account, *rank) for rank in enumerate(cosines, 1) if last.vector.any()]
+
+    found = rows_of(plans.reply_suggestions(spark, data_dir))
+    assert expected and len({(*row[:2], row[3]) for row in found}) == len(found)
+    assert_same_rows([(*row[:3], row[5]) for row in found], expected)
+    for fan, account, _, msg_id, reply, similarity in found:
+        asked, true_reply = examples[msg_id]
+        assert (asked.model_name, reply) == (account, true_reply) and asked.fan_id != fan
+        assert abs(similarity - timelines[fan, account][-1].vector @ asked.vector) < 1e-6

@@ -1,6 +1,7 @@
 """The jobs from path to path, their reruns, and the command line."""
 
 import re
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -9,9 +10,17 @@ import pytest
 
 from convolytics import cli
 from convolytics.errors import InputError
-from convolytics.jobs import clustered_stages, conversation_features, refresh, stage_conversations
-from convolytics.jobs.full_analysis import FullAnalysis
+from convolytics.jobs import (
+    clustered_stages,
+    conversation_features,
+    fan_profiles,
+    full_analysis,
+    refresh,
+    stage_conversations,
+)
+from convolytics.jobs.full_analysis import PHASES, FullAnalysis
 from convolytics.jobs.ingest import ExportLoader, StoredLog
+from convolytics.learning.embeddings import HashingEncoder
 from convolytics.plans import (
     log_sql,
     profiles_sql,
@@ -20,7 +29,7 @@ from convolytics.plans import (
     sessions_sql,
     stages_sql,
 )
-from convolytics.schemas import CHAT_LOG, CLUSTERED_STAGES, MESSAGE_LOG, STAGE_KEY
+from convolytics.schemas import CHAT_LOG, CLUSTERED_STAGES, MESSAGE_LOG, PAIR, STAGE_KEY
 from convolytics.sources.tables import load, read_csv, table_path
 from tests.brute_force import assert_good_clusters, word_encoder
 from tests.building import frame, message, stored
@@ -76,6 +85,46 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, odd_dir, tmp_path
     assert_same_rows(refreshed.table.read(), rows_of(rebuilt.table.read()))
 
 
+def test_stage_changes_do_not_depend_on_the_size_of_the_stored_pieces(spark, odd_dir, tmp_path):
+    log, table = load(spark, odd_dir, "chat_log"), refresh.stage_table(spark, str(tmp_path), 7)
+    table.build(log)
+    work = refresh.embedding_work(table.refresh(log, load(spark, odd_dir, "chat_updates")))
+    assert_matches_sql(work, odd_dir, stages_sql.STAGE_TABLE_CHANGES)
+
+
+def test_a_redone_or_broken_phase_is_followed_up_after_a_restart(spark, odd_dir, tmp_path):
+    def stub(phase):
+        for name in full_analysis._WRITTEN_BY[phase]:
+            (tmp_path / name).mkdir(exist_ok=True)
+            (tmp_path / name / "_SUCCESS").touch()
+
+    def restarted(**broken):
+        run = FullAnalysis(spark, odd_dir, str(tmp_path), encoder=HashingEncoder())
+        vars(run).update({f"_{phase}": partial(stub, phase) for phase in PHASES}, **broken)
+        return run
+
+    assert restarted().run() == list(PHASES)
+    assert restarted().run(stop_after="stages", redo="stages") == ["stages"]
+    assert restarted().run() == ["profiles", "clusters", "reports"]
+    with pytest.raises(ZeroDivisionError):
+        restarted(_clusters=lambda: 1 / 0).run(redo="clusters")
+    assert restarted().run() == ["clusters", "reports"]
+    (tmp_path / "playbook.md" / "_SUCCESS").unlink()
+    assert restarted().run() == ["reports"]
+    assert restarted().run() == []
+
+
+def test_analyse_hands_the_call_options_to_the_profile_job(spark, odd_dir, tmp_path, monkeypatch):
+    given = {}
+    monkeypatch.setattr(FullAnalysis, "run", lambda self, *_: self._profiles())
+    monkeypatch.setattr(fan_profiles, "run", lambda *a, **more: given.update(more, model=a[-1]))
+    options = ["--hosted", "https://models.invalid", "small", "--pairs-per-save", "50"]
+    options += ["--requests-per-minute", "9", "--templates", f"{odd_dir}/prompt_templates.parquet"]
+    assert cli.main(["analyse", "--data", odd_dir, "--output", str(tmp_path), *options]) == 0
+    assert (given["model"].model, given["prompt"].system_text) == ("small", "Notes.")
+    assert (given["policy"].requests_per_minute, given["pairs_per_wave"]) == (9, 50)
+
+
 @pytest.fixture(scope="module")
 def analysis(spark, odd_dir, tmp_path_factory):
     """A full analysis that was stopped after the stages and then resumed."""
@@ -174,6 +223,20 @@ def test_every_plan_runs_on_empty_tables(spark, empty_dir, name):
     assert len(rows_of(cli.PLANS[name](spark, empty_dir))) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("experiment_arm_assignment", ["cluster_id", *PAIR]),
+        ("hashed_stage_embeddings", STAGE_KEY),
+        ("purchase_prediction_reasons", [*PAIR, "effect", "reason_rank"]),
+        ("clustered_stages_job", STAGE_KEY),
+    ],
+)
+def test_plans_give_one_complete_row_per_key(spark, sample_dir, name, key):
+    found = cli.PLANS[name](spark, sample_dir).toPandas()
+    assert len(found) > 500 and not found.duplicated(key).any() and found.notna().all(axis=None)
+
+
 def test_the_catalogue_lists_every_plan():
     catalogue = (Path(__file__).parents[1] / "ANALYSES.md").read_text("utf-8")
     assert re.findall(r"\*\*`(\w+)`\*\*", catalogue) == list(cli.PLANS)

@@ -11,13 +11,22 @@ from convolytics.errors import InputError
 from convolytics.jobs import fan_profiles
 from convolytics.plans import profiles as plans
 from convolytics.plans import profiles_sql
-from convolytics.profiling import inference, profiles, transcripts
+from convolytics.profiling import inference, packing, profiles, transcripts
 from convolytics.profiling.backends import ClientBackend, HttpBackend
-from convolytics.profiling.inference import Caller, CallPolicy, ModelError, Request
-from convolytics.profiling.prompts import DEFAULT_PROMPT, Prompt
+from convolytics.profiling.inference import (
+    Caller,
+    CallPolicy,
+    Completion,
+    ModelError,
+    Request,
+    TokenUsage,
+)
+from convolytics.profiling.prompts import DEFAULT_PROMPT, Prompt, read_prompt
 from convolytics.profiling.store import ProfileStore
 from convolytics.schemas import FAN_PROFILES, PROFILE_ENTRIES
-from convolytics.sources.tables import read_csv, small_table
+from convolytics.sources.tables import load, read_csv, small_table
+from convolytics.streaming.profiles import ProfileStream
+from convolytics.streaming.replay import replay
 from tests.building import at, frame, message, stored
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -239,7 +248,99 @@ def test_the_hosted_backend_works_inside_tasks(spark, odd_dir, tmp_path):
     assert found.count() == len(run_sql(odd_dir, profiles_sql.PAIR_TRANSCRIPTS)[1])
 
 
-def test_the_offline_rehearsal_gives_valid_profiles(spark, sample_dir):
+def test_the_rehearsal_replays_the_recorded_replies(spark, sample_dir):
     found = plans.live_profile_extraction(spark, sample_dir).toPandas()
-    assert found.is_valid.all()
-    assert found.personal_details.str.startswith("Often mentions").any()
+    recorded = {row[:2] for row in run_sql(sample_dir, profiles_sql.MERGED_PROFILES)[1]}
+    assert set(zip(found.fan_id, found.model_name)) <= recorded
+    assert len(found) > 0.9 * len(recorded)
+
+
+def test_an_unencodable_reply_or_error_stops_nothing(spark):
+    def complete(request):
+        if request.attempt == 1:
+            raise ModelError("cut \ud83d", TokenUsage(7, "many"))
+        return Completion("half \ud83d", TokenUsage(10**30, 3))
+
+    chunks = transcripts.chunk_transcripts(frame(spark, [message(1)]), 100)
+    requests = transcripts.build_requests(chunks, DEFAULT_PROMPT)
+    policy = CallPolicy(min_backoff_seconds=0)
+    answer = inference.infer(requests, ClientBackend(lambda: complete), 800, policy).first()
+    assert answer.reply == "half ?"
+    calls = [(call.error_code, *call.token_usage) for call in answer.calls]
+    assert calls == [("cut ?", 7, None), (None, None, 3)]
+
+
+def test_a_crash_before_a_save_repeats_no_call(spark, tmp_path, monkeypatch):
+    rows = [message(i, f"fan{i}", said="crash" if i < 2 else f"hello {i}") for i in range(12)]
+    paths = stored(tmp_path / "log", rows), str(tmp_path / "store"), str(tmp_path / "profiles")
+    store, usage = ProfileStore(spark, paths[1]), str(tmp_path / "usage")
+
+    def run():
+        options = {"policy": CallPolicy(max_attempts=1), "pairs_per_wave": 6, "usage_path": usage}
+        return fan_profiles.run(spark, *paths, echoing_backend(), **options)
+
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(ProfileStore, "insert", lambda *_: 1 / 0)
+        run()
+    assert 0 < store.calls().count() < 12
+    assert (run().new, store.calls().count(), store.table.version()) == (10, 12, 2)
+    assert spark.read.parquet(usage).groupBy().sum("call_count", "failed_calls").first() == (12, 2)
+
+    saved = rows_of(store.read())
+    assert (run().new, store.calls().count()) == (0, 14)
+    assert_same_rows(store.read(), saved)
+
+
+def test_a_second_renewal_calls_only_for_what_is_still_stale(spark, tmp_path):
+    times = {"fresh": at(0), "stale": at(days=99_999), "crash": at(2), "unknown": at(2)}
+    rows = [message(i, fan, time=time, said=fan) for i, (fan, time) in enumerate(times.items())]
+    paths = stored(tmp_path / "log", rows), str(tmp_path / "store"), str(tmp_path / "profiles")
+    store, policy = ProfileStore(spark, paths[1]), CallPolicy(max_attempts=1)
+    store.upsert(frame(spark, [entry(1, fan) for fan in list(times)[:3]], PROFILE_ENTRIES))
+    for _ in range(2):
+        fan_profiles.run(spark, *paths, echoing_backend(), policy=policy, only_stale=True)
+    calls = store.calls().select("run_no", "fan_id")
+    assert_same_rows(calls, [(2, "stale"), (2, "crash"), (3, "crash")])
+
+
+def test_rejected_replies_are_kept_with_their_reason(spark, odd_dir, tmp_path, monkeypatch):
+    columns, rows = run_sql(odd_dir, profiles_sql.PARSED_REPLIES)
+    verdicts = [(*row[:4], row[columns.index("status")]) for row in rows]
+    monkeypatch.setattr(plans, "new_folder", lambda _, label: str(tmp_path / label))
+    plans.parsed_replies(spark, odd_dir)
+    stream = ProfileStream(spark, str(tmp_path / "stream"))
+    replay(stream, load(spark, odd_dir, "llm_replies"), legs=[2])
+    for rejects in spark.read.parquet(f"{tmp_path}/rejected-replies"), stream.rejects.read():
+        assert_same_rows(rejects.drop("reply"), [row for row in verdicts if row[4] != "ok"])
+
+
+def test_packing_by_hand(spark):
+    texts = {"a": "x" * 9, "b": "y" * 9, "c": "z", "d": "w" * 99, "e": "v" * 50}
+    rows = [(fan, "m", 0, text) for fan, text in texts.items()] + [("a", "other", 0, "u")]
+    ddl = "fan_id string, model_name string, chunk_idx int, chunk_text string"
+    prompt = Prompt("Note", "<", ">", max_tokens=20, output_tokens=2)
+    packed = packing.pack_chunks(small_table(spark, rows, ddl), prompt, slots=2)
+    requests = packing.packed_requests(packed, prompt)
+    assert_same_rows(
+        requests.selectExpr("messages[1].content", "input_tokens", "slots.fan_id"),
+        [
+            ("<### 1\nxxxxxxxxx\n\n### 2\nyyyyyyyyy>", 11, ["a", "b"]),
+            ("<### 1\nz>", 3, ["c"]),
+            (f"<### 1\n{texts['e']}>", 18, ["e"]),
+            ("<### 1\nu>", 3, ["a"]),
+        ],
+    )
+    assert rows_of(packed.where("fan_id = 'd'"))[0][-3:] == (None, None, None)
+    assert packing.savings(packed, prompt)[:3] == (4, 35, 5)
+
+
+def test_packed_requests_hold_every_chunk_within_the_limits(spark, data_dir):
+    prompt = read_prompt(load(spark, data_dir, "prompt_templates"))
+    packed = plans.packed_extraction_requests(spark, data_dir)
+    chunks = plans.transcript_chunks(spark, data_dir, prompt.budget).drop("est_tokens")
+    assert_same_rows(packed.select(*chunks.columns), rows_of(chunks))
+    stated = dict(rows_of(packed.select("request_id", "input_tokens")))
+    for request_id, slots, _, tokens in rows_of(packing.packed_requests(packed, prompt)):
+        assert [slot["slot"] for slot in slots] == list(range(1, len(slots) + 1))
+        assert len(slots) <= 20 and len({slot["model_name"] for slot in slots}) == 1
+        assert stated[request_id] == tokens <= prompt.max_tokens - prompt.output_tokens
