@@ -17,7 +17,8 @@ def words(text, pattern=SPACED):
 def windows(tokens, width):
     if not tokens:
         return set()
-    return {tuple(tokens[start : start + width]) for start in range(max(len(tokens) - width + 1, 1))}
+    starts = range(max(len(tokens) - width + 1, 1))
+    return {tuple(tokens[start : start + width]) for start in starts}
 
 
 def jaccard_links(texts, width, threshold):

@@ -15,8 +15,8 @@ from tests.llm.corpora import ODD_TEXTS, corpus, fold, prose, table, with_clashi
 
 
 def test_quality_and_toxicity_are_right_on_held_out_labels(spark, sample_dir):
-    labels = load(spark, sample_dir, "labels")
-    found = queries.judge_quality(load(spark, sample_dir, "documents"), labels.where("doc_id % 5 > 0"))
+    docs, labels = load(spark, sample_dir, "documents"), load(spark, sample_dir, "labels")
+    found = queries.judge_quality(docs, labels.where("doc_id % 5 > 0"))
     held_out = found.join(labels.where("doc_id % 5 = 0"), "doc_id").toPandas()
     assert ((held_out.quality_score >= 0.5) == held_out.quality).mean() > 0.95
     assert held_out.query("quality == 1 and toxic == 0").keep.mean() > 0.95
@@ -55,8 +55,9 @@ def test_one_learnt_insult_condemns_a_long_text(spark):
     texts = {i: text(i, 30 + 9 * i, i % 5 == 0) for i in range(100)}
     docs = corpus(spark, texts | {200: text(200, 50_000, 1), 201: text(201, 50_000, 0)})
     labels = table(spark, "labels", [(i, 1, int(i % 5 == 0)) for i in texts] * 2)
-    found = quality.score_quality(docs, fit_classifier(docs, labels, 80), F.lit("host"), F.lit(None))
-    assert_same_rows(found.where("doc_id >= 200").select("doc_id", "keep"), [(200, False), (201, True)])
+    classifier, one_site = fit_classifier(docs, labels, 80), F.lit(None)
+    found = quality.score_quality(docs, classifier, one_site, one_site).where("doc_id >= 200")
+    assert_same_rows(found.select("doc_id", "keep"), [(200, False), (201, True)])
 
 
 def test_without_labels_only_blank_texts_are_rejected(spark):
@@ -92,17 +93,21 @@ def test_many_languages_mixtures_and_texts_without_letters(spark):
 
     rows = [(i, text(alphabets[i % 8], i), alphabets[i % 8]) for i in range(400)]
     rows += [(400, None, "none"), (401, "abc", None)]
-    model = language.fit_languages(small_table(spark, rows, "doc_id long, text string, lang string"), 30)
+    labelled = small_table(spark, rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(labelled, max_per_language=30)
     assert model.languages == sorted(alphabets)
 
     probes = [text(letters, 999).upper() for letters in alphabets]
     probes += [text("abc", 1) + " " + text("ghi", 2, 50_000), None, "", "12 … 😀", "xyz"]
-    found = sorted(rows_of(language.identify_languages(corpus(spark, dict(enumerate(probes))), model)))
+    docs = corpus(spark, dict(enumerate(probes)))
+    found = sorted(rows_of(language.identify_languages(docs, model)))
     assert [row[1] for row in found[:-1]] == [*alphabets, "ghi", "und", "und", "und"]
     assert [row[3] for row in found] == [False] * 9 + [True] * 4
 
 
-@pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0.0, True)), ("en", ("en", 1.0, False))])
+@pytest.mark.parametrize(
+    ("lang", "expected"), [(None, ("und", 0.0, True)), ("en", ("en", 1.0, False))]
+)
 def test_fewer_than_two_languages(spark, lang, expected):
     docs = table(spark, "documents", [(1, "word", lang, None, None)] * 2)
     found = language.identify_languages(docs, language.fit_languages(docs))

@@ -64,7 +64,8 @@ def test_the_query_returns_the_article_of_every_sample_page(spark, sample_dir):
         plain = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
         return "\n\n".join(filter(None, plain))
 
-    pages = [(row["page_id"], row["url"], article(row["html"])) for row in read_rows(sample_dir, "pages")]
+    rows = read_rows(sample_dir, "pages")
+    pages = [(row["page_id"], row["url"], article(row["html"])) for row in rows]
     assert_same_rows(queries.page_articles(spark, sample_dir), [(*p, len(p[2])) for p in pages])
 
 

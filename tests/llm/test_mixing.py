@@ -19,8 +19,10 @@ def expected_shares(found, dimension):
 
 def test_raking_meets_both_margins_and_keeps_the_odds_ratio():
     tokens, rows, columns = np.array([80.0, 20, 30, 70]), np.array([0, 0, 1, 1]), np.arange(4) % 2
-    drawn = tokens * mixing.rake(tokens, [(rows, np.array([30.0, 20])), (columns, np.full(2, 25.0))])
-    np.testing.assert_allclose([*np.bincount(rows, drawn), *np.bincount(columns, drawn)], [30, 20, 25, 25])
+    margins = [(rows, np.array([30.0, 20])), (columns, np.full(2, 25.0))]
+    drawn = tokens * mixing.rake(tokens, margins)
+    for values, goals in margins:
+        np.testing.assert_allclose(np.bincount(values, drawn), goals)
     assert drawn[0] * drawn[3] / (drawn[1] * drawn[2]) == pytest.approx(80 * 70 / (20 * 30))
 
 
@@ -38,7 +40,8 @@ def test_the_query_hits_all_three_margins_with_half_the_tokens(spark, sample_dir
     assert (found.n_tokens * found.probability).sum() == pytest.approx(found.n_tokens.sum() / 2)
     for dimension, exponent in queries.TARGET_MIX.items():
         wanted = found.groupby(dimension, dropna=False).n_tokens.sum() ** exponent
-        np.testing.assert_allclose(expected_shares(found, dimension), wanted / wanted.sum(), atol=1e-3)
+        shares = expected_shares(found, dimension)
+        np.testing.assert_allclose(shares, wanted / wanted.sum(), atol=1e-3)
 
 
 def test_the_draw_follows_explicit_targets_under_any_partitioning(spark):

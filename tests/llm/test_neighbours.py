@@ -50,9 +50,9 @@ def test_pruning_drops_a_candidate_behind_a_nearer_one():
 
 
 def test_ties_few_candidates_and_unusable_vectors(spark):
-    rows = [(0, [1.0, 0.0]), (7, [0.0, 2.0]), (3, [0.0, -1e300]), *[(9, [5.0, 0.0])] * 2, (20, [1.0])]
+    rows = [(0, [1.0, 0.0]), (7, [0.0, 2.0]), (3, [0.0, -1e300]), *[(9, [5.0, 0.0])] * 2]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]]
-    rows += [*enumerate(unusable, 10), (None, [1.0, 1.0])]
+    rows += [*enumerate(unusable, 10), (None, [1.0, 1.0]), (20, [1.0])]
     vectors = with_clashing_columns(table(spark, "embeddings", rows))
     asked = vectors.where("vec_id = 0 OR vec_id >= 10")
     found = neighbours.search_index(neighbours.build_index(vectors), asked).drop("shard_recall")

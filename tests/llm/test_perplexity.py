@@ -74,8 +74,9 @@ def test_scores_follow_the_formula_where_only_one_seating_is_possible(spark):
     seen = (1 - 0.25) / (2 + 3) + unseen
     own, backoff = (1 - 0.5) / (1 + 1), (1 + 0.5) / (1 + 1)
     chances = [(own + backoff * seen) ** 3, backoff * seen * backoff * unseen * seen]
-    found = score_documents(docs, F.col("doc_id") == 2, model).select("doc_id", "score", "perplexity")
-    assert_same_rows(found, [(i, np.log10(p), p ** (-1 / 3)) for i, p in enumerate(chances, 1)])
+    found = score_documents(docs, F.col("doc_id") == 2, model)
+    expected = [(i, np.log10(p), p ** (-1 / 3)) for i, p in enumerate(chances, 1)]
+    assert_same_rows(found.select("doc_id", "score", "perplexity"), expected)
 
 
 def test_without_training_texts_every_token_is_the_unseen_word(spark):

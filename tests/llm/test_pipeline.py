@@ -9,7 +9,7 @@ from convolytics.sources.tables import table_path
 from tests.building import read_rows
 from tests.comparing import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, table, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, table
 
 
 def data_folder(spark, folder, **rows):

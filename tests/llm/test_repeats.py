@@ -27,10 +27,10 @@ def test_suffixes_are_sorted_to_the_given_depth(symbols, depth):
 
 def test_the_query_matches_a_scan_and_shuffles_the_texts_once(spark, sample_dir):
     texts = sample_texts(sample_dir)
-    expected = [
-        (i, len(texts[i].encode()), sum(b - a for a, b in spans), len(spans), sha256(kept).hexdigest())
-        for i, (spans, kept) in brute_force.without_repeats(texts, 100).items()
-    ]
+    expected = []
+    for doc_id, (spans, kept) in brute_force.without_repeats(texts, 100).items():
+        size, removed = len(texts[doc_id].encode()), sum(end - start for start, end in spans)
+        expected.append((doc_id, size, removed, len(spans), sha256(kept).hexdigest()))
     found = queries.repeated_passages(spark, sample_dir)
     assert_same_rows(found, expected)
     assert physical_plan(found).count("ReusedExchange") == 2
