@@ -88,7 +88,8 @@ def similar_items(
 
 def _in_one_cell(rows: DataFrame) -> DataFrame:
     directed = rows.where(has_direction("embedding"))
-    return directed.selectExpr(*PAIR, "CAST(item AS long)", "embedding", "0L AS cell", "1L AS visit")
+    place = "0L AS cell", "1L AS visit"
+    return directed.selectExpr(*PAIR, "CAST(item AS long)", "embedding", *place)
 
 
 def _draw(rows: DataFrame, wanted: Column) -> DataFrame:

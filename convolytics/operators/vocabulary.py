@@ -12,7 +12,6 @@ from convolytics.operators.cleaning import clean_timeline
 from convolytics.operators.ordering import top_rows, with_previous
 from convolytics.operators.sessions import SESSION_GAP
 from convolytics.operators.stages import with_clusters
-from convolytics.schemas import PAIR
 from convolytics.sources.workspace import materialize
 
 

@@ -184,7 +184,8 @@ GROUP BY {PAIR}, entry_id, saved_at""",
 )
 
 CURRENT_PROFILE_ENTRIES = sql.statement(
-    CURRENT_ENTRIES, f"SELECT {PAIR}, entry_id, run_no, saved_at, {FIELDS}, version_count FROM entries"
+    CURRENT_ENTRIES,
+    f"SELECT {PAIR}, entry_id, run_no, saved_at, {FIELDS}, version_count FROM entries",
 )
 
 _BAD_FIELDS = _each_field(f"CASE WHEN {_IS_BAD} THEN '@' END")

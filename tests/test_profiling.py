@@ -314,6 +314,13 @@ def test_rejected_replies_are_kept_with_their_reason(spark, odd_dir, tmp_path, m
         assert_same_rows(rejects.drop("reply"), [row for row in verdicts if row[4] != "ok"])
 
 
+def test_quote_repair_recovers_only_replies_that_did_not_parse(spark, sample_dir):
+    columns, rows = run_sql(sample_dir, profiles_sql.PARSED_REPLIES)
+    broken = {row[:4] for row in rows if row[columns.index("status")] != "ok"}
+    repaired = [row[:4] for row in rows_of(plans.reply_quote_repair(spark, sample_dir))]
+    assert repaired and len(set(repaired) & broken) == len(repaired)
+
+
 def test_packing_by_hand(spark):
     texts = {"a": "x" * 9, "b": "y" * 9, "c": "z", "d": "w" * 99, "e": "v" * 50}
     rows = [(fan, "m", 0, text) for fan, text in texts.items()] + [("a", "other", 0, "u")]
