@@ -69,7 +69,7 @@ def test_texts_are_joined_and_cut_in_order(spark, skewed_rows):
     assert_same_rows(
         ordering.cut_texts(blocked, PAIR, TIMELINE, "--", lambda _: F.lit(4)).drop("model_name"),
         [
-            (fan, start // 4, text[start : start + 4])
+            (fan, start // 4, text[start : start + 4], len(text))
             for fan, text in whole.items()
             for start in range(0, len(text), 4)
         ],
