@@ -27,9 +27,15 @@ _MIN_SHARDS, _MIN_SHARD_BYTES = 16, 1 << 18
 
 
 def _pack(columns: list[np.ndarray]) -> bytes:
-    """Store the first bytes of all values together, then the second ones: that compresses well."""
-    header = [len(columns), *(n for c in columns for n in (ord(c.dtype.char), len(c)))]
-    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(-1, c.itemsize).T for c in columns]
+    """Store the first bytes of all values together, then the second ones: that compresses well.
+
+    High bytes that are zero throughout a column are left out.
+    """
+    header, planes = [len(columns)], []
+    for column in map(np.ascontiguousarray, columns):
+        used = (int(column.view(f"u{column.itemsize}").max(initial=0)).bit_length() + 7) // 8
+        header += [ord(column.dtype.char), len(column), used]
+        planes.append(column.view(np.uint8).reshape(-1, column.itemsize).T[:used].copy())
     raw = b"".join(part.tobytes() for part in [np.array(header, np.int64), *planes])
     return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
@@ -37,15 +43,20 @@ def _pack(columns: list[np.ndarray]) -> bytes:
 def _unpack(payload: bytes) -> list[np.ndarray]:
     raw = pa.decompress(payload[8:], int.from_bytes(payload[:8], "little"), "zstd", asbytes=True)
     width = int.from_bytes(raw[:8], "little")
-    offset, columns = 8 + 16 * width, []
-    for code, length in np.frombuffer(raw, np.int64, 2 * width, 8).reshape(-1, 2).tolist():
-        kind = np.dtype(chr(code))
-        planes = np.frombuffer(raw, np.uint8, length * kind.itemsize, offset)
-        columns.append(planes.reshape(kind.itemsize, length).T.flatten().view(kind))
-        offset += planes.size
+    rest, columns = np.frombuffer(raw, np.uint8)[8 + 24 * width :], []
+    for code, length, used in np.frombuffer(raw, np.int64, 3 * width, 8).reshape(-1, 3).tolist():
+        column = np.zeros(length, chr(code))
+        for place in range(used):
+            column.view(np.uint8)[place :: column.itemsize], rest = rest[:length], rest[length:]
+        columns.append(column)
     return columns
 
 
+def _by_target(targets: np.ndarray) -> np.ndarray:
+    """The stable order of shard numbers; in a narrow type NumPy sorts them by radix."""
+    return np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
+
+
 def _parcels(topic: str, sender: int, targets: np.ndarray, bounds: np.ndarray, columns) -> pa.Table:
     cuts = bounds.tolist()
     payloads = [_pack([c[start:end] for c in columns]) for start, end in zip(cuts, cuts[1:])]
@@ -90,8 +101,7 @@ class Shard(NamedTuple):
 
     def deal(self, topic: str, targets: np.ndarray, *columns: np.ndarray) -> pa.Table:
         """Parcels that take each record to its target shard, keeping their order."""
-        narrow = targets.astype(np.min_scalar_type(targets.max(initial=0)))
-        order = np.argsort(narrow, kind="stable")
+        order = _by_target(targets)
         targets = targets[order]
         bounds = arrays.run_bounds(targets)
         ordered = [column[order] for column in columns]
@@ -100,7 +110,7 @@ class Shard(NamedTuple):
     def answers(self, topic: str, targets: np.ndarray) -> list[np.ndarray]:
         """What came back for records dealt to ``targets``, lined up with those records."""
         place = np.empty(len(targets), np.int64)
-        place[arrays.sort_order(targets)] = np.arange(len(targets))
+        place[_by_target(targets)] = np.arange(len(targets))
         return [column[place] for column in self.read(topic)]
 
 
