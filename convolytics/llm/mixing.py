@@ -4,25 +4,35 @@ Tokens are summed per *cell*, one combination of values such as source, language
 Iterative proportional fitting (Deming and Stephan, 1940) then rakes the cells: it scales them to
 one dimension's targets after another until all hold. A cell's weight is the probability with which
 each of its documents is drawn.
+
+The last dimension may have any number of values, such as the hosts of a crawl. The cells therefore
+stay in a table with a row per such value, and each task scales its own rows to their goals. Only
+sums per *stratum*, a combination of the other dimensions, come back from a sweep.
 """
 
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from convolytics.errors import InputError
 from convolytics.llm import arrays, texts
 from convolytics.llm.scratch import Scratch
-from convolytics.operators.joins import MAX_BROADCAST_ROWS
+from convolytics.operators.joins import MAX_BROADCAST_ROWS, look_up
+from convolytics.sources.tables import small_table
 from convolytics.sources.workspace import materialize
 
 _KEYWORD_BYTES = 6
-_MAX_SWEEPS, _TOLERANCE = 2_000, 1e-9
+_MAX_SWEEPS, _TOLERANCE = 500, 1e-9
 _NOTICEABLE = 1e-3
+# Raking has stalled if so many sweeps leave more than this share of the gap.
+_PATIENCE, _STALLED = 10, 0.9
+_LARGEST_STEP = 4
+_CELLS = "_stratum int, tokens long, probability double"
 _TICKETS = 1 << 53
 
 
@@ -46,58 +56,130 @@ def tokens_and_topics(docs: DataFrame, *others: Column | str, topics: int = 8) -
     return texts.map_texts(texts.documents(docs, *others), measure, "n_tokens long, topic int")
 
 
-def _within_supply(shares: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
-    """Divide the budget by the shares; what a value cannot supply goes to the others."""
-    exhausted = np.zeros(len(shares), bool)
-    while shares[~exhausted].any():
-        scale = (budget - supply[exhausted].sum()) / shares[~exhausted].sum()
-        goals = np.where(exhausted, supply, shares * scale)
-        if not (goals > supply).any():
-            return goals
-        exhausted |= goals > supply
-    return supply * exhausted
-
-
-def rake(tokens: np.ndarray, margins: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Each cell's probability, given per dimension the cells' values and each value's token goal.
-
-    No probability exceeds 1. Goals that contradict each other cause a warning, and the last
-    dimension's are then met best.
+def _scale_to_goals(
+    tokens: np.ndarray, weights: np.ndarray, owners: np.ndarray, goals: np.ndarray
+) -> np.ndarray:
+    """Probabilities in proportion to the weights, but at most 1, that draw each owner's goal."""
+    whole = np.zeros(len(tokens), bool)
+    while True:
+        missing = np.maximum(goals - np.bincount(owners, tokens * whole, len(goals)), 0)
+        offered = np.bincount(owners, tokens * weights * ~whole, len(goals))
+        scales = np.divide(missing, offered, np.zeros(len(goals)), where=offered > 0)
+        probabilities = np.where(whole, 1, weights * scales[owners])
+        if not (probabilities > 1).any():
+            return probabilities
+        whole |= probabilities > 1
+
+
+def rake(
+    draw: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+    margins: Sequence[tuple[np.ndarray, np.ndarray]],
+) -> np.ndarray:
+    """Each stratum's weight, given per dimension the strata's values and each value's token goal.
+
+    ``draw`` scales the last dimension under such weights. It returns each stratum's tokens from
+    cells drawn in part and from cells drawn whole, which more weight cannot increase. Goals that
+    contradict each other cause a warning, and the last dimension's are then met best.
     """
-    log_weights, probabilities = np.zeros(len(tokens)), np.ones(len(tokens))
-    for values, goals in margins:
-        log_weights[goals[values] == 0] = -np.inf
-
-    def drawn(values: np.ndarray) -> np.ndarray:
-        return np.bincount(values, tokens * probabilities)
-
+    weights = np.prod([goals[values] > 0 for values, goals in margins], axis=0, dtype=float)
+    gaps = []
     for _ in range(_MAX_SWEEPS):
-        for values, goals in margins:
-            sums = drawn(values)
-            usable = (sums > 0) & (goals > 0)
-            log_weights += np.log(np.divide(goals, sums, np.ones(len(sums)), where=usable))[values]
-            probabilities = np.exp(np.minimum(log_weights, 0))
-        gap = max(np.abs(drawn(v) - goals).max() / max(goals.sum(), 1) for v, goals in margins)
-        if gap < _TOLERANCE:
+        partly, wholly = draw(weights)
+        errors = [(np.bincount(v, partly + wholly) - g) / max(g.sum(), 1) for v, g in margins]
+        gaps.append(np.abs(np.concatenate(errors)).max())
+        has_stalled = len(gaps) > _PATIENCE and gaps[-1] > _STALLED * gaps[-1 - _PATIENCE]
+        if gaps[-1] < _TOLERANCE or has_stalled:
             break
-    if gap > _NOTICEABLE:
-        warnings.warn(f"The targets cannot all be met; a share is off by {gap:.1%}", stacklevel=2)
-    return probabilities
+        for values, goals in margins:
+            missing, offered = goals - np.bincount(values, wholly), np.bincount(values, partly)
+            steps = np.divide(missing, offered, np.where(missing < 0, 0.0, 1.0), where=offered > 0)
+            steps = steps.clip(1 / _LARGEST_STEP, _LARGEST_STEP)[values]
+            weights, partly = weights * steps, partly * steps
+    if gaps[-1] > _NOTICEABLE:
+        message = f"The targets cannot all be met; a share is off by {gaps[-1]:.1%}"
+        warnings.warn(message, stacklevel=2)
+    return weights
 
 
 def _margin(
-    column: pa.ChunkedArray, tokens: np.ndarray, target: Mapping | float, budget: float
+    column: pa.Array, tokens: np.ndarray, target: Mapping | float, budget: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    coded = column.combine_chunks().dictionary_encode(null_encoding="encode")
+    """The strata's values in one dimension and the values' goals, none beyond its supply."""
+    coded = column.dictionary_encode(null_encoding="encode")
     values = coded.indices.to_numpy()
     supply = np.bincount(values, tokens)
     if isinstance(target, Mapping):
         shares = np.array([target.get(value, 0) for value in coded.dictionary.to_pylist()], float)
     else:
         shares = supply**target
-    if not (np.isfinite(shares) & (shares >= 0)).all():
-        raise ValueError("Target shares must be finite and not negative")
-    return values, _within_supply(shares, supply, budget)
+    one_owner = np.zeros(len(supply), int), np.array([budget])
+    return values, supply * _scale_to_goals(supply, shares / supply, *one_owner)
+
+
+def _with_shares(values: DataFrame, target: Mapping | float) -> DataFrame:
+    if not isinstance(target, Mapping):
+        return values.withColumn("share", F.pow("supply", F.lit(float(target))))
+    kind = values.schema["_value"].dataType["name"].dataType.simpleString()
+    listed = small_table(values.sparkSession, target.items(), f"name {kind}, share double")
+    listed = listed.select(F.struct("name").alias("_value"), "share")
+    return values.join(listed, "_value", "left").fillna({"share": 0.0})
+
+
+def _with_goals(values: DataFrame, budget: float) -> DataFrame:
+    """Divide the budget by ``share``; what a value cannot ``supply`` goes to the others."""
+    scale = 0.0
+    while True:
+        exhausted = F.col("share") * scale > F.col("supply")
+        missing = budget - F.zeroifnull(F.sum(F.when(exhausted, F.col("supply"))))
+        open_shares = F.sum(F.when(~exhausted, F.col("share")))
+        (needed,) = values.agg(F.try_divide(missing, open_shares)).first()
+        if needed is None or needed <= scale * (1 + _TOLERANCE):
+            return values.withColumn("goal", F.least(F.col("share") * scale, "supply"))
+        scale = needed
+
+
+def _scaled_cells(values: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Every cell with the probability that meets its value's goal under the strata's weights."""
+
+    def scale(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.table, batches):
+            strata, counts = arrays.from_lists(rows["strata"])
+            tokens, owners = arrays.from_lists(rows["tokens"])[0], arrays.owners(counts)
+            chances = _scale_to_goals(tokens, weights[strata], owners, rows["goal"].to_numpy())
+            columns = [rows["_value"].take(owners), strata, tokens, chances]
+            yield from pa.table(columns, schema.names).to_batches()
+
+    schema = StructType([values.schema["_value"], *StructType.fromDDL(_CELLS)])
+    return values.mapInArrow(scale, schema)
+
+
+def _calibrate(
+    rows: DataFrame, strata: pa.Table, targets: Mapping, fraction: float, scratch: Scratch
+) -> DataFrame:
+    """The raked ``probability`` of every ``_value`` and ``_stratum`` that has tokens."""
+    *others, last = targets
+    tokens, names = strata["tokens"].to_numpy(), strata["_names"].combine_chunks()
+    budget = float(fraction * tokens.sum())
+    cells = rows.groupBy("_value", "_stratum").agg(F.sum("n_tokens").alias("tokens"))
+    listed = F.sort_array(F.collect_list(F.struct("_stratum", "tokens")))
+    values = cells.where("tokens > 0").groupBy("_value").agg(
+        F.sum("tokens").alias("supply"),
+        listed["_stratum"].alias("strata"),
+        listed["tokens"].alias("tokens"),
+    )
+    values = _with_goals(scratch.store(_with_shares(values, targets[last])), budget)
+
+    def draw(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        partly = F.expr("sum(IF(probability < 1, tokens * probability, 0)) AS partly")
+        wholly = F.expr("sum(IF(probability < 1, 0, tokens)) AS wholly")
+        sums = _scaled_cells(values, weights).groupBy("_stratum").agg(partly, wholly)
+        sums = sums.toArrow().sort_by("_stratum")
+        return sums["partly"].to_numpy(), sums["wholly"].to_numpy()
+
+    weights = np.ones(len(strata))
+    if others and len(strata):
+        weights = rake(draw, [_margin(names.field(n), tokens, targets[n], budget) for n in others])
+    return scratch.store(_scaled_cells(values, weights).drop("tokens"))
 
 
 def mix_to_targets(
@@ -112,26 +194,29 @@ def mix_to_targets(
 
     Returns every input row with those columns, its ``probability`` and whether it is ``selected``.
     The draw depends on seed and id alone, so repeated rows share their fate. A document without
-    tokens has probability 0. The cells must be few enough to broadcast, or the call stops.
+    tokens has probability 0. Name the dimension with the most values last: the combinations of the
+    others must be few enough to broadcast, or the call stops.
     """
-    dimensions, spark = list(targets), sized.sparkSession
+    listed = [share for t in targets.values() if isinstance(t, Mapping) for share in t.values()]
+    if not all(0 <= share < np.inf for share in [fraction, *listed]):
+        raise ValueError("The fraction and the target shares must be finite and not negative")
+    (*others, last), spark = targets, sized.sparkSession
     size = F.coalesce(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens")
+    # Structs are equal where their fields are both null; the constant keeps one from being empty.
+    names = F.struct(F.lit(0).alias("_all"), *others).alias("_names")
+    value = F.struct(F.col(last).alias("name")).alias("_value")
     with Scratch(spark) as scratch:
-        rows = scratch.store(sized.select("doc_id", *dimensions, size))
-        sums = rows.groupBy(*dimensions).agg(F.sum("n_tokens").alias("n_tokens"))
-        cells = sums.orderBy(*dimensions).limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        if len(cells) > MAX_BROADCAST_ROWS:
-            raise InputError(f"Expected at most {MAX_BROADCAST_ROWS} combinations of {dimensions}")
-
-        tokens = cells["n_tokens"].to_numpy().astype(float)
-        budget = fraction * tokens.sum()
-        margins = [_margin(cells[name], tokens, targets[name], budget) for name in dimensions]
-        weights = pa.array(rake(tokens, margins) if len(cells) else [], pa.float64())
-        cells = spark.createDataFrame(cells.append_column("probability", weights))
-        cell = F.struct(*dimensions).alias("_cell")
-        by_cell = F.broadcast(cells.select(cell, "probability"))
-        joined = rows.select("*", cell).join(by_cell, "_cell")
-
+        rows = scratch.store(sized.select("doc_id", *targets, size))
+        strata = rows.where("n_tokens > 0").groupBy(names).agg(F.sum("n_tokens").alias("tokens"))
+        strata = strata.orderBy("_names").limit(MAX_BROADCAST_ROWS + 1).toArrow()
+        if len(strata) > MAX_BROADCAST_ROWS:
+            raise InputError(f"Expected at most {MAX_BROADCAST_ROWS} combinations of {others}")
+        numbers = {"_names": strata["_names"], "_stratum": np.arange(len(strata), dtype=np.int32)}
+        numbers = F.broadcast(spark.createDataFrame(pa.table(numbers)))
+        placed = rows.select("*", names, value).join(numbers, "_names", "left")
+
+        cells = _calibrate(placed, strata, targets, fraction, scratch)
+        joined = look_up(placed, cells, ["_value", "_stratum"], "left")
         probability = F.when(F.col("n_tokens") > 0, F.col("probability")).otherwise(0.0)
         ticket = F.pmod(F.xxhash64(F.lit(f"mix {seed}"), "doc_id"), F.lit(_TICKETS)) / _TICKETS
         drawn = probability.alias("probability"), (ticket < probability).alias("selected")

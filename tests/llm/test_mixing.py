@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from convolytics.llm import mixing, queries
+from convolytics.operators import joins
 from convolytics.sources.tables import small_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import brute_force
@@ -17,19 +18,45 @@ def expected_shares(found, dimension):
     return drawn / drawn.sum()
 
 
-def test_raking_meets_both_margins_and_keeps_the_odds_ratio():
-    tokens, rows, columns = np.array([80.0, 20, 30, 70]), np.array([0, 0, 1, 1]), np.arange(4) % 2
-    margins = [(rows, np.array([30.0, 20])), (columns, np.full(2, 25.0))]
-    drawn = tokens * mixing.rake(tokens, margins)
-    for values, goals in margins:
-        np.testing.assert_allclose(np.bincount(values, drawn), goals)
-    assert drawn[0] * drawn[3] / (drawn[1] * drawn[2]) == pytest.approx(80 * 70 / (20 * 30))
+def test_raking_meets_both_margins_and_keeps_the_odds_ratio(spark):
+    rows = [(0, "a", "de", 80), (1, "a", "en", 20), (2, "b", "de", 30), (3, "b", "en", 70)]
+    targets = {"source": {"a": 30, "b": 20}, "lang": {"de": 25, "en": 25}}
+    found = mixing.mix_to_targets(small_table(spark, rows, SIZED), targets, 0.25)
+    drawn = np.reshape([row.n_tokens * row.probability for row in sorted(found.collect())], (2, 2))
+    np.testing.assert_allclose(drawn.sum(axis=1), [30, 20])
+    np.testing.assert_allclose(drawn.sum(axis=0), [25, 25])
+    odds = drawn[:, 0] / drawn[:, 1]
+    assert odds[0] / odds[1] == pytest.approx(80 * 70 / (20 * 30))
 
 
-def test_contradicting_goals_warn():
-    values = np.arange(2)
+def test_contradicting_goals_warn_and_the_last_dimension_wins(spark):
+    sized = small_table(spark, [(0, "a", "de", 8), (1, "b", "en", 8)], SIZED)
+    targets = {"source": {"a": 1, "b": 3}, "lang": {"de": 3, "en": 1}}
     with pytest.warns(UserWarning, match="cannot all be met"):
-        mixing.rake(np.full(2, 9.0), [(values, np.array([1.0, 3])), (values, np.array([3.0, 1]))])
+        found = mixing.mix_to_targets(sized, targets, 0.25)
+    assert_same_rows(found.select("doc_id", "probability"), [(0, 3 / 8), (1, 1 / 8)])
+
+
+def test_more_sources_than_can_be_broadcast_with_a_hot_one(spark, monkeypatch):
+    for module in mixing, joins:
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 100)
+    sized = spark.range(60_000).selectExpr(
+        "id AS doc_id",
+        "IF(id % 3 = 0, NULL, concat('site', id % 5003)) AS source",
+        "IF(id % 7 < 2, 'de', 'en') AS lang",
+        "1 + id % 11 AS n_tokens",
+    )
+    targets = {"lang": 0.0, "source": 0.8}
+    found = mixing.mix_to_targets(sized, targets, 0.3).toPandas()
+    assert sorted(found.doc_id) == list(range(60_000))
+    for dimension, exponent in targets.items():
+        wanted = found.groupby(dimension, dropna=False).n_tokens.sum() ** exponent
+        np.testing.assert_allclose(expected_shares(found, dimension), wanted / wanted.sum())
+
+
+def test_a_negative_share_is_refused(spark):
+    with pytest.raises(ValueError, match="not negative"):
+        mixing.mix_to_targets(small_table(spark, [], SIZED), {"source": {"web": -1}})
 
 
 def test_the_query_hits_all_three_margins_with_half_the_tokens(spark, sample_dir):
