@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convolytics.llm import arrays, texts
+from convolytics.sources.workspace import materialize
 
 _BLOCK_WORDS = 3
 # A batch is searched by many cursors that advance together, each through this many positions.
@@ -159,8 +160,8 @@ def find_contamination(
     any occurrence) and the sorted, distinct ``item_ids``, as strings. An item without an id hits
     words but is not listed. Rows with the same ``doc_id``, or without one, are reported together.
 
-    Only pattern tables for about ``part_bytes`` of items are sent to the tasks at a time; a larger
-    benchmark is searched in several scans.
+    Only pattern tables for about ``part_bytes`` of items are in memory at a time; a larger
+    benchmark is searched in several scans, one after another.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     size = F.octet_length("text").cast("long") + F.coalesce(F.octet_length("item_id"), F.lit(0))
@@ -171,7 +172,9 @@ def find_contamination(
     for part in range(parts):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         search = partial(_search, benchmark=_compile(some, window))
-        scans.append(texts.map_texts(texts.documents(docs), search, _HITS))
+        scan = texts.map_texts(texts.documents(docs), search, _HITS)
+        # The first scan lists every document; the others keep their hits and free their tables.
+        scans.append(materialize(scan.where(F.size("hit_words") > 0)) if scans else scan)
 
     def united(name: str):
         values = F.array_distinct(F.flatten(F.collect_set(name)))
