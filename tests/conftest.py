@@ -34,6 +34,11 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 def _data_folder(folder, tables):
     for name, rows in tables.items():
         pq.write_table(as_arrow(rows, INPUT_TABLES[name]), table_path(folder, name))

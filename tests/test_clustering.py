@@ -191,13 +191,16 @@ def test_too_few_vectors_or_dimensions_give_no_projection(spark, matrix):
     assert rows_of(project(vectors, moments, "xyz")) == []
 
 
-def test_the_map_keeps_far_more_neighbours_than_principal_components(spark, sample_dir):
-    keys, spaces = read_vectors(sample_dir)
-    rows = sorted(rows_of(plans.neighbour_layout_2d(spark, sample_dir)))
+@pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
+def test_the_map_keeps_far_more_neighbours_than_principal_components(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    keys, spaces = read_vectors(data_dir)
+    rows = sorted(rows_of(plans.neighbour_layout_2d(spark, data_dir)))
     assert [row[:3] for row in rows] == keys
 
     def neighbours(matrix):
-        return [set(row) for row in distances(matrix, matrix).argsort(axis=1)[:, 1:11]]
+        lengths = np.square(matrix).sum(axis=1)
+        return [set((lengths - 2 * (matrix @ row)).argsort()[1:11]) for row in matrix]
 
     def kept(places):
         both = zip(neighbours(spaces["a"]), neighbours(places))
