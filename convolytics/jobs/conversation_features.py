@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convolytics.functions import messages
+from convolytics.operators.blocks import Probe, probe_groups
 from convolytics.operators.sessions import SESSION_GAP, conversation_features
-from convolytics.schemas import CHAT_LOG
+from convolytics.schemas import CHAT_LOG, PAIR, TIMELINE
 from convolytics.sources.tables import read_table, require_replaceable, write_csv
 
 logger = logging.getLogger(__name__)
@@ -25,11 +26,17 @@ class DroppedRows:
     null_time: int
 
 
-def _count_dropped(log: DataFrame) -> DroppedRows:
-    bad_fan = F.col("fan_id").isNull() | messages.is_junk_fan()
-    no_model, no_time = F.col("model_name").isNull(), F.col("datetime").isNull()
-    faults = [bad_fan, ~bad_fan & no_model, ~bad_fan & ~no_model & no_time]
-    return DroppedRows(*log.agg(F.count("*"), *map(F.count_if, faults)).first())
+def _inspect(log: DataFrame) -> tuple[Probe, DroppedRows]:
+    """Look for busy pairs and count the dropped rows, in one scan that reads no text."""
+    faults = {
+        "invalid_fan_id": F.col("fan_id").isNull() | messages.is_junk_fan(),
+        "null_model": F.col("model_name").isNull(),
+        "null_time": F.col("datetime").isNull(),
+    }
+    first_fault = F.coalesce(*[F.when(applies, name) for name, applies in faults.items()])
+    probe = probe_groups(log, PAIR, TIMELINE, first_fault)
+    log_rows = int(probe.weights.sum()) + probe.left_out.total()
+    return probe, DroppedRows(log_rows, **{name: probe.left_out[name] for name in faults})
 
 
 def run(
@@ -38,7 +45,7 @@ def run(
     """Clean the log, split it into sessions and overwrite the features CSV."""
     log = read_table(spark, log_path, CHAT_LOG)
     require_replaceable(spark, output_path)
-    dropped = _count_dropped(log)
+    probe, dropped = _inspect(log)
     logger.info("%s", dropped)
-    write_csv(conversation_features(log, gap), output_path)
+    write_csv(conversation_features(log, gap, probe=probe), output_path)
     return dropped

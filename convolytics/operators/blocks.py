@@ -7,7 +7,9 @@ block column, and every step that exists only for split groups is left out.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -31,6 +33,18 @@ _COPIES_PER_BATCH = 10_000
 _EXACT_BITS = 53
 
 
+class Probe(NamedTuple):
+    """One row drawn from each random lot: the lots' sizes, and the axes of those drawn.
+
+    ``block_rows`` is what a block should hold, and ``left_out`` counts the rows of each fault.
+    """
+
+    block_rows: float
+    weights: np.ndarray
+    drawn: list[np.ndarray]
+    left_out: Counter
+
+
 def has_blocks(rows: DataFrame) -> bool:
     """Whether any group was cut into blocks."""
     return BLOCK in rows.columns
@@ -46,8 +60,19 @@ def is_split() -> Column:
     return F.col(BLOCK) != 0
 
 
+def probe_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fault: Column
+) -> Probe:
+    """Draw the sample for ``with_blocks``; the same scan counts the rows with a ``fault``."""
+    return _probe(rows, _axes(rows, keys, order), fault)
+
+
 def with_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep_copies: bool = True
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    keep_copies: bool = True,
+    probe: Probe | None = None,
 ) -> DataFrame:
     """Add, if any group needs it, a block number that rises with the non-null columns ``order``.
 
@@ -57,11 +82,8 @@ def with_blocks(
     busy pair, a burst at one instant and an endlessly redelivered message all end up spread out.
     The cuts come from a sample, which affects only that balance and never a result.
     """
-    types = dict(rows.dtypes)
-    numbers = [epoch_micros(n) if types[n] == "timestamp_ntz" else F.col(n) for n in order]
-    axes = [_key_axis(keys), *(number.cast("double") for number in numbers)]
-    count = _block_count(rows)
-    block_rows, weights, probes = _probe(rows, axes, count)
+    axes, count = _axes(rows, keys, order), _block_count(rows)
+    block_rows, weights, probes, _ = probe or _probe(rows, axes)
 
     crowded = _crowded(probes[0], weights, block_rows)
     if not crowded:
@@ -87,7 +109,7 @@ def with_blocks(
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys of the groups that ``with_blocks`` would cut, if there are any."""
     axis = _key_axis(keys)
-    block_rows, weights, (values,) = _probe(rows, [axis], _block_count(rows))
+    block_rows, weights, (values,), _ = _probe(rows, [axis])
     crowded = _crowded(values, weights, block_rows)
     return axis.isin(crowded) if crowded else None
 
@@ -114,24 +136,28 @@ def _key_axis(keys: Sequence[str]) -> Column:
     return F.shiftright(F.xxhash64(*keys), 64 - _EXACT_BITS).cast("double")
 
 
-def _probe(
-    rows: DataFrame, axes: Sequence[Column], blocks: int
-) -> tuple[float, np.ndarray, list[np.ndarray]]:
-    """Deal the rows into a fixed number of random lots and draw one member of each.
+def _axes(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
+    types = dict(rows.dtypes)
+    numbers = [epoch_micros(n) if types[n] == "timestamp_ntz" else F.col(n) for n in order]
+    return [_key_axis(keys), *(number.cast("double") for number in numbers)]
+
 
-    Returns the rows that a block should hold, the size of each lot, and the axes of those drawn.
-    """
-    names = [f"axis{i}" for i in range(len(axes))]
+def _probe(rows: DataFrame, axes: Sequence[Column], fault: Column | None = None) -> Probe:
+    """Deal the rows without a fault into a fixed number of random lots and draw one of each."""
+    names, blocks = [f"axis{i}" for i in range(len(axes))], _block_count(rows)
     ticket = F.floor((F.spark_partition_id() + F.rand(1)) * _PROBES_PER_TASK)
     lot = ticket % (blocks * _PROBES_PER_BLOCK)
-    drawn = (
-        rows.select(*axes, lot, F.rand(1 << 40))
-        .toDF(*names, "lot", "luck")
-        .groupBy("lot")
-        .agg(F.count("*"), *[F.min_by(name, "luck") for name in names])
+    lots = (
+        rows.select(*axes, lot, F.rand(1 << 40), F.lit(fault).cast("string"))
+        .toDF(*names, "lot", "luck", "fault")
+        .groupBy("fault", F.when(F.isnull("fault"), F.col("lot")))
+        .agg(F.count("*").alias("size"), *[F.min_by(name, "luck").alias(name) for name in names])
+        .toArrow()
     )
-    weights, *probes = (column.to_numpy() for column in drawn.drop("lot").toArrow().columns)
-    return max(weights.sum() / blocks, MIN_BLOCK_ROWS), weights, probes
+    sound, faulty = lots.filter(lots["fault"].is_null()), lots.filter(lots["fault"].is_valid())
+    weights, *drawn = (sound[name].to_numpy() for name in ["size", *names])
+    left_out = Counter({row["fault"]: row["size"] for row in faulty.to_pylist()})
+    return Probe(max(weights.sum() / blocks, MIN_BLOCK_ROWS), weights, drawn, left_out)
 
 
 def _crowded(values: np.ndarray, weights: np.ndarray, block_rows: float) -> list[float]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from convolytics.functions import messages
 from convolytics.functions.parsing import parse_time
-from convolytics.operators.blocks import block_key, with_blocks, without_copies
+from convolytics.operators.blocks import Probe, block_key, with_blocks, without_copies
 from convolytics.schemas import PAIR, TIMELINE
 from convolytics.sources.tables import small_table
 
@@ -39,12 +39,14 @@ def clean_log(log: DataFrame) -> DataFrame:
     return without_nan_money(log.where(messages.is_clean()))
 
 
-def clean_timeline(log: DataFrame, *columns: Column | str, keep_copies: bool = True) -> DataFrame:
+def clean_timeline(
+    log: DataFrame, *columns: Column | str, keep_copies: bool = True, probe: Probe | None = None
+) -> DataFrame:
     """The id, pair, time and given columns of the clean rows, ready for work in time order.
 
     Blocks are cut before cleaning, so that the sample behind them does not have to read any text.
     """
-    blocked = with_blocks(log.where(messages.is_placeable()), PAIR, TIMELINE, keep_copies)
+    blocked = with_blocks(log.where(messages.is_placeable()), PAIR, TIMELINE, keep_copies, probe)
     narrow = clean_log(blocked).select(*block_key(blocked, PAIR), *TIMELINE, *columns)
     return narrow if keep_copies else without_copies(narrow)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from convolytics.functions import messages
 from convolytics.functions.times import DAY, HOUR, SECOND, elapsed, time_slot, whole_periods
-from convolytics.operators.blocks import block_key
+from convolytics.operators.blocks import Probe, block_key
 from convolytics.operators.cleaning import clean_timeline
 from convolytics.operators.ordering import with_overall_total
 from convolytics.schemas import CONVERSATION_FEATURES, PAIR, SESSION_KEY, TIMELINE
@@ -113,12 +113,12 @@ def _first_purchase_of_session() -> Column:
     return F.min("first_purchase_time").over(Window.partitionBy(*SESSION_KEY))
 
 
-def _sessions_with_run_up(log: DataFrame, gap: timedelta) -> DataFrame:
+def _sessions_with_run_up(log: DataFrame, gap: timedelta, probe: Probe | None) -> DataFrame:
     """Sessions with ``run_up``, their rows strictly before the first purchase, if there is one.
 
     Those are all rows of the earlier spans, and the run-up of the span that holds the purchase.
     """
-    rows, span_key = _with_slot(clean_timeline(log, *measured_columns()), gap)
+    rows, span_key = _with_slot(clean_timeline(log, *measured_columns(), probe=probe), gap)
     purchase_time = F.when(messages.is_purchase(), F.col("datetime"))
     is_early = F.col("datetime") < F.min(purchase_time).over(Window.partitionBy(span_key))
     marked = rows.repartition(*block_key(rows, PAIR)).withColumn("is_early", is_early)
@@ -133,14 +133,18 @@ def _sessions_with_run_up(log: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def conversation_features(
-    log: DataFrame, gap: timedelta = SESSION_GAP, active_window: timedelta = ACTIVE_WINDOW
+    log: DataFrame,
+    gap: timedelta = SESSION_GAP,
+    active_window: timedelta = ACTIVE_WINDOW,
+    probe: Probe | None = None,
 ) -> DataFrame:
     """Clean a log and compute revenue, engagement and recency per session.
 
     "Now" is the latest clean time, not the clock. ``message_count`` counts only the fan's messages,
     so a purchase in a session where the fan said nothing has an infinite ``purchase_rate``.
+    A ``probe`` already taken of the pairs' timelines saves a scan.
     """
-    sessions = with_overall_total(_sessions_with_run_up(log, gap), SESSION_KEY, "number")
+    sessions = with_overall_total(_sessions_with_run_up(log, gap, probe), SESSION_KEY, "number")
     now = sessions.agg(F.max("session_end")).scalar()
     silent_rate = F.when(F.col("num_purchases") > 0, math.inf).otherwise(0.0)
     rate = F.coalesce(F.try_divide("num_purchases", "message_count"), silent_rate)

@@ -43,6 +43,24 @@ def test_the_session_job_reports_what_it_drops(spark, tmp_path):
     assert vars(dropped) == {"log_rows": 5, "invalid_fan_id": 2, "null_model": 1, "null_time": 1}
 
 
+def test_the_session_job_reads_the_log_twice(spark, tmp_path, monkeypatch):
+    rows_read, read = spark.sparkContext.accumulator(0), conversation_features.read_table
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read_counting(*arguments):
+        log = read(*arguments)
+        return log.mapInArrow(count, log.schema)
+
+    monkeypatch.setattr(conversation_features, "read_table", read_counting)
+    log = stored(tmp_path / "log", [message(number) for number in range(10)])
+    conversation_features.run(spark, log, str(tmp_path / "out"))
+    assert rows_read.value == 20
+
+
 def test_the_stage_job_needs_its_features_table(spark, tmp_path):
     log = stored(tmp_path / "log", [message(1)])
     with pytest.raises(InputError, match="not found.*features"):
