@@ -109,3 +109,16 @@ def from_lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The flat values and the lengths of an Arrow list column without nulls."""
     lists = column.combine_chunks()
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+
+
+def as_binary(data: np.ndarray, lengths: np.ndarray) -> pa.LargeBinaryArray:
+    """Flat bytes as an Arrow column of byte strings."""
+    buffers = [None, pa.py_buffer(bounds_of(lengths)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+
+
+def from_binary(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The flat bytes and the lengths of an Arrow column of byte strings without nulls."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], np.diff(bounds)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from convolytics.llm import arrays, shards, texts
 from convolytics.llm.scratch import Scratch
 from convolytics.llm.seating import Seating, first_seating, reseat
-from convolytics.llm.shards import Shard, about, per_parcel, per_shard
+from convolytics.llm.shards import Exchange, Shard, about
 from convolytics.sources.workspace import materialize
 
 _SCORES = (
@@ -134,9 +134,8 @@ class _Steps:
         ids, counts = block.read("ids")
         by_id, places = arrays.distinct(ids)
         bounds = arrays.bounds_of(lengths)
-        return block.send(
+        return block.keep(
             "text",
-            block.number,
             np.diff(ids[by_id], prepend=0),
             places[tokens].astype("i4"),
             docs["held_out"].to_numpy(),
@@ -148,7 +147,7 @@ class _Steps:
 
     def count_bigrams(self, block: Shard, with_words: bool = False) -> pa.Table:
         """A block's bigrams with their counts in training texts, and on request its words."""
-        word_steps, tokens, held_out, lengths, *_ = block.read("text")
+        word_steps, tokens, held_out, lengths, *_ = block.recall("text")
         ids, contexts, dishes, of_token = _bigrams(word_steps, tokens)
         counts = arrays.tally(of_token, np.repeat(~held_out, lengths)).astype("u4")
         targets = self._home(ids[contexts], ids[dishes])
@@ -192,7 +191,7 @@ class _Steps:
             contexts, dishes, customers = (column[order] for column in rooms)
             seating, sampled = first_seating(customers, model.discount), np.zeros_like(customers)
         else:
-            contexts, dishes, sampled, *state = shard.read("seating")
+            contexts, dishes, sampled, *state = shard.recall("seating")
             seating = Seating(*state)
             customers = arrays.reduce_lists(seating.sizes, arrays.bounds_of(seating.tables))
             both = np.concatenate([contexts, dishes])
@@ -205,7 +204,7 @@ class _Steps:
                 seating = reseat(seating, customers, opening, model.discount, random)
         if step > model.burn_in:
             sampled = sampled + seating.tables
-        state = shard.send("seating", shard.number, contexts, dishes, sampled, *seating)
+        state = shard.keep("seating", contexts, dishes, sampled, *seating)
         report = self._report(shard, "tables", contexts, dishes, seating.tables)
         return pa.concat_tables([state, report])
 
@@ -216,7 +215,7 @@ class _Steps:
             ranks, *amounts = shard.read("fixed")
             fixed, samples = [arrays.tally(ranks, a, ranks.max() + 2) for a in amounts], []
         else:
-            state = shard.read("parent")
+            state = shard.recall("parent")
             seating, fixed, samples = Seating(*state[:2]), state[2:5], state[5:]
         nothing = np.zeros(0, np.int64), np.zeros((3, 0), np.int64)
         senders, (ranks, *amounts) = shard.receive("tables") if shard.has("tables") else nothing
@@ -236,14 +235,14 @@ class _Steps:
         sums = [fixed[2].sum(), np.count_nonzero(customers), customers.sum(), seating.tables.sum()]
         return pa.concat_tables(
             [
-                shard.send("parent", shard.number, *seating, *fixed, *samples),
-                shard.send("totals", shard.number, np.array(sums)),
+                shard.keep("parent", *seating, *fixed, *samples),
+                shard.keep("totals", np.array(sums)),
                 shard.deal("draws", senders, *np.array([appetite, mass], np.float32)[:, ranks]),
             ]
         )
 
     def close_rooms(self, shard: Shard) -> pa.Table:
-        contexts, dishes, sampled, *_ = shard.read("seating")
+        contexts, dishes, sampled, *_ = shard.recall("seating")
         return shard.deal("sampled", self._home(contexts, dishes), contexts, dishes, sampled)
 
     def answer(self, shard: Shard) -> pa.Table:
@@ -262,7 +261,7 @@ class _Steps:
         if shard.has("words"):
             blocks, (ranks,) = shard.receive("words")
             unseen = np.zeros((1 + 3 * self.model.samples, 1), np.int64)
-            counts = np.array(shard.read("parent")[4:]) if shard.has("parent") else unseen
+            counts = np.array(shard.recall("parent")[4:]) if shard.has("parent") else unseen
             counts = counts[:, np.minimum(ranks, counts.shape[1] - 1)]
             parcels.append(shard.deal("word counts", blocks, *counts))
         return pa.concat_tables(parcels)
@@ -270,7 +269,7 @@ class _Steps:
     def score(self, block: Shard, samples: list[_Totals]) -> pa.Table:
         """Average every token's predictive probability over the samples."""
         model = self.model
-        word_steps, tokens, held_out, lengths, doc_ids, known, log_counts = block.read("text")
+        word_steps, tokens, held_out, lengths, doc_ids, known, log_counts = block.recall("text")
         ids, contexts, dishes, of_token = _bigrams(word_steps, tokens)
         customers, joiners = block.answers("bigram counts", self._home(ids[contexts], ids[dishes]))
         visitors, *counts = block.answers("word counts", ids % self.word_shards)
@@ -287,32 +286,34 @@ class _Steps:
         return pa.table([doc_ids, held_out, lengths, known, log_counts, scores], names)
 
 
-def _sum_totals(parents: DataFrame) -> _Totals:
+def _sum_totals(parents: DataFrame, exchange: Exchange) -> _Totals:
     def unpack(shard: Shard) -> pa.Table:
-        return pa.table(list(shard.read("totals")[0][:, None]), _Totals._fields)
+        return pa.table(list(shard.recall("totals")[0][:, None]), _Totals._fields)
 
     ddl = ", ".join(f"{name} long" for name in _Totals._fields)
-    sums = per_parcel(unpack, about(parents, "totals"), ddl).groupBy().sum().first()
+    sums = exchange.per_parcel(unpack, about(parents, "totals"), ddl).groupBy().sum().first()
     return _Totals(*(value or 0 for value in sums))
 
 
 def _sample_seatings(
-    encoded: DataFrame, steps: _Steps, scratch: Scratch
+    encoded: DataFrame, steps: _Steps, exchange: Exchange, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame, list[_Totals]]:
     """Run the chain. Returns the last state of both kinds of shard, and each sample's totals."""
-    rooms = scratch.store(per_shard(steps.open_rooms, per_parcel(steps.count_bigrams, encoded)))
-    for_contexts, for_parent = [about(rooms, "rooms")], about(rooms, "fixed")
-    history, used = [None], [rooms]
+    bigrams = exchange.per_parcel(steps.count_bigrams, encoded)
+    rooms = scratch.store(exchange.per_shard(steps.open_rooms, bigrams))
+    for_contexts, for_parent = about(rooms, "rooms"), [about(rooms, "fixed")]
+    seating, parent, history, used = None, None, [None], [rooms]
     for step in range(1 + steps.model.burn_in + steps.model.samples):
         seat = partial(steps.seat_contexts, step=step, totals=history[-1])
-        contexts = scratch.store(per_shard(seat, *for_contexts))
+        contexts = scratch.store(exchange.per_shard(seat, for_contexts, kept=seating))
+        seating, tables = about(contexts, "seating"), about(contexts, "tables")
         seat = partial(steps.seat_parent, step=step, totals=history[-1])
-        parents = scratch.store(per_shard(seat, for_parent, about(contexts, "tables")))
-        history.append(_sum_totals(parents))
+        parents = scratch.store(exchange.per_shard(seat, *for_parent, tables, kept=parent))
+        parent, for_contexts = about(parents, "parent"), about(parents, "draws")
+        history.append(_sum_totals(parents, exchange))
         scratch.discard(*used)
-        for_contexts = [about(contexts, "seating"), about(parents, "draws")]
-        for_parent, used = about(parents, "parent"), [contexts, parents]
-    return for_contexts[0], for_parent, history[-steps.model.samples :]
+        for_parent, used = [], [contexts, parents]
+    return seating, parent, history[-steps.model.samples :]
 
 
 def score_documents(
@@ -334,14 +335,16 @@ def score_documents(
     flag = F.coalesce(held_out, F.lit(False)).alias("held_out")
     blocks = shards.Blocks(texts.documents(docs, flag), block_bytes)
     steps = _Steps(model, word_shards=blocks.shards(4), bigram_shards=blocks.shards(2))
+    exchange = blocks.exchange
     with Scratch(docs.sparkSession) as scratch:
-        ids = per_shard(steps.number_words, blocks.map(steps.count_words))
+        ids = exchange.per_shard(steps.number_words, blocks.map(steps.count_words))
         encoded = scratch.store(blocks.join(ids, steps.encode, shards.PARCELS))
-        contexts, parents, samples = _sample_seatings(encoded, steps, scratch)
-        questions = per_parcel(partial(steps.count_bigrams, with_words=True), encoded)
-        sampled = per_parcel(steps.close_rooms, contexts)
-        answers = per_shard(steps.answer, questions, sampled, parents)
-        scores = per_shard(partial(steps.score, samples=samples), encoded, answers, ddl=_SCORES)
+        contexts, parents, samples = _sample_seatings(encoded, steps, exchange, scratch)
+        questions = exchange.per_parcel(partial(steps.count_bigrams, with_words=True), encoded)
+        sampled = exchange.per_parcel(steps.close_rooms, contexts)
+        answers = exchange.per_shard(steps.answer, questions, sampled, kept=parents)
+        score = partial(steps.score, samples=samples)
+        scores = exchange.per_shard(score, answers, kept=encoded, ddl=_SCORES)
 
         totals, length = samples[-1], F.col("n_tokens")
         base = F.col("log_counts") - length * F.log10(F.lit(totals.tokens + totals.dishes + 1))

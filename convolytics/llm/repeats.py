@@ -90,10 +90,6 @@ def _is_first_copy(values: pa.Array) -> np.ndarray:
     return arrays.run_starts(np.maximum.accumulate(codes))
 
 
-def _flat_bytes(values: pa.Array) -> np.ndarray:
-    return np.frombuffer(values.buffers()[2], np.uint8, int(texts.byte_lengths(values).sum()))
-
-
 def _deal_pieces(block: Shard, docs: pa.Table, window: int, crowd: int, count: int) -> pa.Table:
     """Send the pieces that may repeat to their shards.
 
@@ -113,15 +109,10 @@ def _deal_pieces(block: Shard, docs: pa.Table, window: int, crowd: int, count: i
 
     def send(some: _Pieces, values: pa.Array) -> None:
         order = arrays.sort_order(some.anchors)
-        starts, lengths, anchors = some.take(order)
-        content, cuts = _flat_bytes(values.take(order)), arrays.bounds_of(lengths)
+        starts, _, anchors = some.take(order)
         ids = doc_ids[np.searchsorted(doc_ends, starts, "right")]
-        columns = [ids, starts, lengths.astype("i4"), anchors.astype("u4")]
-        targets = shards.shard_of(anchors, count)
-        bounds = arrays.run_bounds(targets)
-        for low, high in zip(bounds, bounds[1:]):
-            part = [*(column[low:high] for column in columns), content[cuts[low] : cuts[high]]]
-            parcels.append(block.send("pieces", targets[low], *part))
+        columns = ids, starts, anchors.astype("u4"), values.take(order)
+        parcels.append(block.deal("pieces", shards.shard_of(anchors, count), *columns))
 
     send(*fold(pieces.take((times > 1) & (times <= crowd))))
     crowded, _ = fold(pieces.take(times > crowd))
@@ -130,7 +121,7 @@ def _deal_pieces(block: Shard, docs: pa.Table, window: int, crowd: int, count: i
         lengths = np.full(len(starts), window)
         send(*fold(_Pieces(starts, lengths, texts.span_hashes(data, starts, lengths))))
     starts, ends = arrays.merge_spans(*np.concatenate(copies, axis=1))
-    parcels.append(block.send("copies", block.number % count, starts, ends - starts))
+    parcels.append(block.deal("copies", np.full(len(starts), block.number), starts, ends - starts))
     return pa.concat_tables(parcels).combine_chunks()
 
 
@@ -139,7 +130,7 @@ def _repeated_windows(values: pa.Array, ages: np.ndarray, window: int) -> np.nda
 
     ``ages`` ranks the pieces by their place in the corpus.
     """
-    data, lengths = _flat_bytes(values), texts.byte_lengths(values)
+    data, lengths = arrays.from_binary(values)
     piece = arrays.owners(lengths - window + 1)
     offset = arrays.ranges(0, lengths - window + 1)
     window_at = np.full(len(data), -1)
@@ -165,9 +156,8 @@ def _find_repeats(shard: Shard, window: int) -> pa.Table:
         blocks, (starts, lengths) = shard.receive("copies")
         spans.append((blocks, starts, lengths))
     if shard.has("pieces"):
-        blocks, (doc_ids, starts, lengths, anchors, content) = shard.receive("pieces")
-        buffers = [None, pa.py_buffer(arrays.bounds_of(lengths)), pa.py_buffer(content)]
-        values = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+        blocks, (doc_ids, starts, anchors, values) = shard.receive("pieces")
+        lengths = texts.byte_lengths(values)
         by_age = np.lexsort((starts, doc_ids))
         is_first = _is_first_copy(values.take(by_age))
         firsts, later = by_age[is_first], by_age[~is_first]
@@ -238,6 +228,6 @@ def remove_repeats(
     counts = shards.corpus_counts(blocks, lambda some: _cut_pieces(some, min_bytes)[1].anchors, 8)
     deal = partial(_deal_pieces, window=min_bytes, crowd=crowded_anchor, count=blocks.shards(1))
     pieces = blocks.join(counts, deal, shards.PARCELS)
-    spans = shards.per_shard(partial(_find_repeats, window=min_bytes), pieces)
+    spans = blocks.exchange.per_shard(partial(_find_repeats, window=min_bytes), pieces)
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_RESULT)])
     return blocks.join(spans, _remove_spans, schema)

@@ -3,10 +3,15 @@
 The records that one group has for another travel as a *parcel*: a row with a compressed set of
 columns. Spark groups parcels by their shard. Shards are numerous enough to stay small at any
 corpus size, and senders aggregate first, so a frequent key is one record per sender.
+
+With n shards, a parcel from each to each would make n * n of them, down to one per record. In a
+large corpus, about sqrt(n) consecutive shards therefore form a *district*. A sender makes one
+parcel per district, and a *relay* for each two districts regroups the records by target. Relays
+hold about as much as shards, and records arrive in the same order as without them.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,19 +25,33 @@ from pyspark.sql.types import StructType
 from convolytics.llm import arrays
 
 BLOCK_BYTES = 4 << 20
+# Up to this many blocks, small parcels cost less than the second shuffle that relays need.
+DIRECT_BLOCKS = 1_024
 PARCELS = "shard long, topic string, sender long, payload binary"
 _ROW_BYTES = 32
 # A small corpus still gets up to this many shards, so that several cores share it.
 _MIN_SHARDS, _MIN_SHARD_BYTES = 16, 1 << 18
+# The type that marks the bytes of a column of strings, whose lengths are stored before it.
+_STRING_BYTES = "S"
+
+Values = np.ndarray | pa.LargeBinaryArray
+
+
+def _as_numbers(column: Values) -> list[np.ndarray]:
+    if isinstance(column, np.ndarray):
+        return [np.ascontiguousarray(column)]
+    data, lengths = arrays.from_binary(column)
+    return [lengths, data.view(f"{_STRING_BYTES}1")]
 
 
-def _pack(columns: list[np.ndarray]) -> bytes:
+def _pack(columns: Sequence[Values]) -> bytes:
     """Store the first bytes of all values together, then the second ones: that compresses well.
 
     High bytes that are zero throughout a column are left out.
     """
+    columns = [part for column in columns for part in _as_numbers(column)]
     header, planes = [len(columns)], []
-    for column in map(np.ascontiguousarray, columns):
+    for column in columns:
         used = (int(column.view(f"u{column.itemsize}").max(initial=0)).bit_length() + 7) // 8
         header += [ord(column.dtype.char), len(column), used]
         planes.append(column.view(np.uint8).reshape(-1, column.itemsize).T[:used].copy())
@@ -40,7 +59,7 @@ def _pack(columns: list[np.ndarray]) -> bytes:
     return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
-def _unpack(payload: bytes) -> list[np.ndarray]:
+def _unpack(payload: bytes) -> list[Values]:
     raw = pa.decompress(payload[8:], int.from_bytes(payload[:8], "little"), "zstd", asbytes=True)
     width = int.from_bytes(raw[:8], "little")
     rest, columns = np.frombuffer(raw, np.uint8)[8 + 24 * width :], []
@@ -48,18 +67,23 @@ def _unpack(payload: bytes) -> list[np.ndarray]:
         column = np.zeros(length, chr(code))
         for place in range(used):
             column.view(np.uint8)[place :: column.itemsize], rest = rest[:length], rest[length:]
+        if chr(code) == _STRING_BYTES:
+            column = arrays.as_binary(column.view(np.uint8), columns.pop())
         columns.append(column)
     return columns
 
 
+def _concatenate(parts: Sequence[Values]) -> Values:
+    return np.concatenate(parts) if isinstance(parts[0], np.ndarray) else pa.concat_arrays(parts)
+
+
 def _by_target(targets: np.ndarray) -> np.ndarray:
-    """The stable order of shard numbers; in a narrow type NumPy sorts them by radix."""
-    return np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
+    """The stable order of shard numbers; NumPy sorts those of up to two bytes by radix."""
+    narrow = targets.astype(np.min_scalar_type(targets.max(initial=0)))
+    return np.argsort(narrow, kind="stable") if narrow.itemsize <= 2 else arrays.sort_order(targets)
 
 
-def _parcels(topic: str, sender: int, targets: np.ndarray, bounds: np.ndarray, columns) -> pa.Table:
-    cuts = bounds.tolist()
-    payloads = [_pack([c[start:end] for c in columns]) for start, end in zip(cuts, cuts[1:])]
+def _parcels(topic: str, sender: int, targets: Sequence[int], payloads: list[bytes]) -> pa.Table:
     return pa.table(
         {
             "shard": pa.array(targets, pa.int64()),
@@ -71,47 +95,68 @@ def _parcels(topic: str, sender: int, targets: np.ndarray, bounds: np.ndarray, c
 
 
 class Shard(NamedTuple):
-    """One group of a shuffle: its number and the parcels addressed to it."""
+    """One group of a shuffle: its number, its parcels, and how many shards a district has."""
 
     number: int
     parcels: pa.Table | None = None
+    district: int = 1
 
     def _about(self, topic: str) -> pa.Table:
         return self.parcels.filter(pc.equal(self.parcels["topic"], topic)).sort_by("sender")
 
     def has(self, topic: str) -> bool:
-        """Whether anything arrived on a topic."""
+        """Whether anything arrived, or was kept, on a topic."""
         return topic in self.parcels["topic"].unique().to_pylist()
 
-    def receive(self, topic: str) -> tuple[np.ndarray, list[np.ndarray]]:
+    def keep(self, topic: str, *state: np.ndarray) -> pa.Table:
+        """One parcel to this shard's next step, of arrays that may differ in length."""
+        return _parcels(topic, self.number, [self.number], [_pack(state)])
+
+    def recall(self, topic: str) -> list[np.ndarray]:
+        """The arrays that this shard kept."""
+        (payload,) = self._about(topic)["payload"].to_pylist()
+        return _unpack(payload)
+
+    def deal(self, topic: str, targets: np.ndarray, *columns: Values) -> pa.Table:
+        """Parcels that take each record to its target shard, keeping their order."""
+        order = _by_target(targets)
+        targets, columns = targets[order], [column.take(order) for column in columns]
+        if self.district > 1:
+            columns.append(targets % self.district)
+            targets = targets - columns[-1]
+        cuts = arrays.run_bounds(targets).tolist()
+        payloads = [_pack([c[start:end] for c in columns]) for start, end in zip(cuts, cuts[1:])]
+        return _parcels(topic, self.number, targets[cuts[:-1]], payloads)
+
+    def receive(self, topic: str) -> tuple[np.ndarray, list[Values]]:
         """The sender of every record, and the records' columns, in the order of the senders."""
         parcels = self._about(topic)
         parts = [_unpack(payload) for payload in parcels["payload"].to_pylist()]
         senders = np.repeat(parcels["sender"].to_numpy(), [len(part[0]) for part in parts])
-        return senders, [np.concatenate(column) for column in zip(*parts)]
+        columns = [_concatenate(column) for column in zip(*parts)]
+        if self.district > 1:
+            senders += columns.pop()
+        return senders, columns
 
-    def read(self, topic: str) -> list[np.ndarray]:
+    def read(self, topic: str) -> list[Values]:
         """The columns that arrived on a topic."""
         return self.receive(topic)[1]
 
-    def send(self, topic: str, target: int, *columns: np.ndarray) -> pa.Table:
-        """One parcel of arrays, which may differ in length."""
-        whole = np.array([0, max(map(len, columns))])
-        return _parcels(topic, self.number, np.array([target]), whole, columns)
-
-    def deal(self, topic: str, targets: np.ndarray, *columns: np.ndarray) -> pa.Table:
-        """Parcels that take each record to its target shard, keeping their order."""
-        order = _by_target(targets)
-        targets = targets[order]
-        bounds = arrays.run_bounds(targets)
-        ordered = [column[order] for column in columns]
-        return _parcels(topic, self.number, targets[bounds[:-1]], bounds, ordered)
-
-    def answers(self, topic: str, targets: np.ndarray) -> list[np.ndarray]:
+    def answers(self, topic: str, targets: np.ndarray) -> list[Values]:
         """What came back for records dealt to ``targets``, lined up with those records."""
         place = np.empty(len(targets), np.int64)
         place[_by_target(targets)] = np.arange(len(targets))
-        return [column[place] for column in self.read(topic)]
+        return [column.take(place) for column in self.read(topic)]
+
+
+def forward(topic: str, origin: int, destination: int, parcels: pa.Table) -> pa.Table:
+    """A relay's work for two districts, each named by its first shard.
+
+    A record's last column is its target's place in the district on the way in, and its sender's
+    place on the way out.
+    """
+    senders, (*columns, places) = Shard(destination, parcels).receive(topic)
+    return Shard(origin).deal(topic, destination + places, *columns, senders - origin)
 
 
 def shard_of(hashes: np.ndarray, count: int) -> np.ndarray:
@@ -119,21 +164,47 @@ def shard_of(hashes: np.ndarray, count: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).view(np.int64)
 
 
-def per_shard(work: Callable[[Shard], pa.Table], *parcels: DataFrame, ddl=PARCELS) -> DataFrame:
-    """Shuffle parcels to their shards and apply ``work`` to each shard."""
-    grouped = reduce(DataFrame.union, parcels).groupBy("shard")
-    return grouped.applyInArrow(lambda key, rows: work(Shard(key[0].as_py(), rows)), ddl)
+class Exchange(NamedTuple):
+    """Runs steps on shards and carries their parcels, through relays if ``district`` is over 1."""
+
+    district: int = 1
 
+    def deliver(self, dealt: DataFrame) -> DataFrame:
+        """The records of dealt parcels, in parcels that are addressed to single shards."""
+        if self.district == 1:
+            return dealt
+        origin = F.col("sender") - F.col("sender") % self.district
+        relays = dealt.withColumn("origin", origin).groupBy("topic", "origin", "shard")
+        return relays.applyInArrow(
+            lambda key, rows: forward(*(part.as_py() for part in key), rows), PARCELS
+        )
 
-def per_parcel(work: Callable[[Shard], pa.Table], parcels: DataFrame, ddl=PARCELS) -> DataFrame:
-    """Apply ``work`` to shards that consist of one parcel, which needs no shuffle."""
+    def per_shard(
+        self,
+        work: Callable[[Shard], pa.Table],
+        *dealt: DataFrame,
+        kept: DataFrame | None = None,
+        ddl: str = PARCELS,
+    ) -> DataFrame:
+        """Apply ``work`` to each shard, with the records dealt to it and the state that it kept."""
+        parcels = self.deliver(reduce(DataFrame.union, dealt))
+        grouped = (parcels if kept is None else kept.union(parcels)).groupBy("shard")
+        return grouped.applyInArrow(
+            lambda key, rows: work(Shard(key[0].as_py(), rows, self.district)), ddl
+        )
 
-    def apply(batches):
-        for batch in batches:
-            for row, number in enumerate(batch["shard"].to_pylist()):
-                yield from work(Shard(number, pa.table(batch.slice(row, 1)))).to_batches()
+    def per_parcel(
+        self, work: Callable[[Shard], pa.Table], kept: DataFrame, ddl: str = PARCELS
+    ) -> DataFrame:
+        """Apply ``work`` to shards that consist of one kept parcel, which needs no shuffle."""
 
-    return parcels.mapInArrow(apply, ddl)
+        def apply(batches):
+            for batch in batches:
+                for row, number in enumerate(batch["shard"].to_pylist()):
+                    shard = Shard(number, pa.table(batch.slice(row, 1)), self.district)
+                    yield from work(shard).to_batches()
+
+        return kept.mapInArrow(apply, ddl)
 
 
 def about(parcels: DataFrame, *topics: str) -> DataFrame:
@@ -158,7 +229,9 @@ class Blocks:
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
         self._bytes = docs.agg(F.sum(size)).first()[0] or 1
         self._block_bytes = block_bytes
-        self._docs = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(self.shards(1))))
+        count = self.shards(1)
+        self._docs = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
+        self.exchange = Exchange(math.isqrt(count) + 1 if count > DIRECT_BLOCKS else 1)
 
     def shards(self, blocks_each: int) -> int:
         """How many shards it takes for each to hold the records of about so many blocks."""
@@ -167,18 +240,24 @@ class Blocks:
 
     def map(self, work: Callable[[Shard, pa.Table], pa.Table]) -> DataFrame:
         """The parcels that ``work`` makes of each block's documents, which come in id order."""
-        return self._docs.groupBy("shard").applyInArrow(
-            lambda key, rows: work(Shard(key[0].as_py()), _one_row_per_id(rows)), PARCELS
-        )
+        district = self.exchange.district
+
+        def apply(key, rows):
+            return work(Shard(key[0].as_py(), None, district), _one_row_per_id(rows))
+
+        return self._docs.groupBy("shard").applyInArrow(apply, PARCELS)
 
     def join(
-        self, parcels: DataFrame, work: Callable[[Shard, pa.Table], pa.Table], ddl: str | StructType
+        self, dealt: DataFrame, work: Callable[[Shard, pa.Table], pa.Table], ddl: str | StructType
     ) -> DataFrame:
-        """Apply ``work`` to each block's documents and the parcels addressed to the block."""
+        """Apply ``work`` to each block's documents and the records dealt to the block."""
+        parcels, district = self.exchange.deliver(dealt), self.exchange.district
+
+        def apply(key, rows, sent):
+            return work(Shard(key[0].as_py(), sent, district), _one_row_per_id(rows))
+
         both = self._docs.groupBy("shard").cogroup(parcels.groupBy("shard"))
-        return both.applyInArrow(
-            lambda key, rows, sent: work(Shard(key[0].as_py(), sent), _one_row_per_id(rows)), ddl
-        )
+        return both.applyInArrow(apply, ddl)
 
 
 def corpus_counts(
@@ -201,7 +280,7 @@ def corpus_counts(
         totals = np.minimum(arrays.tally(key, times), np.iinfo("u4").max).astype("u4")
         return shard.deal("counts", senders, totals[key])
 
-    return per_shard(answer, blocks.map(ask))
+    return blocks.exchange.per_shard(answer, blocks.map(ask))
 
 
 def counts_for(block: Shard) -> np.ndarray:
