@@ -14,12 +14,16 @@ from convolytics.llm import (
     perplexity,
     quality,
     repeats,
+    urls,
 )
 from convolytics.llm.evidence import fit_classifier
 from convolytics.llm.inputs import load
 
 # Exponents for the present token shares: sources are evened out most, topics least.
 TARGET_MIX = {"topic": 0.8, "lang": 0.7, "source": 0.5}
+# The sites and sections that a crawl may and may not draw on.
+ALLOWED_URLS = ["org/", "com/fr/"]
+BLOCKED_URLS = ["example.org/es/", "example.org/en/1", "com/de/"]
 
 
 def _fold(count: int) -> Column:
@@ -109,3 +113,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL, with its host as written, is allowed, and by which rule."""
+    rules = urls.rule_table(spark, ALLOWED_URLS, BLOCKED_URLS)
+    return urls.filter_urls(load(spark, sf_dir, "pages"), rules, bare_hosts=False)

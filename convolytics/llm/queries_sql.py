@@ -98,3 +98,19 @@ SELECT doc_id, n_bytes,
 FROM gaps
 GROUP BY doc_id, n_bytes
 """
+
+URL_VERDICTS = f"""
+WITH rules(domain, prefix, verdict) AS (
+    VALUES ('org', '/', 'allow'), ('com', '/fr/', 'allow'), ('example.org', '/es/', 'block'),
+           ('example.org', '/en/1', 'block'), ('com', '/de/', 'block')
+),
+urls AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     '{ascii_uppercase}', '{ascii_lowercase}') AS host
+    FROM pages
+)
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
+"""

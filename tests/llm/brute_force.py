@@ -1,10 +1,12 @@
 """Plain-Python statements of what the exact corpus operators compute."""
 
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from functools import cache
+from itertools import combinations, groupby
 
 SPACED = rb"[^\x20\x09-\x0D]+"
 ALPHANUMERIC = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -93,3 +95,91 @@ def unigram_scores(texts, is_held_out):
         )
         for doc_id, own in tokens.items()
     }
+
+
+def url_verdict(url, rules, default="allow"):
+    """Host, path, rule and verdict, by trying every rule."""
+    parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
+    host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
+    fitting = [
+        (len(domain + prefix), len(domain), verdict == "block", domain + prefix, verdict)
+        for domain, prefix, verdict in rules
+        if (domain in ("", host) or host.endswith("." + domain)) and path.startswith(prefix)
+    ]
+    return (host, path, *max(fitting)[3:]) if fitting else (host, path, None, default)
+
+
+def periodic_runs(tokens, repeats=4, least=6):
+    """Every run as start, length and period, by trying every period at every position."""
+    found = {}
+    for period in range(1, len(tokens) // repeats + 1):
+        place = 0
+        for equal, stretch in groupby(a == b for a, b in zip(tokens, tokens[period:])):
+            length = len(list(stretch))
+            if equal and length + period >= max(least, repeats * period):
+                found.setdefault((place, length + period), period)
+            place += length
+    runs = [(*stretch, period) for stretch, period in found.items()]
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def collapsed(tokens, runs):
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    return " ".join(token for i, token in enumerate(tokens) if i not in dropped)
+
+
+def turn_faults(rows):
+    """The first fault of each of a conversation's ordered ``(turn, role, text)`` rows."""
+    faults = []
+    for place, (_, role, text) in enumerate(rows):
+        said = text.strip(" \t\n\v\f\r")
+        tests = {
+            "blank": not said,
+            "duplicate": any(row[1:] == (role, text) for row in rows[:place]),
+            "truncated": not said.endswith((".", "!", "?")),
+        }
+        faults.append(next((name for name, holds in tests.items() if holds), None))
+    return faults
+
+
+def _cheapest_alignment(rows, faults, wanted, costs):
+    """The least cost, audit and messages that turn the rows into the wanted role initials."""
+    rerole, delete, insert, truncated = costs
+    names = {"u": "user", "a": "assistant"}
+
+    @cache
+    def best(i, j):
+        moves = []
+        if i < len(rows):
+            moves.append((delete, "D", (), 1, 0))
+        if j < len(wanted) and wanted[j] in names:
+            moves.append((insert, "I", ((None, names[wanted[j]], ""),), 0, 1))
+        if i < len(rows) and j < len(wanted) and faults[i] in (None, "truncated"):
+            (turn, role, text), extra = rows[i], truncated if faults[i] else 0
+            if role[:1] == wanted[j]:
+                moves.append((extra, "K", (rows[i],), 1, 1))
+            if wanted[j] in names:
+                moves.append((rerole + extra, "R", ((turn, names[wanted[j]], text),), 1, 1))
+        ways = [(0, "", ())] if (i, j) == (len(rows), len(wanted)) else [(math.inf, "", ())]
+        for *head, down, right in moves:
+            ways.append(tuple(a + b for a, b in zip(head, best(i + down, j + right))))
+        return min(ways, key=lambda way: way[:2])
+
+    return best(0, 0)
+
+
+def conversation_repair(rows, costs=(3, 4, 3, 3)):
+    """Counts, audit and messages, by aligning the rows with every well-formed row of roles."""
+    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    faults, numbers = turn_faults(rows), {turn for turn, _, _ in rows if turn is not None}
+    shapes = [opening + "ua" * n for n in range(1, len(rows) + 2) for opening in ("", "s")]
+    ways = (_cheapest_alignment(rows, faults, shape, costs) for shape in ["", *shapes])
+    cost, audit, messages = min(ways, key=lambda way: way[:2])
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in zip(rows, rows[1:]))
+    counts = [faults.count(name) for name in ("blank", "duplicate", "truncated")]
+    return (gaps, *counts, illegal, cost, audit), list(messages)
+
+
+def transcript_digest(messages):
+    return hashlib.sha256("\n".join(f"{r}:{t}" for _, r, t in messages).encode()).hexdigest()
