@@ -11,6 +11,7 @@ CORPUS_TABLES = {
     "benchmark": "item_id string, text string",
     "embeddings": "vec_id long, embedding array<double>",
     "pages": "page_id long, url string, html string",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 
 
