@@ -9,8 +9,8 @@ from convolytics.functions.text import strip
 JUNK_FAN_ID = "!"
 NOTICE_MARKER = "System:"
 
-_MONEY_UNITS = 10_000
-_EXACT_AMOUNTS = 2**53 / _MONEY_UNITS
+MONEY_UNITS = 10_000
+_EXACT_AMOUNTS = 2**53 / MONEY_UNITS
 
 
 def is_junk_fan() -> Column:
@@ -63,15 +63,21 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(F.nanvl(number, F.lit(0.0)), F.lit(0.0))
 
 
+def money_parts(amount: Column | str) -> tuple[Column, Column]:
+    """An amount as a whole number of ten-thousandths, and whatever is finer."""
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    units = F.when(F.abs(amount) < _EXACT_AMOUNTS, F.rint(amount * MONEY_UNITS)).otherwise(0.0)
+    return units, amount - units / MONEY_UNITS
+
+
 def money_sum(amount: Column | str) -> Column:
     """Aggregate: a sum that does not depend on row order, for amounts of up to four decimals.
 
     Those are added as whole numbers of ten-thousandths, which is exact and far cheaper than a
     decimal type. Whatever is finer is added beside them, so nothing is rounded away.
     """
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    units = F.when(F.abs(amount) < _EXACT_AMOUNTS, F.rint(amount * _MONEY_UNITS)).otherwise(0.0)
-    return F.sum(units) / _MONEY_UNITS + F.sum(amount - units / _MONEY_UNITS)
+    units, rest = money_parts(amount)
+    return F.sum(units) / MONEY_UNITS + F.sum(rest)
 
 
 def total_revenue() -> Column:

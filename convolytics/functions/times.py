@@ -38,6 +38,11 @@ def epoch_micros(time: Column | str) -> Column:
     return whole_periods(F.expr(_EPOCH), time, MICROSECOND)
 
 
+def from_epoch_micros(micros: Column | str) -> Column:
+    """The time that many microseconds after the start of 1970."""
+    return F.expr(_EPOCH) + F.lit(MICROSECOND) * _column(micros)
+
+
 def time_slot(time: Column | str, width: timedelta) -> Column:
     """The number of the fixed-width slot that holds a time."""
     return whole_periods(F.expr(_ORIGIN), time, width)
@@ -48,15 +53,6 @@ def slot_start(time: Column | str, width: timedelta) -> Column:
     return F.expr(_ORIGIN) + F.lit(width) * time_slot(time, width)
 
 
-def _looked_up(frame: DataFrame, time: Column) -> Column:
-    return F.lit(frame.agg(time.cast("string")).first()[0]).cast("timestamp_ntz")
-
-
-def earliest_time(frame: DataFrame, column: str) -> Column:
-    """A column's earliest time, looked up now and returned as a literal that scans can prune by."""
-    return _looked_up(frame, F.min(column))
-
-
 def latest_time(frame: DataFrame, column: str) -> Column:
     """A column's latest time, looked up now and returned as a literal that scans can prune by."""
-    return _looked_up(frame, F.max(column))
+    return F.lit(frame.agg(F.max(column).cast("string")).first()[0]).cast("timestamp_ntz")

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from convolytics.errors import InputError
+from convolytics.functions.hashing import uniform
 from convolytics.learning.matrices import Block, VectorBlocks, with_computed
-from convolytics.sources.tables import collect_bounded, read_parquet, small_table, write_parquet
+from convolytics.sources.tables import collect_bounded, read_either, small_table, write_parquet
 
 CLUSTERS = 5
 STARTS = 10
@@ -35,6 +36,7 @@ _MAX_ITERATIONS = 300
 _PRODUCT_ERROR = 1e-9
 _ROUNDING_NOISE = 1e-20
 _MODEL_COLUMNS = "label int, centre array<double>, mean array<double>, size long, inertia double"
+_NAMED_COLUMNS = f"{_MODEL_COLUMNS}, cluster_id long"
 
 
 def squared_distances(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -138,12 +140,21 @@ def assign_all(blocks: VectorBlocks, steps: Mapping[Hashable, Step]) -> dict[Has
 
 @dataclass(frozen=True)
 class KMeansModel:
-    """Centres that label vectors, and the mean, size and inertia of each cluster so labelled."""
+    """Centres that label vectors, and the mean, size and inertia of each cluster so labelled.
+
+    Clusters are numbered from 0, unless they have inherited ``ids`` from an earlier fit.
+    """
 
     centres: np.ndarray
     means: np.ndarray
     sizes: np.ndarray
     inertias: np.ndarray
+    ids: np.ndarray | None = None
+
+    @property
+    def cluster_ids(self) -> np.ndarray:
+        """The label that each centre gives."""
+        return np.arange(len(self.centres)) if self.ids is None else self.ids
 
     @classmethod
     def of(cls, assignment: Assignment) -> "KMeansModel":
@@ -162,28 +173,32 @@ class KMeansModel:
         self, vectors: DataFrame, name: str = "cluster_id", vector: Column | str = "embedding"
     ) -> DataFrame:
         """Add the cluster and the ``sq_distance`` to its mean; both null if nothing was fitted."""
-        centres, means = self.centres, self.means
+        centres, means, ids = self.centres, self.means, self.cluster_ids
         if not len(centres):
             vector = F.lit(None).cast("array<double>")
 
         def compute(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             labels = nearest(matrix, centres) if len(matrix) else np.empty(0, int)
-            return labels, np.square(matrix - means[labels]).sum(axis=1)
+            return ids[labels], np.square(matrix - means[labels]).sum(axis=1)
 
-        columns = f"{name} int, sq_distance double"
+        columns = f"{name} {'int' if self.ids is None else 'long'}, sq_distance double"
         return with_computed(vectors, compute, centres.shape[1], columns, vector)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a table with one row per cluster."""
         columns = [c.tolist() for c in (self.centres, self.means, self.sizes, self.inertias)]
         rows = [(number, *values) for number, values in enumerate(zip(*columns))]
-        write_parquet(small_table(spark, rows, _MODEL_COLUMNS), path)
+        layout = _MODEL_COLUMNS
+        if self.ids is not None:
+            layout, rows = _NAMED_COLUMNS, [(*row, i) for row, i in zip(rows, self.ids.tolist())]
+        write_parquet(small_table(spark, rows, layout), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, width: int | None = None) -> "KMeansModel":
         """Read a saved model, and stop if it is unreadable or not for vectors of ``width``."""
+        layouts = map(StructType.fromDDL, (_NAMED_COLUMNS, _MODEL_COLUMNS))
         try:
-            table = read_parquet(spark, path, StructType.fromDDL(_MODEL_COLUMNS))
+            table = read_either(spark, path, *layouts)
             rows = sorted(collect_bounded(table, MAX_CLUSTERS, "clusters"))
         except (PySparkException, Py4JJavaError) as error:
             raise InputError(f"{path} is not a readable cluster model") from error
@@ -206,10 +221,7 @@ class Problem:
 
 def _lottery(lots: np.ndarray, *seed: int) -> np.ndarray:
     """An exponential variate per vector, fixed by its lot and the seed."""
-    bits = lots.view(np.uint64)
-    for factor in np.random.default_rng(seed).integers(2**64, size=3, dtype=np.uint64):
-        bits = (bits ^ bits >> np.uint64(32)) * (factor | np.uint64(1))
-    return -np.log(((bits >> np.uint64(12)) + 0.5) / 2**52)
+    return -np.log(uniform(lots, *seed))
 
 
 def _draw_candidates(
@@ -272,8 +284,12 @@ def _next_step(group: int, assignment: Assignment) -> Step:
 
 
 def _converge(
-    blocks: VectorBlocks, steps: Mapping[Hashable, Step], settled_share: float
+    blocks: VectorBlocks, steps: Mapping[Hashable, Step], settled_share: float, least_gain: float
 ) -> dict[Hashable, Assignment]:
+    def goes_on(last: Assignment, result: Assignment) -> bool:
+        gains = not least_gain or result.scatter.sum() < (1 - least_gain) * last.scatter.sum()
+        return last.wastes_a_centre or (gains and result.moved > settled_share * result.sizes.sum())
+
     latest = assign_all(blocks, steps)
     unsettled = dict(latest)
     for _ in range(_MAX_ITERATIONS):
@@ -281,7 +297,7 @@ def _converge(
         unsettled = {
             run: result
             for run, result in assign_all(blocks, moves).items()
-            if latest[run].wastes_a_centre or result.moved > settled_share * result.sizes.sum()
+            if goes_on(latest[run], result)
         }
         if not unsettled:
             return latest
@@ -295,12 +311,14 @@ def fit_kmeans(
     starts: int = STARTS,
     seed: int = SEED,
     settled_share: float = 0.005,
+    least_gain: float = 0.0,
 ) -> dict[Problem, KMeansModel]:
     """Solve several clustering problems at once, keeping the best of ``starts`` for each.
 
     Every start is seeded from all vectors and runs until at most ``settled_share`` of them are
     nearer to another cluster's mean than to their own; only then is the best one chosen. With fewer
-    than ``k`` distinct vectors, each gets a cluster of its own.
+    than ``k`` distinct vectors, each gets a cluster of its own. Where only the inertia matters,
+    ``least_gain`` also ends a start once a step lowers that by a smaller share.
     """
     cells, steps = _candidate_cells(blocks, problems, seed), {}
     for problem, start in product(problems, range(starts)):
@@ -310,7 +328,7 @@ def fit_kmeans(
             steps[problem, centres.round(9).tobytes()] = Step(centres, problem.group)
 
     best: dict[Problem, Assignment] = {}
-    for (problem, _), result in _converge(blocks, steps, settled_share).items():
+    for (problem, _), result in _converge(blocks, steps, settled_share, least_gain).items():
         # A later start must win by more than the noise of summing in a different order.
         if problem not in best or result.scatter.sum() < best[problem].scatter.sum() * (1 - 1e-9):
             best[problem] = result

@@ -30,6 +30,12 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(-1, width)
 
 
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column of vectors."""
+    bounds = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(bounds, matrix.ravel())
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows, none of them zero, scaled to length 1."""
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

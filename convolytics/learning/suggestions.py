@@ -10,7 +10,7 @@ from convolytics.functions.vectors import has_direction
 from convolytics.learning.embeddings import Encoder
 from convolytics.learning.neighbours import similar_items
 from convolytics.operators.cleaning import clean_log, clean_timeline
-from convolytics.operators.joins import look_up
+from convolytics.operators.joins import look_up, row_weight
 from convolytics.operators.ordering import with_previous
 from convolytics.operators.sessions import SESSION_GAP
 from convolytics.schemas import PAIR, TIMELINE
@@ -54,6 +54,6 @@ def suggest_replies(
     found = similar_items(*sides, encoder.width, count)
     found = found.withColumnRenamed("neighbour_item", "example_msg_id")
     replies = examples.select(F.col("msg_id").alias("example_msg_id"), "suggested_reply")
-    return look_up(found, replies, ["example_msg_id"], weight=5).select(
+    return look_up(found, replies, ["example_msg_id"], weight=row_weight(replies)).select(
         *PAIR, F.col("neighbour_rank").alias("suggestion_rank"), *replies.columns, "similarity"
     )

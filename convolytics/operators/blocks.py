@@ -114,12 +114,12 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return axis.isin(crowded) if crowded else None
 
 
-def without_copies(blocked: DataFrame) -> DataFrame:
-    """Drop redelivered copies from messages blocked in time order.
+def without_copies(blocked: DataFrame, order: Sequence[str] = TIMELINE) -> DataFrame:
+    """Drop redelivered copies from messages blocked in time order, or in another given one.
 
     Copies are neighbours in that order, so this shares the caller's shuffle and sort.
     """
-    in_block = Window.partitionBy(block_key(blocked, PAIR)).orderBy(*TIMELINE)
+    in_block = Window.partitionBy(block_key(blocked, PAIR)).orderBy(*order)
     is_first = ~F.col("msg_id").eqNullSafe(F.lag("msg_id").over(in_block))
     return blocked.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 

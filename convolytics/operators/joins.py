@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convolytics.operators.blocks import crowded_keys
+from convolytics.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+TILE_ROWS = 1_000
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def is_small(table: DataFrame, weight: float = 1.0) -> bool:
@@ -13,6 +17,12 @@ def is_small(table: DataFrame, weight: float = 1.0) -> bool:
     return table.count() * weight <= MAX_BROADCAST_ROWS
 
 
+def row_weight(table: DataFrame) -> float:
+    """The ``weight`` of a stored table with texts of any length, measured on its longest row."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    return 1 + (table.agg(F.max(sum(texts, F.lit(0).cast("long")))).first()[0] or 0) / 100
+
+
 def broadcast_if_small(table: DataFrame, weight: float = 1.0) -> DataFrame:
     """Mark a stored table for broadcast if it is within bounds; otherwise it will be shuffled."""
     return F.broadcast(table) if is_small(table, weight) else table
@@ -34,3 +44,30 @@ def look_up(
     busy_part = broadcast_if_small(table.where(is_crowded), weight)
     in_place = rows.where(is_crowded).join(busy_part, keys, how)
     return rows.where(~is_crowded).join(table, keys, how).union(in_place)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides.
+
+    The rows of such a key are dealt into strips of about ``TILE_ROWS``, and every strip of one side
+    meets every strip of the other in a tile of its own. No task sees more than a few tiles.
+    """
+    sides = [side.select(*keys, F.lit(side is left).alias("_is_left")) for side in (left, right)]
+    strips = {"_left": F.col("_is_left"), "_right": ~F.col("_is_left")}
+    counts = [F.ceil(F.count_if(mine) / TILE_ROWS).alias(name) for name, mine in strips.items()]
+    crowded = sides[0].union(sides[1]).groupBy(*keys).agg(*counts).where("_left > 1 OR _right > 1")
+    crowded = materialize(crowded)
+    spark = left.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
+    def dealt(side: DataFrame, own: str, opposite: str) -> DataFrame:
+        sized = look_up(side, crowded, keys, "left").fillna(1, list(strips))
+        return (
+            sized.where(F.col(opposite) > 0)
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+            .withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
+            .repartition(tasks, *keys, *strips)
+        )
+
+    tiled = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), [*keys, *strips])
+    return tiled.drop(*strips)

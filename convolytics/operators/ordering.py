@@ -104,12 +104,14 @@ def cut_texts(
     order: Sequence[str],
     separator: str,
     width_for: Callable[[Column], Column],
+    lookahead: int = 0,
 ) -> DataFrame:
     """The text that ``join_texts`` would give, in pieces numbered from 0 in ``piece``.
 
     ``width_for`` turns the whole text's length, ``text_chars``, into that of its pieces. A running
     total gives each row its place in the text, the row is sliced where pieces end, and each piece
-    is assembled from its own slices. The whole never exists, so it can be of any length.
+    is assembled from its own slices. The whole never exists, so it can be of any length. Each piece
+    also holds the ``lookahead`` characters that follow it.
     """
     spaced_length = F.length("text") + len(separator)
     length = F.col("total") - len(separator)
@@ -118,8 +120,10 @@ def cut_texts(
         {"_end": F.least(start + spaced_length, length), "_width": width_for(length)}
     )
     last_piece = F.floor(F.greatest(end - 1, F.lit(0)) / width)
-    overlapped = F.sequence(F.least(F.floor(start / width), last_piece), last_piece)
-    cut_from, cut_to = F.greatest(start, piece * width), F.least(end, (piece + 1) * width)
+    first_piece = F.floor(F.greatest(start - lookahead, F.lit(0)) / width)
+    overlapped = F.sequence(F.least(first_piece, last_piece), last_piece)
+    cut_from = F.greatest(start, piece * width)
+    cut_to = F.least(end, (piece + 1) * width + lookahead)
     sliced = F.concat("text", F.lit(separator)).substr(
         (cut_from - start + 1).cast("int"), (cut_to - cut_from).cast("int")
     )
