@@ -30,8 +30,7 @@ class KeyedTable:
     A merge costs as much as its changes, not as much as the table. Every commit goes to a new
     folder and counts only once its marker is there, so a stop at any point leaves the previous
     version readable. Nothing is overwritten or removed. One writer at a time is assumed.
-    Full copies keep equal values of the key column ``cluster_by`` together, so that a filter on it
-    lets Parquet skip the rest.
+    Full copies are sorted by ``cluster_by``, so that Parquet can skip all but a range of it.
     """
 
     def __init__(
@@ -137,6 +136,6 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
         if self.cluster_by and kind == "full":
-            rows = rows.repartition(self.cluster_by).sortWithinPartitions(self.cluster_by)
+            rows = rows.orderBy(self.cluster_by)
         rows.write.parquet(folder)
         files.touch(self.spark, f"{folder}/{_MARKER}")

@@ -1,81 +1,46 @@
 """Sessions and inactivity alerts that stay right when messages come late.
 
 Spark's ``session_window`` needs a watermark, drops what is later, and shows no open sessions. These
-jobs merge each batch into the stored sessions of the pairs that it touches instead; old messages
-are never read again. Sessions are stored in *parts*, by a hash of the pair, and a batch reads only
-the parts of its own pairs.
+jobs keep each pair's sessions in Spark's keyed state instead, and write only what a batch changes.
+Old messages are never read again, and neither are the sessions of pairs that a batch leaves alone.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from convolytics.functions.times import earliest_time, latest_time
+from convolytics.functions.times import epoch_micros, latest_time
 from convolytics.operators import sessions
 from convolytics.operators.cleaning import clean_log
-from convolytics.operators.pairs import distinct_pairs
-from convolytics.operators.updates import replace_rows, rows_of_pairs
 from convolytics.schemas import (
     CHAT_LOG,
     INACTIVITY_ALERTS,
     INT,
-    PAIR,
+    LONG,
     SESSION_KEY,
     SESSIONS,
     TIME,
-    TIMELINE,
     schema_of,
 )
 from convolytics.sources.keyed_table import KeyedTable
-from convolytics.sources.tables import distinct_values
 from convolytics.sources.workspace import materialize
 from convolytics.streaming.base import UpsertingStreamJob
 from convolytics.streaming.redelivery import once_each
-
-_PARTS = 4_096
-
-
-def _part() -> Column:
-    return F.pmod(F.hash(*PAIR), _PARTS)
-
-
-def _with_part(schema: StructType) -> StructType:
-    return StructType([*schema, *schema_of(part=INT)])
-
-
-def _in_parts_of(pairs: DataFrame) -> Column:
-    """A filter that lets a scan skip the stored parts without any of the pairs."""
-    return F.col("part").isin(distinct_values(pairs.withColumn("part", _part()), "part", _PARTS))
+from convolytics.streaming.session_state import session_changes
 
 
 class SessionStream(UpsertingStreamJob):
     """All sessions, open ones too. A late message can extend one or join two."""
 
     input_schema = CHAT_LOG
-    key = ["part", *SESSION_KEY]
-    schema = _with_part(SESSIONS)
-    cluster_by = "part"
+    key = SESSION_KEY
+    schema = StructType([field for field in SESSIONS if field.name != "first_purchase_time"])
     gap = sessions.SESSION_GAP
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return once_each(clean_log(arrivals).select(*PAIR, *TIMELINE, *sessions.measured_columns()))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._merge(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("part", "first_purchase_time")
-
-    def _merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Commit the batch and return its partial sessions."""
-        spans = materialize(sessions.slot_spans(batch, self.gap))
-        pairs = distinct_pairs(spans)
-        in_reach = F.col("session_end") >= earliest_time(spans, "session_start") - F.lit(self.gap)
-        nearby = self.table.read(batch_id).where(_in_parts_of(pairs) & in_reach)
-        stored = materialize(rows_of_pairs(nearby, pairs))
-        merged = sessions.merge_spans(stored.drop("part").unionByName(spans), self.gap)
-        replace_rows(self.table, stored, merged.withColumn("part", _part()), batch_id)
-        return spans
+        # Only the presence of a fan message counts, so no text is shuffled.
+        clean = clean_log(arrivals).withColumn("fan_message", F.substring("fan_message", 1, 0))
+        return session_changes(once_each(clean.drop("chatter_message")), self.gap)
 
 
 class InactivityAlertStream(SessionStream):
@@ -83,37 +48,38 @@ class InactivityAlertStream(SessionStream):
 
     The stored sessions are spells of activity, split at such silences. "Now" is the latest message
     of anyone, kept in its own table, so a batch also raises alerts for pairs that sent nothing.
+    Spells are stored in the order of their end, so finding those reads only a slice of them.
     """
 
+    schema = StructType(
+        [*SessionStream.schema, *schema_of(end=LONG, purchases_so_far=LONG, returned_at=TIME)]
+    )
+    # The end in microseconds, since Spark passes no filter on a zoneless time down to Parquet.
+    cluster_by = "end"
     gap = sessions.ACTIVE_WINDOW
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema, key = _with_part(INACTIVITY_ALERTS), ["part", *PAIR, "last_seen"]
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", schema, key, cluster_by="part")
+        schema = StructType([*INACTIVITY_ALERTS, *schema_of(session_start=TIME)])
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", schema, SESSION_KEY)
         self.clock = KeyedTable(spark, f"{folder}/clock", schema_of(id=INT, now=TIME), ["id"], 0)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spans, gap = self._merge(batch, batch_id), F.lit(self.gap)
+        changes, gap = materialize(batch.select(*self.schema.names, "_deleted")), F.lit(self.gap)
+        self.table.merge(changes, batch_id)
         then = latest_time(self.clock.read(batch_id), "now")
-        now = F.greatest(then, latest_time(spans, "session_end"))
+        now = F.greatest(then, latest_time(changes, "session_end"))
         self.clock.merge(self.spark.range(1, numPartitions=1).withColumn("now", now), batch_id)
 
-        spells, end = self.table.read(batch_id + 1), F.col("session_end")
-        just_lapsed = spells.where((end >= then - gap) & (end < now - gap))
-        pairs = distinct_pairs(just_lapsed.select(*PAIR).union(spans.select(*PAIR)))
-        in_parts, in_order = _in_parts_of(pairs), Window.partitionBy(*PAIR).orderBy("session_start")
-        alerts = rows_of_pairs(spells.where(in_parts), pairs).select(
-            "part",
-            *PAIR,
-            end.alias("last_seen"),
-            (end + gap).alias("alert_time"),
-            F.sum("num_purchases").over(in_order).alias("purchases_so_far"),
-            F.lead("session_start").over(in_order).alias("returned_at"),
+        end, (since, until) = F.col("session_end"), map(epoch_micros, (then - gap, now - gap))
+        just_lapsed = self.table.read(batch_id).where(F.col("end").between(since, until - 1))
+        silent = just_lapsed.join(changes, SESSION_KEY, "left_anti")
+        spells = changes.unionByName(silent.withColumn("_deleted", F.lit(False)))
+        is_due = ~F.col("_deleted") & (end + gap < now)
+        alerts = spells.where(F.col("purchases_so_far") > 0).withColumns(
+            {"last_seen": end, "alert_time": end + gap, "_deleted": ~is_due}
         )
-        due = (F.col("alert_time") < now) & (F.col("purchases_so_far") > 0)
-        stored = rows_of_pairs(self.alerts.read(batch_id).where(in_parts), pairs)
-        replace_rows(self.alerts, stored, alerts.where(due), batch_id)
+        self.alerts.merge(alerts, batch_id)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().drop("part")
+        return self.alerts.read().select(*INACTIVITY_ALERTS.names)
