@@ -1,20 +1,30 @@
 """Several short transcripts in one request, so that the prompt is paid for once."""
 
+import json
+import re
+from collections.abc import Sequence
+from dataclasses import replace
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from convolytics.functions.text import CHARS_PER_TOKEN
 from convolytics.operators.ordering import joined_in_order, with_overall_total
-from convolytics.profiling.prompts import Prompt
+from convolytics.profiling.prompts import Prompt, most_chars
 from convolytics.profiling.transcripts import draft_requests
 from convolytics.schemas import CHUNK_KEY
 from convolytics.sources.workspace import materialize
 
 SLOTS = 20
+SLOT_FORMAT = (
+    "\n\nThe text holds unrelated chats, each under a line '### <number>'. Answer with one JSON "
+    "object that maps every number to the answer for that chat alone."
+)
 
 # The layout of a packed request: the line above each chunk, and the space between two chunks.
 _HEADING, _SEPARATOR = "### %d\n", "\n\n"
+_SLOT_KEY = re.compile(r'"([0-9]{1,9})"\s*:\s*')
 # An account's chunks are packed in stretches that fill at least this many requests, one per task.
 _REQUESTS_PER_STRETCH = 250
 _SEATS = (
@@ -22,42 +32,75 @@ _SEATS = (
 )
 
 
-def _fill_requests(chunks: pd.DataFrame, prompt: Prompt, slots: int) -> pd.DataFrame:
-    """Take the chunks in order, and open a request whenever the next one does not fit."""
-    empty = len(prompt.user_prefix + prompt.user_suffix) - len(_SEPARATOR)
-    system_tokens = int(len(prompt.system_text) / CHARS_PER_TOKEN)
-    room = prompt.max_tokens - prompt.output_tokens
+def with_slot_format(prompt: Prompt) -> Prompt:
+    """The prompt, extended to tell the model how to answer a pack."""
+    return replace(prompt, system_text=prompt.system_text + SLOT_FORMAT)
+
 
-    def tokens(chars: int) -> int:
-        return system_tokens + int(chars / CHARS_PER_TOKEN)
+def join_slots(texts: Sequence[str]) -> str:
+    """The text of a pack: each chunk under the number of its slot."""
+    return _SEPARATOR.join(_HEADING % slot + text for slot, text in enumerate(texts, 1))
+
+
+def split_reply(reply: str, slots: int) -> dict[int, str]:
+    """The answer to each slot that has one, given as an object or as a string.
+
+    Members are read one by one, so a fence around them, a broken member or a reply that is cut
+    short costs no intact slot. Of two answers to one slot, the first counts.
+    """
+    answers, position, decoder = {}, 0, json.JSONDecoder()
+    while key := _SLOT_KEY.search(reply, position):
+        try:
+            value, end = decoder.raw_decode(reply, position := key.end())
+        except (ValueError, RecursionError):
+            continue
+        if reply[end:].lstrip()[:1] not in (",", "}", ""):
+            continue
+        if isinstance(value, str | dict) and 1 <= int(key[1]) <= slots:
+            answer = value if isinstance(value, str) else reply[position:end]
+            answers.setdefault(int(key[1]), answer.encode(errors="replace").decode())
+        position = end
+    return answers
 
-    def added(slot: int, chars: int) -> int:
-        return len(_SEPARATOR + _HEADING % slot) + chars
 
-    chunks, seats, sizes = chunks.sort_values("position"), [], {}
-    request, slot, used = None, slots, 0
-    for position, chars in zip(chunks["position"], chunks["chars"]):
-        if tokens(empty + added(1, chars)) > room:
+def _fill_requests(chunks: pd.DataFrame, prompt: Prompt, slots: int) -> pd.DataFrame:
+    """First fit: take the chunks in order, and seat each in the earliest request with room."""
+    own_tokens = replace(prompt, user_prefix="", user_suffix="").input_tokens(0)
+    room = most_chars(prompt.max_tokens - prompt.output_tokens - own_tokens)
+    room -= len(prompt.user_prefix + prompt.user_suffix)
+    framing = np.diff([len(join_slots([""] * count)) for count in range(slots + 2)])
+
+    chunks, seats = chunks.sort_values("position"), []
+    used, seated = np.zeros((2, len(chunks)), int)
+    opened = 0
+    for chars in chunks["chars"]:
+        needed = used[: opened + 1] + framing[seated[: opened + 1]] + chars
+        fits = (needed <= room) & (seated[: opened + 1] < slots)
+        if not fits.any():
             seats.append((None, None))
             continue
-        if slot == slots or tokens(used + added(slot + 1, chars)) > room:
-            request, slot, used = f"request-{position}", 0, empty
-        slot += 1
-        used += added(slot, chars)
-        seats.append((request, slot))
-        sizes[request] = tokens(used)
+        request = int(fits.argmax())
+        used[request], opened = needed[request], max(opened, request + 1)
+        seated[request] += 1
+        seats.append((request, int(seated[request])))
+
     requests, places = zip(*seats)
-    totals = [sizes.get(request) for request in requests]
-    return chunks[CHUNK_KEY].assign(request_id=requests, slot=places, input_tokens=totals)
+    first = chunks["position"].iloc[0]
+    names = {request: f"request-{first + request}" for request in range(opened)}
+    sizes = {request: prompt.input_tokens(used[request]) for request in range(opened)}
+    ids, totals = [*map(names.get, requests)], [*map(sizes.get, requests)]
+    return chunks[CHUNK_KEY].assign(request_id=ids, slot=places, input_tokens=totals)
 
 
-def pack_chunks(chunks: DataFrame, prompt: Prompt, slots: int = SLOTS) -> DataFrame:
+def pack_chunks(
+    chunks: DataFrame, prompt: Prompt, slots: int = SLOTS, kept: Sequence[str] = ()
+) -> DataFrame:
     """Every chunk with its ``request_id``, its ``slot`` and the request's ``input_tokens``.
 
     A request holds up to ``slots`` chunks of one account within the prompt's token limit. All three
     are null for a chunk that is too large even alone.
     """
-    chunks = materialize(chunks.select(*CHUNK_KEY, "chunk_text"))
+    chunks = materialize(chunks.select(*CHUNK_KEY, "chunk_text", *kept))
     sized = chunks.select(*CHUNK_KEY, F.length("chunk_text").alias("chars"))
     placed = with_overall_total(sized, ["model_name", "fan_id", "chunk_idx"], "position")
     stretches = placed.groupBy(
@@ -82,10 +125,18 @@ def packed_requests(packed: DataFrame, prompt: Prompt) -> DataFrame:
     return draft_requests(bundles, prompt, ["request_id", "slots"]).drop("sendable")
 
 
+def _cost(requests: DataFrame) -> Row:
+    return requests.agg(F.count("*"), F.zeroifnull(F.sum("input_tokens"))).first()
+
+
+def unpacked_cost(chunks: DataFrame, prompt: Prompt) -> Row:
+    """The requests and input tokens that it takes to send each chunk alone."""
+    return _cost(draft_requests(chunks, prompt))
+
+
 def savings(packed: DataFrame, prompt: Prompt) -> Row:
     """Requests and input tokens with packing, and with one request for each packed chunk."""
-    totals = F.count("*"), F.zeroifnull(F.sum("input_tokens"))
-    together = packed.where(F.col("slot") == 1).agg(*totals).first()
-    alone = draft_requests(packed.where(F.col("slot").isNotNull()), prompt).agg(*totals).first()
+    together = _cost(packed.where(F.col("slot") == 1))
+    alone = unpacked_cost(packed.where(F.col("slot").isNotNull()), prompt)
     names = "packed_requests", "packed_tokens", "unpacked_requests", "unpacked_tokens"
     return Row(*names)(*together, *alone)

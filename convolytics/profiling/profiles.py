@@ -33,6 +33,18 @@ def bad_fields() -> Column:
     return F.concat_ws(",", *[F.when(_is_bad(field), field) for field in PROFILE_FIELDS])
 
 
+def sentences(field: str) -> Column:
+    """The stripped statements of a profile field, blank ones included, and never none at all."""
+    said = F.when(F.col(field) != NOT_MENTIONED, F.col(field)).otherwise("")
+    return F.transform(F.split(said, "[.;]"), lambda sentence: strip(sentence))
+
+
+def as_prose(statements: Column) -> Column:
+    """Distinct statements as the text of a profile field."""
+    prose = F.concat(F.array_join(F.sort_array(statements), ". "), F.lit("."))
+    return F.when(F.size(statements) > 0, prose).otherwise(NOT_MENTIONED)
+
+
 def merge_profiles(partials: DataFrame, count_name: str) -> DataFrame:
     """One profile per pair: per field, the distinct sentences of its partial profiles, sorted.
 
@@ -41,21 +53,17 @@ def merge_profiles(partials: DataFrame, count_name: str) -> DataFrame:
     shuffle, so no task holds more than the finished profile.
     """
 
-    def sentences(index: int, field: str) -> Column:
-        said = F.when(F.col(field) != NOT_MENTIONED, F.col(field)).otherwise("")
-        return F.transform(
-            F.split(said, "[.;]"),
-            lambda sentence: F.struct(F.lit(index).alias("field"), strip(sentence).alias("text")),
-        )
+    def tagged(index: int, field: str) -> Column:
+        tag = F.lit(index).alias("field")
+        return F.transform(sentences(field), lambda text: F.struct(tag, text.alias("text")))
 
     def merged(index: int) -> Column:
         text = F.col("sentence.text")
-        found = F.collect_set(F.when((F.col("sentence.field") == index) & (text != ""), text))
-        prose = F.concat(F.array_join(F.sort_array(found), ". "), F.lit("."))
-        return F.when(F.size(found) > 0, prose).otherwise(NOT_MENTIONED)
+        is_wanted = (F.col("sentence.field") == index) & (text != "")
+        return as_prose(F.collect_set(F.when(is_wanted, text)))
 
     weight = F.col(count_name) if count_name in partials.columns else F.lit(1)
-    everything = F.concat(*[sentences(i, field) for i, field in enumerate(PROFILE_FIELDS)])
+    everything = F.concat(*[tagged(i, field) for i, field in enumerate(PROFILE_FIELDS)])
     each_sentence = F.posexplode(everything).alias("i", "sentence")
     return (
         partials.select(*PAIR, weight.alias("weight"), each_sentence)

@@ -1,5 +1,6 @@
 """Prompts, and the room that they leave for a transcript."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,14 @@ CUT_CHARS_PER_TOKEN = 3
 _MAX_TEMPLATES = 1_000
 
 
+def most_chars(tokens: int) -> int:
+    """The length of the longest text that is estimated at no more than that many tokens."""
+    chars = math.ceil((tokens + 1) * CHARS_PER_TOKEN)
+    while math.floor(chars / CHARS_PER_TOKEN) > tokens:
+        chars -= 1
+    return chars
+
+
 @dataclass(frozen=True)
 class Prompt:
     """The text around a transcript chunk, and the token limits of one request.
@@ -38,6 +47,21 @@ class Prompt:
         own = int(len(self.system_text + self.user_prefix + self.user_suffix) / CHARS_PER_TOKEN)
         return self.max_tokens - self.output_tokens - max(own, self.reserved_tokens)
 
+    @property
+    def longest_chunk(self) -> int:
+        """The most characters whose estimate stays within the budget."""
+        return most_chars(self.budget)
+
+    def messages(self, text: str) -> list[dict[str, str]]:
+        """The two messages that ask about a text."""
+        contents = {"system": self.system_text, "user": self.user_prefix + text + self.user_suffix}
+        return [{"role": role, "content": content} for role, content in contents.items()]
+
+    def input_tokens(self, chars: int) -> int:
+        """The estimated tokens of those messages for a text of that length."""
+        lengths = len(self.system_text), len(self.user_prefix + self.user_suffix) + chars
+        return sum(int(length / CHARS_PER_TOKEN) for length in lengths)
+
 
 DEFAULT_PROMPT = Prompt(
     system_text=(
