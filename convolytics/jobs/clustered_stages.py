@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convolytics.learning import clustering
+from convolytics.learning import clustering, gap_statistic
 from convolytics.learning.embeddings import Encoder, fuse, spread_long_texts
 from convolytics.learning.kmeans import CLUSTERS, SEED, STARTS
 from convolytics.learning.matrices import VectorBlocks
@@ -21,6 +21,7 @@ logger = logging.getLogger(__name__)
 TEXT_VECTORS = "embeddings_without_profile.parquet"
 FUSED_VECTORS = "embeddings_with_profile.parquet"
 ELBOW_CURVES = "elbow_curves.parquet"
+GAP_CURVES = "gap_curves.parquet"
 COORDINATES_2D = "coordinates_2d.parquet"
 COORDINATES_3D = "coordinates_3d.parquet"
 PASSAGES = "stage_passages.parquet"
@@ -73,7 +74,7 @@ def run(
     pair_features_path: str,
     output_dir: str,
     encoder: Encoder,
-    k: int = CLUSTERS,
+    k: int | None = CLUSTERS,
     max_k: int = clustering.MAX_K,
     starts: int = STARTS,
     seed: int = SEED,
@@ -82,6 +83,7 @@ def run(
 
     The stage table may hold whole texts or pieces; vectors and labels are the same either way. For
     later work the texts are also kept as bounded passages, and the labels as a narrow table.
+    Without ``k``, the gap statistic chooses one for each method, and its curves are written too.
     """
     stages = read_csv(spark, stages_path, STAGE_PIECES, optional=["text_offset"])
     stages = stages.fillna({"text": ""})
@@ -96,10 +98,15 @@ def run(
 
     widths = clustering.method_widths(encoder.width)
     with VectorBlocks.of(fused, widths["b"]).cached() as blocks:
-        models = clustering.sweep(blocks, widths, sorted({k, *range(1, max_k + 1)}), starts, seed)
-        moments = Moments.of(blocks)
+        ks = sorted({k or 1, *range(1, max_k + 1)})
+        models, moments = clustering.sweep(blocks, widths, ks, starts, seed), Moments.of(blocks)
+        counts = dict.fromkeys(widths, k)
+        if k is None:
+            curves = gap_statistic.gap_curves(blocks, widths, models, seed=seed)
+            counts = {method: gap_statistic.chosen_k(curve) for method, curve in curves.items()}
+            save(gap_statistic.gap_table(spark, curves), GAP_CURVES)
     save(clustering.elbow_table(spark, models), ELBOW_CURVES)
-    chosen = {method: models[method, k] for method in widths}
+    chosen = {method: models[method, count] for method, count in counts.items()}
     for method, model in chosen.items():
         model.save(spark, model_path(output_dir, method))
     labelled = materialize(clustering.label_by_each(fused, chosen))
