@@ -1,6 +1,8 @@
 """A/B experiments, one per cluster."""
 
+from collections.abc import Mapping
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,25 @@ EXPERIMENT_LENGTH = timedelta(days=28)
 
 _METRICS = ["revenue", "purchases", "converted", "churned"]
 _CRITICAL_Z = 1.96
+# Twice the squared sum of the normal quantiles for a two-sided 5% level and for 80% power.
+_SIZE_FACTOR = 15.7
+
+
+class Proposal(NamedTuple):
+    """How long a test is to run, and the relative change of its metric that it should detect."""
+
+    days: int
+    change: float
+
+
+# The proposed tests, by the metric that each is judged on.
+PROPOSALS = {
+    "revenue": Proposal(28, 0.15),
+    "churn": Proposal(28, 0.2),
+    "conversion": Proposal(14, 0.25),
+    "hours_to_purchase": Proposal(21, 0.4),
+    "price": Proposal(21, 0.1),
+}
 
 
 def assign_arms(labels: DataFrame, salt: str | None = None) -> DataFrame:
@@ -99,3 +120,56 @@ def effects(outcomes: DataFrame) -> DataFrame:
             (F.abs(z_score) > _CRITICAL_Z).eqNullSafe(True).alias("is_significant"),
         )
     )
+
+
+def _past_value(metric: str, now: Column, days: int) -> tuple[Column, float | None]:
+    """Aggregate: a pair's value of a metric over the last days, and that of a silent pair."""
+    time = F.when(F.col("datetime") >= now - F.lit(timedelta(days)), F.col("datetime"))
+    bought = time.isNotNull() & messages.is_purchase()
+    return {
+        "revenue": (messages.money_sum(F.when(time.isNotNull(), F.col("revenue"))), 0.0),
+        "churn": (F.max(time) < now - F.lit(ACTIVE_WINDOW), 1.0),
+        "conversion": (F.bool_or(bought), 0.0),
+        "hours_to_purchase": (elapsed(F.min(time), F.min(F.when(bought, time)), HOUR), None),
+        "price": (F.avg(F.when(bought, F.col("price"))), None),
+    }[metric]
+
+
+def power_plan(
+    labels: DataFrame, clean: DataFrame, proposals: Mapping[str, Proposal] = PROPOSALS
+) -> DataFrame:
+    """Per cluster and proposed test, the members that each arm needs and whether there are enough.
+
+    The metric's mean and spread are taken from the end of the log, over as many days as the test.
+    """
+    now, longest = latest_time(clean, "datetime"), max(days for days, _ in proposals.values())
+    values = {metric: _past_value(metric, now, days) for metric, (days, _) in proposals.items()}
+    per_pair = (
+        clean.where(F.col("datetime") >= now - F.lit(timedelta(longest)))
+        .groupBy(*PAIR)
+        .agg(*[value.cast("double").alias(metric) for metric, (value, _) in values.items()])
+    )
+    measured = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.lit(proposals[metric].change).alias("change"),
+            F.coalesce(metric, F.lit(if_silent)).alias("value"),
+        )
+        for metric, (_, if_silent) in values.items()
+    ]
+    count, baseline, spread = F.count("value"), F.avg("value"), F.stddev_samp("value")
+    per_arm = _SIZE_FACTOR * F.try_divide(spread, baseline * F.col("change")) ** 2
+    return (
+        members(labels)
+        .join(per_pair, PAIR, "left")
+        .select("cluster_id", F.inline(F.array(*measured)))
+        .groupBy("cluster_id", "metric", "change")
+        .agg(
+            count.alias("pair_count"),
+            baseline.alias("baseline"),
+            spread.alias("std_dev"),
+            per_arm.alias("pairs_per_arm"),
+            (count >= 2 * per_arm).eqNullSafe(True).alias("is_powered"),
+        )
+        .drop("change")
+    )
