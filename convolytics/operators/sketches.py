@@ -1,9 +1,9 @@
 """Per-account estimates from mergeable sketches, whose size does not grow with the log."""
 
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +14,7 @@ from convolytics.operators.ordering import top_rows, with_previous
 from convolytics.operators.sessions import SESSION_GAP
 
 _GAP_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
+_WORDS_PER_MERGE = 500_000
 
 
 def audience_counts(clean: DataFrame, precision: int = 13) -> DataFrame:
@@ -47,24 +48,37 @@ def gap_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def _summarise_words(batches: Iterable[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """One task's Misra-Gries summary per account, merged batch by batch (Agarwal et al., 2012).
+def _merge_summaries(parts: list[pa.Table], counters: int) -> pa.Table:
+    """Add up Misra-Gries summaries, and cut each account's back to size (Agarwal et al., 2012).
 
     ``seen`` counts a word since it last came in. Words stay even when their ``credit`` is used up,
     so a summary is always full, also when no word stands out.
     """
-    summaries = defaultdict(lambda: (Counter(), Counter()))
+    words_used = pa.concat_tables(parts).group_by(["model_name", "word"], use_threads=False)
+    merged = words_used.aggregate([("seen", "sum"), ("credit", "sum")])
+    accounts = merged["model_name"].combine_chunks().dictionary_encode().indices.to_numpy()
+    order = np.lexsort((-merged["credit_sum"].to_numpy(), accounts))
+    accounts, credit = accounts[order], merged["credit_sum"].to_numpy()[order]
+    ranks = np.arange(len(order)) - np.searchsorted(accounts, accounts)
+    tolls = np.bincount(accounts, credit * (ranks == counters)).astype(np.int64)
+    stays = ranks < counters
+    kept = merged.take(order[stays]).select(["model_name", "word", "seen_sum"])
+    return pa.table([*kept.columns, (credit - tolls[accounts])[stays]], parts[0].column_names)
+
+
+def _summarise_words(batches: Iterable[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
+    """One task's summary of every account. Words are merged into it by the hundred thousand."""
+    parts, waiting = [], 0
     for batch in batches:
-        for (account, word), times in Counter(zip(batch["model_name"], batch["word"])).items():
-            seen, credit = summaries[account]
-            seen[word] += times
-            credit[word] += times
-            if len(credit) > 2 * counters:
-                *kept, (_, toll) = credit.most_common(counters + 1)
-                remaining = Counter({word: left - toll for word, left in kept})
-                summaries[account] = Counter({word: seen[word] for word in remaining}), remaining
-    for account, (seen, _) in summaries.items():
-        yield pd.DataFrame({"model_name": account, "word": [*seen], "seen": [*seen.values()]})
+        once = np.ones(len(batch), np.int64)
+        parts.append(
+            pa.table([*batch.columns, once, once], ["model_name", "word", "seen", "credit"])
+        )
+        waiting += len(batch)
+        if waiting >= max(_WORDS_PER_MERGE, len(parts[0])):
+            parts, waiting = [_merge_summaries(parts, counters)], 0
+    if parts:
+        yield from _merge_summaries(parts, counters).drop_columns("credit").to_batches()
 
 
 def frequent_fan_words(
@@ -78,7 +92,7 @@ def frequent_fan_words(
     A count is too low by at most ``1 / counters`` of the account's words.
     """
     used = clean.select("model_name", F.explode(words("fan_message")).alias("word"))
-    summaries = used.where(is_content_word(F.col("word"), stop_words)).mapInPandas(
+    summaries = used.where(is_content_word(F.col("word"), stop_words)).mapInArrow(
         lambda batches: _summarise_words(batches, max(counters, count)),
         "model_name string, word string, seen long",
     )

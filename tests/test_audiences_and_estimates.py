@@ -94,7 +94,9 @@ def test_an_account_without_frequent_words_still_gets_ten_with_their_counts(spar
     assert len({row[2] for row in found}) == 10
 
 
-def test_a_small_summary_keeps_its_error_bound(spark):
+def test_a_small_summary_keeps_its_error_bound(spark, configure, monkeypatch):
+    monkeypatch.setattr(sketches, "_WORDS_PER_MERGE", 1)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
     said = [f"rare{i}" if i % 5 else "often" for i in range(5_000)]
     log = frame(spark, [message(i, said=word) for i, word in enumerate(said)])
     _, _, word, estimate = min(rows_of(sketches.frequent_fan_words(log, counters=16)))
