@@ -13,16 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from convolytics import schemas
 from convolytics.errors import InputError, OutputError
 from convolytics.jobs import (
+    cached_profiles,
+    cluster_count,
+    cluster_refit,
     cluster_reports,
     clustered_stages,
+    condensed_profiles,
     conversation_features,
     fan_profiles,
+    learned_embeddings,
+    packed_profiles,
     stage_conversations,
 )
 from convolytics.jobs.full_analysis import PHASES, FullAnalysis
 from convolytics.jobs.stored_clusters import StoredClusters
+from convolytics.learning import embeddings, latent
+from convolytics.learning.clustering import MAX_K
 from convolytics.learning.embeddings import Encoder, HashingEncoder, WordVectorEncoder
-from convolytics.learning.kmeans import CLUSTERS
+from convolytics.learning.gap_statistic import REFERENCE_SETS
+from convolytics.learning.kmeans import CLUSTERS, SEED
+from convolytics.operators.near_strings import EDIT_SHARE
 from convolytics.plans import (
     fans,
     log,
@@ -36,7 +46,9 @@ from convolytics.plans import (
 )
 from convolytics.profiling.backends import ClientBackend, HttpBackend, RecordedBackend
 from convolytics.profiling.inference import CallPolicy
+from convolytics.profiling.packing import SLOTS
 from convolytics.profiling.prompts import DEFAULT_PROMPT, read_prompt
+from convolytics.profiling.replies import first_replies
 from convolytics.session import build_session
 from convolytics.sources.tables import read_table, require_input, write_csv, write_parquet
 from convolytics.streaming.log import CleanLogStream, HourlyRevenueStream, PairStateStream
@@ -74,7 +86,7 @@ def _call_options(spark: SparkSession, args: argparse.Namespace) -> dict:
     """The backend, prompt, rate limits and save interval that the arguments ask for."""
     backend, prompt = None, DEFAULT_PROMPT
     if args.client:
-        backend = ClientBackend(pkgutil.resolve_name(args.client))
+        backend = ClientBackend(pkgutil.resolve_name(args.client), args.client)
     elif args.hosted:
         backend = HttpBackend(*args.hosted, args.key_variable)
     elif args.replay:
@@ -86,18 +98,65 @@ def _call_options(spark: SparkSession, args: argparse.Namespace) -> dict:
         requests_per_minute=args.requests_per_minute,
         tokens_per_minute=args.tokens_per_minute,
         concurrency=args.concurrency,
+        save_seconds=args.save_seconds,
     )
-    return dict(backend=backend, prompt=prompt, policy=policy, pairs_per_wave=args.pairs_per_save)
+    return dict(backend=backend, prompt=prompt, policy=policy)
 
 
 def _profiles(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile the pairs that the store lacks, and export all profiles."""
-    paths, options = (args.log, args.store, args.output), _call_options(spark, args)
+    paths = args.log, args.store, args.output
+    options = dict(_call_options(spark, args), pairs_per_wave=args.pairs_per_save)
     scope = {"redo_stale": args.redo_stale, "only_stale": args.only_stale}
     fan_profiles.run(spark, *paths, usage_path=args.usage, **options, **scope)
 
 
+def _packed_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Profile the pairs that the store lacks, with several transcripts per call."""
+    messages = read_table(spark, args.log, schemas.CHAT_LOG)
+    packed_profiles.run(messages, args.store, slots=args.slots, **_call_options(spark, args))
+
+
+def _cached_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring all profiles up to date, paying only for text that the cache has no reply to."""
+    messages = read_table(spark, args.log, schemas.CHAT_LOG)
+    cached_profiles.run(messages, args.cache, slots=args.slots, **_call_options(spark, args))
+
+
+def _condense(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge recorded replies into profiles, folding near-identical statements into one."""
+    answers = first_replies(read_table(spark, args.replies, schemas.LLM_REPLIES))
+    condensed_profiles.run(answers, args.output, args.edit_share)
+
+
+def _learn_encoder(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn a text encoder from the log, and write every stage's vector."""
+    messages = read_table(spark, args.log, schemas.CHAT_LOG)
+    learned_embeddings.run(messages, args.output, args.width, args.seed)
+
+
+def _choose_k(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cluster saved stage vectors, choosing the number of clusters by the gap statistic."""
+    saved = read_table(spark, args.vectors, schemas.STAGE_VECTORS)
+    scores = read_table(spark, args.pair_features, schemas.PAIR_FEATURES)
+    fused = embeddings.fuse(embeddings.usable_vectors(saved, args.width), scores)
+    cluster_count.run(fused, args.width, args.output, args.max_k, args.reference_sets, args.seed)
+
+
+def _refit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit clusters afresh, under the ids of hand-picked anchors or of a saved fit."""
+    saved = read_table(spark, args.vectors, schemas.STAGE_VECTORS)
+    old = cluster_refit.read_centres(spark, args.old)
+    cluster_refit.run(saved, old, args.output, args.k, seed=args.seed)
+
+
+def _cluster_count(text: str) -> int | None:
+    return None if text == "auto" else int(text)
+
+
 def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder:
+    if args.encoder:
+        return latent.LearnedEncoder(spark, args.encoder)
     if args.word_vectors:
         return WordVectorEncoder(read_table(spark, args.word_vectors, schemas.WORD_VECTORS))
     return HashingEncoder()
@@ -106,7 +165,7 @@ def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder:
 def _clusters(spark: SparkSession, args: argparse.Namespace) -> None:
     """Embed and cluster the stages."""
     paths = args.stages, args.pair_features, args.output
-    clustered_stages.run(spark, *paths, _encoder(spark, args), args.k)
+    clustered_stages.run(spark, *paths, _encoder(spark, args), args.k, args.max_k)
 
 
 def _labels(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,7 +186,7 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or resume all phases on a data folder."""
-    options = _call_options(spark, args)
+    options = dict(_call_options(spark, args), pairs_per_wave=args.pairs_per_save)
     analysis = FullAnalysis(spark, args.data, args.output, piece_chars=args.piece_chars, **options)
     analysis.run(args.stop_after, args.redo)
 
@@ -161,9 +220,7 @@ def _add_call_options(command: argparse.ArgumentParser, needs_model: bool) -> No
     command.add_argument("--requests-per-minute", type=float, metavar="N")
     command.add_argument("--tokens-per-minute", type=float, metavar="N")
     command.add_argument("--concurrency", type=int, metavar="N", help="calls in flight at once")
-    command.add_argument(
-        "--pairs-per-save", type=int, metavar="N", default=fan_profiles.PAIRS_PER_WAVE
-    )
+    command.add_argument("--save-seconds", type=float, metavar="N", default=CallPolicy.save_seconds)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -192,12 +249,38 @@ def _parser() -> argparse.ArgumentParser:
     profiling.add_argument("--redo-stale", action="store_true", help="renew overtaken profiles")
     profiling.add_argument("--only-stale", action="store_true", help="do nothing but that")
 
+    packed = command("packed-profiles", _packed_profiles, "log", "store")
+    cached = command("cached-profiles", _cached_profiles, "log", "cache")
+    for calls, slots in (packed, SLOTS), (cached, 1):
+        _add_call_options(calls, needs_model=True)
+        calls.add_argument("--slots", type=int, default=slots, help="most chunks per request")
+
+    condense = command("condense", _condense, "replies", "output")
+    condense.add_argument("--edit-share", type=float, default=EDIT_SHARE, help="allowed distance")
+
+    encoder = command("encoder", _learn_encoder, "log", "output")
+    encoder.add_argument("--width", type=int, default=latent.WIDTH, help="numbers per vector")
+
+    choice = command("choose-k", _choose_k, "vectors", "pair-features", "output")
+    choice.add_argument("--width", type=int, default=schemas.STAGE_VECTOR_WIDTH)
+    choice.add_argument("--reference-sets", type=int, metavar="N", default=REFERENCE_SETS)
+
+    refit = command("refit", _refit, "vectors", "old", "output")
+    for seeded in (encoder, choice, refit):
+        seeded.add_argument("--seed", type=int, default=SEED)
+
     clusters = command("clusters", _clusters, "stages", "pair-features", "output")
     labels = command("labels", _labels, "log", "pair-features", "store")
     labels.add_argument("--updates", metavar="PATH", help="all deliveries since the log")
     for fits in (clusters, labels):
-        fits.add_argument("--word-vectors", metavar="PATH", help="default: feature hashing")
-        fits.add_argument("-k", type=int, default=CLUSTERS, help="number of clusters")
+        weights = fits.add_mutually_exclusive_group()
+        weights.add_argument("--word-vectors", metavar="PATH", help="default: feature hashing")
+        weights.add_argument("--encoder", metavar="PATH", help="one that 'encoder' has saved")
+    for fixed in (labels, refit):
+        fixed.add_argument("-k", type=int, default=CLUSTERS, help="number of clusters")
+    clusters.add_argument("-k", type=_cluster_count, default=CLUSTERS, help="a number, or 'auto'")
+    for sweeps in (clusters, choice):
+        sweeps.add_argument("--max-k", type=int, default=MAX_K, help="most clusters to try")
 
     reports = command("reports", _reports, "log", "labels", "output")
     reports.add_argument("--method", choices=["a", "b"], default="a", help="whose labels to use")

@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convolytics.jobs import fan_profiles
+from convolytics.jobs import cached_profiles, condensed_profiles, fan_profiles, packed_profiles
 from convolytics.operators.pairs import distinct_pairs
+from convolytics.operators.updates import updated_log
 from convolytics.profiling import packing, profiles, replies, transcripts
-from convolytics.profiling.backends import RecordedBackend
+from convolytics.profiling.backends import DigestBackend, RecordedBackend
 from convolytics.profiling.inference import ANSWERS, Backend, CallPolicy, infer
 from convolytics.profiling.prompts import DEFAULT_PROMPT, Prompt, read_prompt, read_prompts
 from convolytics.profiling.store import ProfileStore
@@ -208,3 +209,37 @@ def packed_extraction_requests(
     write_parquet(packing.packed_requests(packed, prompt), new_folder(spark, "packed-requests"))
     logger.info("%s", packing.savings(packed, prompt))
     return packed
+
+
+def packed_profiling_run(
+    spark: SparkSession, data_dir: str, slots: int = packing.SLOTS
+) -> DataFrame:
+    """Profile the pending pairs with up to 20 transcripts per call to the recorded model."""
+    path = new_folder(spark, "packed-profiles")
+    _seeded_store(spark, data_dir, path)
+    prompt = read_prompt(load(spark, data_dir, "prompt_templates"))
+    backend = RecordedBackend(load(spark, data_dir, "llm_replies"))
+    run = packed_profiles.run(load(spark, data_dir, "chat_log"), path, backend, prompt, slots=slots)
+    return run.outcomes.withColumn("run_calls", F.lit(run.calls).cast("long"))
+
+
+def cached_profiling_run(
+    spark: SparkSession, data_dir: str, backend: Backend = DigestBackend()
+) -> DataFrame:
+    """Profile the log before and after its updates, and show which chunks each run had to send.
+
+    Without a backend it is a dry run, whose replies are the digests of the chunks.
+    """
+    log, cache = load(spark, data_dir, "chat_log"), new_folder(spark, "reply-cache")
+
+    def profile(version: DataFrame) -> DataFrame:
+        run = cached_profiles.run(version, cache, backend)
+        return run.chunks.select(F.lit(run.run_no).alias("run_no"), "*")
+
+    return profile(log).union(profile(updated_log(log, load(spark, data_dir, "chat_updates"))))
+
+
+def condensed_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each pair's partial profiles, folding near-identical statements into one."""
+    answers = replies.first_replies(load(spark, data_dir, "llm_replies"))
+    return condensed_profiles.run(answers, new_folder(spark, "condensed-profiles"))

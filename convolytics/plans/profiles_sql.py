@@ -142,13 +142,22 @@ PARSED_REPLIES = sql.statement(
     f"SELECT {PAIR}, chunk_idx, attempt, parse_mode, status, {FIELDS} FROM parsed",
 )
 
-MERGED_PROFILES = sql.statement(
-    f"""firsts AS (
+_FIRST_REPLIES = f"""firsts AS (
     SELECT {PAIR}, chunk_idx, arg_min(reply, attempt) AS reply
-    FROM llm_replies WHERE reply IS NOT NULL GROUP BY ALL)""",
+    FROM llm_replies WHERE reply IS NOT NULL GROUP BY ALL)"""
+
+MERGED_PROFILES = sql.statement(
+    _FIRST_REPLIES, parsed("firsts"), merged("chunks_used"), "SELECT * FROM merged"
+)
+
+STATEMENT_COUNTS = sql.statement(
+    _FIRST_REPLIES,
     parsed("firsts"),
-    merged("chunks_used"),
-    "SELECT * FROM merged",
+    f"""sentences AS (
+    SELECT {PAIR}, chunk_idx, field, unnest(regexp_split_to_array(said, '[.;]')) AS sentence
+    FROM parsed UNPIVOT (said FOR field IN ({FIELDS})) WHERE said <> 'Not mentioned')""",
+    f"""SELECT {PAIR}, field, {strip("sentence")} AS statement, count(DISTINCT chunk_idx) AS replies
+FROM sentences WHERE statement <> '' GROUP BY ALL""",
 )
 
 FAN_PROFILES = sql.statement(
@@ -224,3 +233,20 @@ RENEWED_PROFILES = sql.statement(
        {_each_field("if(outcome = 'renewed', merged.@, kept.@) AS @")}
 FROM kept LEFT JOIN latest USING ({PAIR}) LEFT JOIN merged USING ({PAIR})""",
 )
+
+PENDING_PAIR_OUTCOMES = sql.statement(
+    _TRANSCRIPTS,
+    _TEMPLATE_BUDGETS.replace("budget > 0", "template_name = 'default'"),
+    _CHUNKS,
+    _ANSWERS,
+    parsed("answers"),
+    merged("chunks_used"),
+    CURRENT_ENTRIES,
+    f"""SELECT {PAIR},
+       CASE WHEN is_valid THEN 'new' WHEN NOT is_valid THEN 'invalid'
+            ELSE 'no_reply' END AS outcome,
+       {_each_field("CASE WHEN is_valid THEN @ END AS @")}, chunk_count, answered_chunks
+FROM (SELECT {PAIR}, count(*) AS chunk_count, count(reply) AS answered_chunks
+      FROM answers ANTI JOIN kept USING ({PAIR}) GROUP BY ALL)
+LEFT JOIN merged USING ({PAIR})""",
+)

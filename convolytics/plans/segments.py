@@ -5,7 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from convolytics.functions.text import STOP_WORDS
-from convolytics.operators import engagement, experiments, pricing, segments, vocabulary
+from convolytics.operators import (
+    bootstrap,
+    engagement,
+    experiments,
+    phrases,
+    pricing,
+    segments,
+    survival,
+    vocabulary,
+)
 from convolytics.operators.pairs import lifetime_totals, pair_revenue
 from convolytics.plans.inputs import load_clean, load_labels, load_sessions
 from convolytics.profiling.profiles import valid_profiles
@@ -119,3 +128,36 @@ def cluster_profile_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most common statements in each cluster's profiles, and how much they set it apart."""
     profiles = valid_profiles(load(spark, data_dir, "profile_cache"))
     return common_traits(load_labels(spark, data_dir), profiles)
+
+
+def cluster_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each cluster's fans take to buy and to lapse, and whether the clusters differ."""
+    spells = survival.follow_pairs(load_clean(spark, data_dir), load_labels(spark, data_dir))
+    return survival.survival_curves(spells)
+
+
+def cluster_value_uncertainty(
+    spark: SparkSession,
+    data_dir: str,
+    resamples: int = bootstrap.RESAMPLES,
+    seed: int = bootstrap.SEED,
+) -> DataFrame:
+    """An interval for each cluster's revenue per fan, and its chance of holding each value rank."""
+    revenue = pair_revenue(load_clean(spark, data_dir))
+    return bootstrap.value_uncertainty(load_labels(spark, data_dir), revenue, resamples, seed)
+
+
+def cluster_frequent_phrases(
+    spark: SparkSession,
+    data_dir: str,
+    min_stages: int = phrases.MIN_STAGES,
+    min_share: float = phrases.MIN_SHARE,
+) -> DataFrame:
+    """Every phrase, of any length, that is common in a cluster, and how much it sets it apart."""
+    log, labels = load(spark, data_dir, "chat_log"), load_labels(spark, data_dir)
+    return phrases.frequent_phrases(log, labels, min_stages, min_share)
+
+
+def experiment_power_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many fans each proposed A/B test needs, and which clusters are large enough for it."""
+    return experiments.power_plan(load_labels(spark, data_dir), load_clean(spark, data_dir))

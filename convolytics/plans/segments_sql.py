@@ -220,3 +220,67 @@ FROM (SELECT cluster_id, field_name, statement, count(*) AS pair_count FROM held
 JOIN sizes USING (cluster_id) JOIN overall USING (field_name, statement)
 QUALIFY trait_rank <= 10""",
 )
+
+SURVIVAL_CURVES = sql.statement(
+    sql.CLEAN,
+    sql.LABELS,
+    f"""pairs AS (
+    SELECT {PAIR}, cluster_id, min(datetime) AS first_time,
+           min(datetime) FILTER (purchased) AS purchase, max(datetime) + INTERVAL 48 HOUR AS lapse
+    FROM clean JOIN labelled USING ({PAIR}) WHERE stage = 1 GROUP BY ALL),
+spells AS (
+    SELECT event, cluster_id, moment IS NOT NULL AS happened,
+           (epoch_us(coalesce(moment, {sql.NOW})) - epoch_us(first_time)) // 3600000000 AS hours
+    FROM (SELECT *, 'purchase' AS event, purchase AS moment FROM pairs
+          UNION ALL
+          SELECT *, 'lapse', CASE WHEN lapse < {sql.NOW} THEN lapse END FROM pairs)),
+grid AS (
+    SELECT event, cluster_id, times.hours, count(*) AS at_risk,
+           count(*) FILTER (spells.hours = times.hours AND happened) AS event_count,
+           count(*) FILTER (spells.hours = times.hours AND NOT happened) AS censored_count
+    FROM (SELECT DISTINCT event, hours FROM spells) AS times JOIN spells USING (event)
+    WHERE spells.hours >= times.hours GROUP BY ALL),
+pooled AS (
+    SELECT *, sum(at_risk) OVER hourly AS n, sum(event_count) OVER hourly AS d, at_risk / n AS part
+    FROM grid WINDOW hourly AS (PARTITION BY event, hours))""",
+    """SELECT event, cluster_id, hours, at_risk, event_count, censored_count,
+       product(1 - event_count / at_risk) OVER (curve ORDER BY hours) AS survival,
+       sum(event_count - d * part) OVER curve
+       / nullif(sqrt(sum(d * part * (1 - part) * (n - d) / nullif(n - 1, 0)) OVER curve), 0)
+       AS logrank_z
+FROM pooled WINDOW curve AS (PARTITION BY event, cluster_id)
+QUALIFY event_count + censored_count > 0""",
+)
+
+POWER_PLAN = sql.statement(
+    sql.CLEAN,
+    sql.LABELS,
+    f"""proposals(metric, days, change) AS (
+    VALUES ('revenue', 28, 0.15), ('churn', 28, 0.2), ('conversion', 14, 0.25),
+           ('hours_to_purchase', 21, 0.4), ('price', 21, 0.1)),
+used AS (
+    SELECT *, datetime >= {sql.NOW} - INTERVAL 48 HOUR AS is_recent
+    FROM clean, proposals WHERE datetime >= {sql.NOW} - to_days(days)),
+measured AS (
+    SELECT cluster_id, metric, change, CASE metric
+           WHEN 'revenue' THEN coalesce(sum(revenue), 0)
+           WHEN 'churn' THEN (count(*) FILTER (is_recent) = 0)::INT
+           WHEN 'conversion' THEN (count(*) FILTER (purchased) > 0)::INT
+           WHEN 'price' THEN avg(price) FILTER (purchased)
+           ELSE {sql.seconds("min(datetime)", "min(datetime) FILTER (purchased)")} / 3600
+           END AS value
+    FROM members CROSS JOIN proposals LEFT JOIN used USING ({PAIR}, metric, change)
+    GROUP BY cluster_id, {PAIR}, metric, change)""",
+    """SELECT cluster_id, metric, count(value) AS pair_count, avg(value) AS baseline,
+       stddev_samp(value) AS std_dev,
+       15.7 * (std_dev / nullif(baseline * change, 0)) ** 2 AS pairs_per_arm,
+       coalesce(pair_count >= 2 * pairs_per_arm, false) AS is_powered
+FROM measured GROUP BY cluster_id, metric, change""",
+)
+
+CLUSTER_MESSAGES = sql.statement(
+    sql.LABELS,
+    sql.staged(known="labelled"),
+    f"""SELECT cluster_id, {PAIR}, stage, unnest([fan_message, chatter_message]) AS text
+FROM staged JOIN labelled USING ({PAIR}, stage)""",
+)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from convolytics.jobs import conversation_features, refresh
+from convolytics.learning.session_gaps import learn_session_gaps
 from convolytics.operators import pairs, sessions
 from convolytics.plans.inputs import load_clean, load_sessions
 from convolytics.schemas import CONVERSATION_FEATURES
-from convolytics.sources.tables import load, read_csv, table_path
+from convolytics.sources.tables import load, read_csv, table_path, write_parquet
 from convolytics.sources.workspace import new_folder
 
 
@@ -48,3 +49,9 @@ def session_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table = refresh.session_table(spark, new_folder(spark, "sessions"))
     table.build(log)
     return table.refresh(log, load(spark, data_dir, "chat_updates")).drop("before")
+
+
+def learned_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the session gap that each account's own pauses suggest, and the sessions it gives."""
+    thresholds = learn_session_gaps(load(spark, data_dir, "chat_log"))
+    return write_parquet(thresholds, new_folder(spark, "session-gaps"))

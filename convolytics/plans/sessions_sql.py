@@ -103,3 +103,5 @@ FULL JOIN (SELECT {PAIR}, session_start, {_SESSION_VALUES} AS became FROM new_se
 USING ({PAIR}, session_start)
 WHERE was IS DISTINCT FROM became""",
 )
+
+MESSAGE_GAPS = sql.statement(sql.CLEAN, sql.sessions(), "SELECT model_name, gap FROM sessions_rows")

@@ -5,7 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convolytics.jobs import cluster_reports, clustered_stages, stage_conversations
+from convolytics.jobs import (
+    cluster_count,
+    cluster_refit,
+    cluster_reports,
+    clustered_stages,
+    learned_embeddings,
+    stage_conversations,
+)
 from convolytics.jobs.full_analysis import FullAnalysis
 from convolytics.jobs.stored_clusters import StoredClusters
 from convolytics.learning import (
@@ -196,3 +203,21 @@ def reply_suggestions(
     """For every fan waiting for an answer, the replies that five similar messages of buyers got."""
     log, encoder = load(spark, data_dir, "chat_log"), encoder or _word_encoder(spark, data_dir)
     return suggestions.suggest_replies(log, encoder, new_folder(spark, "reply-examples"))
+
+
+def learned_stage_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a text encoder from the log's own vocabulary, save it and embed every stage with it."""
+    log = load(spark, data_dir, "chat_log")
+    return learned_embeddings.run(log, new_folder(spark, "learned-embeddings"))
+
+
+def cluster_count_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose each method's number of clusters by the gap statistic, and label the stages."""
+    folder = new_folder(spark, "cluster-count")
+    return cluster_count.run(load_fused(spark, data_dir), STAGE_VECTOR_WIDTH, folder)
+
+
+def cluster_refit_job(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:
+    """Fit the clusters afresh under the anchors' ids, and show which were split or merged."""
+    vectors, folder = load(spark, data_dir, "stage_vectors"), new_folder(spark, "cluster-refit")
+    return cluster_refit.run(vectors, load_anchors(spark, data_dir), folder, k)

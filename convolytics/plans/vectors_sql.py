@@ -75,3 +75,12 @@ SIMILAR_STAGE_SEARCH = sql.statement(
        {PAIR}, stage, similarity
 FROM scored QUALIFY hit_rank <= 5""",
 )
+
+STAGE_WORD_COUNTS = sql.statement(
+    sql.CLEAN,
+    sql.staged(),
+    f"""SELECT *, count(*) AS word_count
+FROM (SELECT {sql.PAIR}, stage, unnest(list_append({sql.words(sql.MESSAGE)}, NULL)) AS word
+      FROM staged)
+GROUP BY ALL""",
+)
