@@ -1,24 +1,35 @@
 """The main text of web pages, found by scoring the element tree.
 
 Paragraphs earn points for their length and their commas, and pass them up to their ancestors with
-falling weight. A container's score is discounted by the share of its text that is links. The best
-container is kept, with those of its siblings that score well or read like prose.
+falling weight. A container's score is discounted by the share of its text that is links, and by
+names or a structure that suggest menus, adverts or reader comments. The best container is kept,
+with those of its siblings that score well or read like prose, and without its discounted parts.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convolytics.llm import texts
 from convolytics.llm.markup import HEADINGS, Block, Element, read_page
+from convolytics.llm.naming import Hint
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _COMMAS = ",،、，"
 _FULL_PARAGRAPH_CHARS = 25
 _SIBLING_SHARE = 0.2
-_ARTICLE_BONUS = 2.0
+_HEADING_SHARE = 0.1
+_LANDMARKS = ("article", "main")
+_DOUBTFUL_WEIGHT, _FURNITURE_WEIGHT = 0.5, 0.1
+# What is named as furniture stays just below one full paragraph, and needs several to count at all.
+_FURNITURE_CEILING, _FURNITURE_FLOOR, _FURNITURE_BLOCKS = 0.95, 0.6, 3
+# The start of a reader's comment: a short line of its own, or a name and a colon.
+_BYLINE = re.compile(r"[^!?]{1,60}(?<!\.)\Z|[^.!?:]{1,40}:\s")
+_LETTERS, _DATED = re.compile(r"[^\W\d]+"), re.compile(r"\d[-/.:]\d|\d.*\bago\b")
 _PROSE_LINKS, _MENU_LINKS = 0.25, 0.5
 _PARAGRAPHS = HEADINGS | {"p", "pre"}
 _TEXT_HOLDERS = _PARAGRAPHS | {"li", "td"}
@@ -38,18 +49,24 @@ def _link_density(element: Element) -> float:
     return element.link_chars / max(element.chars, 1)
 
 
+def _points(block: Block) -> float:
+    points = 1 + sum(map(block.text.count, _COMMAS)) + min(len(block.text) // 100, 3)
+    points *= min(len(block.text) / _FULL_PARAGRAPH_CHARS, 1)
+    return points * (_HEADING_SHARE if block.element.tag in HEADINGS else 1)
+
+
 def _measure(elements: list[Element], blocks: list[Block]) -> None:
     """Sum the blocks' text up the tree."""
-    for element in elements:
-        element.chars = element.link_chars = element.blocks = 0
-    for element, text, link_chars in blocks:
-        element.chars += len(text)
-        element.link_chars += link_chars
-        element.blocks += 1
+    for block in blocks:
+        block.element.chars += len(block.text)
+        block.element.link_chars += block.link_chars
+        block.element.blocks += 1
+        block.element.prose += _points(block)
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
         element.parent.blocks += element.blocks
+        element.parent.prose += element.prose
 
 
 def _within(elements: list[Element], roots: set[Element]) -> set[Element]:
@@ -61,74 +78,156 @@ def _within(elements: list[Element], roots: set[Element]) -> set[Element]:
     return inside
 
 
-def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Leave out menus, notices and the like.
-
-    An element around the main title and most of the text is the page's frame, whatever its name.
-    The headings in an article's own header are its title.
+def _comment_threads(
+    elements: list[Element], blocks: list[Block], in_article: set[Element]
+) -> Iterator[Element]:
+    """Reader comments by their structure: after some prose, sibling boxes that each open with
+    another byline. Among an article's own paragraphs the bylines must also be dated or linked."""
+    prose = (at for at, block in enumerate(blocks) if _points(block) >= 1 and not block.link_chars)
+    first_prose, boxes = next(prose, len(blocks)), defaultdict(list)
+    for element in elements:
+        is_box = element.tag in ("article", "div", "section") or element.blocks > 1
+        if is_box and element.tag not in ("td", "tr") and element.first_block > first_prose:
+            boxes[element.parent, element.tag] += [element] * bool(element.blocks)
+    with_paragraphs = {element.parent for element in elements if element.tag == "p"}
+
+    for (parent, _), siblings in boxes.items():
+        openers = [blocks[sibling.first_block] for sibling in siblings]
+        bylines = [
+            (box, opener, byline[0])
+            for box, opener in zip(siblings, openers)
+            if opener.element.tag not in HEADINGS and (byline := _BYLINE.match(opener.text))
+            if box.chars > byline.end()
+        ]
+        if parent in in_article or not with_paragraphs.isdisjoint([parent, parent.parent]):
+            bylines = [entry for entry in bylines if entry[1].link_chars or _DATED.search(entry[2])]
+        writers = {tuple(_LETTERS.findall(byline)) for _, _, byline in bylines}
+        if len(writers) > 1 and 4 * len(bylines) >= 3 * len(siblings):
+            comments = [box for box, _, _ in bylines]
+            fills_parent = parent.blocks <= sum(box.blocks for box in comments) + 2
+            yield from [parent] if fills_parent and parent.first_block > first_prose else comments
+
+
+def _weigh(elements: list[Element], blocks: list[Block]) -> None:
+    """Turn hints into weights, in the light of what each element holds.
+
+    An element around the first title or article and most of the text is the page's frame, whatever
+    its name. The headings in an article's own header are its title.
     """
-    _measure(elements, blocks)
-    titled = {element for element in elements if element.tag in ("main", "h1")}
-    for element in reversed(elements):
-        if element in titled:
-            titled.add(element.parent)
-    frames = {e for e in titled if e and e.tag != "header" and 2 * e.chars > elements[0].chars}
-    furniture = {element for element in elements if element.is_furniture} - frames
+    firsts = {element.tag: element for element in reversed(elements)}
+    around = (e for tag in (*_LANDMARKS, "h1") for e in _lineage(firsts.get(tag)))
+    frames = {e for e in around if e.tag != "header" and 2 * e.chars > elements[0].chars}
+    titled = {e for tag in ("main", "h1") for e in _lineage(firsts.get(tag))}
     in_article = _within(elements, {element for element in elements if element.tag == "article"})
-    headers = {element for element in furniture & in_article if element.tag == "header"}
-    dropped, in_header = _within(elements, furniture - headers), _within(elements, headers)
-    dropped.update(element for element in in_header if element.tag not in HEADINGS)
-    return [block for block in blocks if block.element not in dropped]
-
-
-def _award_points(blocks: list[Block]) -> None:
-    for element, text, _ in blocks:
-        points = 1 + sum(map(text.count, _COMMAS)) + min(len(text) // 100, 3)
-        points *= min(len(text) / _FULL_PARAGRAPH_CHARS, 1)
+    in_header = _within(elements, {element for element in in_article if element.tag == "header"})
+    threads = set(_comment_threads(elements, blocks, in_article))
+    is_paragraph = (block.element.tag in ("p", "pre") for block in blocks)
+    paragraphs_before = list(accumulate(is_paragraph, initial=0))
+
+    def reads_like_prose(element: Element) -> bool:
+        start, end = element.first_block, element.first_block + element.blocks
+        has_text = element.blocks > 1 or paragraphs_before[end] > paragraphs_before[start]
+        return has_text and _link_density(element) < _PROSE_LINKS
+
+    for element in elements[1:]:
+        hint = Hint.APART if element in threads else element.hint
+        if element in in_header and hint != Hint.APART:
+            opener = blocks[element.first_block].element if element.blocks else element
+            is_title = element.tag == "header" or opener.tag in HEADINGS
+            hint = Hint.NONE if is_title else Hint.APART
+        if hint == Hint.NONE or (element in frames and (hint != Hint.APART or element in titled)):
+            element.weight = 1
+        elif hint == Hint.APART:
+            element.weight = 0
+        elif hint == Hint.DOUBTFUL and reads_like_prose(element):
+            element.weight = _DOUBTFUL_WEIGHT
+        else:
+            element.weight = min(_FURNITURE_WEIGHT, _FURNITURE_CEILING / max(element.prose, 1))
+        element.standing = element.weight * element.parent.standing
+
+
+def _is_discounted(element: Element) -> bool:
+    return element.weight <= _FURNITURE_WEIGHT
+
+
+def _award_points(elements: list[Element], blocks: list[Block]) -> None:
+    """Pass points up to containers. Neither points nor links leave a discounted element."""
+    container_of = {None: None}
+    for element in elements:
+        is_container = element.tag not in _FLOW or _is_discounted(element)
+        container_of[element] = element if is_container else container_of[element.parent]
+        element.chars = element.link_chars = 0
+
+    for block in blocks:
+        element, points = block.element, _points(block) * block.element.standing
+        element.chars += len(block.text)
+        element.link_chars += block.link_chars
         # An element with nothing but this text is the paragraph itself.
-        is_paragraph = element.blocks == 1 and element.tag not in ("article", "main", "body")
-        above = islice(_lineage(element), is_paragraph, None)
-        for container, share in zip((e for e in above if e.tag not in _FLOW), _ANCESTOR_SHARES):
-            container.points += points * share
+        is_paragraph = element.blocks == 1 and element.tag not in (*_LANDMARKS, "body")
+        above = element.parent if is_paragraph and not _is_discounted(element) else element
+        for share in _ANCESTOR_SHARES:
+            if container := container_of[above]:
+                container.points += points * share
+                above = None if _is_discounted(container) else container.parent
+    for element in reversed(elements[1:]):
+        if not _is_discounted(element):
+            element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
 
 
 def _score(element: Element) -> float:
-    bonus = _ARTICLE_BONUS if element.tag in ("article", "main") else 1
-    return element.points * bonus * (1 - _link_density(element))
+    points = element.points
+    if element.standing <= _FURNITURE_WEIGHT:
+        points *= points >= _FURNITURE_FLOOR and element.blocks >= _FURNITURE_BLOCKS
+    elif points and element.tag in _LANDMARKS:
+        points = 2 * points + 1
+    return points * (1 - _link_density(element))
 
 
 def _article_parts(elements: list[Element]) -> set[Element]:
-    """The best container, widened to the article around it or joined by its worthy siblings."""
+    """The best container and its worthy siblings. Inside an ``article``, all of them are worthy."""
     best = max(reversed(elements), key=_score)
+    least = _SIBLING_SHARE * _score(best)
+    if not least:
+        return set()
     for element in _lineage(best):
         if element.tag == "article":
             return {element}
-    while best.parent and best.tag != "main" and best.parent.chars == best.chars:
-        best = best.parent
-    if best.tag == "main" or not best.parent:
-        articles = [e for e in _within(elements, {best}) if e.tag == "article"]
-        dominant = {article for article in articles if 2 * article.chars > best.chars}
-        return dominant or {best}
+        if _is_discounted(element):
+            break
 
     def belongs(sibling: Element) -> bool:
+        if _is_discounted(sibling):
+            return False
         if sibling.tag in _FLOW or sibling.tag == best.tag == "section":
             return _link_density(sibling) < _PROSE_LINKS
-        return _score(sibling) >= _SIBLING_SHARE * _score(best)
+        return sibling.hint <= best.hint and _score(sibling) >= least
 
-    return {best, *(e for e in elements if e.parent is best.parent and belongs(e))}
+    children = defaultdict(list)
+    for element in elements:
+        children[element.parent].append(element)
+    # Parts that make up all of their parent's text are that parent, which has siblings in turn.
+    while best.parent and best.tag != "main":
+        parts = {best, *filter(belongs, children[best.parent])}
+        if _is_discounted(best) or sum(part.chars for part in parts) < best.parent.chars:
+            return parts
+        best = best.parent
+    articles = [e for e in _within(elements, {best}) if e.tag == "article" and _score(e) > 1]
+    return {article for article in articles if 2 * article.chars > best.chars} or {best}
 
 
 def main_text(page: str) -> str:
     """The blocks of a page's article in page order, joined by empty lines; empty if it has none."""
     elements, blocks = read_page(page)
-    blocks = _without_furniture(elements, blocks)
     _measure(elements, blocks)
-    _award_points(blocks)
-    parts = _article_parts(elements)
-    kept = _within(elements, parts)
-    groups = (element for element in kept - parts if element.tag not in _TEXT_HOLDERS)
-    kept -= _within(elements, {group for group in groups if _link_density(group) > _MENU_LINKS})
-    blocks = [block for block in blocks if block.element in kept]
+    _weigh(elements, blocks)
+    _award_points(elements, blocks)
+    kept = _article_parts(elements)
+    for element in elements:
+        is_menu = element.tag not in _TEXT_HOLDERS and _link_density(element) > _MENU_LINKS
+        if element.parent in kept and not is_menu and not _is_discounted(element):
+            kept.add(element)
+    blocks = [block for block in blocks if block.element in kept and block.element.tag != "header"]
     is_article = any(block.link_chars <= _MENU_LINKS * len(block.text) for block in blocks)
     return "\n\n".join(block.text for block in blocks) if is_article else ""
 
@@ -138,6 +237,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, and white space within a block becomes one space. Broken
     markup is read as far as it goes. A null page, or one without an article, gives an empty text.
+    Of containers with equal scores, the last in the page wins. A page takes time and memory in
+    proportion to its size. Repeated rows stay repeated, and an empty table gives no rows.
     """
     source = F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit("")))
     articles = texts.map_texts(

@@ -2,10 +2,12 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from convolytics.llm.naming import Hint, hint_of
+
 _TOKEN = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     r"|<(script|style|textarea|noscript|iframe|title)(?=[\s>])(?![^<>]*/>).*?(?:</\1[^>]*>|\Z)"
@@ -14,8 +16,6 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s="'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STATE_CLASS = re.compile(r"(?<![\w-])(?:has|with|no|is|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A decimal character reference; more than eight digits after its zeros are beyond Unicode anyway.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -31,7 +31,6 @@ _WITHOUT_CONTENT = frozenset(
     "area base body br col embed head hr html img input link meta param source track wbr".split()
 )
 _NOT_TEXT = frozenset("audio button canvas label object select svg template video".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _CLOSED_BY = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -43,26 +42,25 @@ _CLOSED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
 }
 
-# Words in class names, ids and roles that mark what surrounds an article.
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog discussion disqus "
-    "foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo recommended related replies reply respond share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. The sums cover all text within it, and are filled in by the scoring."""
+    """A block element. All that follows its ``hint`` is filled in by the scoring.
+
+    The sums cover all text within it. ``weight`` is what its own hint leaves of a score, and
+    ``standing`` what the hints of it and of all around it leave.
+    """
 
     tag: str
     parent: "Element | None"
-    is_furniture: bool = False
+    first_block: int = 0
+    hint: Hint = Hint.NONE
     chars: int = 0
     link_chars: int = 0
     blocks: int = 0
+    prose: float = 0.0
+    weight: float = 1.0
+    standing: float = 1.0
     points: float = 0.0
 
 
@@ -82,21 +80,26 @@ class _Open(NamedTuple):
     block_depth: int
 
 
-def _traits(attributes: str) -> tuple[bool, bool, bool]:
-    """Whether the attributes name page furniture, hide the element, and give a link target."""
+def _traits(tag: str, attributes: str) -> tuple[Hint, bool, bool]:
+    """What an element's names suggest, whether it is hidden, and whether it has a link target."""
     if not attributes:
-        return False, False, False
+        return hint_of(tag, "", ""), False, False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = _STATE_CLASS.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
-    named = any(part.lower() in _FURNITURE_NAMES for part in _NAME_PART.findall(names))
+    role, classes, anchor = (values.get(name, "") for name in ("role", "class", "id"))
+    hint = hint_of(tag, role, f"{classes} {anchor}")
+    if tag in HEADINGS or tag == "pre":
+        hint = Hint.NONE
+    elif tag == "section" and hint == Hint.FURNITURE:
+        # The id of a section is often just its title.
+        hint = max(hint_of(tag, role, classes), Hint.DOUBTFUL)
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    return named, hidden or bool(_INVISIBLE.search(values.get("style", ""))), "href" in values
+    return hint, hidden or bool(_INVISIBLE.search(values.get("style", ""))), "href" in values
 
 
 def read_page(page: str) -> tuple[list[Element], list[Block]]:
     """A page's block elements, parents first, and its visible text in page order."""
     elements, blocks = [Element("body", None)], []
-    stack, open_tags = [_Open("", elements[0], False, False, 0)], Counter()
+    stack, depths = [_Open("", elements[0], False, False, 0)], defaultdict(list)
     parts, link_parts, position, after_break = [], [], 0, False
 
     def end_block() -> None:
@@ -109,7 +112,8 @@ def read_page(page: str) -> tuple[list[Element], list[Block]]:
     def close_from(depth: int) -> None:
         if stack[-1].block_depth >= depth:
             end_block()
-        open_tags.subtract(entry.tag for entry in stack[depth:])
+        for entry in stack[depth:]:
+            del depths[entry.tag][-1:]
         del stack[depth:]
 
     for token in _TOKEN.finditer(page + "<!>"):
@@ -125,13 +129,13 @@ def read_page(page: str) -> tuple[list[Element], list[Block]]:
             if after_break:
                 end_block()
             after_break = True
-        elif is_end and open_tags[tag]:
-            depth = next(d for d in range(len(stack) - 1, 0, -1) if stack[d].tag == tag)
+        elif is_end and depths[tag]:
+            depth = depths[tag][-1]
             if tag in _BLOCKS or tag == "a" or stack[depth].muted or depth > stack[-1].block_depth:
                 close_from(depth)
             else:
                 # A misplaced inline end tag leaves the blocks that were opened since as they are.
-                open_tags[tag] -= 1
+                depths[tag].pop()
                 stack[depth] = stack[depth]._replace(tag="")
         elif tag and not is_end:
             while tag in _CLOSED_BY.get(stack[-1].element.tag, ()):
@@ -142,13 +146,13 @@ def read_page(page: str) -> tuple[list[Element], list[Block]]:
             if tag in _WITHOUT_CONTENT or closes_itself:
                 continue
             _, element, in_link, muted, block_depth = stack[-1]
-            named, hidden, has_target = _traits(attributes)
+            hint, hidden, has_target = _traits(tag, attributes)
             if tag in _BLOCKS:
-                element = Element(tag, element, named or tag in _FURNITURE_TAGS)
+                element = Element(tag, element, len(blocks), hint)
                 block_depth = len(stack)
                 elements.append(element)
-            muted = muted or hidden or tag in _NOT_TEXT or (named and tag not in _BLOCKS)
+            muted = muted or hidden or tag in _NOT_TEXT
+            depths[tag].append(len(stack))
             stack.append(_Open(tag, element, in_link or has_target, muted, block_depth))
-            open_tags[tag] += 1
     end_block()
     return elements, blocks

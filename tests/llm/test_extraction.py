@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given
@@ -18,6 +19,9 @@ BODY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 HALVES = BODY[: len(BODY) // 2], BODY[len(BODY) // 2 :]
 LINKS = "<ul>" + "<li><a href='/x'>A link, with a long label, to elsewhere</a>" * 6 + "</ul>"
 CHATTER = "<p>I agree, I really do, and, what is more, I have much, much more to say.</p>" * 9
+WRITERS = ["Reader One", "Somebody Else", "A Third"]
+THREAD = "".join(f"<div><b>{name}</b>{CHATTER}</div>" for name in WRITERS)
+DATED_THREAD = "".join(f"<li><div>{name}, 2 days ago</div>{CHATTER}</li>" for name in WRITERS)
 
 
 @pytest.mark.parametrize(
@@ -36,12 +40,57 @@ CHATTER = "<p>I agree, I really do, and, what is more, I have much, much more to
         f"<title>T</title><script>x = '<p>no'</script><!-- <p>no -->{BODY.replace('</p>', '')}",
         f"{BODY}<p hidden>no<p style='display: none'>no</p><form><label>Name</label> Go</form>",
         f"<div title='a > b'>{BODY}<button>Share</button><img src=x",
+        f"<div class=beitrag>{BODY}</div><div class=kommentare>{CHATTER}</div>",
+        f"<div>{BODY}</div><div><h3>Three replies</h3>{THREAD}</div>",
+        f"<article>{BODY}<ol>{DATED_THREAD}</ol></article>",
+        f"<div>{BODY}</div><div id=comments><article>{CHATTER}</article></div>",
+        f"<nav>Home</nav><div class=modal>{BODY}<div class=ad>Buy</div></div><div>Imprint</div>",
+        f"<div>{BODY}</div><div class=sidebar>{CHATTER}</div>",
+        f"<main><div class=x-widget>{HALVES[0]}</div><div class=x-widget>{HALVES[1]}</div></main>",
+        f"<article>{HALVES[0]}<p class=ad>Buy<div class=ad-mid>Now</div>{HALVES[1]}</article>",
     ],
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == "\n\n".join(PARAGRAPHS)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article class='post comments-open'><h2>Title</h2>{BODY}</article>",
+        f"<div class=content-sidebar-wrap><article><h2>Title</h2>{BODY}</article></div>",
+        f"<div class=right-sidebar><article><h2>Title</h2>{BODY}</article></div>",
+        f"<h1>Title</h1><div class='article-body ads-enabled'>{BODY}</div>",
+        f"<article>{BODY}<section id=discussion><h2>Discussion</h2><p>Little.</section></article>",
+        f"<article>{BODY}<section id=related-work><p>Others did less.</section></article>",
+        f"<article>{BODY}<section id=advertising><h2>Adverts</h2><p>They pay</section></article>",
+        f"<div><h2 id=social-impact>One</h2>{BODY}<h2 class=section-header>Two</h2>{BODY}</div>",
+        f"<div>{BODY}<p>See <a class=related-link href=x>this</a> too, if you like.</p></div>",
+        f"<div>{BODY}<pre>x = 1 <span class=hljs-comment># one</span></pre></div>",
+        f"<div>{BODY}</div><div><div><b>Step 1</b>{BODY}</div><div><b>Step 2</b>{BODY}</div></div>",
+        f"<article>{BODY}<div><div><b>Tea</b>{BODY}</div><div><b>Milk</b>{BODY}</div></div>",
+    ],
+)
+def test_a_misleading_name_or_a_repeated_structure_costs_no_article_text(page):
+    assert main_text(page).split() == re.sub("<.*?>", " ", page).split()
+
+
+def test_a_tie_goes_to_the_last_container_and_furniture_alone_is_no_article():
+    page = f"<article>{HALVES[0]}</article><article>{HALVES[1]}</article>"
+    assert main_text(page) == "\n\n".join(PARAGRAPHS[2:])
+    assert main_text(f"<div class=cookie-notice>{HALVES[0]}</div><footer>{BODY}</footer>") == ""
+
+
+@pytest.mark.parametrize("parts", [("<b>", "<div>", "</b>"), ("<blockquote>", "<p>x", "")])
+def test_misnested_and_deep_tags_cost_linear_time(parts):
+    def seconds(count):
+        started = time.process_time()
+        main_text("".join(part * count for part in parts))
+        return time.process_time() - started
+
+    assert seconds(32_000) < 64 * seconds(2_000)
+
+
 def test_blocks_keep_their_order_and_inline_markup_joins_up():
     page = (
         "<article><header><h1>Title</h1><p>By somebody</p></header>"
