@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from convolytics.llm import arrays, shards, texts
 from convolytics.llm.scratch import Scratch
-from convolytics.llm.seating import Seating, first_seating, reseat
+from convolytics.llm.seating import TABLES_AT_ONCE, Seating, first_seating, reseat
 from convolytics.llm.shards import Exchange, Shard, about
 from convolytics.sources.workspace import materialize
 
@@ -36,8 +36,8 @@ class PitmanYor:
     """The model's priors and the length of its Gibbs chain.
 
     Predictions are averaged over the ``samples`` passes that follow ``burn_in`` passes; each pass
-    has ``sweeps`` sweeps. A bigram with more than ``room_size`` customers is seated in several
-    rooms on different shards, which share the restaurant's totals but no table.
+    has ``sweeps`` sweeps. Every bigram has one seating, however frequent it is. A task spells out
+    at most ``tables_at_once`` tables of it, which affects its memory and not the model.
     """
 
     discount: float = 0.8
@@ -47,7 +47,7 @@ class PitmanYor:
     burn_in: int = 3
     samples: int = 3
     sweeps: int = 2
-    room_size: int = 500_000
+    tables_at_once: int = TABLES_AT_ONCE
     seed: int = 0
 
     def __post_init__(self):
@@ -167,8 +167,8 @@ class _Steps:
         by_dish = arrays.tally(dish, tables, len(ranks))
         return shard.deal(topic, targets, ranks, by_dish, *by_context)
 
-    def open_rooms(self, shard: Shard) -> pa.Table:
-        """Total the bigrams. One that occurs once always has one table, and needs no room."""
+    def total_bigrams(self, shard: Shard) -> pa.Table:
+        """Total the bigrams. One that occurs once always has one table, and needs no seating."""
         contexts, dishes, counts = (c.astype(np.int64) for c in shard.read("bigrams"))
         firsts, bigram = arrays.distinct(_bigram_keys(contexts, dishes))
         contexts, dishes, counts = contexts[firsts], dishes[firsts], arrays.tally(bigram, counts)
@@ -176,32 +176,33 @@ class _Steps:
         contexts, dishes, counts = contexts[seen], dishes[seen], counts[seen]
         fixed = self._report(shard, "fixed", contexts, dishes, counts == 1, counts)
 
-        rooms = np.where(counts > 1, -(-counts // self.model.room_size), 0)
-        bigram, room = arrays.owners(rooms), arrays.ranges(0, rooms)
-        customers = (counts[bigram] + room) // rooms[bigram]
-        targets = (shard.number + room) % self.bigram_shards
-        dealt = shard.deal("rooms", targets, contexts[bigram], dishes[bigram], customers)
+        contexts, dishes, counts = (column[counts > 1] for column in (contexts, dishes, counts))
+        dealt = shard.deal("repeated", np.full(len(counts), shard.number), contexts, dishes, counts)
         return pa.concat_tables([fixed, dealt])
 
+    def _sweep(self, seating: Seating, *conditions) -> Seating:
+        for _ in range(self.model.sweeps):
+            seating = reseat(seating, *conditions, self.model.tables_at_once)
+        return seating
+
     def seat_contexts(self, shard: Shard, step: int, totals: _Totals | None) -> pa.Table:
         model = self.model
         if totals is None:
-            rooms = shard.read("rooms")
-            order = np.lexsort(rooms[::-1])
-            contexts, dishes, customers = (column[order] for column in rooms)
+            repeated = shard.read("repeated")
+            order = np.lexsort(repeated[::-1])
+            contexts, dishes, customers = (column[order] for column in repeated)
             seating, sampled = first_seating(customers, model.discount), np.zeros_like(customers)
         else:
             contexts, dishes, sampled, *state = shard.recall("seating")
             seating = Seating(*state)
-            customers = arrays.reduce_lists(seating.sizes, arrays.bounds_of(seating.tables))
+            customers = seating.customers()
             both = np.concatenate([contexts, dishes])
             firsts, word = arrays.distinct(both)
             context, dish = np.split(word, 2)
             appetite, mass = shard.answers("draws", both[firsts] % self.word_shards)
             opening = appetite[context] * self._parent_probability(mass.astype(float), totals)[dish]
             random = np.random.default_rng([model.seed, step, shard.number, 0])
-            for _ in range(model.sweeps):
-                seating = reseat(seating, customers, opening, model.discount, random)
+            seating = self._sweep(seating, customers, opening, model.discount, random)
         if step > model.burn_in:
             sampled = sampled + seating.tables
         state = shard.keep("seating", contexts, dishes, sampled, *seating)
@@ -216,7 +217,7 @@ class _Steps:
             fixed, samples = [arrays.tally(ranks, a, ranks.max() + 2) for a in amounts], []
         else:
             state = shard.recall("parent")
-            seating, fixed, samples = Seating(*state[:2]), state[2:5], state[5:]
+            seating, fixed, samples = Seating(*state[:3]), state[3:6], state[6:]
         nothing = np.zeros(0, np.int64), np.zeros((3, 0), np.int64)
         senders, (ranks, *amounts) = shard.receive("tables") if shard.has("tables") else nothing
         customers, tables = (f + arrays.tally(ranks, a, len(f)) for f, a in zip(fixed, amounts))
@@ -225,8 +226,7 @@ class _Steps:
             seating = first_seating(customers, model.parent_discount)
         else:
             opening = self._base_weight(totals)
-            for _ in range(model.sweeps):
-                seating = reseat(seating, customers, opening, model.parent_discount, random)
+            seating = self._sweep(seating, customers, opening, model.parent_discount, random)
         if step > model.burn_in:
             samples = [*samples, tables, customers, seating.tables]
 
@@ -241,7 +241,7 @@ class _Steps:
             ]
         )
 
-    def close_rooms(self, shard: Shard) -> pa.Table:
+    def report_samples(self, shard: Shard) -> pa.Table:
         contexts, dishes, sampled, *_ = shard.recall("seating")
         return shard.deal("sampled", self._home(contexts, dishes), contexts, dishes, sampled)
 
@@ -250,18 +250,18 @@ class _Steps:
         parcels = [shard.parcels.slice(0, 0)]
         if shard.has("bigrams"):
             blocks, (contexts, dishes, counts) = shard.receive("bigrams")
-            rooms = shard.read("sampled") if shard.has("sampled") else np.zeros((3, 0), np.int64)
-            keys = _bigram_keys(np.append(contexts, rooms[0]), np.append(dishes, rooms[1]))
+            sampled = shard.read("sampled") if shard.has("sampled") else np.zeros((3, 0), np.int64)
+            keys = _bigram_keys(np.append(contexts, sampled[0]), np.append(dishes, sampled[1]))
             asked, seated = np.split(arrays.distinct(keys)[1], [len(counts)])
             customers = arrays.tally(asked, counts)
-            tables = arrays.tally(seated, rooms[2], len(customers))
+            tables = arrays.tally(seated, sampled[2], len(customers))
             # Customers beyond the first of each table, summed over the samples.
             joiners = np.where(customers > 1, self.model.samples * customers - tables, 0)
             parcels.append(shard.deal("bigram counts", blocks, customers[asked], joiners[asked]))
         if shard.has("words"):
             blocks, (ranks,) = shard.receive("words")
             unseen = np.zeros((1 + 3 * self.model.samples, 1), np.int64)
-            counts = np.array(shard.recall("parent")[4:]) if shard.has("parent") else unseen
+            counts = np.array(shard.recall("parent")[5:]) if shard.has("parent") else unseen
             counts = counts[:, np.minimum(ranks, counts.shape[1] - 1)]
             parcels.append(shard.deal("word counts", blocks, *counts))
         return pa.concat_tables(parcels)
@@ -300,9 +300,9 @@ def _sample_seatings(
 ) -> tuple[DataFrame, DataFrame, list[_Totals]]:
     """Run the chain. Returns the last state of both kinds of shard, and each sample's totals."""
     bigrams = exchange.per_parcel(steps.count_bigrams, encoded)
-    rooms = scratch.store(exchange.per_shard(steps.open_rooms, bigrams))
-    for_contexts, for_parent = about(rooms, "rooms"), [about(rooms, "fixed")]
-    seating, parent, history, used = None, None, [None], [rooms]
+    counted = scratch.store(exchange.per_shard(steps.total_bigrams, bigrams))
+    for_contexts, for_parent = about(counted, "repeated"), [about(counted, "fixed")]
+    seating, parent, history, used = None, None, [None], [counted]
     for step in range(1 + steps.model.burn_in + steps.model.samples):
         seat = partial(steps.seat_contexts, step=step, totals=history[-1])
         contexts = scratch.store(exchange.per_shard(seat, for_contexts, kept=seating))
@@ -330,7 +330,8 @@ def score_documents(
     probabilities ``base_score`` (add-one unigrams) and ``score`` (the model), and ``perplexity``.
 
     A null ``held_out`` counts as false. Without training texts every token is the one unseen word,
-    of probability 1. Rows without an id are left out, and rows with the same id count once.
+    of probability 1. Rows without an id are left out, and rows with the same id count once. An
+    empty table gives no rows. A text is read whole by one task, at about 100 bytes per word.
     """
     flag = F.coalesce(held_out, F.lit(False)).alias("held_out")
     blocks = shards.Blocks(texts.documents(docs, flag), block_bytes)
@@ -341,7 +342,7 @@ def score_documents(
         encoded = scratch.store(blocks.join(ids, steps.encode, shards.PARCELS))
         contexts, parents, samples = _sample_seatings(encoded, steps, exchange, scratch)
         questions = exchange.per_parcel(partial(steps.count_bigrams, with_words=True), encoded)
-        sampled = exchange.per_parcel(steps.close_rooms, contexts)
+        sampled = exchange.per_parcel(steps.report_samples, contexts)
         answers = exchange.per_shard(steps.answer, questions, sampled, kept=parents)
         score = partial(steps.score, samples=samples)
         scores = exchange.per_shard(score, answers, kept=encoded, ddl=_SCORES)

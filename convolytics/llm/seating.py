@@ -1,28 +1,47 @@
 """Gibbs sampling of Chinese-restaurant seatings, for many dishes at once."""
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from convolytics.llm import arrays
 
+TABLES_AT_ONCE = 2_000_000
+
 _TINY = 1e-300
 
 
 class Seating(NamedTuple):
-    """How many ``tables`` serve each dish, and the ``sizes`` of those tables, dish by dish."""
+    """How many ``tables`` serve each dish, and then dish by dish, how many ``times`` each of some
+    ``sizes`` occurs among them. A dish with millions of tables has few different sizes."""
 
     tables: np.ndarray
     sizes: np.ndarray
+    times: np.ndarray
+
+    def customers(self) -> np.ndarray:
+        """How many customers each dish has."""
+        bounds = np.searchsorted(arrays.bounds_of(self.times), arrays.bounds_of(self.tables))
+        return arrays.reduce_lists(self.sizes * self.times, bounds)
+
+    def in_parts(self, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The dish and the size of every single table, for at most ``limit`` tables at a time."""
+        by_dish, by_size = arrays.bounds_of(self.tables), arrays.bounds_of(self.times)
+        for start in range(0, by_dish[-1], limit):
+            tables, times = (
+                np.diff(ends.clip(start, start + limit)) for ends in (by_dish, by_size)
+            )
+            yield arrays.owners(tables), np.repeat(self.sizes, times)
 
 
 def first_seating(customers: np.ndarray, discount: float) -> Seating:
     """A starting point with the power-law number of tables that the process tends to."""
     tables = np.ceil(customers**discount).astype(np.int64)
-    sizes = np.ones(tables.sum(), np.int64)
-    served = tables > 0
-    sizes[arrays.bounds_of(tables)[:-1][served]] += (customers - tables)[served]
-    return Seating(tables, sizes)
+    sizes = np.column_stack([customers - tables + 1, np.ones_like(tables)])
+    times = np.column_stack([tables > 0, tables - 1])
+    return Seating(tables, sizes[times > 0], times[times > 0])
 
 
 def _apportion(
@@ -50,12 +69,58 @@ def _apportion(
     return shares
 
 
+class _Apportioner:
+    """Spreads each dish's amount over all its tables by their weights, seeing a part at a time."""
+
+    def __init__(self, amounts: np.ndarray, weights: np.ndarray, tables: np.ndarray):
+        self.amounts, self.weights, self.tables = amounts, weights, tables
+
+    def shares(
+        self, dish: np.ndarray, weights: np.ndarray, random: np.random.Generator
+    ) -> np.ndarray:
+        """The next tables' shares. Whole-numbered weights are sizes, which no share may exceed."""
+        are_sizes, count = weights.dtype.kind == "i", len(self.amounts)
+        tables = np.bincount(dish, minlength=count)
+        here = np.bincount(dish, weights, count).astype(weights.dtype)
+        self.tables, self.weights = self.tables - tables, np.maximum(self.weights - here, 0)
+        amounts = self.amounts.copy()
+        for split in np.flatnonzero((tables > 0) & (self.tables > 0)):
+            both = np.array([here[split], self.weights[split]])
+            amounts[split] = _apportion(amounts[[split]], both, np.array([2]), random, are_sizes)[0]
+        amounts *= tables > 0
+        self.amounts = self.amounts - amounts
+        return _apportion(amounts, weights, tables, random, are_sizes)
+
+
+def _toss_coins(
+    seating: Seating, customers: np.ndarray, discount: float, seed: int, limit: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Part by part: the tables' dishes, who remains at them, which ones are open to the movers, and
+    the weights of those. The same seed gives the same again."""
+    random, present = np.random.default_rng(seed), seating.customers()
+    leavers = _Apportioner(np.maximum(present - customers, 0), present, seating.tables)
+    for dish, sizes in seating.in_parts(limit):
+        if leavers.amounts.any():
+            sizes = sizes - leavers.shares(dish, sizes, random)
+        staying = random.binomial(sizes, 0.5)
+        held = np.flatnonzero(staying)
+        weights = random.standard_gamma(sizes[held] - discount)
+        yield dish, np.where((staying == 0) & (sizes > 1), sizes, staying), held, weights
+
+
+def _histogram(dish: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    order = np.lexsort((sizes, dish))
+    bounds = arrays.run_bounds(dish, sizes[order])
+    return np.array([dish[bounds[:-1]], sizes[order[bounds[:-1]]], np.diff(bounds)])
+
+
 def reseat(
     seating: Seating,
     customers: np.ndarray,
     opening: np.ndarray | float,
     discount: float,
     random: np.random.Generator,
+    tables_at_once: int = TABLES_AT_ONCE,
 ) -> Seating:
     """One blocked Gibbs sweep, given each dish's weight for ``opening`` a new table.
 
@@ -64,27 +129,29 @@ def reseat(
     such a table and one of their own. A shared table where nobody stays is left as it is, which
     keeps the sweep reversible. If a dish's ``customers`` have changed, random ones leave first, and
     newcomers join the movers.
+
+    Beyond ``tables_at_once``, the tables are gone through twice in parts, first for their total
+    weight and then for the movers' choice. That bounds the memory and changes no probability.
     """
-    tables, sizes = seating
-    bounds, dish = arrays.bounds_of(tables), arrays.owners(tables)
-    leaving = np.maximum(arrays.reduce_lists(sizes, bounds) - customers, 0)
-    if leaving.any():
-        sizes = sizes - _apportion(leaving, sizes, tables, random, at_most_weight=True)
-
-    staying = random.binomial(sizes, 0.5)
-    held = np.flatnonzero(staying)
-    weights = random.standard_gamma(sizes[held] - discount)
-    sizes = np.where((staying == 0) & (sizes > 1), sizes, staying)
-    movers = customers - arrays.reduce_lists(sizes, bounds)
+    toss = partial(
+        _toss_coins, seating, customers, discount, random.integers(2**63), tables_at_once
+    )
+    count, is_one_part = len(customers), seating.tables.sum() <= tables_at_once
+    parts, movers = list(toss()) if is_one_part else toss(), customers
+    joining, choices = np.zeros(count), np.zeros(count, np.int64)
+    for dish, sizes, held, weights in parts:
+        movers = movers - arrays.tally(dish, sizes, count)
+        joining += np.bincount(dish[held], weights, count)
+        choices += np.bincount(dish[held], minlength=count)
     opening = np.maximum(opening, _TINY)
-    joining = np.bincount(dish[held], weights, len(customers))
     alone = random.binomial(movers, opening / (opening + joining))
-    choices = np.bincount(dish[held], minlength=len(customers))
-    sizes[held] += _apportion(movers - alone, weights, choices, random)
-
-    occupied = np.flatnonzero(sizes)
-    kept = np.bincount(dish[occupied], minlength=len(customers))
-    origins = arrays.bounds_of(kept + alone)
-    seated = np.ones(origins[-1], np.int64)
-    seated[arrays.ranges(origins[:-1], kept)] = sizes[occupied]
-    return Seating(kept + alone, seated)
+
+    joiners, opened = _Apportioner(movers - alone, joining, choices), np.flatnonzero(alone)
+    runs = [np.zeros((3, 0), np.int64)]
+    for dish, sizes, held, weights in parts if is_one_part else toss():
+        sizes[held] += joiners.shares(dish[held], weights, random)
+        dish, sizes = dish[sizes > 0], sizes[sizes > 0]
+        runs.append([dish, sizes, np.ones_like(sizes)] if is_one_part else _histogram(dish, sizes))
+    runs = np.hstack([*runs, [opened, np.ones_like(opened), alone[opened]]])
+    dish, sizes, times = runs.take(np.argsort(runs[0], kind="stable"), axis=1)
+    return Seating(arrays.tally(dish, times, count), sizes, times)

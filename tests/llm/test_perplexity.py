@@ -4,15 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from convolytics.llm import arrays, queries
+from convolytics.llm import queries
 from convolytics.llm.perplexity import PitmanYor, score_documents
-from convolytics.llm.seating import first_seating, reseat
+from convolytics.llm.seating import TABLES_AT_ONCE, first_seating, reseat
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, corpus, fold, sample_texts
 
 COUNTS = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
-SHORT_CHAIN = PitmanYor(burn_in=0, samples=2, room_size=7)
+SHORT_CHAIN = PitmanYor(burn_in=0, samples=2, tables_at_once=7)
 
 
 @pytest.mark.parametrize(("customers", "opening", "discount"), [(6, 0.7, 0.8), (9, 3.0, 0.3)])
@@ -31,14 +31,36 @@ def test_reseating_converges_to_the_exact_distribution_of_tables(customers, open
     np.testing.assert_allclose(shares, weights / weights.sum(), atol=0.012)
 
 
-def test_reseating_follows_customers_who_come_and_go():
+def test_a_frequent_bigram_is_seated_alike_however_its_tables_are_parted():
+    def log_tables(seed, tables_at_once):
+        customers, random = np.array([3, 20_000, 0, 5]), np.random.default_rng(seed)
+        seating, history = first_seating(customers, 0.8), []
+        for _ in range(8):
+            seating = reseat(seating, customers, 300.0, 0.8, random, tables_at_once)
+            history.append(np.log(seating.tables[1]))
+        return history
+
+    whole = np.array([log_tables(seed, TABLES_AT_ONCE) for seed in range(80)])
+    parted = np.array([log_tables(seed, 200) for seed in range(80, 160)])
+    error = np.sqrt((whole.var(axis=0) + parted.var(axis=0)) / 80)
+    assert (np.abs(whole.mean(axis=0) - parted.mean(axis=0)) < 4 * error).all()
+    assert error.max() < 0.01
+
+
+def test_the_seating_of_a_very_frequent_bigram_stays_small():
+    customers, random = np.array([30_000_000]), np.random.default_rng(0)
+    seating = reseat(first_seating(customers, 0.8), customers, 1e6, 0.8, random, 100_000)
+    assert seating.tables[0] > 900_000 and len(seating.sizes) < 500
+
+
+@pytest.mark.parametrize("tables_at_once", [TABLES_AT_ONCE, 37])
+def test_reseating_follows_customers_who_come_and_go(tables_at_once):
     random = np.random.default_rng(0)
     seating = first_seating(random.integers(0, 40, 500), 0.5)
     for _ in range(10):
         customers = random.integers(0, 40, 500)
-        seating = reseat(seating, customers, 0.4, 0.5, random)
-        seated = arrays.reduce_lists(seating.sizes, arrays.bounds_of(seating.tables))
-        assert (seated == customers).all() and seating.sizes.min() > 0
+        seating = reseat(seating, customers, 0.4, 0.5, random, tables_at_once)
+        assert (seating.customers() == customers).all() and seating.sizes.min() > 0
 
 
 def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, sample_dir):

@@ -83,7 +83,7 @@ def test_repeats_through_relays(spark, use_relays):
 
 def test_the_sampled_model_is_the_same_through_relays(spark, use_relays):
     def scores():
-        model = PitmanYor(burn_in=0, samples=1, room_size=3)
+        model = PitmanYor(burn_in=0, samples=1, tables_at_once=3)
         return sorted(rows_of(score_documents(corpus(spark, TEXTS), F.col("doc_id") > 50, model)))
 
     direct = scores()
