@@ -9,6 +9,8 @@ import math
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
+from operator import eq
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +22,8 @@ from convolytics.llm import arrays, texts
 from convolytics.llm.notices import COMMON_NOTICES, Notice
 
 _NOTICES = "notices array<struct<license: string, coverage: double, start: int, end: int>>"
-# A notice may be this many times as long as its template, for names, years and comment marks.
-_STRETCH = 1.5
+# So few words in a row are a common phrase as soon as anything comes between them.
+_SHORTEST_PHRASE = 3
 _FILTER_SLOTS = 1 << 18
 
 
@@ -32,7 +34,7 @@ class _Template(NamedTuple):
     words: list[int]
     key_words: set[int]
     needed: int
-    span: int
+    span: float
 
 
 class _Match(NamedTuple):
@@ -72,7 +74,10 @@ def _anchors(text: list[int], template: list[int]) -> list[tuple[int, int]]:
 
 def align(text: list[int], template: list[int]) -> list[tuple[int, int]]:
     """The positions of the matched words in the text and in the template, in order."""
-    matched, gaps = [], [((-1, -1), (len(text), len(template)))]
+    common = sum(1 for _ in takewhile(bool, map(eq, text, template)))
+    common *= common >= _SHORTEST_PHRASE
+    matched = [(place, place) for place in range(common)]
+    gaps = [((common - 1, common - 1), (len(text), len(template)))]
     while gaps:
         before, after = gaps.pop()
         left, top = before[0] + 1, before[1] + 1
@@ -83,7 +88,9 @@ def align(text: list[int], template: list[int]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def _compile(notices: Sequence[Notice], min_coverage: float) -> tuple[np.ndarray, list[_Template]]:
+def _compile(
+    notices: Sequence[Notice], min_coverage: float, insertions: float | None
+) -> tuple[np.ndarray, list[_Template]]:
     """The sorted hashes of all template words, and the templates in terms of them."""
     parts = [part for notice in notices for part in (notice.text, notice.key_words)]
     words = texts.split_words(pa.array(parts, pa.string()), texts.ALPHANUMERIC)
@@ -92,13 +99,17 @@ def _compile(notices: Sequence[Notice], min_coverage: float) -> tuple[np.ndarray
     templates = []
     for notice, body, keys in zip(notices, parts[::2], parts[1::2]):
         needed = max(1, math.ceil(round(min_coverage * len(body), 9)))
-        span = int(_STRETCH * len(body))
+        spare = max(len(body) - _SHORTEST_PHRASE, 0)
+        span = math.inf if insertions is None else len(body) + int(insertions * spare)
         templates.append(_Template(notice.license, body, set(keys), needed, span))
     return vocabulary, templates
 
 
 def _windows(places: np.ndarray, words: np.ndarray, template: _Template) -> Iterator[tuple]:
-    """Every stretch with the key words and enough template words; no other can be the notice."""
+    """Every stretch with the key words and enough template words; no other can be the notice.
+
+    The likeliest come first: those with most of the template's words, which open as it does.
+    """
     last = template.needed - 1
     firsts = np.flatnonzero(places[last:] - places[: max(len(places) - last, 0)] < template.span)
     ends = np.searchsorted(places, places[firsts] + template.span)
@@ -110,17 +121,26 @@ def _windows(places: np.ndarray, words: np.ndarray, template: _Template) -> Iter
     for word, times in Counter(template.words).items() if len(firsts) else ():
         uses = np.flatnonzero(words == word)
         usable += np.minimum(np.searchsorted(uses, ends) - np.searchsorted(uses, firsts), times)
-    return zip(firsts[usable >= template.needed], ends[usable >= template.needed])
+    firsts, ends, usable = (column[usable >= template.needed] for column in (firsts, ends, usable))
+    opening = template.words[:_SHORTEST_PHRASE]
+    ahead = words.take(firsts[:, None] + np.arange(len(opening)), mode="clip")
+    order = np.lexsort((-firsts, -(ahead == opening).sum(axis=1), -usable))
+    return zip(firsts[order].tolist(), ends[order].tolist())
 
 
 def _matches(places: np.ndarray, words: np.ndarray, template: _Template) -> Iterator[_Match]:
     own = np.isin(words, template.words, kind="table")
-    places, words = places[own], words[own]
+    places, words, claimed = places[own], words[own], bytearray(own.sum())
     for first, end in _windows(places, words, template):
+        # The many stretches around a notice that has been aligned have too few words left.
+        if claimed.count(0, first, end) < template.needed:
+            continue
         pairs = align(words[first:end].tolist(), template.words)
         matched = {template.words[place] for _, place in pairs}
         if len(pairs) >= template.needed and template.key_words <= matched:
-            start, stop = int(places[first + pairs[0][0]]), int(places[first + pairs[-1][0]]) + 1
+            low, high = first + pairs[0][0], first + pairs[-1][0] + 1
+            claimed[low:high] = b"\x01" * (high - low)
+            start, stop = int(places[low]), int(places[high - 1]) + 1
             misfit = len(template.words) + stop - start - 3 * len(pairs)
             yield _Match(misfit, template.license, len(pairs) / len(template.words), start, stop)
 
@@ -135,6 +155,7 @@ def _scan(column: pa.Array, vocabulary: np.ndarray, templates: list[_Template])
     found, numbers = found[listed], numbers[listed]
 
     # Texts are set apart by more than any notice spans.
+    templates = [t._replace(span=min(t.span, words.counts.max())) for t in templates]
     gap = max((template.span for template in templates), default=0)
     origins = arrays.bounds_of(words.counts + gap)
     places = found + gap * arrays.owners(words.counts)[found]
@@ -145,27 +166,36 @@ def _scan(column: pa.Array, vocabulary: np.ndarray, templates: list[_Template])
         if template.key_words <= present
         and sum(word in present for word in template.words) >= template.needed
     ]
-    notices, taken = [[] for _ in words.counts], np.zeros(origins[-1], bool)
+    notices, taken = [[] for _ in words.counts], np.zeros(len(hashes), bool)
     for match in sorted({m for template in possible for m in _matches(places, numbers, template)}):
-        if taken[match.start : match.end].mean() < 0.5:
-            taken[match.start : match.end] = True
-            row = np.searchsorted(origins, match.start, "right") - 1
+        row = np.searchsorted(origins, match.start, "right") - 1
+        covered = taken[match.start - gap * row : match.end - gap * row]
+        if covered.mean() < 0.5:
+            covered[:] = True
             span = match.start - origins[row], match.end - origins[row]
             notices[row].append((match.license, match.coverage, *span))
     return notices
 
 
 def scan_licenses(
-    docs: DataFrame, notices: Sequence[Notice] = COMMON_NOTICES, min_coverage: float = 0.8
+    docs: DataFrame,
+    notices: Sequence[Notice] = COMMON_NOTICES,
+    min_coverage: float = 0.8,
+    insertions: float | None = 1.0,
 ) -> DataFrame:
     """Find the license notices anywhere in each text, whatever their case and punctuation.
 
     Returns a row per input row: ``doc_id``, the best fitting ``license`` with its ``coverage``, and
     all ``notices``, best first, with their spans in words from 0. Of notices that mostly overlap,
     only the one that fits best is reported; ties go to the license that sorts first. A text without
-    a notice, also a null one, has a null license and coverage 0.
+    a notice, also a null one, has a null license and coverage 0. An empty table gives no rows.
+
+    A notice holds at least ``min_coverage`` of its template's words in order. Among them it may
+    have names, years or comment marks: ``insertions`` other words for each template word beyond the
+    third. With None, it may be spread over any length. A text takes about 100 bytes per word in its
+    task.
     """
-    vocabulary, templates = _compile(notices, min_coverage)
+    vocabulary, templates = _compile(notices, min_coverage, insertions)
     found = texts.map_texts(
         texts.documents(docs), lambda batch: [_scan(batch["text"], vocabulary, templates)], _NOTICES
     )

@@ -22,13 +22,22 @@ def _gnu(license: str, name: str, version: str) -> list[Notice]:
 
 
 def _creative_commons(code: str, name: str) -> list[Notice]:
-    sentence = f"This work is licensed under a Creative Commons {name} 4.0 International License."
-    return [
-        Notice(f"CC-{code}-4.0", sentence, f"Commons {name} 4"),
-        Notice(f"CC-{code}-4.0", f"Licensed under CC {code} 4.0", f"CC {code} 4"),
-    ]
+    notices = []
+    for version, reach in _CREATIVE_COMMONS_VERSIONS.items():
+        license = f"CC-{code}-{version}"
+        title = f"{name if version == '4.0' else name.replace('Derivatives', 'Derivs')} {version}"
+        sentence = f"This work is licensed under a Creative Commons {title} {reach} License."
+        notices.append(Notice(license, sentence, f"Commons {title}"))
+        notices.append(Notice(license, f"Licensed under {license}", license))
+    return notices
 
 
+_CREATIVE_COMMONS_VERSIONS = {
+    "2.0": "Generic",
+    "2.5": "Generic",
+    "3.0": "Unported",
+    "4.0": "International",
+}
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met: Redistributions of source code must "
@@ -38,7 +47,7 @@ _BSD = (
     "with the distribution."
 )
 
-COMMON_NOTICES = (
+_WORDED = (
     Notice(
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -92,5 +101,14 @@ COMMON_NOTICES = (
     *_creative_commons("BY-NC", "Attribution-NonCommercial"),
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+_TAGGED = tuple(
+    Notice(license, f"SPDX-License-Identifier: {license}", f"SPDX {license}")
+    for license in dict.fromkeys(notice.license for notice in _WORDED)
+)
+
+COMMON_NOTICES = (
+    *_WORDED,
+    *_TAGGED,
     Notice("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

@@ -2,10 +2,11 @@
 
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from convolytics.llm import queries
+from convolytics.llm import licenses, queries
 from convolytics.llm.licenses import align, longest_increasing, scan_licenses
 from convolytics.llm.notices import COMMON_NOTICES, Notice
 from tests.comparing import assert_same_rows, rows_of
@@ -75,3 +76,42 @@ def test_edited_scattered_repeated_and_odd_texts(spark):
 def test_a_notice_needs_its_key_words(spark):
     found = scan_licenses(corpus(spark, {1: "Released under the Zlib License"}))
     assert_same_rows(found, [(1, None, 0.0, [])])
+
+
+@given(st.permutations(range(9)), st.integers(0, 9))
+def test_on_distinct_words_the_alignment_is_a_longest_common_subsequence(text, length):
+    kept = [word for word in text if word < length]
+    runs = (run for size in range(len(kept) + 1) for run in combinations(kept, size))
+    longest = max(len(run) for run in runs if list(run) == sorted(run))
+    assert len(align(list(text), list(range(length)))) == longest
+
+
+def test_tags_and_older_versions_are_found_and_chance_words_are_not(spark):
+    texts = {
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "Photo licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported "
+        "License.": "CC-BY-NC-3.0",
+        "Knowing all her rights reserved a seat for her.": None,
+    }
+    found = scan_licenses(corpus(spark, dict(enumerate(texts))))
+    assert_same_rows(found.select("doc_id", "license"), enumerate(texts.values()))
+
+
+def test_insertions_can_be_unbounded_and_a_tie_goes_to_the_first_license(spark):
+    body = prose(1, 50)
+    docs = corpus(
+        spark, {1: (" x" * 400 + " ").join(body), 2: " ".join(body[:25]), 3: " ".join(body[25:])}
+    )
+    twins = [Notice(name, " ".join(body)) for name in "BA"]
+    found = scan_licenses(docs, twins, insertions=None).select("doc_id", "license", "coverage")
+    assert_same_rows(found, [(1, "A", 1.0), (2, None, 0.0), (3, None, 0.0)])
+    assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_each_notice_is_aligned_once(monkeypatch):
+    bsd, calls = next(notice for notice in COMMON_NOTICES if notice.license == "BSD-2-Clause"), []
+    monkeypatch.setattr(licenses, "align", lambda *sides: calls.append(1) or align(*sides))
+    column = pa.array([f"Copyright and the other {bsd.text} " * 300])
+    (found,) = licenses._scan(column, *licenses._compile(COMMON_NOTICES, 0.8, 1.0))
+    assert [notice[:2] for notice in found] == [(bsd.license, 1.0)] * 300 and len(calls) == 300
