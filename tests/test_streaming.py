@@ -4,15 +4,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from convolytics.plans.inputs import load_anchors, load_labels
-from convolytics.schemas import STAGE_KEY
+from convolytics.schemas import CHAT_LOG, STAGE_KEY
+from convolytics.sources import files
 from convolytics.sources.tables import load
-from convolytics.streaming import sessions
 from convolytics.streaming.log import CleanLogStream, HourlyRevenueStream
 from convolytics.streaming.replay import replay
 from convolytics.streaming.scoring import ClusterScoringStream
 from convolytics.streaming.sessions import InactivityAlertStream, SessionStream
 from tests.building import at, frame, message, stored
-from tests.comparing import assert_same_rows, physical_plan, rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -72,17 +72,39 @@ def test_replay_takes_several_batches_and_two_runs(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_batch_of_one_pair_scans_only_its_own_part(spark, tmp_path, deliver, monkeypatch):
-    job, scanned, look = SessionStream(spark, str(tmp_path / "job")), [], sessions.rows_of_pairs
-    deliver(job, *(message(i, f"fan{i}") for i in range(5_000)))
-
-    def noting(table, pairs):
-        scanned.append((table.count(), "EqualTo(part," in physical_plan(table)))
-        return look(table, pairs)
-
-    monkeypatch.setattr(sessions, "rows_of_pairs", noting)
-    assert deliver(job, message(9_999, "fan7", time=at(-99))).count() == 5_001
-    assert scanned[0][0] < 10 and scanned[0][1]
+@pytest.mark.parametrize("kind", [SessionStream, InactivityAlertStream])
+def test_a_batch_of_100_pairs_reads_little_of_a_large_state(spark, configure, tmp_path, kind):
+    # The file system counts only plain reads.
+    configure({"parquet.hadoop.vectored.io.enabled": "false"})
+
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counters.getBytesRead() for counters in statistics)
+
+    def send(first, last):
+        """One purchase per row, by 2,000 fans in turn, each three days after the fan's last."""
+        time = "TIMESTAMP_NTZ '2024-01-01' + (id + rand(1)) * INTERVAL 130 SECONDS"
+        values = "id", "string(id % 2000)", "'m'", time, "'hi'", "''", "1D", "true", "rand(2)"
+        spark.range(first, last).selectExpr(*values).toDF(*CHAT_LOG.names).write.parquet(outbox)
+        files.publish(spark, outbox, f"{inbox}/{first}")
+        query.processAllAvailable()
+
+    job, inbox, outbox = kind(spark, f"{tmp_path}/job"), f"{tmp_path}/inbox", f"{tmp_path}/outbox"
+    files.touch(spark, f"{inbox}/_OPEN")
+    query = job.watch(inbox)
+    try:
+        send(0, 400_000)
+        before = bytes_read()
+        send(400_000, 400_100)
+        batch_bytes = bytes_read() - before
+        (progress,) = (batch for batch in query.recentProgress if batch.numInputRows == 100)
+    finally:
+        query.stop()
+    assert all(state.customMetrics["rocksdbGetCount"] <= 200 for state in progress.stateOperators)
+    before = bytes_read()
+    job.table.read().write.save(format="noop", mode="overwrite")
+    assert batch_bytes < 0.2 * (bytes_read() - before)
+    assert job.table.read().count() == 400_100
 
 
 def test_scoring_keeps_every_label_and_quarantines_the_rest(spark, odd_dir, tmp_path):
