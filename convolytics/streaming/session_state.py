@@ -88,7 +88,7 @@ def session_changes(clean: DataFrame, gap: timedelta) -> DataFrame:
     rows = clean.select(*PAIR, time_slot("datetime", gap), *figures).toDF(*PAIR, "slot", *_FIGURES)
 
     def absorb(pair: tuple, arrivals: Iterable, state: GroupState) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame(_absorb(pair, arrivals, state, micros))
+        yield pd.DataFrame(_absorb(pair, arrivals, state, micros), dtype=object)
 
     pairs = rows.mapInArrow(_sum_slots, rows.schema).groupBy(*PAIR)
     changes = pairs.applyInPandasWithState(
