@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from convolytics.functions.times import SECOND, elapsed
 from convolytics.operators.cleaning import clean_timeline
-from convolytics.operators.joins import look_up
+from convolytics.operators.joins import look_up, spread_by
 from convolytics.operators.ordering import with_previous
 from convolytics.operators.sessions import SESSION_GAP
 from convolytics.sources.tables import write_parquet
@@ -113,8 +113,7 @@ def learn_session_gaps(log: DataFrame) -> DataFrame:
         .toDF("model_name", "is_long", "bin", "count", "centre", "variance")
     )
     layout = ", ".join(["model_name string", *(f"{name} double" for name in _FIT[1:])])
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    accounts = bins.repartition(cores, "model_name").groupBy("model_name")
+    accounts = spread_by(bins, "model_name").groupBy("model_name")
     fits = materialize(accounts.applyInPandas(_fit_account, layout))
 
     threshold = F.coalesce("threshold_seconds", F.lit(seconds))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convolytics.operators.joins import look_up
-from convolytics.sources.workspace import materialize
+from convolytics.sources.workspace import stored
 
 EDGES_PER_TASK = 500_000
 
@@ -47,7 +47,7 @@ def spanning_edges(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Da
 
 def connected_components(
     edges: DataFrame,
-    store: Callable[[DataFrame], DataFrame] = materialize,
+    store: Callable[[DataFrame], DataFrame] = stored,
     edges_per_task: int = EDGES_PER_TASK,
     level: int = 0,
 ) -> DataFrame:

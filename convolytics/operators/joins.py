@@ -9,8 +9,6 @@ from convolytics.sources.workspace import materialize
 MAX_BROADCAST_ROWS = 500_000
 TILE_ROWS = 1_000
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def is_small(table: DataFrame, weight: float = 1.0) -> bool:
     """Count a stored table against the broadcast limit. ``weight`` is 1 per 100 bytes of a row."""
@@ -46,6 +44,13 @@ def look_up(
     return rows.where(~is_crowded).join(table, keys, how).union(in_place)
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows whose work far outweighs their bytes, so that Spark merges no tasks."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, partitions), *keys)
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """An inner join in which a key may be frequent on both sides.
 
@@ -57,17 +62,15 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFra
     counts = [F.ceil(F.count_if(mine) / TILE_ROWS).alias(name) for name, mine in strips.items()]
     crowded = sides[0].union(sides[1]).groupBy(*keys).agg(*counts).where("_left > 1 OR _right > 1")
     crowded = materialize(crowded)
-    spark = left.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
     def dealt(side: DataFrame, own: str, opposite: str) -> DataFrame:
         sized = look_up(side, crowded, keys, "left").fillna(1, list(strips))
-        return (
+        tiled = (
             sized.where(F.col(opposite) > 0)
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
             .withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
-            .repartition(tasks, *keys, *strips)
         )
+        return spread_by(tiled, *keys, *strips)
 
-    tiled = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), [*keys, *strips])
-    return tiled.drop(*strips)
+    joined = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), [*keys, *strips])
+    return joined.drop(*strips)

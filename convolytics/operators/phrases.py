@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from convolytics.functions.text import words
 from convolytics.operators.joins import broadcast_if_small, look_up, row_weight
 from convolytics.operators.stages import with_clusters
-from convolytics.sources.tables import write_parquet
-from convolytics.sources.workspace import materialize, new_folder
+from convolytics.sources.workspace import materialize, stored
 
 MIN_STAGES = 5
 MIN_SHARE = 0.01
@@ -35,7 +34,7 @@ def _distinct_messages(log: DataFrame, labels: DataFrame) -> DataFrame:
     said = rows.where(F.col("cluster_id").isNotNull()).select("cluster_id.*", sides)
     said = said.withColumn("words", F.when(F.size("words") >= 2, F.col("words"))).distinct()
     numbered = said.withColumn("message", F.monotonically_increasing_id())
-    return write_parquet(numbered, new_folder(log.sparkSession, "messages"))
+    return stored(numbered)
 
 
 def _count_stages(starts: DataFrame, known: int, reach: int) -> DataFrame:
@@ -108,7 +107,7 @@ def frequent_phrases(
     starts, known, reach, found = messages.withColumn("at", positions), 1, 2, []
     while True:
         counted = _count_stages(starts, known, reach).join(sizes, "cluster_id")
-        found.append(materialize(counted.withColumns(figures).where(is_frequent)))
+        found.append(stored(counted.withColumns(figures).where(is_frequent)))
         growing = found[-1].where(F.col("is_varied") & (F.col("phrase_words") == reach))
         if growing.isEmpty():
             break
@@ -116,7 +115,7 @@ def frequent_phrases(
         phrase = F.array_join(F.slice("words", F.col("at"), reach), " ").alias("phrase")
         roomy = starts.where(F.col("at") + reach <= F.size("words")).select("message", "at", phrase)
         kept = look_up(roomy, growing, ["phrase"], "left_semi", row_weight(growing))
-        starts = messages.join(materialize(kept.drop("phrase")), "message")
+        starts = messages.join(stored(kept.drop("phrase")), "message")
         known, reach = reach, reach * min(reach, _GROWTH)
 
     unextended = _without_longer_equals(reduce(DataFrame.union, found), F.col("phrase"))

@@ -34,3 +34,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     shared_root(frame.sparkSession)
     # Fresh column ids let the result be joined to its own source under any session settings.
     return frame.toDF(*frame.columns).checkpoint()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage with a written table, as iterations should.
+
+    A checkpoint keeps its plan's size estimate, which every join multiplies. After some steps that
+    number has so many digits that planning takes longer than the work.
+    """
+    folder = new_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

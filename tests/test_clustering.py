@@ -13,6 +13,7 @@ from convolytics.errors import InputError
 from convolytics.learning import anchors, clustering, kmeans, layout, matrices
 from convolytics.learning.kmeans import KMeansModel, Problem, fit_kmeans
 from convolytics.learning.matrices import VectorBlocks, unit_rows
+from convolytics.learning.neighbour_graph import nearest_links
 from convolytics.learning.projection import Moments, project
 from convolytics.plans import vectors as plans
 from tests.brute_force import assert_good_clusters, best_inertia, distances, lloyd
@@ -208,7 +209,7 @@ def test_the_map_keeps_far_more_neighbours_than_principal_components(spark, requ
 
     centred = spaces["a"] - spaces["a"].mean(axis=0)
     linear = centred @ np.linalg.svd(centred, full_matrices=False)[2][:2].T
-    assert kept(np.array([row[3:] for row in rows])) > max(0.45, 2 * kept(linear))
+    assert kept(np.array([row[3:] for row in rows])) > max(0.47, 2 * kept(linear))
 
 
 @pytest.mark.parametrize("matrix", [PLANTED[:1], PLANTED[:2], PLANTED * 2])
@@ -217,7 +218,17 @@ def test_tiny_maps_are_finite(spark, matrix):
     assert len(places) == len(matrix) and np.isfinite(places).all()
 
 
-def test_copies_of_one_vector_are_parted_into_regions_too(spark):
+def test_copies_of_one_vector_share_one_place(spark):
     matrix = np.vstack([np.zeros((500, 3)), np.random.default_rng(0).normal(9, 1, (100, 3))])
     places = np.array(rows_of(layout.lay_out(vector_frame(spark, matrix), 3, 200).select("x", "y")))
     assert len(places) == len(matrix) and ((0 <= places) & (places <= 1)).all()
+    assert len(np.unique(places, axis=0)) == 101
+
+
+def test_neighbour_descent_finds_the_nearest_of_unstructured_vectors(spark):
+    matrix = np.random.default_rng(0).normal(size=(5_000, 16))
+    nodes = vector_frame(spark, matrix).selectExpr("bigint(substr(fan_id, 4)) AS node", "embedding")
+    found = set(rows_of(nearest_links(nodes, 16, 10)))
+    nearest = np.argsort(distances(matrix, matrix[:300]).T)[:, 1:11]
+    recall = np.mean([(node, other) in found for node, row in enumerate(nearest) for other in row])
+    assert len(found) == 50_000 and recall > 0.93
