@@ -231,4 +231,4 @@ def test_neighbour_descent_finds_the_nearest_of_unstructured_vectors(spark):
     found = set(rows_of(nearest_links(nodes, 16, 10)))
     nearest = np.argsort(distances(matrix, matrix[:300]).T)[:, 1:11]
     recall = np.mean([(node, other) in found for node, row in enumerate(nearest) for other in row])
-    assert len(found) == 50_000 and recall > 0.93
+    assert len(found) == 50_000 and recall > 0.95
