@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from convolytics.errors import InputError
 from convolytics.functions.evaluation import computed_once
-from convolytics.operators.joins import look_up
+from convolytics.operators.joins import look_up, row_weight
 from convolytics.sources.tables import small_table
 from convolytics.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
-MAX_TRIE_BYTES = 8 << 20
+# About 100,000 rules, whose trie takes some 100 MB in each Python worker.
+MAX_TRIE_BYTES = 2 << 20
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -118,10 +119,10 @@ def _match_in_trie(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return urls.withColumn("match", computed_once(match("host", "path")))
 
 
-def _match_by_joins(urls: DataFrame, rules: DataFrame, rule_weight: float) -> DataFrame:
+def _match_by_joins(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The trie's walk as joins: a URL asks each of its domains for the lengths of its rule paths,
     and then looks up its own path cut to each length."""
-    rules = rules.toDF("domain", "prefix", "verdict")
+    rules, rule_weight = rules.toDF("domain", "prefix", "verdict"), row_weight(rules)
     lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
     depths = F.sequence(F.lit(0), F.size(F.split("host", r"\.")))
     domains = F.transform(
@@ -129,21 +130,14 @@ def _match_by_joins(urls: DataFrame, rules: DataFrame, rule_weight: float) -> Da
     )
     asking = urls.select("host", "path").distinct().withColumn("domain", F.explode(domains))
     prefixes = F.transform("lengths", lambda length: F.left("path", length))
-    asking = look_up(asking, materialize(lengths), ["domain"], weight=rule_weight)
+    asking = look_up(asking, materialize(lengths), ["domain"], weight=4 * rule_weight)
     asking = materialize(asking.withColumn("prefix", F.explode(prefixes)).drop("lengths"))
 
     rule = F.concat("domain", "prefix")
     match = F.struct(F.length(rule), F.length("domain"), "verdict", rule).cast(_MATCH_DDL)
     fitting = look_up(asking, rules, ["domain", "prefix"], weight=rule_weight)
     best = materialize(fitting.groupBy("host", "path").agg(F.max(match).alias("match")))
-    return look_up(urls, best, ["host", "path"], "left", 2 * _measure(best)[1])
-
-
-def _measure(table: DataFrame) -> tuple[int, float]:
-    """The bytes of all hosts and paths, and the weight of a mean row in a broadcast."""
-    size = F.octet_length("host") + F.octet_length("path") + 1
-    total, mean = table.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.avg(size))).first()
-    return total, 1 + mean / 100
+    return look_up(urls, best, ["host", "path"], "left", row_weight(best))
 
 
 def filter_urls(
@@ -177,10 +171,7 @@ def filter_urls(
     urls = pages.select("page_id", _lower(host).alias("host"), path.alias("path"))
 
     rules = _distinct_rules(rules)
-    rule_bytes, rule_weight = _measure(rules)
-    if rule_bytes <= max_trie_bytes:
-        matched = _match_in_trie(urls, rules)
-    else:
-        matched = _match_by_joins(urls, rules, rule_weight)
+    (size,) = rules.agg(F.zeroifnull(F.sum(F.octet_length(F.concat("host", "path")) + 1))).first()
+    matched = (_match_in_trie if size <= max_trie_bytes else _match_by_joins)(urls, rules)
     verdict = F.coalesce("match.verdict", F.lit(default)).alias("verdict")
     return matched.select("page_id", "host", "path", "match.rule", verdict)
