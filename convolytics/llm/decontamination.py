@@ -159,6 +159,8 @@ def find_contamination(
     per document ``doc_id``, ``n_words``, ``hit_words`` (the positions, from 0, of the words inside
     any occurrence) and the sorted, distinct ``item_ids``, as strings. An item without an id hits
     words but is not listed. Rows with the same ``doc_id``, or without one, are reported together.
+    An empty table gives no rows, and an empty benchmark no hits. A text of any length is read whole
+    by one task, in memory proportional to it.
 
     Only pattern tables for about ``part_bytes`` of items are in memory at a time; a larger
     benchmark is searched in several scans, one after another.

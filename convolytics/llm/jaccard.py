@@ -285,7 +285,9 @@ def near_duplicate_classes(
     A document's set is its distinct runs of ``width`` words, split at ASCII white space with A-Z
     lower-cased, and told apart by 64-bit hashes. A shorter text is one shingle; a null or blank
     one has none and links with nothing. Two documents link when their Jaccard similarity reaches
-    the threshold. Rows without an id are left out, and rows with the same id count once.
+    the threshold. Rows without an id are left out, and rows with the same id count once. An empty
+    table gives no rows. A text of any length is read whole by one task, in memory proportional to
+    it.
     """
     with Scratch(docs.sparkSession) as scratch:
         join = _Join(docs, width, threshold, pack_shingles, scratch)

@@ -156,6 +156,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     Only the text is read. A prediction is ambiguous if its score leads the next by less than
     ``min_lead``; ties go to the language that sorts first. A text that is null or has no letter,
     and any text under a model that has learnt no language, is ``und`` and ambiguous, with score 0.
+    An empty table gives no rows. A text of any length is read whole by one task, in memory
+    proportional to it.
     """
     names = np.array([*model.languages, UNDETERMINED])
 

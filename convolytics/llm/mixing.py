@@ -41,6 +41,8 @@ def tokens_and_topics(docs: DataFrame, *others: Column | str, topics: int = 8) -
 
     Tokens are runs of letters and digits. For a corpus without topic labels, documents with the
     same *keyword*, their most frequent long word, share a topic; it is null without such a word.
+    Of equally frequent words, the one with the greatest hash is the keyword, whatever their order.
+    A text of any length is read whole by one task, in memory proportional to it.
     """
 
     def measure(batch: pa.RecordBatch) -> list:
@@ -195,7 +197,7 @@ def mix_to_targets(
     Returns every input row with those columns, its ``probability`` and whether it is ``selected``.
     The draw depends on seed and id alone, so repeated rows share their fate. A document without
     tokens has probability 0. Name the dimension with the most values last: the combinations of the
-    others must be few enough to broadcast, or the call stops.
+    others must be few enough to broadcast, or the call stops. An empty table gives no rows.
     """
     listed = [share for t in targets.values() if isinstance(t, Mapping) for share in t.values()]
     if not all(0 <= share < np.inf for share in [fraction, *listed]):

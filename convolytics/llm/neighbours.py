@@ -68,7 +68,8 @@ def build_index(
     """Index every usable ``(vec_id, embedding)``, as a table with a row per node that can be saved.
 
     Equal vectors in a shard are one node. Rows without an id take no part, nor do vectors that are
-    null, empty or zero or that hold null or non-finite components.
+    null, empty or zero or that hold null or non-finite components. An id with two different
+    vectors is indexed, and may be found, under both. An empty table gives an empty index.
     """
     shards = _dealt(_usable(vectors), shard_rows, "shard").groupBy("width", "shard")
     return materialize(shards.applyInArrow(lambda rows: _index_shard(rows, shape), _INDEX))

@@ -62,7 +62,8 @@ def score_quality(
     the quality reaches the threshold and the text is more likely clean than toxic.
 
     A null or blank text scores 0 and is not kept. Null hosts are one site, as are a host's null
-    paths. Repeated rows each count.
+    paths. Repeated rows each count, and an empty table gives no rows. A text of any length is read
+    whole by one task, in memory proportional to it.
     """
     site = [F.coalesce(part.cast("string"), F.lit("")) for part in (host, path)]
     keys = F.xxhash64(site[0]).alias("host"), F.xxhash64(*site).alias("path")

@@ -220,6 +220,8 @@ def remove_repeats(
     as byte offsets, the ``kept`` bytes, and ``text``: those bytes without any character that a cut
     went through. A null text counts as empty and stays null. Rows without an id are left out, and
     rows with the same id count once. ``crowded_anchor`` and ``block_bytes`` only shape the work.
+    An empty table gives no rows. A text of any length is read whole by one task, in memory
+    proportional to it.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")

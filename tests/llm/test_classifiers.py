@@ -47,6 +47,19 @@ def test_sites_tip_doubtful_texts_as_far_as_their_size_warrants(spark):
     assert spam.path_prior < tiny.path_prior < new.path_prior < good.path_prior
     assert new.path_prior == pytest.approx(0.5, abs=0.05)
 
+    scores = found.join(docs.select("doc_id", "source"), "doc_id").toPandas()
+    parts = scores.source.str.extract(r"(?:.*//)?([^/]*)(/\w+/)?").fillna("")
+    own = scores.text_score
+    expected = prior = own * 0 + (own.sum() + 1) / (len(own) + 2)
+    for column, site in ("host_prior", parts[0]), ("path_prior", parts[0] + parts[1]):
+        total, pages = (own.groupby(site).transform(how) for how in ("sum", "size"))
+        noise, once = pages * expected * (1 - expected), ~site.duplicated()
+        excess = ((total - pages * expected) ** 2 - noise)[once].sum()
+        strength = max((noise * (pages - 1))[once].sum() / excess - 1, 2)
+        prior = (total - own + prior * strength) / (pages - 1 + strength)
+        expected = (total + expected * strength) / (pages + strength)
+        np.testing.assert_allclose(scores[column], prior)
+
 
 def test_one_learnt_insult_condemns_a_long_text(spark):
     def text(seed, length, insults):
@@ -84,6 +97,25 @@ def test_decoding_corrects_a_wrong_bit(count):
         assert beliefs.argmax(axis=1).tolist() == list(range(count))
 
 
+def test_decoding_equals_a_plain_sum_of_weighted_losses():
+    random, codes = np.random.default_rng(0), language.codewords(5)
+    trust, margins = random.dirichlet(np.ones(15), 5), random.normal(0, 3, (40, 15))
+    losses = [
+        [sum(weights * np.log(1 + np.exp(-code * row))) for code, weights in zip(codes, trust)]
+        for row in margins
+    ]
+    beliefs = np.exp(-2 * np.array(losses))
+    expected = beliefs / beliefs.sum(axis=1, keepdims=True)
+    np.testing.assert_allclose(language.decode(margins, codes, trust), expected)
+
+
+def test_a_tie_is_ambiguous_and_goes_to_the_first_language(spark):
+    undecided = np.ones((2, 1)), np.zeros((1, 1 << 16)), np.zeros(1)
+    model = language.LanguageModel(["de", "en"], language.codewords(2), *undecided)
+    found = language.identify_languages(corpus(spark, {1: "word"}), model)
+    assert_same_rows(found, [(1, "de", 0.5, True)])
+
+
 def test_many_languages_mixtures_and_texts_without_letters(spark):
     alphabets = ["abc", "def", "ghi", "jkl", "mno", "αβγ", "жзи", "一二三"]
 

@@ -1,5 +1,7 @@
 """Raking to target shares, and the draw."""
 
+from itertools import permutations
+
 import numpy as np
 import pytest
 
@@ -99,3 +101,21 @@ def test_odd_rows_keep_their_place_and_copies_share_their_fate(spark):
     assert not found.query("n_tokens == 0").selected.any()
     assert len(found.query("doc_id == 50").drop_duplicates()) == 1
     assert found[~(found.doc_id < 50)].topic.nunique() == 1
+
+
+def test_probabilities_equal_those_of_plain_raking(spark):
+    tokens = np.random.default_rng(0).integers(50, 500, (2, 3, 4))
+    fitted = tokens.astype(float)
+    for axes in [(1, 2), (0, 2), (0, 1)] * 200:
+        goals = np.sqrt(tokens.sum(axes, keepdims=True))
+        fitted *= goals / goals.sum() * tokens.sum() / 4 / fitted.sum(axes, keepdims=True)
+    rows = [(n, *cell, int(size)) for n, (cell, size) in enumerate(np.ndenumerate(tokens))]
+    sized = small_table(spark, rows, "doc_id long, topic int, lang int, source int, n_tokens long")
+    found = mixing.mix_to_targets(sized, dict.fromkeys(["topic", "lang", "source"], 0.5), 0.25)
+    assert_same_rows(found.select("doc_id", "probability"), enumerate((fitted / tokens).ravel()))
+
+
+def test_tied_keywords_give_one_topic_in_any_order(spark):
+    texts = map(" ".join, permutations(["apples", "bananas", "cherries"]))
+    found = mixing.tokens_and_topics(corpus(spark, dict(enumerate(texts))), topics=1_000)
+    assert len(set(rows_of(found.select("topic")))) == 1

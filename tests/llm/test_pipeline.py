@@ -55,6 +55,14 @@ def test_texts_without_words_pass_the_middle_stages(spark, nothing, stage):
     assert sorted(rows_of(stage(spark, docs, nothing))) == sorted(rows_of(docs))
 
 
+def test_every_stage_takes_a_very_long_text_whole(spark, nothing):
+    texts = {doc_id: " ".join(prose(doc_id, 20_000)) for doc_id in range(8)}
+    for name, stage in corpus_pipeline.STAGES:
+        kept = dict(rows_of(stage(spark, corpus(spark, texts), nothing).select("doc_id", "text")))
+        assert kept and kept.items() <= texts.items()
+        assert kept == texts or name == "source_mixing"
+
+
 def test_the_sample_comes_out_clean(spark, sample_dir):
     result = corpus_pipeline.run(spark, sample_dir)
     assert result.dtypes == load(spark, sample_dir, "documents").dtypes
@@ -71,6 +79,11 @@ def test_the_sample_comes_out_clean(spark, sample_dir):
     "query",
     [
         corpus_pipeline.run,
+        queries.near_duplicate_classes,
+        queries.source_mixture,
+        queries.benchmark_contamination,
+        queries.repeated_passages,
+        queries.url_verdicts,
         queries.license_notices,
         queries.document_quality,
         queries.document_languages,
