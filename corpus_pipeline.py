@@ -32,7 +32,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and one row of a repeated id.
 
-    Documents without words resemble nothing and stay.
+    Near copies share at least 0.8 of their five-word shingles. Documents without words resemble
+    nothing and stay.
     """
     kept = _without(docs, near_duplicate_classes(docs).where("doc_id != component_id"))
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
@@ -54,13 +55,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a window of any item of the ``benchmark`` table."""
+    """Drop the documents that hold a window of any item of the ``benchmark`` table.
+
+    Null and blank texts stay. Rows with the same id stay or go together.
+    """
     found = find_contamination(docs, load(spark, sf_dir, "benchmark"))
     return _without(docs, found.where(F.size("hit_words") > 0))
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents drawn for the target mix of sources, languages and topics."""
+    """Keep the documents drawn for the target mix of sources, languages and topics.
+
+    A text without tokens, also a null one, is never drawn. Repeated rows stay or go together.
+    """
     return _without(docs, draw_mixture(docs).where(~F.col("selected")))
 
 
