@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convolytics.llm import arrays, shards, texts
-from convolytics.llm.components import connected_components
 from convolytics.llm.scratch import Scratch
+from convolytics.operators.components import connected_components
 from convolytics.operators.joins import broadcast_if_small, look_up
 from convolytics.sources.workspace import materialize
 
@@ -294,8 +294,8 @@ def near_duplicate_classes(
         if (links := join.crowd_links()) is None:
             links = join.links()
         else:
-            links = links.union(join.links(connected_components(links, scratch)))
-        labels = connected_components(links, scratch).toDF("representative", "component")
+            links = links.union(join.links(connected_components(links, scratch.store)))
+        labels = connected_components(links, scratch.store).toDF("representative", "component")
         classes = look_up(join.membership(), labels, ["representative"], "left")
         component = F.coalesce("component", "representative").alias("component_id")
         return materialize(classes.select("doc_id", "n_shingles", component))

@@ -10,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from convolytics.llm import arrays, texts
-from convolytics.llm.components import connected_components
 from convolytics.llm.scratch import Scratch
+from convolytics.operators.components import connected_components
 from convolytics.llm.shards import Shard
 from convolytics.sources.tables import small_table
 from tests.comparing import rows_of
@@ -67,6 +67,6 @@ def test_components_of_a_chain_a_star_and_loose_pairs(spark, edges_per_task):
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 300)), (60, 61), (61, 60)]
     with Scratch(spark) as scratch:
         edges = small_table(spark, links, "a long, b long")
-        found = rows_of(connected_components(edges, scratch, edges_per_task))
+        found = rows_of(connected_components(edges, scratch.store, edges_per_task))
     nodes = {node for link in links for node in link}
     assert sorted(found) == sorted(brute_force.components(nodes, links).items())
