@@ -1,8 +1,9 @@
 """Document classifiers for junk and for toxic text, learnt from labelled documents.
 
-Both are logistic regressions. Junk shows in the shape of a text: its symbols, capitals and
-repetition. Toxicity shows in *markers*: words and word stems that hardly occur anywhere else, of
-which a few condemn a text of any length.
+Both are logistic regressions. Junk shows in the shape of a text, its symbols, capitals and
+repetition, and in its wording: how much good and bad texts use its words and letter groups.
+Toxicity shows in *markers*: words and word stems that hardly occur anywhere else, of which a few
+condemn a text of any length.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,6 +21,9 @@ from convolytics.operators.joins import broadcast_if_small
 
 _SLOT_BITS = 26
 _STEM_BYTES = 5
+# Documents are counted for words, their openings and endings; as good or junk; per half and slot.
+_USAGE_BITS, _GRAM_BYTES = 16, 3
+_USAGE_SHAPE = 3, 2, 2, 1 << _USAGE_BITS
 # A marker's documents are toxic this often, and few terms are markers before any is seen.
 _MARKER_PRECISION, _MARKER_PRIOR = 0.97, 1e-4
 _CERTAIN = 10.0
@@ -52,6 +56,7 @@ class Classifier(NamedTuple):
     """Slopes and intercept of both regressions, and the share of junk among the labels."""
 
     markers: Markers
+    usage: np.ndarray
     junk: tuple[np.ndarray | float, float]
     toxic: tuple[np.ndarray | float, float]
     junk_share: float
@@ -85,6 +90,51 @@ def _shape_features(column: pa.Array) -> np.ndarray:
     return np.hstack([shares, np.sqrt(shares), lengths])
 
 
+def _word_grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each document's distinct words, then their first and their last bytes, as rows and slots."""
+    data, starts, lengths, counts = texts.split_words(column, texts.ALPHABETIC)
+    rows, short = arrays.owners(counts), np.minimum(lengths, _GRAM_BYTES)
+    for spans in (starts, lengths), (starts, short), (starts + lengths - short, short):
+        yield _per_document(rows, texts.span_hashes(data, *spans), _USAGE_BITS)
+
+
+def _half(column: pa.Array) -> np.ndarray:
+    """Which half of the counts each text belongs to. Copies belong to the same one."""
+    return (arrays.mix(texts.byte_lengths(column)) % 2).astype(np.int64)
+
+
+def _count_usage(sample: DataFrame) -> np.ndarray:
+    """In how many good and how many junk documents each word and letter group occurs."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        usage = np.zeros(_USAGE_SHAPE, np.int32)
+        for batch in texts.small_batches(batches):
+            table = 2 * batch["junk"].cast(pa.int64()).to_numpy() + _half(batch["text"])
+            for counts, (rows, slots) in zip(usage, _word_grams(batch["text"])):
+                np.add.at(counts.ravel(), table[rows] << _USAGE_BITS | slots, np.int32(1))
+        cells = np.flatnonzero(usage).astype(np.int32)
+        yield pa.record_batch([cells, usage.flat[cells]], ["cell", "times"])
+
+    judged = sample.where(F.col("junk").isNotNull()).select("text", "junk")
+    cells = judged.mapInArrow(count, "cell int, times int").groupBy("cell").sum("times").toArrow()
+    usage = np.zeros(_USAGE_SHAPE, np.float32)
+    usage.flat[cells[0].to_numpy()] = cells[1].to_numpy()
+    return usage
+
+
+def _junk_features(column: pa.Array, usage: np.ndarray) -> np.ndarray:
+    """A text's shape, how foreign its words and letter groups are to good texts, and how far they
+    lean to junk. It is held against the other half of the counts, so it never vouches for
+    itself."""
+    features, other = [_shape_features(column)], 1 - _half(column)
+    for counts, (rows, slots) in zip(usage, _word_grams(column)):
+        good, junk = np.log1p(counts[:, other[rows], slots])
+        commonest, size = np.log1p(counts[0].max()), np.bincount(rows, minlength=len(column)) + 4
+        for evidence in commonest - good, np.maximum(junk - good, 0):
+            features.append(np.bincount(rows, evidence, len(column)) / size)
+    return np.column_stack(features)
+
+
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each document's distinct words and stems, as pairs of row and slot."""
     words = texts.split_words(column, texts.ALPHABETIC)
@@ -162,29 +212,29 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_00
     with Scratch(docs.sparkSession) as scratch:
         chosen = scratch.store(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
         sample = scratch.store(docs.join(broadcast_if_small(chosen), "doc_id"))
-        markers = _find_markers(sample)
+        markers, usage = _find_markers(sample), _count_usage(sample)
 
         def measure(batch: pa.RecordBatch) -> list:
             part = {True: markers.per_toxic, False: markers.per_clean, None: 0.0}
             own_part = np.array([part[flag] for flag in batch["toxic"].to_pylist()])
             marks = _marker_features(batch["text"], markers, own_part)
-            return [list(_shape_features(batch["text"])), list(marks)]
+            return [list(_junk_features(batch["text"], usage)), list(marks)]
 
-        features = texts.map_texts(sample, measure, "shape array<double>, marks array<double>")
+        features = texts.map_texts(sample, measure, "wording array<double>, marks array<double>")
         table = features.toArrow().sort_by("doc_id")
     junk = table["junk"].drop_null().to_numpy()
     junk_share = (junk.sum() + 1) / (len(junk) + 2)
-    heads = _fit_head(table, "junk", "shape"), _fit_head(table, "toxic", "marks")
-    return Classifier(markers, *heads, float(junk_share))
+    heads = _fit_head(table, "junk", "wording"), _fit_head(table, "toxic", "marks")
+    return Classifier(markers, usage, *heads, float(junk_share))
 
 
 def weigh_documents(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """Replace ``text`` by ``junk_odds`` and ``toxic_odds``, both log odds. Null reads as empty."""
 
     def measure(batch: pa.RecordBatch) -> list:
-        shape = _shape_features(batch["text"])
+        wording = _junk_features(batch["text"], classifier.usage)
         marks = _marker_features(batch["text"], classifier.markers, np.zeros(len(batch)))
-        heads = zip((shape, marks), (classifier.junk, classifier.toxic))
+        heads = zip((wording, marks), (classifier.junk, classifier.toxic))
         return [(features * slopes).sum(axis=1) + bias for features, (slopes, bias) in heads]
 
     return texts.map_texts(docs, measure, "junk_odds double, toxic_odds double")

@@ -1,6 +1,7 @@
 """Quality and language on held-out documents. Junk and insults here are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -10,8 +11,17 @@ from convolytics.llm import language, quality, queries
 from convolytics.llm.evidence import fit_classifier
 from convolytics.llm.inputs import load
 from convolytics.sources.tables import small_table
+from tests.building import read_rows
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, corpus, fold, prose, table, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    corpus,
+    fold,
+    prose,
+    sample_texts,
+    table,
+    with_clashing_columns,
+)
 
 
 def test_quality_and_toxicity_are_right_on_held_out_labels(spark, sample_dir):
@@ -61,6 +71,20 @@ def test_sites_tip_doubtful_texts_as_far_as_their_size_warrants(spark):
         np.testing.assert_allclose(scores[column], prior)
 
 
+def test_gibberish_with_the_shape_of_prose_is_rejected_once_some_is_labelled(spark, sample_dir):
+    good = {row["doc_id"] for row in read_rows(sample_dir, "labels") if row["quality"]}
+    sound = [text for i, text in sample_texts(sample_dir).items() if i in good and len(text) > 500]
+
+    def scrambled(number):
+        letters = "".join(random.Random(number).sample(ascii_lowercase, 26))
+        return sound[number].translate(str.maketrans(ascii_lowercase, letters))
+
+    texts = {n: scrambled(n) if n % 2 else sound[n] for n in range(200)}
+    labels = table(spark, "labels", [(n, 1 - n % 2, 0) for n in range(100)])
+    found = queries.judge_quality(corpus(spark, texts), labels).where("doc_id >= 100")
+    assert sum(row.keep == (row.doc_id % 2 == 0) for row in found.collect()) >= 98
+
+
 def test_one_learnt_insult_condemns_a_long_text(spark):
     def text(seed, length, insults):
         return " ".join(prose(seed, length) + ["Grubwit!"] * insults)
