@@ -8,8 +8,12 @@ the surviving pairs are compared.
 A shingle that no other document has can match nothing, so it counts toward sizes and positions but
 is not kept. Near copies that differ only in such shingles therefore fall into one group.
 
-Candidate pairs are never rows. Groups that share prefix shingles gather around a *hub*, a hub's
-members are cut into bounded packs, and each *tile* of two packs is joined in one task.
+Candidate pairs are never rows, and no set moves before its group has a surviving partner. The
+groups listed under a prefix shingle are first screened by size, position and their members'
+bitmaps, which splits the list into *circles* of possible partners; pages that merely share stock
+paragraphs end up in none. A list too long for one task stays one circle. Groups that share circles
+gather around a *hub*, a hub's members are cut into bounded packs, and each *tile* of two packs is
+joined in one task.
 """
 
 import hashlib
@@ -20,19 +24,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convolytics.llm import arrays, shards, texts
+from convolytics.llm import arrays, bitmaps, shards, texts
 from convolytics.llm.scratch import Scratch
 from convolytics.operators.components import connected_components
-from convolytics.operators.joins import broadcast_if_small, look_up
+from convolytics.operators.joins import broadcast_if_small, join_in_tiles, look_up, spread_by
 from convolytics.sources.workspace import materialize
 
 PACK_SHINGLES = 400_000
 # Each member weighs this much besides its shingles, which bounds the number of members in a pack.
 _MEMBER_WEIGHT = 500
+# Bitmaps are so much smaller than sets that a task screens this many packs at once.
+_SCREENED_PACKS = 10
 _SETS = (
-    "doc_id long, n_shingles long, set_key binary, group_key binary, "
+    "doc_id long, n_shingles long, set_key binary, group_key binary, bitmap binary, "
     "prefix array<long>, suffix array<long>"
 )
+_CIRCLES = "group_key binary, circle long, hub long"
 _LINKS = "a long, b long, jaccard double"
 
 
@@ -74,11 +81,12 @@ def _ordered_sets(block: shards.Shard, docs: pa.Table, width: int, least: Fracti
     order = arrays.sort_order(rows[useful] << 32 | frequency[useful])
     hashes, origins = hashes[useful][order].view(np.int64), arrays.bounds_of(shared)[:-1]
     doc_ids = docs["doc_id"].to_numpy()
-    set_keys, group_keys = [None] * len(docs), [None] * len(docs)
+    set_keys, group_keys, parities = ([None] * len(docs) for _ in range(3))
     for row in np.flatnonzero(shared):
         own = hashes[origins[row] :][: shared[row]]
         set_keys[row] = _digest(own, sizes[row], doc_ids[row] if len(own) < sizes[row] else 0)
         group_keys[row] = _digest(own[: in_prefix[row]], sizes[row])
+        parities[row] = bitmaps.parity_bitmap(own, sizes[row])
 
     def lists(starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         return arrays.as_lists(hashes[arrays.ranges(starts, lengths)], lengths)
@@ -89,6 +97,7 @@ def _ordered_sets(block: shards.Shard, docs: pa.Table, width: int, least: Fracti
             "n_shingles": sizes,
             "set_key": pa.array(set_keys, pa.binary()),
             "group_key": pa.array(group_keys, pa.binary()),
+            "bitmap": pa.array(parities, pa.binary()),
             "prefix": lists(origins, in_prefix),
             "suffix": lists(origins + in_prefix, shared - in_prefix),
         }
@@ -100,6 +109,22 @@ def _reach(remaining, size, least: Fraction):
     return remaining * (least.numerator + least.denominator) / least.numerator - size
 
 
+def _screen(listed: pa.Table, least: Fraction) -> pa.Table:
+    """Split whole lists into circles, named after their members, and drop the sets left alone."""
+    listed = listed.sort_by([("shingle", "ascending"), ("n_shingles", "ascending")])
+    numbers = [listed[name].to_numpy() for name in ("shingle", "n_shingles", "shared", "reach")]
+    parities = listed["bitmap"].cast(pa.large_binary()).combine_chunks()
+    labels = bitmaps.circles(bitmaps.Candidates(*numbers, parities), least)
+
+    order = np.argsort(labels)
+    order = order[np.bincount(labels)[labels[order]] > 1]
+    kept, bounds = listed.take(order), arrays.run_bounds(labels[order])
+    names = arrays.reduce_lists(arrays.mix(~kept["doc_id"].to_numpy()).view(np.int64), bounds)
+    hubs = arrays.reduce_lists(kept["group_hash"].to_numpy(), bounds, np.minimum)
+    circle = arrays.owners(np.diff(bounds))
+    return pa.table({"group_key": kept["group_key"], "circle": names[circle], "hub": hubs[circle]})
+
+
 def _group_pairs(prefixes: pa.ChunkedArray, sizes: np.ndarray, shared: np.ndarray, least: Fraction):
     """For each group, the groups from itself on that pass the prefix, size and position filters."""
     shingles, lengths = arrays.from_lists(prefixes)
@@ -173,18 +198,20 @@ class _Join:
             blocks.join(counts, lambda block, some: _ordered_sets(block, some, width, least), _SETS)
         )
         self._sharing = self._sets.where(F.col("set_key").isNotNull())
-        equal_sets = self._sharing.groupBy("set_key", "group_key", "n_shingles")
+        equal_sets = self._sharing.groupBy("set_key", "group_key", "n_shingles", "bitmap")
         self._representatives = self._store(equal_sets.agg(F.min("doc_id").alias("doc_id")))
-        self._groups = self._store(self._place_groups())
+        self._groups = self._store(self._place_groups(self._store(self._live_postings())))
         weight = (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight")
-        placed = look_up(self._representatives, self._groups.drop("shingles"), ["group_key"])
+        placed = look_up(self._representatives, self._groups.drop("circles"), ["group_key"])
         self._members = self._store(placed.select("doc_id", "group_key", "hub", weight))
 
-    def _place_groups(self) -> DataFrame:
-        """Each group's hub, and the prefix shingles at which it may find a partner."""
+    def _live_postings(self) -> DataFrame:
+        """The prefix shingles at which each group may find a partner, with their lists' weight.
+
+        Of shingles that list the very same groups, as those of one passage do, the first suffices.
+        """
         least, size = self._least, F.col("n_shingles")
-        # A group with several different sets is its own partner.
-        sets = F.when(F.min("set_key") == F.max("set_key"), 1).otherwise(2).alias("sets")
+        sets = F.count_distinct("set_key").alias("sets")
         groups = self._sharing.groupBy("prefix", "n_shingles", "group_key").agg(sets)
         needed = F.ceil(size * least.numerator / least.denominator)
         shared = (F.size("prefix") + needed - 1).alias("shared")
@@ -194,14 +221,33 @@ class _Join:
         )
         lists = postings.groupBy("shingle").agg(
             F.sum("sets").alias("listed"),
+            F.sum(F.col("sets") * (size + _MEMBER_WEIGHT)).alias("weight"),
             F.min(size).alias("smallest"),
             F.max("reach").alias("farthest"),
             F.min(F.xxhash64("group_key")).alias("hub"),
+            F.bit_xor(F.xxhash64("group_key")).alias("roster"),
+        )
+        firsts = (
+            lists.where("listed > 1")
+            .groupBy("roster", "hub", "weight", "smallest")
+            .agg(F.expr("max_by(shingle, farthest) AS shingle"), F.max("farthest").alias("limit"))
         )
-        live = postings.join(lists.where("listed > 1"), "shingle")
-        live = live.where("reach >= smallest AND n_shingles <= farthest")
-        return live.groupBy("group_key").agg(
-            F.min("hub").alias("hub"), F.collect_list("shingle").alias("shingles")
+        live = postings.join(firsts, "shingle").where("reach >= smallest AND n_shingles <= limit")
+        return live.select("group_key", "shingle", "shared", "reach", "hub", "weight")
+
+    def _place_groups(self, postings: DataFrame) -> DataFrame:
+        """The hub and the circles of every group that has a partner, if only among its members."""
+        least, limit = self._least, _SCREENED_PACKS * self._pack
+        short, long = postings.where(f"weight <= {limit}"), postings.where(f"weight > {limit}")
+        (total,) = short.select("shingle", "weight").distinct().agg(F.sum("weight")).first()
+        batch = F.pmod(F.xxhash64("shingle"), F.lit(1 + (total or 0) // limit))
+        listed = look_up(self._representatives, short.drop("hub", "weight"), ["group_key"])
+        listed = listed.drop("set_key").withColumn("batch", batch)
+        listed = spread_by(listed, "batch").withColumn("group_hash", F.xxhash64("group_key"))
+        screened = listed.groupBy("batch").applyInArrow(lambda rows: _screen(rows, least), _CIRCLES)
+        circles = screened.union(long.select("group_key", "shingle", "hub"))
+        return circles.groupBy("group_key").agg(
+            F.min("hub").alias("hub"), F.collect_set("circle").alias("circles")
         )
 
     def _packs(self) -> Column:
@@ -251,16 +297,16 @@ class _Join:
         return self._verify(members.join(self._tiles(members), ["cell", "pack"]), every_link)
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """The packs of each tile: two packs meet if their cells share a live prefix shingle."""
+        """The packs of each tile: two packs meet if their cells share a circle."""
         groups = members.select("group_key", "cell", "packs", "settled").distinct()
         postings = groups.join(self._groups, "group_key")
-        postings = postings.select(F.explode("shingles"), "cell", "packs", "settled").distinct()
-        left = postings.toDF("shingle", "a", "in_a", "settled")
-        right = postings.drop("settled").toDF("shingle", "b", "in_b")
+        postings = postings.select(F.explode("circles"), "cell", "packs", "settled").distinct()
+        left = self._store(postings.toDF("circle", "a", "in_a", "settled"))
+        right = left.drop("settled").toDF("circle", "b", "in_b")
         tiles = (
-            left.join(right, "shingle")
+            join_in_tiles(left, right, ["circle"])
             .where("a < b OR (a = b AND NOT settled)")
-            .drop("shingle")
+            .drop("circle")
             .distinct()
             .withColumn("i", F.expr("explode(sequence(0L, in_a - 1))"))
             .withColumn("j", F.expr("explode(sequence(IF(a = b, i, 0L), in_b - 1))"))

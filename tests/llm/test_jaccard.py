@@ -1,8 +1,14 @@
 """The grouped prefix join against a comparison of all pairs."""
 
 import random
+from fractions import Fraction
+from itertools import combinations
 
-from convolytics.llm import jaccard, queries
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from convolytics.llm import arrays, bitmaps, jaccard, queries
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, sample_texts
@@ -27,7 +33,9 @@ def test_the_query_matches_all_pairs_on_the_sample(spark, sample_dir):
     assert_same_rows(queries.near_duplicate_classes(spark, sample_dir), expected)
 
 
-def test_classes_are_exact_when_crowds_are_cut_into_packs(spark):
+@pytest.mark.parametrize("screened_packs", [1, 10])
+def test_classes_are_exact_when_crowds_are_cut_into_packs(spark, monkeypatch, screened_packs):
+    monkeypatch.setattr(jaccard, "_SCREENED_PACKS", screened_packs)
     texts = hard_texts()
     docs = corpus(spark, texts, (None, "no id"), *list(texts.items())[20:25])
     found = jaccard.near_duplicate_classes(docs, pack_shingles=5_000)
@@ -52,3 +60,37 @@ def test_very_long_texts_are_compared_to_their_end(spark):
     texts = {1: " ".join(words), 2: edited(words, 0, 20), 3: " ".join(different_end)}
     found = jaccard.near_duplicate_classes(corpus(spark, texts))
     assert_same_rows(found, [(1, 59_996, 1), (2, 59_996, 1), (3, 59_996, 3)])
+
+
+def test_of_templated_pages_only_those_with_a_near_copy_are_shipped(spark, monkeypatch):
+    draw, stock = random.Random(0), [prose(seed, 40) for seed in range(300)]
+    pages = [sum(draw.sample(stock, 8), []) for _ in range(8_000)]
+    copies = {len(pages) + i: edited(pages[i], i, 2) for i in range(500)}
+    seated, verify = [], jaccard._Join._verify
+
+    def counting(join, seats, *options):
+        seated.append(seats.count())
+        return verify(join, seats, *options)
+
+    monkeypatch.setattr(jaccard._Join, "_verify", counting)
+    docs = corpus(spark, dict(enumerate(map(" ".join, pages))) | copies)
+    found = jaccard.near_duplicate_classes(docs, 4, 0.85).select("doc_id", "component_id")
+    assert_same_rows(found, [(i, i % len(pages)) for i in range(len(pages) + len(copies))])
+    assert sum(seated) == 2 * len(copies)
+
+
+@pytest.mark.parametrize("least", [Fraction(1, 3), Fraction(4, 5), Fraction(1)])
+def test_bitmaps_of_any_widths_never_part_similar_sets_nor_join_lists(least):
+    draw = random.Random(1)
+    rows = sorted((draw.randrange(3), draw.randint(1, 300), draw.randrange(40)) for _ in range(400))
+    sets = [range(start, start + size) for _, size, start in rows]
+    lists, sizes, _ = np.transpose(rows)
+    hashed = [arrays.mix(np.array(elements)).view(np.int64) for elements in sets]
+    parities = pa.array(map(bitmaps.parity_bitmap, hashed, sizes), pa.large_binary())
+    reach = sizes * least.denominator / least.numerator
+    labels = bitmaps.circles(bitmaps.Candidates(lists, sizes, sizes, reach, parities), least)
+    for (i, a), (j, b) in combinations(enumerate(map(set, sets)), 2):
+        if lists[i] != lists[j]:
+            assert labels[i] != labels[j]
+        elif len(a & b) >= least * len(a | b):
+            assert labels[i] == labels[j]
