@@ -1,15 +1,24 @@
 """Approximate nearest neighbours by cosine, with one pruned proximity graph per shard."""
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convolytics.llm import arrays
 from convolytics.llm.graphs import BATCH, GraphShape, beam_search, build_graph
-from convolytics.operators.joins import broadcast_if_small
+from convolytics.operators.joins import look_up, spread_by
 from convolytics.sources.workspace import materialize
 
+# The vectors and edges of one shard. Building its graph takes about four times as much memory.
+SHARD_BYTES = 128 << 20
+
+# A small table is cut finer than memory demands, so that its graphs are built side by side.
+_SMALL_SHARD_ROWS, _SMALL_SHARDS = 10_000, 64
 _INDEX = (
     "width int, shard long, node int, vec_ids array<long>, embedding array<double>, "
     "edges array<int>, is_entry boolean"
@@ -27,11 +36,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(finite & nonzero).dropna().withColumn("width", F.size("embedding"))
 
 
-def _dealt(vectors: DataFrame, rows_each: int, name: str) -> DataFrame:
-    """Deal each width's vectors by id into parts of about ``rows_each``; copies spread out too."""
-    parts = vectors.groupBy("width").agg(F.ceil(F.count("*") / rows_each).alias("parts"))
-    joined = vectors.join(broadcast_if_small(materialize(parts)), "width")
-    return joined.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.col("parts"))).drop("parts")
+def _sharded(vectors: DataFrame, rows_each: Column) -> DataFrame:
+    """Deal each width's vectors by id into shards of up to ``rows_each``; copies spread out too."""
+    fine = F.least(F.ceil(F.count("*") / _SMALL_SHARD_ROWS), F.lit(_SMALL_SHARDS))
+    shards = F.greatest(F.ceil(F.count("*") / rows_each), fine).alias("shards")
+    sized = look_up(vectors, materialize(vectors.groupBy("width").agg(shards)), ["width"])
+    return sized.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.col("shards"))).drop("shards")
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -63,15 +73,19 @@ def _index_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
 
 
 def build_index(
-    vectors: DataFrame, shape: GraphShape = GraphShape(), shard_rows: int = 10_000
+    vectors: DataFrame, shape: GraphShape = GraphShape(), shard_rows: int | None = None
 ) -> DataFrame:
     """Index every usable ``(vec_id, embedding)``, as a table with a row per node that can be saved.
 
     Equal vectors in a shard are one node. Rows without an id take no part, nor do vectors that are
     null, empty or zero or that hold null or non-finite components. An id with two different
     vectors is indexed, and may be found, under both. An empty table gives an empty index.
+
+    Every query visits every shard, so shards grow to ``SHARD_BYTES``, or any ``shard_rows`` given.
     """
-    shards = _dealt(_usable(vectors), shard_rows, "shard").groupBy("width", "shard")
+    row_bytes = 8 * (F.col("width") + 2 * shape.degree)
+    dealt = _sharded(_usable(vectors), F.lit(shard_rows) if shard_rows else SHARD_BYTES / row_bytes)
+    shards = spread_by(dealt, "width", "shard").groupBy("width", "shard")
     return materialize(shards.applyInArrow(lambda rows: _index_shard(rows, shape), _INDEX))
 
 
@@ -124,18 +138,40 @@ class _Searcher:
         return [query_ids[query[order]], vec_ids[order], scores[order]]
 
 
-def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int, recall: float) -> pa.Table:
-    found, reached = [[np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]], 1.0
-    if len(nodes) and len(queries):
-        searcher = _Searcher(nodes, k)
-        queries = queries.take(arrays.distinct(arrays.mix(queries["vec_id"].to_numpy()))[0])
-        ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
-        width, reached = searcher.calibrate(vectors[:_PROBES], max(beam, k + 1), recall)
-        for some in arrays.even_slices(np.ones(len(ids), int), BATCH):
-            found.append(searcher.nearest(ids[some], vectors[some], width))
+def _sections(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, Iterator[pa.Table]]]:
+    """Cut a sorted stream into each shard's nodes and then its queries, across Arrow batches."""
+
+    def pieces() -> Iterator[tuple[list, pa.Table]]:
+        for rows in map(pa.table, batches):
+            keys = [rows[name].to_numpy() for name in ("width", "shard", "is_query")]
+            bounds = arrays.run_bounds(*keys).tolist()
+            for start, end in zip(bounds, bounds[1:]):
+                yield [key[start] for key in keys], rows[start:end]
+
+    for (*_, is_query), section in groupby(pieces(), itemgetter(0)):
+        yield is_query, map(itemgetter(1), section)
+
+
+def _search_block(searcher: _Searcher, block: pa.Table, beam: int, recall: float) -> pa.RecordBatch:
+    ids, vectors = block["vec_id"].to_numpy(), _matrix(block["embedding"])
+    width, reached = searcher.calibrate(vectors[:_PROBES], beam, recall)
+    slices = arrays.even_slices(np.ones(len(ids), int), BATCH)
+    found = [searcher.nearest(ids[some], vectors[some], width) for some in slices]
     columns = [np.concatenate(column) for column in zip(*found)]
     names = ["query_id", "vec_id", "score", "shard_recall"]
-    return pa.table([*columns, np.full(len(columns[0]), reached)], names)
+    return pa.record_batch([*columns, np.full(len(columns[0]), reached)], names)
+
+
+def _in_blocks(pieces: Iterable[pa.Table], size: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``size``, wherever the pieces were cut; the last may be short."""
+    held = None
+    for piece in pieces:
+        held = piece if held is None else pa.concat_tables([held, piece])
+        while len(held) > size:
+            yield held[:size]
+            held = held[size:]
+    if held is not None:
+        yield held
 
 
 def search_index(
@@ -148,19 +184,28 @@ def search_index(
 ) -> DataFrame:
     """Each usable query's ``k`` nearest rows found, other than the row with its own ``vec_id``.
 
-    Every block of queries searches every shard of the same width. The beam widens until it reaches
-    ``recall`` on some of the block's queries, which are also answered by brute force. Returns
-    ``query_id``, ``rank`` from 1, ``vec_id``, the exact cosine as ``score``, and the
-    ``shard_recall`` measured where the row was found. Ties go to the smaller id.
+    The index is shuffled once. A task loads a shard's graph, and the queries of its width stream
+    past it in blocks. The beam widens until it reaches ``recall`` on some of a block's queries,
+    which are also answered by brute force. Returns ``query_id``, ``rank`` from 1, ``vec_id``, the
+    exact cosine as ``score``, and the ``shard_recall`` measured where the row was found. Ties go to
+    the smaller id. An id with several vectors of one width asks with the least of them.
     """
-    queries = materialize(_dealt(_usable(queries), block_rows, "block"))
-    blocks = materialize(queries.select("width", "block").distinct())
-    shards = materialize(index.select("width", "shard").distinct())
-    tile = ["width", "shard", "block"]
-    nodes = index.join(broadcast_if_small(blocks), "width").groupBy(*tile)
-    asked = queries.join(broadcast_if_small(shards), "width").groupBy(*tile)
-    found = nodes.cogroup(asked).applyInArrow(
-        lambda left, right: _search_shard(left, right, k, beam, recall), _FOUND
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for is_query, pieces in _sections(batches):
+            if not is_query:
+                searcher = _Searcher(pa.concat_tables(pieces), k)
+                continue
+            for block in _in_blocks(pieces, block_rows):
+                yield _search_block(searcher, block, max(beam, k + 1), recall)
+
+    queries = _usable(queries).groupBy("width", "vec_id").agg(F.min("embedding").alias("embedding"))
+    asked = look_up(queries, materialize(index.select("width", "shard").distinct()), ["width"])
+    rows = index.unionByName(asked, allowMissingColumns=True)
+    found = (
+        spread_by(rows.withColumn("is_query", F.isnull("node")), "width", "shard")
+        .sortWithinPartitions("width", "shard", "is_query", F.xxhash64("vec_id"))
+        .mapInArrow(search, _FOUND)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "shard_recall")

@@ -57,3 +57,30 @@ def test_ties_few_candidates_and_unusable_vectors(spark):
     asked = vectors.where("vec_id = 0 OR vec_id >= 10")
     found = neighbours.search_index(neighbours.build_index(vectors), asked).drop("shard_recall")
     assert_same_rows(found, [(0, 1, 9, 1.0), (0, 2, 3, 0.0), (0, 3, 7, 0.0)])
+
+
+def test_blocks_of_queries_stream_past_one_copy_of_the_index(spark, configure):
+    matrix = np.random.default_rng(1).normal(size=(600, 8))
+    vectors = table(spark, "embeddings", enumerate(matrix.tolist()))
+    index = neighbours.build_index(vectors, shard_rows=100)
+    expected = rows_of(neighbours.search_index(index, vectors, block_rows=50))
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    found = neighbours.search_index(index, vectors, block_rows=50)
+    assert recall_of(found, matrix, range(600)) >= 0.99
+    assert_same_rows(found, expected)
+
+
+def test_shards_hold_fewer_vectors_the_wider_they_are(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_BYTES", 100 * 8 * (4 + 64))
+    draw = np.random.default_rng(2)
+    rows = [(i, draw.normal(size=4 if i % 2 else 208).tolist()) for i in range(400)]
+    shards = neighbours.build_index(table(spark, "embeddings", rows)).select("width", "shard")
+    assert_same_rows(shards.distinct().groupBy("width").count(), [(4, 2), (208, 8)])
+
+
+def test_an_id_with_two_vectors_is_found_under_both_and_asks_with_the_least(spark):
+    vectors = table(spark, "embeddings", [(1, [0.0, 1.0]), (1, [1.0, 0.0]), (2, [3.0, 4.0])])
+    found = neighbours.search_index(neighbours.build_index(vectors), vectors).drop("shard_recall")
+    assert_same_rows(found, [(1, 1, 2, 0.8), (2, 1, 1, 0.8), (2, 2, 1, 0.6)])
+    assert neighbours.search_index(neighbours.build_index(vectors.limit(0)), vectors).isEmpty()
