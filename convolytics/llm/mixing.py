@@ -12,21 +12,21 @@ sums per *stratum*, a combination of the other dimensions, come back from a swee
 
 import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from convolytics.errors import InputError
-from convolytics.llm import arrays, texts
+from convolytics.llm import arrays
 from convolytics.llm.scratch import Scratch
 from convolytics.operators.joins import MAX_BROADCAST_ROWS, look_up
 from convolytics.sources.tables import small_table
 from convolytics.sources.workspace import materialize
 
-_KEYWORD_BYTES = 6
 _MAX_SWEEPS, _TOLERANCE = 500, 1e-9
 _NOTICEABLE = 1e-3
 # Raking has stalled if so many sweeps leave more than this share of the gap.
@@ -36,26 +36,18 @@ _CELLS = "_stratum int, tokens long, probability double"
 _TICKETS = 1 << 53
 
 
-def tokens_and_topics(docs: DataFrame, *others: Column | str, topics: int = 8) -> DataFrame:
-    """Per row ``doc_id``, the other columns, ``n_tokens`` and a ``topic``.
+class Within(NamedTuple):
+    """A target that applies an exponent to the shares inside each value of another dimension.
 
-    Tokens are runs of letters and digits. For a corpus without topic labels, documents with the
-    same *keyword*, their most frequent long word, share a topic; it is null without such a word.
-    Of equally frequent words, the one with the greatest hash is the keyword, whatever their order.
-    A text of any length is read whole by one task, in memory proportional to it.
+    It suits nested dimensions. Where each topic belongs to one language, an exponent over all
+    topics would also fix the languages' shares, and so contradict their own target.
     """
 
-    def measure(batch: pa.RecordBatch) -> list:
-        words = texts.split_words(batch["text"], texts.ALPHANUMERIC)
-        long = np.flatnonzero(words.lengths >= _KEYWORD_BYTES)
-        hashes = texts.span_hashes(words.data, words.starts[long], words.lengths[long])
-        keys = arrays.owners(words.counts)[long] << 32 | hashes.astype(np.uint32)
-        keys, times = np.unique(keys, return_counts=True)
-        bounds = np.searchsorted(keys >> 32, np.arange(len(batch) + 1))
-        best = arrays.reduce_lists(times << 32 | keys.astype(np.uint32), bounds, np.maximum)
-        return [words.counts, pa.array(best.astype(np.uint32) % topics, pa.int32(), best == 0)]
+    dimension: str
+    exponent: float
 
-    return texts.map_texts(texts.documents(docs, *others), measure, "n_tokens long, topic int")
+
+Target = Mapping | float | Within
 
 
 def _scale_to_goals(
@@ -103,21 +95,48 @@ def rake(
     return weights
 
 
+def _coded(column: pa.Array) -> tuple[np.ndarray, list]:
+    coded = column.dictionary_encode(null_encoding="encode")
+    return coded.indices.to_numpy(), coded.dictionary.to_pylist()
+
+
 def _margin(
     column: pa.Array, tokens: np.ndarray, target: Mapping | float, budget: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The strata's values in one dimension and the values' goals, none beyond its supply."""
-    coded = column.dictionary_encode(null_encoding="encode")
-    values = coded.indices.to_numpy()
+    values, names = _coded(column)
     supply = np.bincount(values, tokens)
     if isinstance(target, Mapping):
-        shares = np.array([target.get(value, 0) for value in coded.dictionary.to_pylist()], float)
+        shares = np.array([target.get(name, 0) for name in names], float)
     else:
         shares = supply**target
     one_owner = np.zeros(len(supply), int), np.array([budget])
     return values, supply * _scale_to_goals(supply, shares / supply, *one_owner)
 
 
+def _nested_margin(
+    column: pa.Array, tokens: np.ndarray, exponent: float, outer: tuple[np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The margin that results when each goal of an ``outer`` one is divided by the exponent."""
+    values, (outer_values, outer_goals) = _coded(column)[0], outer
+    (owners, inner), parts = np.unique([outer_values, values], axis=1, return_inverse=True)
+    supply = np.bincount(parts.ravel(), tokens)
+    goals = supply * _scale_to_goals(supply, supply ** (exponent - 1), owners, outer_goals)
+    return values, np.bincount(inner, goals)
+
+
+def _margins(strata: pa.Table, targets: Mapping[str, Target], budget: float) -> list:
+    tokens, names = strata["tokens"].to_numpy(), strata["_names"].combine_chunks()
+
+    def margin(name: str) -> tuple[np.ndarray, np.ndarray]:
+        column, target = names.field(name), targets[name]
+        if isinstance(target, Within):
+            return _nested_margin(column, tokens, target.exponent, margin(target.dimension))
+        return _margin(column, tokens, target, budget)
+
+    return [margin(name) for name in targets]
+
+
 def _with_shares(values: DataFrame, target: Mapping | float) -> DataFrame:
     if not isinstance(target, Mapping):
         return values.withColumn("share", F.pow("supply", F.lit(float(target))))
@@ -160,8 +179,7 @@ def _calibrate(
 ) -> DataFrame:
     """The raked ``probability`` of every ``_value`` and ``_stratum`` that has tokens."""
     *others, last = targets
-    tokens, names = strata["tokens"].to_numpy(), strata["_names"].combine_chunks()
-    budget = float(fraction * tokens.sum())
+    budget = float(fraction * strata["tokens"].to_numpy().sum())
     cells = rows.groupBy("_value", "_stratum").agg(F.sum("n_tokens").alias("tokens"))
     listed = F.sort_array(F.collect_list(F.struct("_stratum", "tokens")))
     values = cells.where("tokens > 0").groupBy("_value").agg(
@@ -180,19 +198,20 @@ def _calibrate(
 
     weights = np.ones(len(strata))
     if others and len(strata):
-        weights = rake(draw, [_margin(names.field(n), tokens, targets[n], budget) for n in others])
+        weights = rake(draw, _margins(strata, {name: targets[name] for name in others}, budget))
     return scratch.store(_scaled_cells(values, weights).drop("tokens"))
 
 
 def mix_to_targets(
-    sized: DataFrame, targets: Mapping[str, Mapping | float], fraction: float = 0.5, seed: int = 0
+    sized: DataFrame, targets: Mapping[str, Target], fraction: float = 0.5, seed: int = 0
 ) -> DataFrame:
     """Draw about ``fraction`` of the tokens, with the target shares in each dimension.
 
     ``sized`` has ``doc_id``, ``n_tokens`` and a column per dimension. A dimension's target maps its
     values to relative shares, where unlisted values get none, or is an exponent for their present
     shares: 1 keeps them and 0 makes them equal. Null is a value like any other. No document is
-    drawn twice, so a share that its value cannot supply is lowered in favour of the others.
+    drawn twice, so a share that its value cannot supply is lowered in favour of the others. A
+    target ``Within`` another dimension needs a plain target there, and neither may be the last.
 
     Returns every input row with those columns, its ``probability`` and whether it is ``selected``.
     The draw depends on seed and id alone, so repeated rows share their fate. A document without
@@ -203,6 +222,9 @@ def mix_to_targets(
     if not all(0 <= share < np.inf for share in [fraction, *listed]):
         raise ValueError("The fraction and the target shares must be finite and not negative")
     (*others, last), spark = targets, sized.sparkSession
+    nested = {name: t.dimension for name, t in targets.items() if isinstance(t, Within)}
+    if last in nested or not set(nested.values()) <= set(others) - set(nested):
+        raise ValueError("A nested target must lie within a plain one, and neither may be the last")
     size = F.coalesce(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens")
     # Structs are equal where their fields are both null; the constant keeps one from being empty.
     names = F.struct(F.lit(0).alias("_all"), *others).alias("_names")

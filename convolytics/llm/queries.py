@@ -14,13 +14,15 @@ from convolytics.llm import (
     perplexity,
     quality,
     repeats,
+    topics,
     urls,
 )
 from convolytics.llm.evidence import fit_classifier
 from convolytics.llm.inputs import load
 
-# Exponents for the present token shares: sources are evened out most, topics least.
-TARGET_MIX = {"topic": 0.8, "lang": 0.7, "source": 0.5}
+# Exponents for the present token shares: sources are evened out most, topics least. Topics
+# learnt from words seldom span languages, so they are evened out within each language.
+TARGET_MIX = {"topic": mixing.Within("lang", 0.8), "lang": 0.7, "source": 0.5}
 # The sites and sections that a crawl may and may not draw on.
 ALLOWED_URLS = ["org/", "com/fr/"]
 BLOCKED_URLS = ["example.org/es/", "example.org/en/1", "com/de/"]
@@ -39,7 +41,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def draw_mixture(docs: DataFrame) -> DataFrame:
     """Draw half of the tokens with the shares of ``TARGET_MIX``."""
-    return mixing.mix_to_targets(mixing.tokens_and_topics(docs, "source", "lang"), TARGET_MIX)
+    return mixing.mix_to_targets(topics.tokens_and_topics(docs, "source", "lang"), TARGET_MIX)
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Raking to target shares, and the draw."""
 
-from itertools import permutations
-
 import numpy as np
 import pytest
 
@@ -20,6 +18,16 @@ def expected_shares(found, dimension):
     return drawn / drawn.sum()
 
 
+def target_shares(found, targets, dimension):
+    target = targets[dimension]
+    if not isinstance(target, mixing.Within):
+        wanted = found.groupby(dimension, dropna=False).n_tokens.sum() ** target
+        return wanted / wanted.sum()
+    cells = found.groupby([dimension, target.dimension], dropna=False).n_tokens.sum()
+    wanted = cells.unstack(fill_value=0) ** target.exponent
+    return (wanted / wanted.sum() @ target_shares(found, targets, target.dimension)).sort_index()
+
+
 def test_raking_meets_both_margins_and_keeps_the_odds_ratio(spark):
     rows = [(0, "a", "de", 80), (1, "a", "en", 20), (2, "b", "de", 30), (3, "b", "en", 70)]
     targets = {"source": {"a": 30, "b": 20}, "lang": {"de": 25, "en": 25}}
@@ -67,10 +75,9 @@ def test_the_query_hits_all_three_margins_with_half_the_tokens(spark, sample_dir
     sizes = {i: len(brute_force.words(text, brute_force.ALPHANUMERIC)) for i, text in texts.items()}
     assert dict(zip(found.doc_id, found.n_tokens)) == sizes
     assert (found.n_tokens * found.probability).sum() == pytest.approx(found.n_tokens.sum() / 2)
-    for dimension, exponent in queries.TARGET_MIX.items():
-        wanted = found.groupby(dimension, dropna=False).n_tokens.sum() ** exponent
-        shares = expected_shares(found, dimension)
-        np.testing.assert_allclose(shares, wanted / wanted.sum(), atol=1e-3)
+    for dimension in queries.TARGET_MIX:
+        wanted = target_shares(found, queries.TARGET_MIX, dimension)
+        np.testing.assert_allclose(expected_shares(found, dimension), wanted, atol=1e-3)
 
 
 def test_the_draw_follows_explicit_targets_under_any_partitioning(spark):
@@ -115,7 +122,15 @@ def test_probabilities_equal_those_of_plain_raking(spark):
     assert_same_rows(found.select("doc_id", "probability"), enumerate((fitted / tokens).ravel()))
 
 
-def test_tied_keywords_give_one_topic_in_any_order(spark):
-    texts = map(" ".join, permutations(["apples", "bananas", "cherries"]))
-    found = mixing.tokens_and_topics(corpus(spark, dict(enumerate(texts))), topics=1_000)
-    assert len(set(rows_of(found.select("topic")))) == 1
+def test_a_nested_target_divides_each_outer_share(spark):
+    rows = [(0, "a", "de", "web", 900), (1, "b", "en", "web", 800), (2, None, "en", "web", 300)]
+    ddl = "doc_id long, topic string, lang string, source string, n_tokens long"
+    targets = {"topic": mixing.Within("lang", 0.0), "lang": 0.0, "source": 1.0}
+    found = mixing.mix_to_targets(small_table(spark, rows, ddl), targets, 0.3)
+    assert_same_rows(found.select("doc_id", "probability"), [(0, 1 / 3), (1, 3 / 16), (2, 1 / 2)])
+
+
+def test_a_target_within_the_last_dimension_is_refused(spark):
+    targets = {"lang": mixing.Within("source", 0.5), "source": 1.0}
+    with pytest.raises(ValueError, match="nested target"):
+        mixing.mix_to_targets(small_table(spark, [], SIZED), targets)
