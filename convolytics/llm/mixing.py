@@ -32,6 +32,8 @@ _NOTICEABLE = 1e-3
 # Raking has stalled if so many sweeps leave more than this share of the gap.
 _PATIENCE, _STALLED = 10, 0.9
 _LARGEST_STEP = 4
+# Nested dimensions settle slowly, so the strata are raked this often between two sweeps.
+_LOCAL_ROUNDS = 2_000
 _CELLS = "_stratum int, tokens long, probability double"
 _TICKETS = 1 << 53
 
@@ -65,6 +67,25 @@ def _scale_to_goals(
         whole |= probabilities > 1
 
 
+def _steps(
+    partly: np.ndarray, wholly: np.ndarray, margins: Sequence[tuple[np.ndarray, np.ndarray]]
+) -> np.ndarray:
+    """The factors for the strata's weights that would meet all goals but the last dimension's."""
+    total, bound = np.ones(len(partly)), _LARGEST_STEP ** len(margins)
+    for _ in range(_LOCAL_ROUNDS):
+        earlier = total
+        for values, goals in margins:
+            missing = goals - np.bincount(values, wholly)
+            offered = np.bincount(values, partly * total)
+            steps = np.divide(missing, offered, np.where(missing < 0, 0.0, 1.0), where=offered > 0)
+            total = total * steps.clip(1 / _LARGEST_STEP, _LARGEST_STEP)[values]
+        if total.max() >= bound or total.min() <= 1 / bound:
+            return total.clip(1 / bound, bound)
+        if np.abs(total - earlier).max() < _TOLERANCE:
+            break
+    return total
+
+
 def rake(
     draw: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
     margins: Sequence[tuple[np.ndarray, np.ndarray]],
@@ -84,11 +105,7 @@ def rake(
         has_stalled = len(gaps) > _PATIENCE and gaps[-1] > _STALLED * gaps[-1 - _PATIENCE]
         if gaps[-1] < _TOLERANCE or has_stalled:
             break
-        for values, goals in margins:
-            missing, offered = goals - np.bincount(values, wholly), np.bincount(values, partly)
-            steps = np.divide(missing, offered, np.where(missing < 0, 0.0, 1.0), where=offered > 0)
-            steps = steps.clip(1 / _LARGEST_STEP, _LARGEST_STEP)[values]
-            weights, partly = weights * steps, partly * steps
+        weights = weights * _steps(partly, wholly, margins)
     if gaps[-1] > _NOTICEABLE:
         message = f"The targets cannot all be met; a share is off by {gaps[-1]:.1%}"
         warnings.warn(message, stacklevel=2)
