@@ -104,11 +104,15 @@ def _lettered(docs: DataFrame, *others: str) -> DataFrame:
     return texts.documents(docs, *others).withColumn("text", F.when(text.rlike(r"\p{L}"), text))
 
 
-def fit_languages(labelled: DataFrame, max_per_language: int = 3_000) -> LanguageModel:
+def fit_languages(
+    labelled: DataFrame, max_per_language: int = 3_000, max_fit_bytes: int = 128 << 20
+) -> LanguageModel:
     """Learn from at most ``max_per_language`` whole texts of each ``lang``, chosen by id hash.
 
     Rows without an id, a language or a letter teach nothing. Each bit's n-gram weights are a blend
-    of the languages' n-gram profiles, fitted by logistic regression.
+    of the languages' n-gram profiles, fitted by logistic regression. That step holds one number per
+    text and language in memory, so with many languages fewer texts are drawn: as many as fit
+    ``max_fit_bytes``, and at least one of each.
     """
     labelled = _lettered(labelled, "lang").dropna()
     draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -118,12 +122,13 @@ def fit_languages(labelled: DataFrame, max_per_language: int = 3_000) -> Languag
         codes = codewords(len(languages))
         if len(languages) < 2:
             return LanguageModel(languages, codes, codes, np.zeros((0, 0)), np.zeros(0))
+        quota = max(1, min(max_per_language, max_fit_bytes // (8 * len(languages) ** 2)))
         # Thinning to about twice the sample comes first, so that no task sorts a whole language.
         sizes = F.broadcast(ids.groupBy("lang").count())
         ticket = F.pmod(F.xxhash64("doc_id", "lang"), F.col("count"))
-        thinned = ids.join(sizes, "lang").where(ticket < 2 * max_per_language + 20)
+        thinned = ids.join(sizes, "lang").where(ticket < 2 * quota + 20)
         chosen = thinned.select("doc_id", F.row_number().over(draw).alias("place"))
-        chosen = scratch.store(chosen.where(F.col("place") <= max_per_language))
+        chosen = scratch.store(chosen.where(F.col("place") <= quota))
         sample = scratch.store(labelled.join(broadcast_if_small(chosen), "doc_id", "left_semi"))
         profiles = _gram_profiles(sample, languages)
 

@@ -168,3 +168,10 @@ def test_fewer_than_two_languages(spark, lang, expected):
     docs = table(spark, "documents", [(1, "word", lang, None, None)] * 2)
     found = language.identify_languages(docs, language.fit_languages(docs))
     assert_same_rows(found, [(1, *expected)] * 2)
+
+
+def test_a_memory_bound_draws_fewer_texts_of_each_language(spark):
+    rows = [(i, " ".join(prose(i, 20)), f"lang{i % 3}", None, None) for i in range(60)]
+    docs = table(spark, "documents", rows)
+    bounded = language.fit_languages(docs, max_fit_bytes=5 * 3 * 3 * 8)
+    np.testing.assert_allclose(bounded.weights, language.fit_languages(docs, 5).weights)
