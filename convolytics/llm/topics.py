@@ -28,6 +28,8 @@ _SEEDS_PER_TOPIC = 4
 # The length of a document's vector, in the whole units that are summed.
 _UNIT = 1 << 16
 _SLICE_WORDS = 1 << 14
+# A task hands on all its sums however little it read, so it should read at least this much.
+_TASK_TOKENS = 5_000_000
 
 
 class _Bags(NamedTuple):
@@ -71,13 +73,14 @@ def _as_stripes(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"stripe": used, "sums": lists})
 
 
-def _added_up(stripes: Iterable[pa.RecordBatch], clusters: int) -> np.ndarray:
-    sums = np.zeros((clusters * _ROW // _STRIPE, _STRIPE), np.int64)
-    for batch in stripes:
+def _added_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
         values = batch["sums"].flatten().to_numpy().reshape(-1, _STRIPE)
-        for stripe, row in zip(batch["stripe"].to_numpy(), values):
-            sums[stripe] += row
-    return sums.reshape(clusters, _ROW)
+        for stripe, row in zip(batch["stripe"].to_pylist(), values):
+            sums[stripe] = sums.get(stripe, 0) + row
+    if sums:
+        yield pa.record_batch({"stripe": list(sums), "sums": list(sums.values())})
 
 
 def _cluster_sums(
@@ -99,10 +102,11 @@ def _cluster_sums(
         return _as_stripes(sums)
 
     stripes = bags.mapInArrow(add_documents, _STRIPES).repartition("stripe")
-    stripes = stripes.mapInArrow(lambda rows: _as_stripes(_added_up(rows, clusters)), _STRIPES)
-    sums = _added_up(stripes.toArrow().to_batches(), clusters)
+    totals, sums = stripes.mapInArrow(_added_up, _STRIPES).toArrow(), np.zeros((clusters, _ROW))
+    places = arrays.ranges(totals["stripe"].to_numpy() * _STRIPE, np.full(len(totals), _STRIPE))
+    sums.flat[places] = arrays.from_lists(totals["sums"])[0]
     sums = sums[sums[:, _SLOTS] > 0]
-    return sums[:, :_SLOTS].astype(float), sums[:, _SLOTS]
+    return sums[:, :_SLOTS], sums[:, _SLOTS]
 
 
 def _votes(sums: np.ndarray, rarity: np.ndarray) -> np.ndarray:
@@ -180,7 +184,8 @@ def tokens_and_topics(
         read = texts.map_texts(texts.documents(docs, *others), _read, "n_tokens long, _bag binary")
         rows = scratch.store(read)
         bags = rows.where("n_tokens > 0").select("doc_id", "n_tokens", F.col("_bag").alias("bag"))
-        votes = _learn(bags, topics, passes, least_size)
+        (tokens,) = bags.agg(F.zeroifnull(F.sum("n_tokens"))).first()
+        votes = _learn(bags.coalesce(1 + tokens // _TASK_TOKENS), topics, passes, least_size)
 
         @F.arrow_udf("int")
         def topic(column: pa.Array) -> pa.Array:
