@@ -57,6 +57,13 @@ class _Bags(NamedTuple):
         return chosen
 
 
+class _Corpus(NamedTuple):
+    """The bags of all documents with tokens, and the number of tasks that a pass is worth."""
+
+    bags: DataFrame
+    tasks: int
+
+
 def _read(batch: pa.RecordBatch) -> list:
     words = texts.split_words(batch["text"], texts.ALPHANUMERIC)
     keys = np.sort(arrays.owners(words.counts) * _SLOTS + (words.hashes() % _SLOTS).view(np.int64))
@@ -84,7 +91,7 @@ def _added_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cluster_sums(
-    bags: DataFrame, clusters: int, place: Callable[[_Bags], tuple[np.ndarray, np.ndarray]]
+    corpus: _Corpus, clusters: int, place: Callable[[_Bags], tuple[np.ndarray, np.ndarray]]
 ) -> tuple[np.ndarray, np.ndarray]:
     """One pass: the summed word weights and the tokens of every cluster that gets a document.
 
@@ -101,7 +108,8 @@ def _cluster_sums(
                 np.add.at(sums, chosen * _ROW + _SLOTS, batch["n_tokens"][rows].to_numpy())
         return _as_stripes(sums)
 
-    stripes = bags.mapInArrow(add_documents, _STRIPES).repartition("stripe")
+    stripes = corpus.bags.coalesce(corpus.tasks).mapInArrow(add_documents, _STRIPES)
+    stripes = stripes.repartition("stripe").coalesce(corpus.tasks)
     totals, sums = stripes.mapInArrow(_added_up, _STRIPES).toArrow(), np.zeros((clusters, _ROW))
     places = arrays.ranges(totals["stripe"].to_numpy() * _STRIPE, np.full(len(totals), _STRIPE))
     sums.flat[places] = arrays.from_lists(totals["sums"])[0]
@@ -116,13 +124,13 @@ def _votes(sums: np.ndarray, rarity: np.ndarray) -> np.ndarray:
 
 
 def _refined(
-    bags: DataFrame, sums: np.ndarray, rarity: np.ndarray, passes: int
+    corpus: _Corpus, sums: np.ndarray, rarity: np.ndarray, passes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Move all documents to their nearest clusters so many times, or until none moves."""
     for _ in range(passes):
         votes, earlier = _votes(sums, rarity), sums
         sums, sizes = _cluster_sums(
-            bags, len(sums), lambda some, votes=votes: (some.nearest(votes), some.vectors(rarity))
+            corpus, len(sums), lambda some, votes=votes: (some.nearest(votes), some.vectors(rarity))
         )
         if np.array_equal(sums, earlier):
             break
@@ -141,19 +149,19 @@ def _merged(sums: np.ndarray, topics: int) -> np.ndarray:
     return sums
 
 
-def _learn(bags: DataFrame, topics: int, passes: int, least_size: float) -> np.ndarray:
+def _learn(corpus: _Corpus, topics: int, passes: int, least_size: float) -> np.ndarray:
     """The words' votes for each topic, from the largest topic to the smallest."""
-    users, _ = _cluster_sums(bags, 1, lambda some: (np.zeros_like(some.counts), 1))
+    users, _ = _cluster_sums(corpus, 1, lambda some: (np.zeros_like(some.counts), 1))
     if not len(users):
         return np.zeros((_SLOTS, 1), np.float32)
-    rarity = np.log((bags.count() + 1) / (users[0] + 0.5))
+    rarity = np.log((corpus.bags.count() + 1) / (users[0] + 0.5))
 
-    drawn = bags.orderBy(F.xxhash64("doc_id"), "bag").limit(_SEEDS_PER_TOPIC * topics)
+    drawn = corpus.bags.orderBy(F.xxhash64("doc_id"), "bag").limit(_SEEDS_PER_TOPIC * topics)
     seeds = _Bags.of(drawn.toArrow()["bag"].combine_chunks())
     sums = np.zeros((len(seeds.counts), _SLOTS))
     sums[arrays.owners(seeds.counts), seeds.slots] = seeds.vectors(rarity)
-    sums, _ = _refined(bags, sums, rarity, passes)
-    sums, sizes = _refined(bags, _merged(sums, topics), rarity, passes)
+    sums, _ = _refined(corpus, sums, rarity, passes)
+    sums, sizes = _refined(corpus, _merged(sums, topics), rarity, passes)
     order = np.argsort(-sizes, kind="stable")
     return _votes(sums[order[sizes[order] * topics >= least_size * sizes.sum()]], rarity)
 
@@ -185,7 +193,7 @@ def tokens_and_topics(
         rows = scratch.store(read)
         bags = rows.where("n_tokens > 0").select("doc_id", "n_tokens", F.col("_bag").alias("bag"))
         (tokens,) = bags.agg(F.zeroifnull(F.sum("n_tokens"))).first()
-        votes = _learn(bags.coalesce(1 + tokens // _TASK_TOKENS), topics, passes, least_size)
+        votes = _learn(_Corpus(bags, 1 + tokens // _TASK_TOKENS), topics, passes, least_size)
 
         @F.arrow_udf("int")
         def topic(column: pa.Array) -> pa.Array:
