@@ -73,7 +73,8 @@ STREAMS = {
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write revenue, engagement and recency per session."""
-    conversation_features.run(spark, args.log, args.output, timedelta(hours=args.gap_hours))
+    gap = timedelta(hours=args.gap_hours)
+    conversation_features.run(spark, args.log, args.output, gap, args.learn_gaps)
 
 
 def _stages(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -238,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
 
     features = command("features", _features, "log", "output")
     features.add_argument("--gap-hours", type=float, default=4, help="pause that ends a session")
+    features.add_argument("--learn-gaps", action="store_true", help="learn that pause per account")
 
     staging = command("stages", _stages, "log", "output")
     staging.add_argument("--features", metavar="PATH", help="stage only the pairs in this CSV")

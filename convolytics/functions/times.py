@@ -23,7 +23,7 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def whole_periods(start: Column | str, end: Column | str, period: timedelta) -> Column:
+def whole_periods(start: Column | str, end: Column | str, period: timedelta | Column) -> Column:
     """How many complete periods lie between two times."""
     return F.call_function("div", _column(end) - _column(start), F.lit(period))
 
@@ -43,7 +43,7 @@ def from_epoch_micros(micros: Column | str) -> Column:
     return F.expr(_EPOCH) + F.lit(MICROSECOND) * _column(micros)
 
 
-def time_slot(time: Column | str, width: timedelta) -> Column:
+def time_slot(time: Column | str, width: timedelta | Column) -> Column:
     """The number of the fixed-width slot that holds a time."""
     return whole_periods(F.expr(_ORIGIN), time, width)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convolytics.functions import messages
+from convolytics.learning.session_gaps import learn_thresholds
 from convolytics.operators.blocks import Probe, probe_groups
 from convolytics.operators.sessions import SESSION_GAP, conversation_features
 from convolytics.schemas import CHAT_LOG, PAIR, TIMELINE
@@ -40,12 +41,21 @@ def _inspect(log: DataFrame) -> tuple[Probe, DroppedRows]:
 
 
 def run(
-    spark: SparkSession, log_path: str, output_path: str, gap: timedelta = SESSION_GAP
+    spark: SparkSession,
+    log_path: str,
+    output_path: str,
+    gap: timedelta = SESSION_GAP,
+    learn_gaps: bool = False,
 ) -> DroppedRows:
-    """Clean the log, split it into sessions and overwrite the features CSV."""
+    """Clean the log, split it into sessions and overwrite the features CSV.
+
+    With ``learn_gaps``, each account is split at the gap that its own pauses suggest, and ``gap``
+    serves only those whose pauses suggest none.
+    """
     log = read_table(spark, log_path, CHAT_LOG)
     require_replaceable(spark, output_path)
     probe, dropped = _inspect(log)
     logger.info("%s", dropped)
-    write_csv(conversation_features(log, gap, probe=probe), output_path)
+    own_gaps = learn_thresholds(log) if learn_gaps else None
+    write_csv(conversation_features(log, gap, probe=probe, account_gaps=own_gaps), output_path)
     return dropped

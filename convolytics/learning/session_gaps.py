@@ -94,16 +94,13 @@ def _fit_account(bins: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([row], columns=_FIT)
 
 
-def learn_session_gaps(log: DataFrame) -> DataFrame:
-    """Per account, the fitted mixture, its ``threshold_seconds`` and the sessions under both rules.
-
-    The fit starts from the split at four hours, and needs five positive gaps on either side of it.
-    An account without a fit, or whose humps do not cross between their means, keeps four hours.
-    """
+def _pauses(log: DataFrame) -> DataFrame:
     pause = elapsed(F.col("previous")[0], "datetime", SECOND).alias("gap")
     gaps = with_previous(clean_timeline(log), F.col("datetime")).select("model_name", pause)
-    gaps = write_parquet(gaps, new_folder(log.sparkSession, "gaps"))
+    return write_parquet(gaps, new_folder(log.sparkSession, "gaps"))
 
+
+def _fit_accounts(gaps: DataFrame) -> DataFrame:
     gap, seconds = F.col("gap"), SESSION_GAP.total_seconds()
     bin_number = F.floor(F.log(gap) * _BINS_PER_UNIT)
     bins = (
@@ -114,8 +111,22 @@ def learn_session_gaps(log: DataFrame) -> DataFrame:
     )
     layout = ", ".join(["model_name string", *(f"{name} double" for name in _FIT[1:])])
     accounts = spread_by(bins, "model_name").groupBy("model_name")
-    fits = materialize(accounts.applyInPandas(_fit_account, layout))
+    return materialize(accounts.applyInPandas(_fit_account, layout))
+
 
+def learn_thresholds(log: DataFrame) -> DataFrame:
+    """The ``threshold_seconds`` of just those accounts whose pauses suggest one."""
+    return _fit_accounts(_pauses(log)).select("model_name", "threshold_seconds").dropna()
+
+
+def learn_session_gaps(log: DataFrame) -> DataFrame:
+    """Per account, the fitted mixture, its ``threshold_seconds`` and the sessions under both rules.
+
+    The fit starts from the split at four hours, and needs five positive gaps on either side of it.
+    An account without a fit, or whose humps do not cross between their means, keeps four hours.
+    """
+    gaps, gap, seconds = _pauses(log), F.col("gap"), SESSION_GAP.total_seconds()
+    fits = _fit_accounts(gaps)
     threshold = F.coalesce("threshold_seconds", F.lit(seconds))
     counts = (
         look_up(gaps, fits.select("model_name", "threshold_seconds"), ["model_name"], "left")

@@ -13,17 +13,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convolytics.functions import messages
-from convolytics.functions.times import DAY, HOUR, SECOND, elapsed, time_slot, whole_periods
+from convolytics.functions.times import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    SECOND,
+    elapsed,
+    time_slot,
+    whole_periods,
+)
 from convolytics.operators.blocks import Probe, block_key
 from convolytics.operators.cleaning import clean_timeline
+from convolytics.operators.joins import look_up
 from convolytics.operators.ordering import with_overall_total
 from convolytics.schemas import CONVERSATION_FEATURES, PAIR, SESSION_KEY, TIMELINE
+from convolytics.sources.workspace import materialize
 
 SESSION_GAP = timedelta(hours=4)
 ACTIVE_WINDOW = timedelta(days=2)
 TRIAL_GAPS = tuple(hours * HOUR for hours in (0.5, 1, 2, 4, 8, 24))
 
 _TEXTS = ["fan_message", "chatter_message"]
+# No two times lie further apart.
+_LONGEST_GAP = 3_660_000 * DAY
 
 # An output column's aggregate and its per-row input. The aggregate is also used to combine partial
 # results, so it must be one like sum, min or max.
@@ -47,7 +59,7 @@ def measured_columns() -> list[Column | str]:
     return [wordless, "purchased", "revenue"]
 
 
-def _with_slot(rows: DataFrame, gap: timedelta) -> tuple[DataFrame, list[str]]:
+def _with_slot(rows: DataFrame, gap: timedelta | Column) -> tuple[DataFrame, list[str]]:
     """The rows with their time slot, and the columns that identify a span."""
     return rows.withColumn("_slot", time_slot("datetime", gap)), [*block_key(rows, PAIR), "_slot"]
 
@@ -73,7 +85,7 @@ def _reach(keys: Sequence[str], *order: str) -> Column:
     return F.max("session_end").over(earlier)
 
 
-def chain_spans(spans: DataFrame, gap: timedelta, keys: Sequence[str]) -> DataFrame:
+def chain_spans(spans: DataFrame, gap: timedelta | Column, keys: Sequence[str]) -> DataFrame:
     """Move each span's ``session_start`` back to the start of the session that it belongs to."""
     by_start = Window.partitionBy(*keys).orderBy("session_start")
     continues = F.col("session_start") <= _reach(keys, "session_start") + F.lit(gap)
@@ -113,16 +125,28 @@ def _first_purchase_of_session() -> Column:
     return F.min("first_purchase_time").over(Window.partitionBy(*SESSION_KEY))
 
 
-def _sessions_with_run_up(log: DataFrame, gap: timedelta, probe: Probe | None) -> DataFrame:
+def _with_own_gap(rows: DataFrame, account_gaps: DataFrame, default: timedelta) -> DataFrame:
+    """Add ``gap``. Pauses are whole microseconds, so rounding it down to those changes nothing."""
+    seconds = messages.nan_to_null("threshold_seconds")
+    micros = F.floor(F.least(F.min(seconds), F.lit(_LONGEST_GAP / SECOND)) * (SECOND / MICROSECOND))
+    usable = account_gaps.where(seconds >= MICROSECOND / SECOND)
+    gaps = materialize(usable.groupBy("model_name").agg((F.lit(MICROSECOND) * micros).alias("gap")))
+    joined = look_up(rows, gaps, ["model_name"], "left")
+    return joined.withColumn("gap", F.coalesce("gap", F.lit(default)))
+
+
+def _sessions_with_run_up(
+    rows: DataFrame, gap: timedelta | Column, measures: Measures
+) -> DataFrame:
     """Sessions with ``run_up``, their rows strictly before the first purchase, if there is one.
 
     Those are all rows of the earlier spans, and the run-up of the span that holds the purchase.
     """
-    rows, span_key = _with_slot(clean_timeline(log, *measured_columns(), probe=probe), gap)
+    rows, span_key = _with_slot(rows, gap)
     purchase_time = F.when(messages.is_purchase(), F.col("datetime"))
     is_early = F.col("datetime") < F.min(purchase_time).over(Window.partitionBy(span_key))
     marked = rows.repartition(*block_key(rows, PAIR)).withColumn("is_early", is_early)
-    measures = {**standard_measures(), "run_up": (F.sum, F.col("is_early").cast("int"))}
+    measures = {**measures, "run_up": (F.sum, F.col("is_early").cast("int"))}
 
     chained = chain_spans(_spans(marked, span_key, measures), gap, PAIR)
     first = _first_purchase_of_session()
@@ -137,14 +161,22 @@ def conversation_features(
     gap: timedelta = SESSION_GAP,
     active_window: timedelta = ACTIVE_WINDOW,
     probe: Probe | None = None,
+    account_gaps: DataFrame | None = None,
 ) -> DataFrame:
     """Clean a log and compute revenue, engagement and recency per session.
 
     "Now" is the latest clean time, not the clock. ``message_count`` counts only the fan's messages,
     so a purchase in a session where the fan said nothing has an infinite ``purchase_rate``.
     A ``probe`` already taken of the pairs' timelines saves a scan.
+
+    ``account_gaps`` may give a ``model_name`` its own ``threshold_seconds``. The least positive one
+    counts, and an account without any keeps ``gap``.
     """
-    sessions = with_overall_total(_sessions_with_run_up(log, gap, probe), SESSION_KEY, "number")
+    rows, measures = clean_timeline(log, *measured_columns(), probe=probe), standard_measures()
+    if account_gaps is not None:
+        rows, gap = _with_own_gap(rows, account_gaps, gap), F.col("gap")
+        measures = {**measures, "gap": (F.max, gap)}
+    sessions = with_overall_total(_sessions_with_run_up(rows, gap, measures), SESSION_KEY, "number")
     now = sessions.agg(F.max("session_end")).scalar()
     silent_rate = F.when(F.col("num_purchases") > 0, math.inf).otherwise(0.0)
     rate = F.coalesce(F.try_divide("num_purchases", "message_count"), silent_rate)

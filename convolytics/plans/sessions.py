@@ -55,3 +55,10 @@ def learned_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the session gap that each account's own pauses suggest, and the sessions it gives."""
     thresholds = learn_session_gaps(load(spark, data_dir, "chat_log"))
     return write_parquet(thresholds, new_folder(spark, "session-gaps"))
+
+
+def learned_gap_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the session job with every account split at its own learnt gap, and return its CSV."""
+    output = new_folder(spark, "learned-gap-features")
+    conversation_features.run(spark, table_path(data_dir, "chat_log"), output, learn_gaps=True)
+    return read_csv(spark, output, CONVERSATION_FEATURES)
