@@ -9,11 +9,16 @@ from pyspark.sql.types import ArrayType, StructType
 from convolytics.profiling.inference import CALL
 from convolytics.schemas import CHUNK_KEY, INT, TEXT, schema_of
 from convolytics.sources import files
+from convolytics.sources.tables import small_table
 
 SLOT = schema_of(key=TEXT, fan_id=TEXT, model_name=TEXT, chunk_idx=INT, reply=TEXT)
 LOGGED_CALL = StructType([*CALL, *schema_of(parcel=TEXT, input_tokens=INT, slots=ArrayType(SLOT))])
 
+MAX_LOOSE_SAVES = 64
+
 _STORED = StructType([*LOGGED_CALL, *schema_of(run_no=INT, save=TEXT)])
+_REPLIES = schema_of(key=TEXT, reply=TEXT)
+_COMPLETE = "_COMPLETE"
 
 
 class CallJournal:
@@ -21,19 +26,27 @@ class CallJournal:
 
     A slot's ``key`` says what was asked, and its ``reply`` is null unless that was answered. Every
     save goes to a new folder, so a crash can lose only the save that is under way.
+
+    Once more than ``max_loose_saves`` have piled up, the next run gathers all replies into one
+    *digest*, and lookups no longer open the folders that it covers. Nothing is removed, so the
+    record of what was billed stays whole. One writer at a time is assumed.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_loose_saves: int = MAX_LOOSE_SAVES):
         self.spark = spark
         self.path = path
+        self.max_loose_saves = max_loose_saves
 
     def begin_run(self) -> int:
-        """Take the next run number."""
-        names = files.list_names(self.spark, self.path)
-        earlier = (int(name.split("=")[1]) for name in names if name.startswith("run_no="))
-        run_no = max(earlier, default=0) + 1
-        files.touch(self.spark, f"{self.path}/run_no={run_no}/_STARTED")
-        return run_no
+        """Take the next run number, after writing a digest if one is due."""
+        last, (covered, _) = max(self._runs(), default=0), self._digest()
+        loose = sum(len(self._saves(run_no)) for run_no in self._runs(covered + 1))
+        if loose > self.max_loose_saves:
+            folder = f"{self.path}/_digests/{last:010d}-{uuid.uuid4().hex}"
+            self.replies().write.parquet(folder)
+            files.touch(self.spark, f"{folder}/{_COMPLETE}")
+        files.touch(self.spark, f"{self.path}/run_no={last + 1}/_STARTED")
+        return last + 1
 
     def save(self, calls: DataFrame, run_no: int) -> DataFrame:
         """Make and record some calls, and return them as read back."""
@@ -41,20 +54,26 @@ class CallJournal:
         calls.write.parquet(folder)
         return self.spark.read.schema(LOGGED_CALL).parquet(folder)
 
-    def calls(self) -> DataFrame:
-        """All calls saved so far, failed ones too, with their ``run_no``."""
-        if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], _STORED).drop("save")
-        return self.spark.read.schema(_STORED).parquet(self.path).drop("save")
+    def calls(self, first_run_no: int = 1) -> DataFrame:
+        """All calls saved from that run on, failed ones too, with their ``run_no``."""
+        folders = [f"{self.path}/run_no={run_no}" for run_no in self._runs(first_run_no)]
+        if not folders:
+            return small_table(self.spark, [], _STORED.toDDL()).drop("save")
+        reader = self.spark.read.schema(_STORED).option("basePath", self.path)
+        return reader.parquet(*folders).drop("save")
 
     def replies(self) -> DataFrame:
         """The ``reply`` to every ``key`` that has one."""
-        answered = self.calls().select(F.inline("slots")).where(F.col("reply").isNotNull())
-        return answered.select("key", "reply").dropDuplicates(["key"])
+        covered, digest = self._digest()
+        slots = self.calls(covered + 1).select(F.inline("slots"))
+        answered = slots.where(F.col("reply").isNotNull()).select(*_REPLIES.names)
+        if digest:
+            answered = answered.union(self.spark.read.schema(_REPLIES).parquet(digest))
+        return answered.dropDuplicates(["key"])
 
     def sent_chunks(self, run_no: int) -> DataFrame:
         """The chunks that the calls of one run held."""
-        slots = self.calls().where(F.col("run_no") == run_no).select(F.inline("slots"))
+        slots = self.calls(run_no).where(F.col("run_no") == run_no).select(F.inline("slots"))
         return slots.select(*CHUNK_KEY).distinct()
 
     def totals(self, run_no: int) -> Row:
@@ -62,7 +81,7 @@ class CallJournal:
         usage = F.col("token_usage")
         billed = F.zeroifnull(usage.prompt_tokens) + F.zeroifnull(usage.completion_tokens)
         return (
-            self.calls()
+            self.calls(run_no)
             .where(F.col("run_no") == run_no)
             .agg(
                 F.count("*").alias("calls"),
@@ -72,3 +91,20 @@ class CallJournal:
             )
             .first()
         )
+
+    def _runs(self, first_run_no: int = 1) -> list[int]:
+        names = files.list_names(self.spark, self.path)
+        numbers = (int(name.split("=")[1]) for name in names if name.startswith("run_no="))
+        return [number for number in numbers if number >= first_run_no]
+
+    def _saves(self, run_no: int) -> list[str]:
+        names = files.list_names(self.spark, f"{self.path}/run_no={run_no}")
+        return [name for name in names if name.startswith("save=")]
+
+    def _digest(self) -> tuple[int, str | None]:
+        """The last run that the newest complete digest covers, and its folder."""
+        for name in reversed(files.list_names(self.spark, f"{self.path}/_digests")):
+            folder = f"{self.path}/_digests/{name}"
+            if files.exists(self.spark, f"{folder}/{_COMPLETE}"):
+                return int(name.split("-")[0]), folder
+        return 0, None
