@@ -15,22 +15,21 @@ from convolytics.operators.sessions import ACTIVE_WINDOW
 from convolytics.schemas import PAIR
 from convolytics.sources.workspace import materialize
 
+EVENTS = ("purchase", "lapse")
 
-def follow_pairs(
-    clean: DataFrame, labels: DataFrame, silence: timedelta = ACTIVE_WINDOW
-) -> DataFrame:
-    """Per pair and ``event``, the whole ``hours`` from its first row until it ``happened``, or else
-    until the log ends. A pair belongs to the cluster of its first stage, which it has from the
-    start.
-    """
+
+def milestones() -> list[Column]:
+    """Aggregates: the times of a pair's first row, last row and first purchase."""
     time = F.col("datetime")
-    pairs = materialize(
-        clean.groupBy(*PAIR).agg(
-            F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
-            F.min(F.when(messages.is_purchase(), time)).alias("first_purchase"),
-        )
-    )
+    return [
+        F.min(time).alias("first_time"),
+        F.max(time).alias("last_time"),
+        F.min(F.when(messages.is_purchase(), time)).alias("first_purchase"),
+    ]
+
+
+def spells_of(pairs: DataFrame, silence: timedelta) -> Column:
+    """For a stored table of ``milestones``, a row per ``event`` with ``hours`` and ``happened``."""
     now, lapse = latest_time(pairs, "last_time"), F.col("last_time") + F.lit(silence)
 
     def spell(event: str, moment: Column) -> Column:
@@ -39,9 +38,20 @@ def follow_pairs(
             F.lit(event).alias("event"), hours.alias("hours"), moment.isNotNull().alias("happened")
         )
 
-    spells = spell("purchase", F.col("first_purchase")), spell("lapse", F.when(lapse < now, lapse))
+    moments = F.col("first_purchase"), F.when(lapse < now, lapse)
+    return F.inline(F.array(*map(spell, EVENTS, moments)))
+
+
+def follow_pairs(
+    clean: DataFrame, labels: DataFrame, silence: timedelta = ACTIVE_WINDOW
+) -> DataFrame:
+    """Per pair and ``event``, the whole ``hours`` from its first row until it ``happened``, or else
+    until the log ends. A pair belongs to the cluster of its first stage, which it has from the
+    start.
+    """
+    pairs = materialize(clean.groupBy(*PAIR).agg(*milestones()))
     clustered = pairs.join(labels.where(F.col("stage") == 1), PAIR)
-    return clustered.select("cluster_id", F.inline(F.array(*spells)))
+    return clustered.select("cluster_id", spells_of(pairs, silence))
 
 
 def survival_curves(spells: DataFrame) -> DataFrame:

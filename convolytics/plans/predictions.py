@@ -1,8 +1,9 @@
-"""Predictions of buying, churn and value, each tested on a later period than it learned from."""
+"""Models of buying, churn and value. Predictions are tested on a period after their training."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from convolytics.learning import purchases, retention
+from convolytics.learning import openings, purchases, retention
+from convolytics.plans.inputs import load_clean
 from convolytics.sources.tables import load
 from convolytics.sources.workspace import new_folder
 
@@ -37,3 +38,8 @@ def early_value_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each relationship will earn in the rest of its first month, from its first week."""
     log = load(spark, data_dir, "chat_log")
     return retention.predict_early_value(log, new_folder(spark, "early-value-model"))
+
+
+def opening_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each trait of a pair's first message speeds up its first purchase, and its lapse."""
+    return openings.opening_effects(load_clean(spark, data_dir))
