@@ -1,4 +1,5 @@
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from convolytics.session import build_session
 from convolytics.sources.tables import table_path
 from tests import odd_tables
 from tests.building import as_arrow
+from tests.comparing import physical_plan
 
 SETTINGS_TABLES = ("cluster_anchors", "search_requests", "word_vectors", "prompt_templates")
 
@@ -83,3 +85,19 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def broadcast_keys(spark, monkeypatch):
+    """Gathers the key columns of the broadcast joins in all that a test writes or checkpoints."""
+    keys, kind = set(), type(spark.range(0))
+    write, checkpoint = kind.write.fget, kind.checkpoint
+
+    def noted(frame):
+        for listed in re.findall(r"BroadcastHashJoin \[(.*?)\]", physical_plan(frame)):
+            keys.update(re.findall(r"(\w+)#", listed))
+        return frame
+
+    monkeypatch.setattr(kind, "write", property(lambda self: write(noted(self))))
+    monkeypatch.setattr(kind, "checkpoint", lambda self: checkpoint(noted(self)))
+    return keys

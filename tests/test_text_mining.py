@@ -107,6 +107,18 @@ def test_the_commonest_spelling_is_kept_and_the_others_are_listed(spark, tmp_pat
     assert_same_rows(dropped, [("a", "m", "life_events", *pair) for pair in replaced])
 
 
+def test_statements_are_not_broadcast_on_a_size_estimate(
+    spark, tmp_path, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    # The reply is made up for the test.
+    reply = json.dumps({"demographics": "Lives by the sea; Lives by the seas; Has a dog"})
+    columns = "fan_id string, model_name string, reply string"
+    result = condensed_profiles.run(small_table(spark, [("a", "m", reply)], columns), str(tmp_path))
+    assert_same_rows(result.select("statement_count", "kept_count"), [(3, 2)])
+    assert broadcast_keys == {"_part"}
+
+
 def test_condensed_profiles_equal_brute_force(spark, data_dir):
     counts = defaultdict(Counter)
     for *scope, statement, replies in run_sql(data_dir, profiles_sql.STATEMENT_COUNTS)[1]:
