@@ -1,7 +1,9 @@
-"""Each pair's sessions as keyed state of a stream, so that a batch touches only its own pairs.
+"""Each pair's sessions as keyed state of a stream, so that a batch touches only its pairs' buckets.
 
 Sessions lie more than a gap apart, so a pair's state is bounded by the log's time span, not by its
 number of messages. Rows are summed per time slot where they are, before they travel to their pair.
+A call to Python costs far more than one pair's arithmetic, so pairs are hashed into *buckets*, and
+all sessions of a bucket are chained in one call.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,6 +20,8 @@ from convolytics.functions import messages
 from convolytics.functions.times import MICROSECOND, epoch_micros, from_epoch_micros, time_slot
 from convolytics.schemas import PAIR
 
+STATE_BUCKETS = 4_096
+
 # The figures of a stretch of activity, each with the way to combine it with another's.
 _FIGURES = {
     "start": (np.int64, "min", np.minimum),
@@ -30,8 +34,10 @@ _FIGURES = {
 }
 _SESSION = np.dtype(
     [(name, kind) for name, (kind, _, _) in _FIGURES.items()]
-    + [("purchases_so_far", np.int64), ("next_start", np.int64)]
+    + [("purchases_so_far", np.int64), ("next_start", np.int64), ("pair", np.int64)]
 )
+# A session's ``pair`` is a position in the two lists of ids.
+_STATE = "fan_ids array<string>, model_names array<string>, sessions binary"
 _CHANGES = (
     "fan_id string, model_name string, start long, end long, row_count long, message_count long, "
     "num_purchases long, units double, rest double, purchases_so_far long, next_start long, "
@@ -48,38 +54,59 @@ def _sum_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chained(spans: np.ndarray, gap: int) -> np.ndarray:
-    """The sessions of some spans, which may overlap."""
-    spans = spans[np.argsort(spans["start"])]
-    pauses = spans["start"][1:] - np.maximum.accumulate(spans["end"])[:-1]
-    openers = np.flatnonzero(np.append(True, pauses > gap))
+    """The sessions of some spans, which may overlap, in the order of pair and start."""
+    spans = spans.take(np.lexsort((spans["start"], spans["pair"])))
+    # Before a pause, as many spans have ended as have started, so ends can be sorted on their own.
+    ends = spans["end"][np.lexsort((spans["end"], spans["pair"]))]
+    is_apart = (np.diff(spans["pair"]) != 0) | (spans["start"][1:] - ends[:-1] > gap)
+    openers = np.flatnonzero(np.append(True, is_apart))
     sessions = np.empty(len(openers), _SESSION)
     for name, (_, _, combine) in _FIGURES.items():
         sessions[name] = combine.reduceat(spans[name], openers)
-    sessions["purchases_so_far"] = sessions["num_purchases"].cumsum()
-    sessions["next_start"] = np.append(sessions["start"][1:], _NEVER)
+
+    sessions["pair"] = pairs = spans["pair"][openers]
+    purchases = np.append(0, sessions["num_purchases"].cumsum())
+    sessions["purchases_so_far"] = purchases[1:] - purchases[np.searchsorted(pairs, pairs)]
+    following = np.where(np.diff(pairs) == 0, sessions["start"][1:], _NEVER)
+    sessions["next_start"] = np.append(following, _NEVER)
     return sessions
 
 
-def _absorb(pair: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState, gap: int) -> dict:
-    before = after = np.frombuffer(state.get[0] if state.exists else b"", _SESSION)
+def _differences(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sessions that are new or altered, and those that are gone."""
+    both = np.concatenate([before, after])
+    order = np.lexsort((both["start"], both["pair"]))
+    recurs = (np.diff(both["pair"][order]) == 0) & (np.diff(both["start"][order]) == 0)
+    old, new = order[:-1][recurs], order[1:][recurs] - len(before)
+    return np.delete(after, new[before.take(old) == after.take(new)]), np.delete(before, old)
+
+
+def _absorb(arrivals: Iterable[pd.DataFrame], state: GroupState, gap: int) -> dict:
+    *ids, packed = state.get if state.exists else ([], [], b"")
+    numbers = {pair: number for number, pair in enumerate(zip(*ids))}
+    before = after = np.frombuffer(packed, _SESSION)
     for arrived in arrivals:
         spans = np.zeros(len(arrived), _SESSION)
         for name in _FIGURES:
-            spans[name] = arrived[name]
+            spans[name] = arrived[name].to_numpy()
+        pairs = zip(*(arrived[name].tolist() for name in PAIR))
+        spans["pair"] = [numbers.setdefault(pair, len(numbers)) for pair in pairs]
         after = _chained(np.concatenate([after, spans]), gap)
-    state.update((after.tobytes(),))
+    ids = [list(column) for column in zip(*numbers)]
+    state.update((*ids, after.tobytes()))
 
-    unchanged = set(before.tolist())
-    written = after[[session not in unchanged for session in after.tolist()]]
-    changes = np.concatenate([written, before[~np.isin(before["start"], after["start"])]])
-    columns = dict(zip(PAIR, pair)) | {name: changes[name] for name in _SESSION.names}
+    written, gone = _differences(before, after)
+    changes = np.concatenate([written, gone])
+    columns = {name: np.array(column, object)[changes["pair"]] for name, column in zip(PAIR, ids)}
+    columns |= {name: changes[name] for name in _SESSION.names if name != "pair"}
     return columns | {"_deleted": np.arange(len(changes)) >= len(written)}
 
 
-def session_changes(clean: DataFrame, gap: timedelta) -> DataFrame:
+def session_changes(clean: DataFrame, gap: timedelta, buckets: int = STATE_BUCKETS) -> DataFrame:
     """For a stream of clean rows, the sessions that each batch adds, alters or has ``_deleted``.
 
     A session also carries its pair's ``purchases_so_far``, and the time that it ``returned_at``.
+    The number of ``buckets`` affects no result, but must stay the same for a checkpoint's life.
     """
     time, micros = epoch_micros("datetime"), gap // MICROSECOND
     counts = F.lit(1), F.col("fan_message").isNotNull(), messages.is_purchase()
@@ -87,12 +114,13 @@ def session_changes(clean: DataFrame, gap: timedelta) -> DataFrame:
     figures = time, time, *(count.cast("long") for count in counts), *money
     rows = clean.select(*PAIR, time_slot("datetime", gap), *figures).toDF(*PAIR, "slot", *_FIGURES)
 
-    def absorb(pair: tuple, arrivals: Iterable, state: GroupState) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame(_absorb(pair, arrivals, state, micros), dtype=object)
+    def absorb(bucket: tuple, arrivals: Iterable, state: GroupState) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame(_absorb(arrivals, state, micros), dtype=object)
 
-    pairs = rows.mapInArrow(_sum_slots, rows.schema).groupBy(*PAIR)
-    changes = pairs.applyInPandasWithState(
-        absorb, _CHANGES, "sessions binary", "update", GroupStateTimeout.NoTimeout
+    spans = rows.mapInArrow(_sum_slots, rows.schema)
+    bucketed = spans.withColumn("bucket", F.pmod(F.xxhash64(*PAIR), buckets)).groupBy("bucket")
+    changes = bucketed.applyInPandasWithState(
+        absorb, _CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout
     )
     return changes.withColumns(
         {

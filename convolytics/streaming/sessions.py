@@ -2,7 +2,7 @@
 
 Spark's ``session_window`` needs a watermark, drops what is later, and shows no open sessions. These
 jobs keep each pair's sessions in Spark's keyed state instead, and write only what a batch changes.
-Old messages are never read again, and neither are the sessions of pairs that a batch leaves alone.
+Old messages are never read again, and neither are the buckets of pairs that a batch leaves alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ from convolytics.sources.keyed_table import KeyedTable
 from convolytics.sources.workspace import materialize
 from convolytics.streaming.base import UpsertingStreamJob
 from convolytics.streaming.redelivery import once_each
-from convolytics.streaming.session_state import session_changes
+from convolytics.streaming.session_state import STATE_BUCKETS, session_changes
 
 
 class SessionStream(UpsertingStreamJob):
@@ -36,11 +36,12 @@ class SessionStream(UpsertingStreamJob):
     key = SESSION_KEY
     schema = StructType([field for field in SESSIONS if field.name != "first_purchase_time"])
     gap = sessions.SESSION_GAP
+    buckets = STATE_BUCKETS
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         # Only the presence of a fan message counts, so no text is shuffled.
         clean = clean_log(arrivals).withColumn("fan_message", F.substring("fan_message", 1, 0))
-        return session_changes(once_each(clean.drop("chatter_message")), self.gap)
+        return session_changes(once_each(clean.drop("chatter_message")), self.gap, self.buckets)
 
 
 class InactivityAlertStream(SessionStream):
