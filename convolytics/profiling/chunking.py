@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from convolytics.errors import InputError
+from convolytics.functions.batches import in_slices
 from convolytics.functions.hashing import scramble
 from convolytics.operators.blocks import with_blocks, without_copies
 from convolytics.operators.ordering import cut_texts
@@ -105,7 +106,7 @@ def content_defined_chunks(log: DataFrame, longest: int, stretch: int = STRETCH)
     width, layout = stretch * longest, to_arrow_schema(_CUT)
 
     def cut_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             chunks = [
                 dict(zip(_CUT.names, (fan_id, model_name, number, index, chunk)))
                 for fan_id, model_name, number, text, total in zip(*batch.to_pydict().values())
