@@ -97,3 +97,10 @@ def test_synonyms_end_up_close_and_the_clustering_job_takes_the_encoder(spark, t
     labels = rows_of(spark.read.parquet(f"{output}/stage_labels.parquet"))
     assert len({(int(fan[3:]) % 3, a, b) for fan, _, _, a, b in labels}) == 3
     assert len({row[3] for row in labels}) == 3
+
+
+def test_word_vectors_are_never_broadcast_while_they_are_learnt(spark, broadcast_keys):
+    rows = [(number, f"w{number}", number + 1.0, 1) for number in range(3)]
+    entries = small_table(spark, rows, "row long, word string, value double, row_size long")
+    assert sparse_svd.leading_axes(entries, 2, 0).singular_values == pytest.approx([3, 2])
+    assert not broadcast_keys
