@@ -4,8 +4,14 @@ Phrases grow in passes that each reach up to four times as far as the last. A po
 stays in the search only while the phrase that starts there is frequent, since a rare phrase has no
 frequent extension, and follows more than one word, since otherwise a longer phrase stands for it
 and all its extensions. So a canned text of any length is soon followed from its first word only.
+
+Short phrases start nearly everywhere, and most are rare. They are first tallied in hash buckets
+(Park, Chen and Yu, 1995), which can only overstate a count, and those in a full bucket are then
+counted exactly. A stage's messages are brought to one task for that, so its phrases never travel.
 """
 
+import math
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +26,13 @@ MIN_STAGES = 5
 MIN_SHARE = 0.01
 
 _GROWTH = 4
+# Up to this length, spelling out every occurrence costs less than shuffling it to its equals.
+_SHORT_WORDS = 16
+_WORDS_PER_TASK = 1_000_000
+# A stage with more words is left spread over tasks.
+_GIANT_STAGE_WORDS = 250_000
+# For each length of phrase, the average bucket fills to this share of what makes one frequent.
+_BUCKET_LOAD = 1 / 16
 
 
 def _first_words(phrase: Column | str, count: Column | int) -> Column:
@@ -27,40 +40,75 @@ def _first_words(phrase: Column | str, count: Column | int) -> Column:
 
 
 def _distinct_messages(log: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``words`` of each stage's different messages; null if too few for a phrase."""
+    """Each stage's different messages, as a ``text`` of ``length`` words; null if under two."""
     stage = F.struct("cluster_id", F.monotonically_increasing_id().alias("stage_id"))
     rows = with_clusters(log, materialize(labels.withColumn("cluster_id", stage)))
     sides = F.explode(F.array(words("fan_message"), words("chatter_message"))).alias("words")
     said = rows.where(F.col("cluster_id").isNotNull()).select("cluster_id.*", sides)
-    said = said.withColumn("words", F.when(F.size("words") >= 2, F.col("words"))).distinct()
-    numbered = said.withColumn("message", F.monotonically_increasing_id())
-    return stored(numbered)
+    enough = F.when(F.size("words") >= 2, F.col("words"))
+    said = said.withColumns({"text": F.array_join(enough, " "), "length": F.array_size(enough)})
+    return stored(said.drop("words").distinct())
+
+
+def _words_from_start(count: Column | int) -> Column:
+    return F.array_join(F.slice("words", F.col("at"), count), " ")
+
 
+def _bounds() -> list[Column]:
+    return [F.min("low").alias("low"), F.max("high").alias("high")]
 
-def _count_stages(starts: DataFrame, known: int, reach: int) -> DataFrame:
-    """Per cluster, the stages with each phrase of over ``known`` and up to ``reach`` words.
 
-    ``low`` and ``high`` differ if the phrase opens a message or follows different words.
+def _starts(messages: DataFrame, known: int, growing: Mapping[int, DataFrame]) -> DataFrame:
+    """The positions with over ``known`` words to go that open a ``growing`` phrase of each length.
+
+    Over a phrase's starts, ``low`` and ``high`` differ if it opens a message or follows different
+    words.
     """
-    before = F.xxhash64(F.get("words", F.col("at") - 2))
-    opens, bounds = F.col("at") == 1, [F.min("low").alias("low"), F.max("high").alias("high")]
-    windows = starts.select(
-        "cluster_id",
-        "stage_id",
-        F.array_join(F.slice("words", F.col("at"), reach), " ").alias("window"),
-        F.when(opens, 0).otherwise(before).alias("low"),
-        F.when(opens, 1).otherwise(before).alias("high"),
+    positions = F.explode(F.sequence(F.lit(1), F.size("words") - known))
+    starts = messages.where(F.col("length") > known).withColumn("words", F.split("text", " "))
+    starts = starts.select("cluster_id", "stage_id", "words", positions.alias("at"))
+    for length, phrases in growing.items():
+        opened = starts.withColumn("phrase", _words_from_start(length))
+        starts = look_up(opened, phrases, ["phrase"], "left_semi", row_weight(phrases))
+    before, opens = F.xxhash64(F.get("words", F.col("at") - 2)), F.col("at") == 1
+    return starts.drop("phrase").withColumns(
+        {"low": F.when(opens, 0).otherwise(before), "high": F.when(opens, 1).otherwise(before)}
     )
+
+
+def _occurrences(starts: DataFrame, known: int, reach: int, buckets: int) -> DataFrame:
+    """Every ``phrase`` of over ``known`` and up to ``reach`` words, with its ``bucket``."""
+    longest = F.least(F.size("words") - F.col("at") + 1, F.lit(reach))
+    return (
+        starts.withColumn("phrase_words", F.explode(F.sequence(F.lit(known + 1), longest)))
+        .withColumn("phrase", _words_from_start(F.col("phrase_words")))
+        .withColumn("bucket", F.pmod(F.xxhash64("phrase"), buckets))
+        .drop("words", "at")
+    )
+
+
+def _count_short(parts: list[DataFrame], full_buckets: DataFrame) -> DataFrame:
+    """Per cluster, the stages with each phrase of some buckets. No stage is in two ``parts``."""
+    phrase = ["cluster_id", "phrase", "phrase_words"]
+    once_per_stage = [
+        look_up(occurrences, full_buckets, ["bucket"]).groupBy(*phrase, "stage_id").agg(*_bounds())
+        for occurrences in parts
+    ]
+    counted = F.count("*").alias("stage_count")
+    return reduce(DataFrame.union, once_per_stage).groupBy(*phrase).agg(counted, *_bounds())
+
+
+def _count_long(starts: DataFrame, known: int, reach: int) -> DataFrame:
+    """Per cluster, the stages with each phrase of over ``known`` and up to ``reach`` words."""
+    windows, bounds = starts.withColumn("window", _words_from_start(reach)), _bounds()
     windows = windows.groupBy("cluster_id", "stage_id", "window").agg(*bounds)
 
     # In sorted order, a window adds to its stage only the phrases that the one before it lacks.
     # That makes the counts additive, so equal windows are merged before they are spelt out.
-    shared = F.lit(known)
-    if reach > known + 1:
-        alike = Window.partitionBy("stage_id", _first_words("window", known + 1)).orderBy("window")
-        windows = windows.withColumn("previous", F.lag("window").over(alike))
-        agree = F.zip_with(F.split("window", " "), F.split("previous", " "), F.equal_null)
-        shared = F.coalesce(F.array_position(agree, False).cast("int") - 1, shared)
+    alike = Window.partitionBy("stage_id", _first_words("window", known + 1)).orderBy("window")
+    windows = windows.withColumn("previous", F.lag("window").over(alike))
+    agree = F.zip_with(F.split("window", " "), F.split("previous", " "), F.equal_null)
+    shared = F.coalesce(F.array_position(agree, False).cast("int") - 1, F.lit(known))
     merged = windows.groupBy("cluster_id", "window", shared.alias("shared")).agg(
         F.count("*").alias("stage_count"), *bounds
     )
@@ -90,10 +138,9 @@ def frequent_phrases(
     ``share`` of the cluster's stages over its share of all stages.
     """
     messages = _distinct_messages(log, labels)
-    sizes = materialize(
-        messages.groupBy("cluster_id").agg(F.count_distinct("stage_id").alias("size"))
-    )
-    all_stages = sizes.agg(F.sum("size")).first()[0]
+    stages = stored(messages.groupBy("cluster_id", "stage_id").agg(F.sum("length").alias("words")))
+    all_stages, all_words = stages.agg(F.count("*"), F.zeroifnull(F.sum("words"))).first()
+    sizes = materialize(stages.groupBy("cluster_id").agg(F.count("*").alias("size")))
     sizes, everywhere = broadcast_if_small(sizes), Window.partitionBy("phrase")
     share = F.col("stage_count") / F.col("size")
     figures = {
@@ -101,21 +148,34 @@ def frequent_phrases(
         "lift": share / (F.sum("stage_count").over(everywhere) / F.lit(all_stages)),
         "is_varied": F.min("low").over(everywhere) != F.max("high").over(everywhere),
     }
-    is_frequent = (F.col("stage_count") >= min_stages) & (F.col("share") >= min_share)
-
-    positions = F.explode(F.sequence(F.lit(1), F.array_size("words") - 1))
-    starts, known, reach, found = messages.withColumn("at", positions), 1, 2, []
+    is_frequent = (F.col("stage_count") >= min_stages) & (share >= min_share)
+
+    giants = stages.where(F.col("words") > _GIANT_STAGE_WORDS).select("stage_id")
+    tasks = max(all_words // _WORDS_PER_TASK, log.sparkSession.sparkContext.defaultParallelism)
+    gathered = look_up(messages, giants, ["stage_id"], "left_anti").repartition(tasks, "stage_id")
+    spread = look_up(messages, giants, ["stage_id"], "left_semi")
+    parts = [gathered] if giants.isEmpty() else [gathered, spread]
+    buckets = math.ceil((all_words + 1) / max(min_stages, min_share * all_stages, 1) / _BUCKET_LOAD)
+
+    def count_stages(known: int, reach: int, growing: Mapping[int, DataFrame]) -> DataFrame:
+        if reach > _SHORT_WORDS:
+            return _count_long(_starts(messages, known, growing), known, reach)
+        anywhere, *by_part = (
+            _occurrences(_starts(some, known, growing), known, reach, buckets)
+            for some in (messages, *parts)
+        )
+        at_most = anywhere.groupBy("cluster_id", "bucket").agg(F.count("*").alias("stage_count"))
+        full = at_most.join(sizes, "cluster_id").where(is_frequent).select("bucket").distinct()
+        return _count_short(by_part, stored(full))
+
+    known, reach, growing, found = 1, 2, {}, []
     while True:
-        counted = _count_stages(starts, known, reach).join(sizes, "cluster_id")
+        counted = count_stages(known, reach, growing).join(sizes, "cluster_id")
         found.append(stored(counted.withColumns(figures).where(is_frequent)))
-        growing = found[-1].where(F.col("is_varied") & (F.col("phrase_words") == reach))
-        if growing.isEmpty():
+        longest = found[-1].where(F.col("is_varied") & (F.col("phrase_words") == reach))
+        if longest.isEmpty():
             break
-        growing = growing.select("phrase")
-        phrase = F.array_join(F.slice("words", F.col("at"), reach), " ").alias("phrase")
-        roomy = starts.where(F.col("at") + reach <= F.size("words")).select("message", "at", phrase)
-        kept = look_up(roomy, growing, ["phrase"], "left_semi", row_weight(growing))
-        starts = messages.join(stored(kept.drop("phrase")), "message")
+        growing[reach] = longest.select("phrase")
         known, reach = reach, reach * min(reach, _GROWTH)
 
     unextended = _without_longer_equals(reduce(DataFrame.union, found), F.col("phrase"))
