@@ -5,9 +5,9 @@ every iteration of every one of them, and cannot start from given centres. Here
 advances all unfinished fits by an iteration, and only sums per cluster leave the tasks.
 """
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 from py4j.protocol import Py4JJavaError
@@ -35,6 +35,9 @@ _SEEDING_ITERATIONS = 12
 _MAX_ITERATIONS = 300
 _PRODUCT_ERROR = 1e-9
 _ROUNDING_NOISE = 1e-20
+_CENTRES_PER_PRODUCT = 192
+# An inertia below this share of the squares that it is the difference of has lost too many digits.
+_CANCELLED_SHARE = 1e-4
 _MODEL_COLUMNS = "label int, centre array<double>, mean array<double>, size long, inertia double"
 _NAMED_COLUMNS = f"{_MODEL_COLUMNS}, cluster_id long"
 
@@ -70,7 +73,10 @@ def _means(sizes: np.ndarray, sums: np.ndarray, centres: np.ndarray) -> np.ndarr
 
 @dataclass(frozen=True)
 class Assignment:
-    """What giving every vector to the nearest of ``centres`` came to, per cluster."""
+    """What giving every vector to the nearest of ``centres`` came to, per cluster.
+
+    The worst-placed vector is sought only to refill an empty cluster, and means nothing otherwise.
+    """
 
     centres: np.ndarray
     sizes: np.ndarray
@@ -106,25 +112,95 @@ class Step:
     earlier_centres: np.ndarray | None = None
 
 
+class _Tallier:
+    """Carries out many steps on the same vectors, with matrix products that they all share."""
+
+    def __init__(self, matrix: np.ndarray):
+        self.matrix, self.origin = matrix, matrix.mean(axis=0)
+        offsets, ones = matrix - self.origin, np.ones(len(matrix))
+        self.radius = np.sqrt(np.einsum("ij,ij->i", offsets, offsets).max()) or 1.0
+        self.coarse = np.column_stack([offsets / self.radius, ones]).astype(np.float32)
+        self.terms = np.column_stack([matrix, np.einsum("ij,ij->i", matrix, matrix), ones])
+
+    def memberships(self, fits: Sequence[np.ndarray]) -> np.ndarray:
+        """A row per centre of each fit, marking the vectors that it is the fit's nearest to.
+
+        Single precision decides the clear cases; those within its rounding error are redone.
+        """
+        count, width = self.matrix.shape
+        centres = (np.vstack(fits) - self.origin) / self.radius
+        lengths = np.square(centres).sum(axis=1)
+        errors = 2 * (width + 4) * np.finfo(np.float32).eps * (lengths + 2 * np.sqrt(lengths))
+        members, first = np.empty((len(centres), count), bool), 0
+        with np.errstate(over="ignore", invalid="ignore"):
+            scores = np.column_stack([-2 * centres, lengths]).astype(np.float32) @ self.coarse.T
+            for k, group in groupby(fits, len):
+                alike = list(group)
+                rows = slice(first, first := first + k * len(alike))
+                own, marks = (table[rows].reshape(-1, k, count) for table in (scores, members))
+                slack = errors[rows].reshape(-1, k, 1).max(axis=1).astype(np.float32)
+                np.less_equal(own, (own.min(axis=1) + slack)[:, None], out=marks)
+                unclear = marks.view(np.uint8).sum(axis=1, dtype=np.min_scalar_type(k)) != 1
+                for fit in np.flatnonzero(unclear.any(axis=1)):
+                    redone = np.flatnonzero(unclear[fit])
+                    labels = nearest(self.matrix[redone], alike[fit])
+                    marks[fit][:, redone] = labels == np.arange(k)[:, None]
+        return members
+
+    def tallies(self, steps: Sequence[Step]) -> Iterator[tuple]:
+        """Per step: its sizes, sums, inertias and moves, and then its worst distance and vector."""
+        members = earlier = self.memberships([step.centres for step in steps])
+        if any(step.earlier_centres is not None for step in steps):
+            fits = [s.centres if s.earlier_centres is None else s.earlier_centres for s in steps]
+            earlier = self.memberships(fits)
+        centres, joined = np.vstack([step.centres for step in steps]), members > earlier
+        totals = members.astype(np.float64) @ self.terms
+        sums, sizes = totals[:, :-2], totals[:, -1].astype(int)
+        squares = totals[:, -2] + sizes * np.square(centres).sum(axis=1)
+        inertias = squares - 2 * np.einsum("ij,ij->i", centres, sums)
+        needs_distances, first = ~(inertias > _CANCELLED_SHARE * squares), 0
+
+        for step in steps:
+            rows = slice(first, first := first + len(step.centres))
+            worst = 0.0, ()
+            # A cluster that is empty overall is empty in every block, so all of them get here.
+            if needs_distances[rows].any():
+                labels = members[rows].argmax(axis=0)
+                offsets = step.centres[labels] - self.matrix
+                distances = np.einsum("ij,ij->i", offsets, offsets)
+                inertias[rows] = np.bincount(labels, distances, len(step.centres))
+                worst = distances.max(), tuple(self.matrix[distances.argmax()])
+            moved = int(np.count_nonzero(joined[rows]))
+            yield (sizes[rows], sums[rows], inertias[rows], moved), worst
+
+
+def _teams(steps: Sequence[Step]) -> dict[Space, list[list[int]]]:
+    """The steps' numbers per space, in order of size and cut into teams that share products."""
+    teams: dict[Space, list[list[int]]] = {}
+    for number, step in sorted(enumerate(steps), key=lambda entry: len(entry[1].centres)):
+        k, width = step.centres.shape
+        of_space = teams.setdefault((step.group, width), [])
+        if not of_space or k * (len(of_space[-1]) + 1) > _CENTRES_PER_PRODUCT:
+            of_space.append([])
+        of_space[-1].append(number)
+    return teams
+
+
 def assign_all(blocks: VectorBlocks, steps: Mapping[Hashable, Step]) -> dict[Hashable, Assignment]:
     """Carry out any number of assignment steps in one pass. Steps without vectors get no result."""
     if not steps:
         return {}
     numbered = list(steps.values())
-
-    def tally(block: Block, step: Step) -> tuple:
-        k, width = step.centres.shape
-        matrix = block.matrix[:, :width]
-        labels = nearest(matrix, step.centres)
-        earlier = labels if step.earlier_centres is None else nearest(matrix, step.earlier_centres)
-        offsets = matrix - step.centres[labels]
-        distances = np.einsum("ij,ij->i", offsets, offsets)
-        worst = distances.argmax()
-        sums = (*_cluster_sums(matrix, labels, k), np.bincount(labels, distances, k))
-        return (*sums, int((labels != earlier).sum())), (distances[worst], tuple(matrix[worst]))
+    teams = _teams(numbered)
 
     def tally_all(block: Block) -> dict[int, tuple]:
-        return {i: tally(block, s) for i, s in enumerate(numbered) if s.group == block.group}
+        found = {}
+        for (group, width), of_space in teams.items():
+            if group == block.group:
+                tallier = _Tallier(block.matrix[:, :width])
+                for team in of_space:
+                    found.update(zip(team, tallier.tallies([numbered[i] for i in team])))
+        return found
 
     def merge(a: tuple, b: tuple) -> tuple:
         (sums_a, worst_a), (sums_b, worst_b) = a, b
@@ -236,7 +312,8 @@ def _draw_candidates(
     def draw(block: Block, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         matrix, weights = block.matrix[:, : centres.shape[1]], np.ones(len(block.lots))
         if len(centres):
-            weights = np.square(matrix - centres[nearest(matrix, centres)]).sum(axis=1)
+            labels = _Tallier(matrix).memberships([centres]).argmax(axis=0)
+            weights = np.square(matrix - centres[labels]).sum(axis=1)
         far = weights > _ROUNDING_NOISE
         return luckiest(_lottery(block.lots[far], *seed) / weights[far], matrix[far])
 
