@@ -292,9 +292,7 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--stop-after", choices=PHASES, default=PHASES[-1])
     analyse.add_argument("--redo", choices=PHASES, help="run again from this phase on")
     for in_waves in (profiling, analyse):
-        in_waves.add_argument(
-            "--pairs-per-save", type=int, metavar="N", default=fan_profiles.PAIRS_PER_WAVE
-        )
+        in_waves.add_argument("--pairs-per-save", type=int, metavar="N")
     for writes_stages in (staging, analyse):
         writes_stages.add_argument(
             "--piece-chars", type=int, metavar="N", help="spread longer texts over several rows"

@@ -76,7 +76,7 @@ class FullAnalysis:
         piece_chars: int | None = None,
         prompt: Prompt = DEFAULT_PROMPT,
         policy: CallPolicy | None = None,
-        pairs_per_wave: int = fan_profiles.PAIRS_PER_WAVE,
+        pairs_per_wave: int | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
