@@ -1,8 +1,14 @@
 """Tasks hold only a slice of a batch of long texts as Python objects. All texts are made up."""
 
+import sys
+
 import pyarrow as pa
 
+from convolytics.profiling.backends import ClientBackend
 from convolytics.profiling.chunking import content_defined_chunks
+from convolytics.profiling.inference import CallPolicy, infer
+from convolytics.profiling.prompts import DEFAULT_PROMPT
+from convolytics.profiling.transcripts import build_requests
 from tests.building import frame, message
 
 
@@ -18,3 +24,18 @@ def test_transcripts_are_cut_a_slice_at_a_time(spark, monkeypatch):
     cut = list(cut_all([pa.RecordBatch.from_pylist(rows)]))
     assert pa.Table.from_batches(cut)["chunk_text"].to_pylist() == texts
     assert max(batch.nbytes for batch in cut) < 2**20
+
+
+def test_a_calling_task_holds_few_requests_at_once(spark):
+    def open_client():
+        at_first = sys.getallocatedblocks()
+        return lambda request: str(sys.getallocatedblocks() - at_first)
+
+    chunks = spark.range(9_000).selectExpr(
+        "'a' fan_id", "'m' model_name", "int(id) chunk_idx", "repeat('x', 2000) chunk_text"
+    )
+    requests = build_requests(chunks, DEFAULT_PROMPT)
+    answers = infer(requests, ClientBackend(open_client), 1, CallPolicy(concurrency=1))
+    numbers, objects = zip(*answers.selectExpr("chunk_idx", "int(reply)").collect())
+    assert sorted(numbers) == list(range(9_000))
+    assert max(objects) < 20_000
