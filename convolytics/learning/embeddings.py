@@ -97,11 +97,9 @@ class HashingEncoder(Encoder):
     def encode(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         occurrences = texts.select(*keys, F.explode_outer(words("text")).alias("word"))
         code = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
-        slots = occurrences.groupBy(*keys, F.pmod(code, self.width).alias("slot")).agg(
-            F.sum(F.signum(code)).alias("balance"), F.count("word").alias("used")
-        )
-        components = [F.when(F.col("slot") == i, F.col("balance")) for i in range(self.width)]
-        return _pool(slots, keys, F.col("used"), components)
+        slots = occurrences.withColumns({"slot": F.pmod(code, self.width), "sign": F.signum(code)})
+        components = [F.when(F.col("slot") == i, F.col("sign")) for i in range(self.width)]
+        return _pool(slots, keys, F.col("slot").isNotNull().cast("int"), components)
 
 
 class ModelEncoder(Encoder):

@@ -16,6 +16,7 @@ from convolytics.sources.tables import small_table
 from tests.brute_force import assert_good_clusters, word_encoder
 from tests.building import read_vectors, vector_frame
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.shuffles import shuffled_rows
 
 IN_TIME = attrgetter("datetime", "msg_id")
 
@@ -44,6 +45,14 @@ def test_hashing_ignores_case_order_and_row_boundaries(spark):
     assert found["c"] == [0, [0.0] * 64]
 
 
+def test_hashing_keeps_one_running_sum_per_key(spark):
+    text = " ".join(f"word{number}" for number in range(500))
+    texts = spark.range(20).selectExpr("string(id) AS key", f"'{text}' AS text")
+    encoded = embeddings.HashingEncoder().encode(texts, ["key"])
+    assert shuffled_rows(encoded) == [20]
+    assert [row[1] for row in rows_of(encoded)] == [500] * 20
+
+
 def test_a_model_sees_all_of_a_long_text_in_short_passages(spark):
     def load_model():
         def predict(texts):
