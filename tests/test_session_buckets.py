@@ -1,7 +1,7 @@
 """Pairs that share a bucket of streaming state. All messages are made up."""
 
 from convolytics.streaming.replay import replay
-from convolytics.streaming.sessions import SessionStream
+from convolytics.streaming.sessions import InactivityAlertStream, SessionStream
 from tests.building import at, frame, message
 from tests.comparing import assert_same_rows
 
@@ -26,3 +26,18 @@ def test_sessions_of_many_pairs_take_one_call_per_bucket(spark, tmp_path):
     ]
     columns = ["fan_id", "session_start", "session_end", "row_count"]
     assert_same_rows(job.read().select(*columns), expected)
+
+
+def test_purchases_and_returns_stay_with_their_pair_within_a_bucket(spark, tmp_path):
+    times = [(fan, at(n + hour), n % 2 == 0) for n, fan in enumerate(FANS) for hour in (0, 100)]
+    rows = [message(i, fan, time=time, purchased=buys) for i, (fan, time, buys) in enumerate(times)]
+    rows.append(message(len(rows), "latest", time=at(1_000)))
+    job = InactivityAlertStream(spark, str(tmp_path))
+    job.buckets = 1
+    assert most_python_calls(replay(job, frame(spark, rows))) == 1
+    expected = [
+        (fan, "m", at(n + hour), at(n + hour + 48), purchases, returned)
+        for n, fan in list(enumerate(FANS))[::2]
+        for hour, purchases, returned in [(0, 1, at(n + 100)), (100, 2, None)]
+    ]
+    assert_same_rows(job.read(), expected)
