@@ -1,13 +1,15 @@
 """Each pair's sessions as keyed state of a stream, so that a batch touches only its pairs' buckets.
 
 Sessions lie more than a gap apart, so a pair's state is bounded by the log's time span, not by its
-number of messages. Rows are summed per time slot where they are, before they travel to their pair.
-A call to Python costs far more than one pair's arithmetic, so pairs are hashed into *buckets*, and
-all sessions of a bucket are chained in one call.
+number of messages. A call to Python costs far more than one pair's arithmetic, so pairs are hashed
+into *buckets*, and all sessions of a bucket are chained in one call. Shuffling, sorting and
+converting a row costs more too, so rows are first chained where they are, and travel to their
+bucket together, as one *parcel*.
 """
 
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -17,27 +19,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from convolytics.functions import messages
-from convolytics.functions.times import MICROSECOND, epoch_micros, from_epoch_micros, time_slot
+from convolytics.functions.times import MICROSECOND, epoch_micros, from_epoch_micros
 from convolytics.schemas import PAIR
 
 STATE_BUCKETS = 4_096
 
+_PORTION_BYTES = 16 * 2**20
 # The figures of a stretch of activity, each with the way to combine it with another's.
 _FIGURES = {
-    "start": (np.int64, "min", np.minimum),
-    "end": (np.int64, "max", np.maximum),
-    "row_count": (np.int64, "sum", np.add),
-    "message_count": (np.int64, "sum", np.add),
-    "num_purchases": (np.int64, "sum", np.add),
-    "units": (np.float64, "sum", np.add),
-    "rest": (np.float64, "sum", np.add),
+    "start": (np.int64, np.minimum),
+    "end": (np.int64, np.maximum),
+    "row_count": (np.int64, np.add),
+    "message_count": (np.int64, np.add),
+    "num_purchases": (np.int64, np.add),
+    "units": (np.float64, np.add),
+    "rest": (np.float64, np.add),
 }
 _SESSION = np.dtype(
-    [(name, kind) for name, (kind, _, _) in _FIGURES.items()]
+    [(name, kind) for name, (kind, _) in _FIGURES.items()]
     + [("purchases_so_far", np.int64), ("next_start", np.int64), ("pair", np.int64)]
 )
 # A session's ``pair`` is a position in the two lists of ids.
 _STATE = "fan_ids array<string>, model_names array<string>, sessions binary"
+_PARCELS = f"bucket long, {_STATE}"
 _CHANGES = (
     "fan_id string, model_name string, start long, end long, row_count long, message_count long, "
     "num_purchases long, units double, rest double, purchases_so_far long, next_start long, "
@@ -46,13 +50,6 @@ _CHANGES = (
 _NEVER = np.iinfo(np.int64).max
 
 
-def _sum_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        slots = pa.table(batch).group_by([*PAIR, "slot"], use_threads=False)
-        summed = slots.aggregate([(name, how) for name, (_, how, _) in _FIGURES.items()])
-        yield from summed.rename_columns(batch.schema.names).to_batches()
-
-
 def _chained(spans: np.ndarray, gap: int) -> np.ndarray:
     """The sessions of some spans, which may overlap, in the order of pair and start."""
     spans = spans.take(np.lexsort((spans["start"], spans["pair"])))
@@ -61,7 +58,7 @@ def _chained(spans: np.ndarray, gap: int) -> np.ndarray:
     is_apart = (np.diff(spans["pair"]) != 0) | (spans["start"][1:] - ends[:-1] > gap)
     openers = np.flatnonzero(np.append(True, is_apart))
     sessions = np.empty(len(openers), _SESSION)
-    for name, (_, _, combine) in _FIGURES.items():
+    for name, (_, combine) in _FIGURES.items():
         sessions[name] = combine.reduceat(spans[name], openers)
 
     sessions["pair"] = pairs = spans["pair"][openers]
@@ -72,6 +69,53 @@ def _chained(spans: np.ndarray, gap: int) -> np.ndarray:
     return sessions
 
 
+def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``_PORTION_BYTES``, so that many share a bucket."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (size := size + batch.nbytes) >= _PORTION_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _parcels(rows: pa.Table, gap: int) -> pa.RecordBatch:
+    """For each bucket, the sessions that these rows form on their own, laid out like its state."""
+    ids = [rows[name].combine_chunks().cast(pa.string()) for name in PAIR]
+    fans, models = (column.dictionary_encode().indices.to_numpy() for column in ids)
+    buckets, spans = rows["bucket"].to_numpy(), np.zeros(len(rows), _SESSION)
+    codes = (buckets * (fans.max() + 1) + fans) * (models.max() + 1) + models
+    _, firsts, spans["pair"] = np.unique(codes, return_index=True, return_inverse=True)
+    for name in _FIGURES:
+        spans[name] = rows[name].to_numpy()
+    sessions = _chained(spans, gap)
+
+    buckets, openers = np.unique(buckets[firsts], return_index=True)
+    pair_bounds = np.append(openers, len(firsts)).astype(np.int32)
+    bounds = np.searchsorted(sessions["pair"], pair_bounds).astype(np.int32)
+    sessions["pair"] -= np.repeat(openers, np.diff(bounds))
+    lists = [pa.ListArray.from_arrays(pair_bounds, column.take(firsts)) for column in ids]
+    buffers = [None, pa.py_buffer(bounds * _SESSION.itemsize), pa.py_buffer(sessions.tobytes())]
+    packed = pa.Array.from_buffers(pa.binary(), len(buckets), buffers)
+    return pa.record_batch(
+        [buckets, *lists, packed], ["bucket", "fan_ids", "model_names", "sessions"]
+    )
+
+
+def _opened(parcels: pd.DataFrame, numbers: dict[tuple, int]) -> np.ndarray:
+    """The sessions in some parcels, under the bucket's ``numbers`` for pairs. New ones get one."""
+    fans, models, packed = (parcels[n].tolist() for n in ("fan_ids", "model_names", "sessions"))
+    pairs = zip(chain.from_iterable(fans), chain.from_iterable(models))
+    renumbered = np.array([numbers.setdefault(pair, len(numbers)) for pair in pairs])
+    openers = np.cumsum([0, *map(len, fans[:-1])])
+    sizes = [len(sessions) // _SESSION.itemsize for sessions in packed]
+    spans = np.frombuffer(bytearray().join(packed), _SESSION)
+    spans["pair"] = renumbered[spans["pair"] + np.repeat(openers, sizes)]
+    return spans
+
+
 def _differences(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sessions that are new or altered, and those that are gone."""
     both = np.concatenate([before, after])
@@ -85,13 +129,8 @@ def _absorb(arrivals: Iterable[pd.DataFrame], state: GroupState, gap: int) -> di
     *ids, packed = state.get if state.exists else ([], [], b"")
     numbers = {pair: number for number, pair in enumerate(zip(*ids))}
     before = after = np.frombuffer(packed, _SESSION)
-    for arrived in arrivals:
-        spans = np.zeros(len(arrived), _SESSION)
-        for name in _FIGURES:
-            spans[name] = arrived[name].to_numpy()
-        pairs = zip(*(arrived[name].tolist() for name in PAIR))
-        spans["pair"] = [numbers.setdefault(pair, len(numbers)) for pair in pairs]
-        after = _chained(np.concatenate([after, spans]), gap)
+    for parcels in arrivals:
+        after = _chained(np.concatenate([after, _opened(parcels, numbers)]), gap)
     ids = [list(column) for column in zip(*numbers)]
     state.update((*ids, after.tobytes()))
 
@@ -112,14 +151,18 @@ def session_changes(clean: DataFrame, gap: timedelta, buckets: int = STATE_BUCKE
     counts = F.lit(1), F.col("fan_message").isNotNull(), messages.is_purchase()
     money = messages.money_parts(F.zeroifnull("revenue"))
     figures = time, time, *(count.cast("long") for count in counts), *money
-    rows = clean.select(*PAIR, time_slot("datetime", gap), *figures).toDF(*PAIR, "slot", *_FIGURES)
+    rows = clean.select(F.pmod(F.xxhash64(*PAIR), buckets), *PAIR, *figures)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_parcels(portion, micros) for portion in _portions(batches))
 
     def absorb(bucket: tuple, arrivals: Iterable, state: GroupState) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame(_absorb(arrivals, state, micros), dtype=object)
+        columns = _absorb(arrivals, state, micros)
+        cells = np.array(list(columns.values()), object).T
+        yield pd.DataFrame(cells, columns=list(columns), dtype=object)
 
-    spans = rows.mapInArrow(_sum_slots, rows.schema)
-    bucketed = spans.withColumn("bucket", F.pmod(F.xxhash64(*PAIR), buckets)).groupBy("bucket")
-    changes = bucketed.applyInPandasWithState(
+    parcels = rows.toDF("bucket", *PAIR, *_FIGURES).mapInArrow(pack, _PARCELS)
+    changes = parcels.groupBy("bucket").applyInPandasWithState(
         absorb, _CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout
     )
     return changes.withColumns(

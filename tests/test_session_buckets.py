@@ -1,6 +1,7 @@
 """Pairs that share a bucket of streaming state. All messages are made up."""
 
 from convolytics.streaming.replay import replay
+from convolytics.streaming.session_state import session_changes
 from convolytics.streaming.sessions import InactivityAlertStream, SessionStream
 from tests.building import at, frame, message
 from tests.comparing import assert_same_rows
@@ -41,3 +42,17 @@ def test_purchases_and_returns_stay_with_their_pair_within_a_bucket(spark, tmp_p
         for hour, purchases, returned in [(0, 1, at(n + 100)), (100, 2, None)]
     ]
     assert_same_rows(job.read(), expected)
+
+
+def test_a_task_sends_each_bucket_one_parcel(spark, monkeypatch):
+    times = [(fan, at(100 * turn)) for fan in FANS for turn in range(5)]
+    rows = frame(spark, [message(i, fan, time=time) for i, (fan, time) in enumerate(times)])
+    sent, group_by = [], type(rows).groupBy
+
+    def counted(travelling, *keys):
+        sent.append(travelling.count())
+        return group_by(travelling, *keys)
+
+    monkeypatch.setattr(type(rows), "groupBy", counted)
+    session_changes(rows.coalesce(1), InactivityAlertStream.gap, buckets=3)
+    assert sent == [3]
